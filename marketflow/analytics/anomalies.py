@@ -17,7 +17,7 @@ from marketflow.analytics.records import (
     usable_trades,
 )
 from marketflow.functions.columns import positive, present
-from marketflow.functions.numbers import BASIS_POINTS, double, ratio
+from marketflow.functions.numbers import BASIS_POINTS, UNITS_PER_ONE, double, ratio
 from marketflow.functions.time import MINUTE_MS, floor_time
 from marketflow.operators.rows import union_all
 from marketflow.operators.timeline import Running, Timeline
@@ -85,7 +85,7 @@ def minute_signals(
             usable_quotes(quotes),
             "arrival_time",
             spread=F.log(F.avg(spread_bps())),
-            quoted_size=F.log(F.avg(double("best_bid_qty") + double("best_ask_qty"))),
+            quoted_size=F.log(F.avg(double("best_bid_qty") + double("best_ask_qty")) + 1 / UNITS_PER_ONE),
         ),
         # The extra levels keep a minute with only a few changes from looking extreme.
         _per_minute(levels, "event_time", removed_share=F.count_if(F.col("qty") == 0) / (F.count("*") + 5)),

@@ -17,7 +17,7 @@ from marketflow.analytics.records import (
     usable_trades,
 )
 from marketflow.functions.columns import positive
-from marketflow.functions.numbers import quotient, ratio, sum_or_zero
+from marketflow.functions.numbers import quotient, ratio, sum_or_zero, to_units, wide_divmod
 from marketflow.functions.time import DAY_MS, MINUTE_MS, SECOND_MS, floor_time, time_of_day
 from marketflow.ingest.enrich import trade_value
 from marketflow.operators.quantiles import exact_percentiles
@@ -55,12 +55,15 @@ def volume_bars(trades: DataFrame, medians_per_bar: int = 100) -> DataFrame:
     A trade belongs to the bar in which it starts, so a large one makes the numbering skip.
     """
     usable = usable_trades(trades).select("symbol", *TRADE_ORDER, "price", "quantity")
-    medians = materialize(exact_percentiles(usable, ["symbol"], "quantity", {"median": 50}))
-    timeline = Timeline.of(usable, ["symbol"], TRADE_ORDER)
-    poured = timeline.running(usable, earlier=Running.sum("quantity").before())
-    bar_no = F.coalesce(quotient("earlier", F.col("median") * medians_per_bar), F.lit(0))
+    sizes = exact_percentiles(usable, ["symbol"], "quantity", {"median": 50}).select(
+        "symbol", (to_units("median").cast("decimal(18,0)") * medians_per_bar).alias("size")
+    )
+    poured = Timeline.of(usable, ["symbol"], TRADE_ORDER).running(
+        usable, earlier=Running.sum(to_units("quantity").cast("decimal(18,0)")).before()
+    )
+    bar_no, _ = wide_divmod(F.coalesce("earlier", F.lit(0)), F.col("size"))
     return (
-        poured.join(medians, "symbol")
+        poured.join(materialize(sizes), "symbol")
         .groupBy("symbol", bar_no.alias("bar_no"))
         .agg(
             F.min("trade_time").alias("first_trade_time"),
@@ -139,9 +142,8 @@ def fill_candle_gaps(updates: DataFrame, max_missing: int = 5) -> DataFrame:
     candles = closed_candles(updates, positive("close") & on_the_minute).drop("num_trades")
     timeline = candle_timeline(updates)
     next_start = F.lead("start_time").over(timeline.window())
-    spaced = timeline.moving(
-        candles, after=1, missing=quotient(next_start - F.col("start_time"), MINUTE_MS) - 1
-    )
+    missing = quotient(next_start - F.col("start_time"), MINUTE_MS) - 1
+    spaced = timeline.moving(candles, after=1, missing=missing)
     to_add = F.when(F.col("missing") <= max_missing, F.col("missing")).otherwise(0)
     filled = F.col("step") > 0
     return spaced.withColumn("step", F.explode(F.sequence(F.lit(0), to_add))).select(

@@ -8,7 +8,7 @@ sequence breaks. Each unbroken stretch is called a book and identified by ``book
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ from marketflow.operators.rows import top_rows, union_all
 from marketflow.operators.timeline import SLICE, Running, Timeline
 from marketflow.session import materialize
 
-_LEVEL = ("symbol", "book_id", "is_bid", "price")
+_LEVEL = ("price", "is_bid", "book_id", "symbol")
 
 
 def _usable(diffs: DataFrame) -> DataFrame:
@@ -104,33 +104,52 @@ def latest_ladder(diffs: DataFrame) -> DataFrame:
 
 
 def level_lifetimes(diffs: DataFrame) -> DataFrame:
-    """Per symbol and side, how many levels appeared and how long the removed ones had rested."""
+    """Per symbol and side, how many levels appeared and how long the removed ones had rested.
+
+    Lives that lie wholly inside a slice are measured there. That leaves at most three turns per
+    level and slice, which are then joined up across the slices.
+    """
     updates, timeline = _books(diffs)
-    levels = timeline.per(*_LEVEL)
-    listing_order = Window.partitionBy(*_LEVEL, SLICE).orderBy("last_update_id", "entry_no")
-    overruled = F.lead("last_update_id").over(listing_order).eqNullSafe(F.col("last_update_id"))
-    changes = levels.settled(
+    in_slice = Window.partitionBy(*_LEVEL, SLICE).orderBy("last_update_id", "entry_no")
+    overruled = F.lead("last_update_id").over(in_slice).eqNullSafe(F.col("last_update_id"))
+    changes = (
         _entries(updates)
         .where(_is_valid_entry())
-        .withColumn("overruled", overruled)
+        .withColumns({"overruled": overruled, "rests": F.col("qty") > 0})
         .where(~F.col("overruled"))
-        .select(*_LEVEL, SLICE, "last_update_id", "event_time", (F.col("qty") > 0).alias("rests"))
     )
-
-    rests, rested = F.col("rests"), F.coalesce("rested", F.lit(False))
-    appears, vanishes = rests & ~rested, rested & ~rests
-    linked = levels.running(changes, rested=Running.last("rests").before())
-    lives = levels.running(linked, born=Running.last(F.when(appears, F.col("event_time"))))
-    life_ms = F.when(vanishes, F.col("event_time") - F.col("born"))
+    turns = _turns(changes, [*_LEVEL, SLICE])
+    if timeline.cuts:
+        turns = materialize(turns.where(F.col("rests") | (F.col("turn_no") <= 2)))
+        inside = F.col("rests") & (F.col("turn_no") > 1) & present("life_ms")
+        turns = union_all([turns.where(inside), _turns(turns.where(~inside), _LEVEL)])
     return (
-        lives.groupBy("symbol", _side_name())
+        turns.where("rests")
+        .groupBy("symbol", _side_name())
         .agg(
-            F.count_if(appears).alias("started"),
-            F.count_if(vanishes).alias("ended"),
-            F.avg(life_ms).alias("mean_life_ms"),
-            F.max(life_ms).alias("max_life_ms"),
+            F.count("*").alias("started"),
+            F.count("life_ms").alias("ended"),
+            F.avg("life_ms").alias("mean_life_ms"),
+            F.max("life_ms").alias("max_life_ms"),
+        )
+    )
+
+
+def _turns(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes at which a level appears or vanishes, with the time until the next such turn."""
+    in_order = Window.partitionBy(*keys).orderBy("last_update_id")
+    flips = ~F.lag("rests").over(in_order).eqNullSafe(F.col("rests"))
+    return (
+        changes.withColumn("flips", flips)
+        .where("flips")
+        .select(
+            *_LEVEL,
+            "last_update_id",
+            "event_time",
+            "rests",
+            F.row_number().over(in_order).alias("turn_no"),
+            (F.lead("event_time").over(in_order) - F.col("event_time")).alias("life_ms"),
         )
-        .where(F.col("started") > 0)
     )
 
 

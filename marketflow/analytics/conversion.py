@@ -150,10 +150,10 @@ def conversion_routes(quotes: DataFrame, pairs: DataFrame, unit: str) -> DataFra
             links[quote].append((base, cost))
         cheapest = _shortest_routes(links, unit, lambda cost: cost)
         shortest = _shortest_routes(links, unit, lambda cost: 1)
-        no_route = None, None
+        date, no_route = day["quote_date"].iat[0], (None, None)
         return pd.DataFrame(
-            (day["quote_date"].iat[0], asset, *cheapest.get(asset, no_route), shortest.get(asset, no_route)[0])
-            for asset in links.keys() - {unit}
+            (date, asset, *cheapest.get(asset, no_route), shortest.get(asset, no_route)[0])
+            for asset in sorted(links.keys() - {unit})
         )
 
     return (

@@ -4,32 +4,43 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.analytics.records import usable_trades
 from marketflow.functions.numbers import double, to_units
 from marketflow.functions.time import utc_date
 
-# 2^14 registers give distinct counts a standard error of about 0.8%.
-_SKETCH_BITS = 14
+# These sizes give ranks an error of about 0.15%, and distinct counts one of about 0.8%.
+_QUANTILE_SKETCH_SIZE = 2048
+_DISTINCT_SKETCH_BITS = 14
 
 
-def trade_value_quantiles(trades: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Each symbol's median, 90th and 99th percentile of trade value, per day and over ``all`` days."""
-    values = usable_trades(trades).select(
-        "symbol",
-        utc_date("trade_time").alias("day"),
-        (double("price") * double("quantity")).alias("value"),
-    )
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    summaries = values.groupingSets([["symbol", "day"], ["symbol"]], "symbol", "day").agg(
-        F.when(F.grouping("day") == 1, "all").otherwise(F.col("day").cast("string")).alias("period"),
-        F.count("*").alias("trade_count"),
-        F.percentile_approx("value", list(shares.values()), int(1 / rank_error)).alias("estimates"),
+def _by_day(trades: DataFrame, sketch: Column) -> DataFrame:
+    days = usable_trades(trades).groupBy("symbol", utc_date("trade_time").alias("day"))
+    return days.agg(F.count("*").alias("trades"), sketch.alias("sketch"))
+
+
+def trade_value_quantiles(trades: DataFrame) -> DataFrame:
+    """Each symbol's median, 90th and 99th percentile of trade value, by day and over ``all`` days.
+
+    The trades are read once into a sketch per day, and those are merged for the whole history.
+    """
+    value = double("price") * double("quantity")
+    days = _by_day(trades, F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE))
+    periods = (
+        days.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
+        .groupBy("symbol", "period")
+        .agg(
+            F.sum("trades").alias("trade_count"),
+            F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
-    estimates = (F.col("estimates")[number].alias(name) for number, name in enumerate(shares))
-    return summaries.select("symbol", "period", "trade_count", *estimates)
+    estimates = {
+        f"p{percent}": F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))
+        for percent in (50, 90, 99)
+    }
+    return periods.withColumns(estimates).drop("sketch")
 
 
 def distinct_price_levels(trades: DataFrame) -> DataFrame:
@@ -37,19 +48,15 @@ def distinct_price_levels(trades: DataFrame) -> DataFrame:
 
     The trades are read once into a sketch per day; a week is the union of its days' sketches.
     """
-    days = (
-        usable_trades(trades)
-        .groupBy("symbol", utc_date("trade_time").alias("day"))
-        .agg(F.count("*").alias("trades"), F.hll_sketch_agg(to_units("price"), _SKETCH_BITS).alias("prices"))
-    )
+    days = _by_day(trades, F.hll_sketch_agg(to_units("price"), _DISTINCT_SKETCH_BITS))
     same_day = F.col("days_later") == 0
     return (
         days.withColumn("days_later", F.explode(F.lit(list(range(7)))))
         .groupBy("symbol", F.date_add("day", "days_later").alias("trade_date"))
         .agg(
             F.max(F.when(same_day, F.col("trades"))).alias("trade_count"),
-            F.max(F.when(same_day, F.hll_sketch_estimate("prices"))).alias("day_levels"),
-            F.hll_sketch_estimate(F.hll_union_agg("prices")).alias("week_levels"),
+            F.max(F.when(same_day, F.hll_sketch_estimate("sketch"))).alias("day_levels"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("week_levels"),
         )
         .where(F.col("trade_count").isNotNull())
     )

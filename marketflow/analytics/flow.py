@@ -9,7 +9,15 @@ from marketflow.analytics.dashboards import quantity_by_side
 from marketflow.analytics.records import TRADE_ORDER, is_buy, signed_quantity, usable_trades
 from marketflow.feeds import AMOUNT, VOLUME
 from marketflow.functions.columns import positive, present
-from marketflow.functions.numbers import BASIS_POINTS, double, from_units, quotient, ratio, to_units
+from marketflow.functions.numbers import (
+    BASIS_POINTS,
+    double,
+    from_units,
+    quotient,
+    ratio,
+    to_units,
+    wide_divmod,
+)
 from marketflow.functions.time import utc_date
 from marketflow.ingest.enrich import trade_value
 from marketflow.operators.rows import top_rows
@@ -26,32 +34,39 @@ def _dated(trades: DataFrame) -> DataFrame:
 
 def taker_sweeps(trades: DataFrame) -> DataFrame:
     """Taker orders that filled at several prices. Fills of one order share time and side."""
-    side = F.when(is_buy(), "buy").otherwise("sell").alias("side")
-    orders = (
+    levels = (
         usable_trades(trades)
         .where(present("buyer_is_maker"))
-        .groupBy("symbol", "trade_time", side)
+        .groupBy("symbol", "trade_time", "buyer_is_maker", "price")
+        .agg(F.count("*").alias("fills"), F.sum("quantity").alias("quantity"))
+    )
+    orders = (
+        levels.groupBy("symbol", "trade_time", "buyer_is_maker")
         .agg(
-            F.count("*").alias("fill_count"),
-            F.count_distinct("price").alias("level_count"),
+            F.sum("fills").alias("fill_count"),
+            F.count("*").alias("level_count"),
             F.sum("quantity").alias("quantity"),
-            F.sum(trade_value()).alias("value"),
+            F.sum(double("price") * double("quantity")).alias("value"),
             F.min("price").alias("low"),
             F.max("price").alias("high"),
         )
         .where(F.col("level_count") > 1)
     )
-    buying = F.col("side") == "buy"
-    first_price = F.when(buying, F.col("low")).otherwise(F.col("high"))
+    first_price = F.when(is_buy(), F.col("low")).otherwise(F.col("high"))
     vwap = ratio("value", "quantity")
-    return orders.withColumns(
-        {
-            "first_price": first_price,
-            "last_price": F.when(buying, F.col("high")).otherwise(F.col("low")),
-            "vwap": vwap,
-            "slippage_bps": BASIS_POINTS * ratio(F.abs(vwap - double(first_price)), first_price),
-        }
-    ).drop("value", "low", "high")
+    slippage = ratio(F.abs(vwap - double(first_price)), first_price)
+    return orders.select(
+        "symbol",
+        "trade_time",
+        F.when(is_buy(), "buy").otherwise("sell").alias("side"),
+        "fill_count",
+        "level_count",
+        F.col("quantity").cast(VOLUME),
+        first_price.alias("first_price"),
+        F.when(is_buy(), F.col("high")).otherwise(F.col("low")).alias("last_price"),
+        vwap.alias("vwap"),
+        (BASIS_POINTS * slippage).alias("slippage_bps"),
+    )
 
 
 def volume_delta(trades: DataFrame) -> DataFrame:
@@ -59,10 +74,11 @@ def volume_delta(trades: DataFrame) -> DataFrame:
     dated = _dated(trades)
     totals = Timeline.of(dated, ["symbol"], TRADE_ORDER).running(
         dated,
+        period="trade_date",
         cumulative_delta=Running.sum(signed_quantity()),
-        day_delta=Running.sum(signed_quantity()).within("trade_date"),
-        day_value=Running.sum(double("price") * double("quantity")).within("trade_date"),
-        day_quantity=Running.sum(double("quantity")).within("trade_date"),
+        day_delta=Running.sum(signed_quantity()).per_period(),
+        day_value=Running.sum(double("price") * double("quantity")).per_period(),
+        day_quantity=Running.sum(double("quantity")).per_period(),
     )
     return totals.select(
         "record_id",
@@ -77,39 +93,47 @@ def volume_delta(trades: DataFrame) -> DataFrame:
 def volume_profile(trades: DataFrame, pairs: DataFrame, ticks_per_band: int = 10) -> DataFrame:
     """Each listed pair's daily quantity by price band, with the busiest band marked."""
     widths = pairs.where(positive("tick_size")).select(
-        "symbol", (F.col("tick_size") * ticks_per_band).alias("width")
+        "symbol", (to_units("tick_size") * ticks_per_band).alias("width")
     )
-    band_low = (F.col("price") - F.col("price") % F.col("width")).cast(AMOUNT)
     bands = (
         _dated(trades)
         .join(widths, "symbol")
-        .groupBy(*_SYMBOL_DAY, band_low.alias("band_low"))
+        .groupBy(*_SYMBOL_DAY, "width", quotient(to_units("price"), F.col("width")).alias("band"))
         .agg(*quantity_by_side())
     )
-    days = bands.groupBy(*_SYMBOL_DAY).agg(
-        F.sum("quantity").alias("day_quantity"),
-        F.min_by("band_low", F.struct(-F.col("quantity"), "band_low")).alias("busiest"),
-    )
-    return bands.join(days, _SYMBOL_DAY).select(
-        *bands.columns,
-        ratio("quantity", "day_quantity").alias("share"),
-        (F.col("band_low") == F.col("busiest")).alias("is_busiest"),
+    # The window sees one row per band, so its size follows the day's price range, not its trades.
+    of_day = Window.partitionBy(*_SYMBOL_DAY)
+    busiest = F.row_number().over(of_day.orderBy(F.desc("quantity"), "band")) == 1
+    return bands.select(
+        *_SYMBOL_DAY,
+        from_units(F.col("band") * F.col("width")).cast(AMOUNT).alias("band_low"),
+        "quantity",
+        "buy_qty",
+        "sell_qty",
+        ratio("quantity", F.sum("quantity").over(of_day)).alias("share"),
+        busiest.alias("is_busiest"),
     )
 
 
 def largest_trades(trades: DataFrame, count: int = 10) -> DataFrame:
     """Each symbol's ``count`` most valuable trades of each day, with their share of the day."""
-    valued = _dated(trades).withColumn("trade_value", trade_value().cast("decimal(38,16)"))
+    valued = _dated(trades).withColumn("trade_value", trade_value())
     days = valued.groupBy(*_SYMBOL_DAY).agg(F.sum("trade_value").alias("day_value"))
-    largest = top_rows(valued, _SYMBOL_DAY, [F.desc("trade_value"), *TRADE_ORDER], count)
-    return largest.join(days, _SYMBOL_DAY).select(
-        *_SYMBOL_DAY,
-        "rank_no",
-        "record_id",
-        "trade_time",
-        "buyer_is_maker",
-        "trade_value",
-        ratio("trade_value", "day_value").alias("day_share"),
+    # A rounded integer settles most comparisons, sparing the sort from decoding wide decimals.
+    rounded = (F.col("trade_value") * 10_000).try_cast("bigint")
+    order = [rounded.desc_nulls_first(), F.desc("trade_value"), *TRADE_ORDER]
+    return (
+        top_rows(valued, _SYMBOL_DAY, order, count)
+        .join(days, _SYMBOL_DAY)
+        .select(
+            *_SYMBOL_DAY,
+            "rank_no",
+            "record_id",
+            "trade_time",
+            "buyer_is_maker",
+            F.col("trade_value").cast("decimal(38,16)"),
+            ratio("trade_value", "day_value").alias("day_share"),
+        )
     )
 
 
@@ -165,11 +189,10 @@ def _bucket_runs(sided: DataFrame, trades_per_bucket: int) -> DataFrame:
     sizes = materialize(trades.groupBy("symbol").agg(rounded_up.cast("decimal(28,0)").alias("size")))
 
     poured = Timeline.of(trades, ["symbol"], TRADE_ORDER).running(trades, end=Running.sum(units))
-    start, end = F.col("end") - units, F.col("end")
+    head_no, filled_before = wide_divmod(F.col("end") - units, size)
+    tail_no, last_unit = wide_divmod(F.col("end") - 1, size)
+    placed = poured.join(sizes, "symbol").withColumns({"head": head_no, "tail": tail_no})
     head, tail = F.col("head"), F.col("tail")
-    placed = poured.join(sizes, "symbol").withColumns(
-        {"head": quotient(start, size), "tail": quotient(end - 1, size)}
-    )
 
     def piece(first_no: Column, last_no: Column, part: Column) -> Column:
         part = part.cast("decimal(28,0)")
@@ -177,9 +200,9 @@ def _bucket_runs(sided: DataFrame, trades_per_bucket: int) -> DataFrame:
 
     pieces = F.when(head == tail, F.array(piece(head, head, units))).otherwise(
         F.array(
-            piece(head, head, size - start % size),
+            piece(head, head, size - filled_before),
             piece(head + 1, tail - 1, size),
-            piece(tail, tail, (end - 1) % size + 1),
+            piece(tail, tail, last_unit + 1),
         )
     )
     return (

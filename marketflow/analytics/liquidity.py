@@ -109,9 +109,8 @@ def time_weighted_spread(
     )
     timeline = Timeline.of(spreads, ["symbol"], ["arrival_time", "record_id"])
     since, until, bucket = map(F.col, ("arrival_time", "until", "bucket_start"))
-    standing = timeline.moving(
-        spreads, after=1, until=F.least(F.lead(since).over(timeline.window()), since + max_age_ms)
-    )
+    ends = F.least(F.lead(since).over(timeline.window()), since + max_age_ms)
+    standing = timeline.moving(spreads, after=1, until=ends)
     buckets = F.sequence(floor_time(since, width_ms), floor_time(until - 1, width_ms), F.lit(width_ms))
     stood = F.least(until, bucket + width_ms) - F.greatest(since, bucket)
     return (

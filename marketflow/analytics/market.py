@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.mllib.linalg.distributed import CoordinateMatrix
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.analytics.dashboards import greatest_row
@@ -132,23 +132,25 @@ def factor_loadings(
     Spark reduces the history to the symbols' matrix of products, whose size depends only on the
     listing. Beyond ``max_dense_symbols`` that matrix is not formed, and Spark iterates instead.
     """
+    spark = updates.sparkSession
     returns = materialize(minute_returns(listed(updates, pairs)))
-    symbols = materialize(
+    symbols = (
         returns.groupBy("symbol")
         .agg(F.count("*").alias("return_count"), F.sqrt(F.sum(F.col("log_return") ** 2)).alias("norm"))
         .where(F.col("norm") > 0)
-        .withColumn("place", F.row_number().over(Window.orderBy("symbol")) - 1)
+        .toArrow()
+        .sort_by("symbol")
     )
-    size = symbols.count()
-    scaled = returns.join(symbols, "symbol").select(
+    size = len(symbols)
+    places = spark.createDataFrame(symbols.append_column("place", pa.array(np.arange(size))))
+    scaled = returns.join(places, "symbol").select(
         "start_time", "place", (F.col("log_return") / F.col("norm")).alias("value")
     )
     solve = _dense_component if size <= max_dense_symbols else _iterative_component
     variance, vector = solve(scaled, size) if size else (0.0, np.zeros(0))
-    loadings = pd.DataFrame({"place": range(size), "loading": vector if vector.sum() >= 0 else -vector})
-    return symbols.join(
-        updates.sparkSession.createDataFrame(loadings, "place int, loading double"), "place"
-    ).select("symbol", "return_count", "loading", F.lit(variance / max(size, 1)).alias("explained_share"))
+    loadings = symbols.append_column("loading", pa.array(vector if vector.sum() >= 0 else -vector))
+    explained = F.lit(variance / max(size, 1)).alias("explained_share")
+    return spark.createDataFrame(loadings).select("symbol", "return_count", "loading", explained)
 
 
 def _dense_component(scaled: DataFrame, size: int) -> tuple[float, np.ndarray]:

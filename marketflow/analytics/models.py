@@ -67,7 +67,7 @@ def garch(updates: DataFrame, grid_steps: int = 20) -> DataFrame:
     surprises r^2 - v, so one sum per beta serves every alpha and the search takes a single pass.
     """
     timeline = candle_timeline(updates)
-    squares = materialize(minute_returns(updates).select(*_CANDLE, (F.col("log_return") ** 2).alias("square")))
+    squares = materialize(minute_returns(updates)).withColumn("square", F.col("log_return") ** 2)
     symbols = (
         squares.groupBy("symbol")
         .agg(F.count("*").alias("return_count"), F.avg("square").alias("variance"))
@@ -92,9 +92,10 @@ def garch(updates: DataFrame, grid_steps: int = 20) -> DataFrame:
         F.avg(F.log(expected) + square / expected).alias("loss"),
         F.sqrt(F.max(F.when(F.col("position") == F.col("return_count"), following))).alias("next_vol"),
     )
+    best = F.min_by(F.struct("alpha", "beta", "loss", "next_vol"), F.struct("loss", "alpha", "beta"))
     return (
         fits.groupBy("symbol", "return_count", F.sqrt(variance).alias("long_run_vol"))
-        .agg(F.min_by(F.struct("alpha", "beta", "loss", "next_vol"), F.struct("loss", "alpha", "beta")).alias("best"))
+        .agg(best.alias("best"))
         .select("symbol", "return_count", "long_run_vol", "best.*")
     )
 

@@ -6,17 +6,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.analytics.records import TRADE_ORDER, closed_candles, usable_quotes, usable_trades
+from marketflow.feeds import AMOUNT
 from marketflow.functions.columns import present
-from marketflow.functions.numbers import double, quotient, ratio
-from marketflow.functions.time import MINUTE_MS, floor_time, utc_date
+from marketflow.functions.numbers import double, from_units, quotient, ratio, to_units
+from marketflow.functions.time import MINUTE_MS, SECOND_MS, floor_time, utc_date
 from marketflow.ingest.enrich import spread
 from marketflow.operators.asof import asof_join
+from marketflow.operators.gaps import gaps
 from marketflow.operators.quantiles import exact_percentiles
 from marketflow.operators.rows import union_all, with_columns_once
 from marketflow.operators.timeline import BORROWED, SLICE, Running, Timeline
@@ -88,16 +90,19 @@ def float_precision(quotes: DataFrame) -> DataFrame:
     )
 
 
-def latency(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact daily percentiles of the delay from exchange to broker, per feed with an exchange time."""
-    delays = union_all(
-        rows.where(present(time)).select(
-            F.lit(table).alias("table_name"),
-            utc_date(time).alias("event_date"),
-            (F.col("arrival_time") - F.col(time)).alias("delay"),
-        )
+def _exchange_times(histories: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name``, ``time`` and ``arrival_time`` of every row that carries an exchange time."""
+    return union_all(
+        rows.select(F.lit(table).alias("table_name"), F.col(time).alias("time"), "arrival_time")
         for table, rows in histories.items()
         if (time := HISTORY_TABLES[table].time_column)
+    ).where(present("time"))
+
+
+def latency(histories: Mapping[str, DataFrame]) -> DataFrame:
+    """Exact daily percentiles of the delay from exchange to broker, per feed with an exchange time."""
+    delays = _exchange_times(histories).withColumns(
+        {"event_date": utc_date("time"), "delay": F.col("arrival_time") - F.col("time")}
     )
     keys = ["table_name", "event_date"]
     histogram = materialize(delays.groupBy(*keys, "delay").agg(F.count("*").alias("copies")))
@@ -162,6 +167,20 @@ def coverage(histories: Mapping[str, DataFrame], pairs: DataFrame) -> DataFrame:
     )
 
 
+def outages(
+    histories: Mapping[str, DataFrame], min_ms: int = 10 * SECOND_MS, max_ms: int = 5 * MINUTE_MS
+) -> DataFrame:
+    """Stretches of exchange time in which a whole feed has nothing, as when its connection drops.
+
+    Holes of at most ``min_ms`` are lulls, and those over ``max_ms`` are pauses between captures.
+    """
+    times = _exchange_times(histories).select("table_name", "time")
+    holes = gaps(times, Timeline.of(times, ["table_name"], ["time"]), min_ms)
+    return holes.where(F.col("length") <= max_ms).toDF(
+        "table_name", "stopped_at", "resumed_at", "outage_ms"
+    )
+
+
 def sequence_gaps(depth: DataFrame) -> DataFrame:
     """The runs of book update ids that no stored update covers, and when coverage resumed."""
     spans = depth.where(present("symbol") & (F.col("first_update_id") <= F.col("last_update_id")))
@@ -241,7 +260,7 @@ def depth_agreement(depth: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def bad_prints(
     trades: DataFrame,
-    tolerance: Decimal = Decimal("0.02"),
+    tolerance: Fraction = Fraction(2, 100),
     reach: int = 10,
     reach_ms: int = MINUTE_MS,
     min_neighbours: int = 5,
@@ -251,9 +270,14 @@ def bad_prints(
     Neighbours are the ``reach`` trades on either side that lie within ``reach_ms``. Medians are
     costly, so calm stretches, in which no trade can be an outlier or its neighbour, go first.
     """
-    prints = usable_trades(trades).select("record_id", "symbol", "trade_time", "price")
+    prints = usable_trades(trades).select(
+        "record_id", "symbol", "trade_time", to_units("price").alias("units")
+    )
     timeline = Timeline.of(prints, ["symbol"], TRADE_ORDER)
-    price, median = F.col("price"), F.col("median_price")
+    price, median = F.col("units"), F.col("median")
+
+    def allowed_gap(base: Column) -> Column:
+        return quotient(base * tolerance.numerator, tolerance.denominator)
 
     wide = timeline.window().rowsBetween(-2 * reach, 2 * reach)
     restless = (
@@ -265,12 +289,12 @@ def bad_prints(
                 "high": F.max(price).over(wide),
             }
         )
-        .where(F.col("high") - F.col("low") > F.col("low") * tolerance)
+        .where(F.col("high") - F.col("low") > allowed_gap(F.col("low")))
     )
 
     near = Window.partitionBy("symbol", SLICE).orderBy("position").rangeBetween(-reach, reach)
     surrounded = restless.withColumn(
-        "around", F.collect_list(F.struct("record_id", "trade_time", "price")).over(near)
+        "around", F.collect_list(F.struct("record_id", "trade_time", price)).over(near)
     ).where(~F.col(BORROWED))
     neighbours = F.filter(
         "around",
@@ -278,9 +302,16 @@ def bad_prints(
         & (F.abs(other["trade_time"] - F.col("trade_time")) <= reach_ms),
     )
     return (
-        with_columns_once(surrounded, prices=F.sort_array(neighbours["price"]))
+        with_columns_once(surrounded, prices=F.sort_array(neighbours["units"]))
         .where(F.size("prices") >= min_neighbours)
-        .withColumn("median_price", F.get("prices", quotient(F.size("prices") - 1, 2).cast("int")))
-        .where(F.abs(price - median) > median * tolerance)
-        .select(*prints.columns, median, ratio(price - median, median).alias("deviation"))
+        .withColumn("median", F.get("prices", quotient(F.size("prices") - 1, 2).cast("int")))
+        .where(F.abs(price - median) > allowed_gap(median))
+        .select(
+            "record_id",
+            "symbol",
+            "trade_time",
+            from_units(price).cast(AMOUNT).alias("price"),
+            from_units(median).cast(AMOUNT).alias("median_price"),
+            ratio(price - median, median).alias("deviation"),
+        )
     )

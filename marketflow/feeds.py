@@ -64,6 +64,10 @@ class Feed:
         """The columns of the feed's table: those sent, then those derived."""
         return [field.name for field in self.fields] + list(self.derived)
 
+    def types(self, numbers: Numbers) -> dict[str, str]:
+        """The SQL type of each sent field, when numbers are held as ``numbers``."""
+        return {field.name: field.type_as(numbers) for field in self.fields}
+
     def with_fields(self, *fields: Field) -> Feed:
         """The same feed with a wider schema."""
         return replace(self, fields=self.fields + fields)

@@ -33,9 +33,13 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*\{"), parsed)
 
 
+def _rooted(path: str) -> str:
+    return f"${path}" if path.startswith("[") else f"$.{path}"
+
+
 def member(value: Column, path: str) -> Column:
     """The variant at ``path``. It is null if the path is absent, but not for a JSON null."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+    return F.try_variant_get(value, _rooted(path), "variant")
 
 
 def json_type(value: Column) -> Column:
@@ -63,7 +67,7 @@ def typed(value: Column, sql_type: str) -> Column:
 
 def number(value: Column, path: str, sql_type: str) -> Column:
     """The finite number at ``path``, quoted or bare, as ``sql_type``; null for anything else."""
-    text = F.regexp_extract(F.try_variant_get(value, f"$.{path}", "string"), _NUMBER_TEXT, 0)
+    text = F.regexp_extract(F.try_variant_get(value, _rooted(path), "string"), _NUMBER_TEXT, 0)
     converted = text.try_cast(sql_type)
     if sql_type.startswith("decimal"):
         return converted

@@ -28,6 +28,18 @@ def quotient(numerator: ColumnOrName, denominator: int | Column) -> Column:
     return F.call_function("div", column(numerator), F.lit(denominator))
 
 
+def wide_divmod(numerator: Column, denominator: Column) -> tuple[Column, Column]:
+    """Quotient and remainder of whole-number decimals that may outgrow 64 bits.
+
+    Decimal division is many times slower than integer division, so it is only the fallback.
+    """
+    top, bottom = numerator.try_cast("bigint"), denominator.try_cast("bigint")
+    return (
+        F.coalesce(quotient(top, bottom), quotient(numerator, denominator)),
+        F.coalesce(top % bottom, numerator % denominator),
+    )
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

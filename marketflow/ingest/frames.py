@@ -71,7 +71,8 @@ def capture_window(
     return inside.withColumn("capture_date", utc_date(since_opening))
 
 
-def _field_value(field: Field, numbers: Numbers) -> Column:
+def field_value(field: Field, numbers: Numbers = Numbers.DECIMAL) -> Column:
+    """A field of a parsed frame; null if it is absent, wrongly typed or no number that fits."""
     envelope, path = F.col("envelope"), f"data.{field.path}"
     if field.is_number:
         return json.number(envelope, path, field.type_as(numbers))
@@ -80,7 +81,7 @@ def _field_value(field: Field, numbers: Numbers) -> Column:
 
 def normalize(parsed: DataFrame, feed: Feed, numbers: Numbers = Numbers.DECIMAL) -> DataFrame:
     """Add the feed's fields to parsed frames; a field that cannot be read is null."""
-    values = {field.name: _field_value(field, numbers) for field in feed.fields}
+    values = {field.name: field_value(field, numbers) for field in feed.fields}
     return with_columns_once(parsed, **values)
 
 
@@ -116,7 +117,7 @@ def check_frames(
     reason = reason.when(F.col("channel").isNull(), "missing_key")
     for feed in feeds:
         on_channel = F.col("channel") == feed.channel
-        values = (_field_value(field, numbers).alias(field.name) for field in feed.fields)
+        values = (field_value(field, numbers).alias(field.name) for field in feed.fields)
         records[feed.channel] = F.when(on_channel, F.struct(*values))
         reason = reason.when(on_channel, _fault(feed))
     return with_columns_once(parsed, **records).withColumn("reason", reason).drop("envelope")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.feeds import FEEDS, Feed, Numbers
+from marketflow.feeds import Feed, Numbers
 from marketflow.functions import json
 from marketflow.ingest.frames import REJECT_COLUMNS
 from marketflow.operators.rows import with_columns_once
@@ -21,17 +21,18 @@ _WRITE_OPTIONS = {
 }
 
 
+def message(topic: str, key: Column, record: Column) -> Column:
+    """A struct of ``topic``, ``key`` and ``value`` that carries the struct ``record``."""
+    value = F.to_json(record, _WRITE_OPTIONS)
+    return F.struct(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"))
+
+
 def encode(checked: DataFrame, feeds: Sequence[Feed], *keep: str) -> DataFrame:
     """One message (``topic``, ``key``, ``value``) per checked frame of ``feeds``.
 
     A record goes to its feed's topic, keyed by symbol so that a broker keeps each symbol's order.
     A rejected frame goes to ``REJECTS_TOPIC`` with its reason, so one write accounts for them all.
     """
-
-    def message(topic: str, key: Column, body: Column) -> Column:
-        value = F.to_json(body, _WRITE_OPTIONS)
-        return F.struct(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"))
-
     reject = message(REJECTS_TOPIC, F.col("stream_name"), F.struct(*REJECT_COLUMNS))
     routed = F.when(F.col("reason").isNotNull(), reject)
     for feed in feeds:
@@ -41,12 +42,14 @@ def encode(checked: DataFrame, feeds: Sequence[Feed], *keep: str) -> DataFrame:
     return messages.select(*keep, "message.*")
 
 
-def _types(feed: Feed, numbers: Numbers) -> dict[str, str]:
-    return {field.name: field.type_as(numbers) for field in feed.fields}
+def payload_text() -> Column:
+    """A message's payload as text, or null if it is not UTF-8."""
+    return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def _parse_payload(types: dict[str, str]) -> Column:
-    return json.parse_record(F.try_validate_utf8(F.col("payload").cast("string")), types)
+def parse_payload(types: Mapping[str, str]) -> Column:
+    """A message's payload as a record with the given fields; see ``json.parse_record``."""
+    return json.parse_record(payload_text(), types)
 
 
 def decode(messages: DataFrame, feed: Feed, numbers: Numbers, *keep: str) -> DataFrame:
@@ -55,31 +58,6 @@ def decode(messages: DataFrame, feed: Feed, numbers: Numbers, *keep: str) -> Dat
     No message is dropped. An absent or wrongly typed field is null, and a payload that is no
     complete JSON object gives nulls throughout.
     """
-    types = _types(feed, numbers)
-    parsed = with_columns_once(messages, record=_parse_payload(types))
+    types = feed.types(numbers)
+    parsed = with_columns_once(messages, record=parse_payload(types))
     return parsed.select(*keep, *json.record_fields(F.col("record"), types))
-
-
-def dead_letters(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The messages that ``decode`` would turn partly or wholly into nulls.
-
-    ``reason`` is ``malformed`` for an unreadable payload. Otherwise it is ``bad_fields``, and the
-    column of that name lists the absent, null or wrongly typed fields.
-    """
-    records, faults = {}, []
-    for feed in feeds:
-        types = dict(sorted(_types(feed, Numbers.DOUBLE).items()))
-        records[feed.channel] = F.when(F.col("topic") == feed.topic, _parse_payload(types))
-        record = F.col(feed.channel)
-        values = json.record_fields(record, types)
-        names = (F.when(value.isNull(), name).otherwise("") for name, value in zip(types, values))
-        faults.append(F.when(record.isNotNull(), F.array_remove(F.array(*names), "")))
-
-    known = messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
-    judged = with_columns_once(with_columns_once(known, **records), faults=F.coalesce(*faults))
-    malformed = F.col("faults").isNull()
-    return judged.where(malformed | (F.size("faults") > 0)).select(
-        *messages.columns,
-        F.when(malformed, "malformed").otherwise("bad_fields").alias("reason"),
-        F.coalesce("faults", F.array()).alias("bad_fields"),
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.operators.rows import union_all
-from marketflow.operators.timeline import Running, Timeline
+from marketflow.operators.timeline import SLICE, Running, Timeline
 
 
 def asof_join(
@@ -29,14 +29,21 @@ def asof_join(
     The tables are interleaved and the latest lookup row is carried forward, so the cost is one
     shuffle, no pairs are formed and repeated lookup rows never multiply a left row.
     """
-    shared = [*keys, on, tiebreak]
-    parts = [left.withColumn("_is_left", F.lit(1))]
-    for name, lookup in lookups.items():
-        values = F.struct(*(field for field in lookup.columns if field not in (*keys, tiebreak)))
-        parts.append(lookup.select(*shared, F.lit(0).alias("_is_left"), values.alias(name)))
-    rows = union_all(parts)
-    timeline = Timeline.of(rows, keys, [on, "_is_left", tiebreak])
-    filled = timeline.running(rows, **{name: Running.last(name) for name in lookups})
+    order = [on, "_is_left", tiebreak]
+
+    def entries(name: str, lookup: DataFrame) -> DataFrame:
+        values = F.struct(*lookup.drop(*keys, tiebreak).columns).alias(name)
+        return lookup.withColumn("_is_left", F.lit(0)).select(*keys, *order, values)
+
+    asking = left.withColumn("_is_left", F.lit(1))
+    known = union_all(entries(name, lookup) for name, lookup in lookups.items())
+    timeline = Timeline.of(union_all([asking, known]), keys, order)
+    asking, known = timeline.sliced(asking), timeline.sliced(known)
+    filled = timeline.running(
+        union_all([asking, known]),
+        outline=union_all([known, asking.select(*keys, SLICE).distinct()]),
+        **{name: Running.last(name) for name in lookups},
+    )
 
     def recent(name: str) -> Column:
         match = F.col(name)

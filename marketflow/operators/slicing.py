@@ -52,20 +52,23 @@ def sample_cuts(df: DataFrame, order: Sequence[str]) -> list[Cut]:
 def number_slices(df: DataFrame, order: Sequence[str], cuts: Sequence[Cut], name: str) -> DataFrame:
     """Add column ``name``: how many of the ascending ``cuts`` are at or before each row.
 
-    This is a binary search written as one projection per step, so it stays in generated code.
+    This is an unrolled binary search, so it stays in generated code. Each step passes through a
+    one-row generator; as plain projections, the steps take the optimizer exponential time.
     """
     df = df.withColumn(name, F.lit(0))
-    bounds = [
-        F.split(F.lit(",".join(map(str, values))), ",").cast(ArrayType(df.schema[key].dataType))
-        for key, values in zip(order, zip(*cuts))
-    ]
     for power in reversed(range(len(cuts).bit_length())):
-        candidate = F.col(name) + 2**power
-        reached = _at_or_after(order, [F.get(bound, candidate - 1) for bound in bounds])
-        df = df.withColumn(name, F.when(reached, candidate).otherwise(F.col(name)))
+        midpoints = cuts[2**power - 1 :: 2 ** (power + 1)]
+        cut = [F.get(_literal_array(df, key, values), name) for key, values in zip(order, zip(*midpoints))]
+        half = 2 * F.col(name) + F.when(_at_or_after(order, cut), 1).otherwise(0)
+        df = df.withColumn(name, F.explode(F.array(half)))
     return df
 
 
+def _literal_array(df: DataFrame, key: str, values: Sequence) -> Column:
+    """``values`` in the type of column ``key``. Sent as text, they fold into a single literal."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(ArrayType(df.schema[key].dataType))
+
+
 def _at_or_after(order: Sequence[str], cut: Sequence[Column]) -> Column:
     leading = F.col(order[0])
     if len(order) == 1:

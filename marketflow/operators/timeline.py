@@ -32,7 +32,7 @@ class Running:
     combine: Callable[[Column, Column], Column]
     pick_by_order: Callable[[Column, Column], Column] | None = None
     last_row: int = Window.currentRow
-    period: tuple[str, ...] = ()
+    restarts: bool = False
 
     @classmethod
     def sum(cls, value: ColumnOrName) -> Running:
@@ -65,9 +65,16 @@ class Running:
         """Leave the row itself out."""
         return replace(self, last_row=-1)
 
-    def within(self, *period: str) -> Running:
-        """Start afresh for each value of the ``period`` columns."""
-        return replace(self, period=period)
+    def per_period(self) -> Running:
+        """Start afresh in each period."""
+        return replace(self, restarts=True)
+
+    def summary(self, name: str, order: Sequence[str]) -> Column:
+        """The aggregate of column ``name`` over a whole group, whose rows come in any order."""
+        value = F.col(name)
+        if self.pick_by_order is None:
+            return self.aggregate(value).alias(name)
+        return self.pick_by_order(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
 
 
 @dataclass(frozen=True)
@@ -91,9 +98,9 @@ class Timeline:
         """The same slices for other keys."""
         return replace(self, keys=keys)
 
-    def window(self, *period: str) -> WindowSpec:
+    def window(self) -> WindowSpec:
         """The ordered rows of one key in one slice."""
-        return Window.partitionBy(*self.keys, SLICE, *period).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     def sliced(self, df: DataFrame) -> DataFrame:
         """``df`` with each row's slice number."""
@@ -103,31 +110,63 @@ class Timeline:
         """Store a costly input if it has several slices, since their summaries read it again."""
         return materialize(df) if self.cuts else df
 
-    def running(self, df: DataFrame, **totals: Running) -> DataFrame:
-        """Add each of ``totals`` as a column, exactly as a window over the whole key would."""
-        rows = self.sliced(df).withColumns({name: total.value for name, total in totals.items()})
-
-        def in_slice(name: str, total: Running) -> Column:
-            so_far = self.window(*total.period).rowsBetween(Window.unboundedPreceding, total.last_row)
-            return total.aggregate(F.col(name)).over(so_far)
-
-        result = rows.withColumns({name: in_slice(name, total) for name, total in totals.items()})
+    def running(
+        self,
+        df: DataFrame,
+        *,
+        period: str | None = None,
+        outline: DataFrame | None = None,
+        **totals: Running,
+    ) -> DataFrame:
+        """Add each of ``totals`` as a column, exactly as a window over the whole key would.
+
+        ``period`` names the column, rising along the order, at whose changes the ``per_period``
+        totals restart. ``outline`` is a cheaper table with the same totals per key and slice.
+        """
+        values = {name: total.value for name, total in totals.items()}
+        periods = [period] if period else []
+
+        def so_far(name: str, groups: Sequence[str], order: Sequence[str], last_row: int) -> Column:
+            if totals[name].restarts:
+                window = Window.partitionBy(*groups, *periods).orderBy(*order)
+            else:
+                window = Window.partitionBy(*groups).orderBy(*periods, *order)
+            frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+            return totals[name].aggregate(F.col(name)).over(frame)
+
+        cell = [*self.keys, SLICE]
+        rows = self.sliced(df).withColumns(values)
+        in_slice = rows.withColumns(
+            {name: so_far(name, cell, self.order, total.last_row) for name, total in totals.items()}
+        )
         if not self.cuts:
-            return result
-        for period in dict.fromkeys(total.period for total in totals.values()):
-            group = {name: total for name, total in totals.items() if total.period == period}
-            keys = [*self.keys, *period]
-            result = (
-                result.join(self._carried(rows, keys, group), [*self.keys, SLICE, *period], "left")
-                .withColumns(
-                    {
-                        name: total.combine(F.col(name), F.col("_carried")[name])
-                        for name, total in group.items()
-                    }
-                )
-                .drop("_carried")
-            )
-        return result
+            return in_slice
+
+        summaries = (
+            (rows if outline is None else self.sliced(outline).withColumns(values))
+            .groupBy(*cell, *periods)
+            .agg(*(total.summary(name, self.order) for name, total in totals.items()))
+        )
+        earlier = (
+            so_far(name, self.keys, [SLICE], -1).cast(summaries.schema[name].dataType).alias(name)
+            for name in totals
+        )
+        carried = summaries.select(*cell, F.struct(*periods, *earlier).alias("_carried"))
+        if period:
+            # Only a slice's first period continues from the slices before it.
+            carried = carried.groupBy(*cell).agg(F.min("_carried").alias("_carried"))
+
+        def continued(name: str, total: Running) -> Column:
+            past = F.col("_carried")[name]
+            if total.restarts:
+                past = F.when(F.col("_carried")[period] == F.col(period), past)
+            return total.combine(F.col(name), past)
+
+        return (
+            in_slice.join(carried, cell, "left")
+            .withColumns({name: continued(name, total) for name, total in totals.items()})
+            .drop("_carried")
+        )
 
     def moving(
         self, df: DataFrame, *, before: int = 0, after: int = 0, **columns: Column
@@ -146,25 +185,6 @@ class Timeline:
             parts.append(self._margin(rows, after, toward=F.desc, away=F.asc))
         return union_all(parts)
 
-    def _carried(self, rows: DataFrame, keys: list[str], totals: dict[str, Running]) -> DataFrame:
-        """For each key and slice, the totals of all earlier slices."""
-
-        def summary(name: str, total: Running) -> Column:
-            value = F.col(name)
-            if total.pick_by_order:
-                return total.pick_by_order(value, F.when(value.isNotNull(), F.struct(*self.order)))
-            return total.aggregate(value)
-
-        summaries = rows.groupBy(*keys, SLICE).agg(
-            *(summary(name, total).alias(name) for name, total in totals.items())
-        )
-        earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            total.aggregate(F.col(name)).over(earlier).cast(summaries.schema[name].dataType).alias(name)
-            for name, total in totals.items()
-        )
-        return summaries.select(*keys, SLICE, F.struct(*carried).alias("_carried"))
-
     def _margin(self, rows: DataFrame, count: int, toward: Callable, away: Callable) -> DataFrame:
         """The ``count`` rows met last on the way to each slice, however many slices they span."""
         values = [name for name in rows.columns if name not in (*self.keys, SLICE)]

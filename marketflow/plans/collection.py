@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.analytics.book import latest_ladder
 from marketflow.analytics.dashboards import trade_flow
-from marketflow.feeds import CANDLE, DEPTH, FEEDS, QUOTE, TICKER, TRADE, Feed, Numbers
+from marketflow.feeds import CANDLE, DEPTH, QUOTE, TICKER, TRADE, Feed, Numbers
 from marketflow.functions.time import HOUR_MS
 from marketflow.ingest.backfill import PairTrades, TradeLedger, backfill_feeds
 from marketflow.ingest.capture import run_daily_capture
-from marketflow.ingest.frames import check_frames, parse_frames, rejected
+from marketflow.ingest.history import book_diffs
 from marketflow.ingest.messages import decode
+from marketflow.ingest.quarantine import FrameQuarantine
 from marketflow.operators.rows import union_all
-from marketflow.session import run_folder
+from marketflow.session import materialize, run_folder
 from marketflow.sources.brokers import FolderBroker
 from marketflow.sources.dataset import read_table, stream_table, subscribed_pairs
 from marketflow.sources.folders import Folder
 from marketflow.sources.replay import split_by_time
 from marketflow.sources.sinks import ParquetSink
-from marketflow.sources.tables import BatchTable
 from marketflow.streaming.collector import start_collector
 from marketflow.streaming.indexer import Indexer
 
@@ -122,7 +125,8 @@ def backfill_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = union_all(
         tables[feed.table]
         .read()
-        .select(F.lit(feed.channel).alias("channel"), "symbol", control.cast("decimal(38,16)").alias("control"))
+        .select("symbol", control.cast("decimal(38,16)").alias("control"))
+        .withColumn("channel", F.lit(feed.channel))
         for feed, control in controls.items()
     )
     return rows.groupBy("channel", "symbol").agg(
@@ -143,8 +147,13 @@ def trades_merge_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every unusable frame of the five feeds with its payload, and list the reasons."""
-    parsed = parse_frames(read_table(spark, data_dir, "raw_frames"))
-    rejects = rejected(check_frames(parsed, FEEDS, Numbers.DOUBLE)).distinct()
-    quarantine = BatchTable(run_folder(spark, "frame-quarantine"), rejects.schema)
-    quarantine.append(rejects, "archive")
-    return quarantine.read().drop("payload")
+    quarantine = FrameQuarantine(run_folder(spark, "frame-quarantine"))
+    counts = quarantine.screen(read_table(spark, data_dir, "raw_frames"), "archive")
+    logging.getLogger(__name__).info("Screened the frame archive: %s", counts)
+    return quarantine.reasons()
+
+
+def frames_to_book_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscribed pair's latest order book, from all the levels of its raw depth frames."""
+    diffs = book_diffs(read_table(spark, data_dir, "raw_frames"), subscribed_pairs(spark, data_dir))
+    return latest_ladder(materialize(diffs))

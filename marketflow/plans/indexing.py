@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.analytics.quality import rule_report
 from marketflow.feeds import CANDLE, DEPTH, FEEDS, QUOTE, TICKER, TRADE, TRADE_ID, Feed
 from marketflow.functions.time import iso_text
-from marketflow.ingest.messages import dead_letters
+from marketflow.ingest.history import record_history
+from marketflow.ingest.quarantine import dead_letters, mend
 from marketflow.operators.rows import union_all
-from marketflow.session import run_folder
-from marketflow.sources.brokers import MessageArchive
-from marketflow.sources.dataset import read_table, table_path
+from marketflow.session import materialize, run_folder
+from marketflow.sources.brokers import FolderBroker, MessageArchive
+from marketflow.sources.dataset import read_histories, read_table, table_path
 from marketflow.sources.folders import Folder
 from marketflow.sources.sinks import ParquetSink
 from marketflow.sources.tables import BatchTable
@@ -113,3 +115,26 @@ def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     table = BatchTable(run_folder(spark, "dead-letters"), letters.schema)
     table.append(letters, "archive")
     return table.read().drop("broker_time", "payload")
+
+
+def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish again the dead letters that can be mended without guessing, and list them."""
+    letters = materialize(dead_letters(read_table(spark, data_dir, "topic_messages")))
+    mended = materialize(mend(letters))
+    FolderBroker(run_folder(spark, "mended")).publish(mended.withColumn("delivery", F.lit("repair")))
+    return mended.select(
+        "topic",
+        "partition_no",
+        "offset_no",
+        F.col("key").alias("symbol"),
+        F.col("bad_fields").alias("mended_fields"),
+    )
+
+
+def topics_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the five topics as exact history tables, and validate those before they are used."""
+    folder = run_folder(spark, "history")
+    source = MessageArchive(spark, table_path(data_dir, "topic_messages"))
+    record_history(source, folder / "dataset", folder / "checkpoints")
+    histories = read_histories(spark, (folder / "dataset").path)
+    return rule_report(histories, read_table(spark, data_dir, "trading_pairs"))

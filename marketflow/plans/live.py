@@ -34,7 +34,7 @@ def _run_view(
 def _run_monitor(spark: SparkSession, data_dir: str, kind: type[Monitor]) -> DataFrame:
     folder = run_folder(spark, kind.__name__)
     replay, monitor = _replay(folder, data_dir, "best_quotes"), kind(folder)
-    replay.run(lambda: monitor.start(replay.stream("best_quotes")))
+    replay.run(lambda: monitor.start(replay.stream("best_quotes"), folder / "checkpoint"))
     return monitor.read()
 
 

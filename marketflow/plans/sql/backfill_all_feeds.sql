@@ -41,17 +41,19 @@ judged AS (
 accepted AS (
     SELECT DISTINCT frame_id, channel, d FROM judged
     WHERE stream_name IN (FROM streams) AND reason IS NULL
-      AND true NOT IN [TRY_CAST(d ->> ('$.' || k) AS DECIMAL(18, 8)) IS NULL FOR k IN amounts]
-      AND true NOT IN [TRY_CAST(d ->> ('$.' || k) AS DECIMAL(28, 8)) IS NULL FOR k IN volumes]
+      AND true NOT IN [try((d ->> ('$.' || k))::DECIMAL(38, 8)::DECIMAL(18, 8)) IS NULL
+                       FOR k IN amounts]
+      AND true NOT IN [try((d ->> ('$.' || k))::DECIMAL(38, 8)::DECIMAL(28, 8)) IS NULL
+                       FOR k IN volumes]
 )
 SELECT channel, if(json_type(d, '$.s') = 'VARCHAR', d ->> '$.s', NULL) AS symbol,
        count(*) AS row_count,
        sum(CASE
            WHEN channel = 'trade'
-           THEN TRY_CAST(d ->> '$.p' AS DECIMAL(20, 8)) * TRY_CAST(d ->> '$.q' AS DECIMAL(18, 8))
+           THEN try((d ->> '$.p')::DECIMAL(38, 8)::DECIMAL(20, 8)) * try((d ->> '$.q')::DECIMAL(38, 8)::DECIMAL(18, 8))
            WHEN channel IN ('ticker', 'bookTicker')
-           THEN TRY_CAST(d ->> '$.a' AS DECIMAL(20, 8)) - TRY_CAST(d ->> '$.b' AS DECIMAL(18, 8))
+           THEN try((d ->> '$.a')::DECIMAL(38, 8)::DECIMAL(20, 8)) - try((d ->> '$.b')::DECIMAL(38, 8)::DECIMAL(18, 8))
            WHEN channel = 'kline_1m'
-           THEN TRY_CAST(d ->> '$.k.h' AS DECIMAL(20, 8)) - TRY_CAST(d ->> '$.k.l' AS DECIMAL(18, 8))
+           THEN try((d ->> '$.k.h')::DECIMAL(38, 8)::DECIMAL(20, 8)) - try((d ->> '$.k.l')::DECIMAL(38, 8)::DECIMAL(18, 8))
        END) AS derived_total
 FROM accepted GROUP BY ALL

@@ -12,8 +12,8 @@ frames AS (
 ),
 flat AS (
     SELECT if(json_type(d, '$.s') = 'VARCHAR', d ->> '$.s', NULL) AS symbol,
-           TRY_CAST(d ->> '$.p' AS DECIMAL(18, 8)) AS price,
-           TRY_CAST(d ->> '$.q' AS DECIMAL(18, 8)) AS quantity,
+           try((d ->> '$.p')::DECIMAL(38, 8)::DECIMAL(18, 8)) AS price,
+           try((d ->> '$.q')::DECIMAL(38, 8)::DECIMAL(18, 8)) AS quantity,
            TRY_CAST(if(json_type(d, '$.T') LIKE '%INT', d ->> '$.T', NULL) AS BIGINT) AS trade_time,
            if(json_type(d, '$.m') = 'BOOLEAN', d ->> '$.m', NULL)::BOOLEAN AS buyer_is_maker
     FROM frames

@@ -6,7 +6,6 @@ import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketflow.operators.rows import union_all
@@ -14,12 +13,12 @@ from marketflow.operators.slicing import number_slices
 from marketflow.session import session_settings
 from marketflow.sources.folders import Folder
 
-# The arrival time of the marker that tells a job its input is over: the start of the year 9999.
-END_OF_STREAM_MS = 253_370_764_800_000
+# The arrival time of the marker that tells a job its input is over: near the last Spark timestamp.
+END_OF_STREAM_MS = 9 * 10**15
 
 MIN_BATCHES_SETTING = "spark.marketflow.replay.minBatches"
-ROWS_PER_CORE = 2_000_000
-ROWS_PER_STATE_PARTITION = 10_000
+ROWS_PER_CORE = 500_000
+ROWS_PER_STATE_PARTITION = 25_000
 
 
 def _batch_count(df: DataFrame, rows: int, at_least: int) -> int:
@@ -29,8 +28,9 @@ def _batch_count(df: DataFrame, rows: int, at_least: int) -> int:
 
 
 def _batch_borders(df: DataFrame, time: str, batches: int) -> list[tuple[int]]:
+    """The times at which the second and later batches begin. Equal times share a batch."""
     shares = [number / batches for number in range(1, batches)]
-    return [(int(border),) for border in df.approxQuantile(time, shares, 0.1 / batches)]
+    return [(int(last) + 1,) for last in df.approxQuantile(time, shares, 0.1 / batches)]
 
 
 def _stage(df: DataFrame, time: str, borders: list[tuple[int]], folder: Folder) -> list[Folder]:

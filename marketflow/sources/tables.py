@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketflow.sources.folders import Folder
@@ -29,13 +30,16 @@ class BatchTable:
     root: Folder
     schema: StructType | str
 
+    def __contains__(self, batch: str) -> bool:
+        return (self.root / batch).exists()
+
     def batches(self) -> list[str]:
         """The names of the stored batches, sorted."""
         return self.root.names()
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store ``rows``, unless a batch of that name is stored already."""
-        if not (self.root / batch).exists():
+        if batch not in self:
             staging = self.root.staging()
             rows.write.parquet(staging.path)
             staging.move_to(self.root / batch)
@@ -66,10 +70,10 @@ class DailyTable:
     def __init__(self, root: Folder, schema: StructType | str, day: Column):
         self.root = root
         self.schema = schema
-        self.day = day
+        self.day = F.coalesce(day.cast("string"), F.lit("undated"))
         self._written: dict[str, Folder] = {}
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Iterable[date | str] | None = None) -> DataFrame:
         """The current rows of the given days, by default of all. Other days' files stay shut."""
         current = {day: copies[-1] for day, copies in self._copies().items()}
         wanted = current.keys() if days is None else current.keys() & {f"day={day}" for day in days}
@@ -87,7 +91,7 @@ class DailyTable:
             return
         rows = changes
         if versions:
-            touched = changes.select(self.day.cast("string")).distinct().collect()
+            touched = changes.select(self.day).distinct().collect()
             rows = combine(self.read(day for (day,) in touched), changes)
         staging = self.root.staging()
         # Rebalancing joins a small day into one file and splits a large one over several tasks.

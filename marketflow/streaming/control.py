@@ -23,11 +23,20 @@ def start_stream(
     return paced.option("checkpointLocation", checkpoint.path).start()
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until every query has ended. The failure of any is raised while the others still run."""
-    running = list(queries)
-    while running:
-        running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+def run_together(starts: Iterable[StreamingQuery]) -> None:
+    """Wait until all the queries that ``starts`` yields have ended.
+
+    If any fails, or fails to start, the others are stopped and its error is raised.
+    """
+    running: list[StreamingQuery] = []
+    try:
+        for query in starts:
+            running.append(query)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in running:
+            query.stop()
 
 
 def batch_name(batch_id: int) -> str:

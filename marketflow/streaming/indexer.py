@@ -15,7 +15,7 @@ from marketflow.ingest.messages import decode
 from marketflow.sources.brokers import POSITION_COLUMNS, TopicSource
 from marketflow.sources.folders import Folder
 from marketflow.sources.sinks import Sink
-from marketflow.streaming.control import await_all, start_stream
+from marketflow.streaming.control import run_together, start_stream
 
 
 @dataclass(frozen=True)
@@ -48,11 +48,4 @@ class Indexer:
 
     def run(self, feeds: Sequence[Feed] = FEEDS) -> None:
         """Index the feeds side by side until all have ended, raising the failure of any."""
-        queries: list[StreamingQuery] = []
-        try:
-            for feed in feeds:
-                queries.append(self.start(feed))
-            await_all(queries)
-        finally:
-            for query in queries:
-                query.stop()
+        run_together(self.start(feed) for feed in feeds)

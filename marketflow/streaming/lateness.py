@@ -8,6 +8,8 @@ clock instead. On a stream in arrival order it can never overtake a row that is
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +24,36 @@ def arrived_within(time: str, lateness_ms: int) -> Column:
     return F.col("arrival_time") - lateness_ms <= F.col(time)
 
 
-def on_time(stream: DataFrame, usable: Column, time: str, lateness_ms: int) -> DataFrame:
-    """The ``usable`` rows that are not late, with ``time`` as the watermarked timestamp ``event``."""
-    is_marker = F.col("arrival_time") == END_OF_STREAM_MS
-    # Windows and joins add null checks that Spark moves ahead of the watermark. The end marker has
-    # to get past those to move the clock, so it is given a symbol and an event time.
-    clocked = (
-        stream.where((usable & arrived_within(time, lateness_ms)) | is_marker)
-        .withColumns(
-            {
-                "symbol": F.coalesce("symbol", F.lit("")),
-                "event": F.timestamp_millis(F.coalesce(time, "arrival_time")),
-                "clock": F.timestamp_millis("arrival_time"),
-            }
+@dataclass(frozen=True)
+class Lateness:
+    """How late a row may arrive, and how far the source may stray from arrival order.
+
+    ``disorder_ms`` is for brokers whose partitions are not read in step. It only delays results.
+    """
+
+    allowed_ms: int = ALLOWED_LATENESS_MS
+    disorder_ms: int = 0
+
+    def admit(self, stream: DataFrame, usable: Column, time: str) -> DataFrame:
+        """The ``usable`` rows that are on time, with ``time`` as watermarked column ``event``."""
+        on_time = arrived_within(time, self.allowed_ms) & (F.col(time) < END_OF_STREAM_MS)
+        is_marker = F.col("arrival_time") == END_OF_STREAM_MS
+        # Windows and joins add null checks that Spark moves ahead of the watermark. The end marker
+        # has to get past those to move the clock, so it is given a symbol and an event time.
+        clocked = (
+            stream.where((usable & on_time) | is_marker)
+            .withColumns(
+                {
+                    "symbol": F.coalesce("symbol", F.lit("")),
+                    "event": F.timestamp_millis(F.coalesce(time, "arrival_time")),
+                    "clock": F.timestamp_millis("arrival_time"),
+                }
+            )
+            .withWatermark("clock", f"{self.allowed_ms + self.disorder_ms + 1} milliseconds")
+        )
+        # Stateful operators apply the watermark to whichever column carries its metadata.
+        return (
+            clocked.where(F.col("clock") < F.timestamp_millis(F.lit(END_OF_STREAM_MS)))
+            .withMetadata("event", clocked.schema["clock"].metadata)
+            .drop("clock")
         )
-        .withWatermark("clock", f"{lateness_ms + 1} milliseconds")
-    )
-    # Stateful operators apply the watermark to whichever column carries its metadata.
-    return (
-        clocked.where(F.col("clock") < F.timestamp_millis(F.lit(END_OF_STREAM_MS)))
-        .withMetadata("event", clocked.schema["clock"].metadata)
-        .drop("clock")
-    )

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketflow.feeds import AMOUNT
 from marketflow.functions.columns import present
-from marketflow.functions.time import MINUTE_MS, floor_time
+from marketflow.functions.time import MINUTE_MS
+from marketflow.operators.gaps import gaps
 from marketflow.operators.rows import union_all
 from marketflow.operators.timeline import Running, Timeline
 from marketflow.sources.folders import Folder
@@ -30,14 +31,13 @@ class Monitor(ABC):
     findings_schema: str
 
     def __init__(self, folder: Folder):
-        self.checkpoint = folder / "checkpoint"
         self.findings = BatchTable(folder / "findings", self.findings_schema)
         self.memory = BatchTable(folder / "memory", f"symbol string, {self.tracked} bigint")
 
-    def start(self, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, quotes: DataFrame, checkpoint: Folder, every: str | None = None) -> StreamingQuery:
         """Start or resume watching a stream of quotes in arrival order."""
         usable = quotes.where(present("symbol", self.tracked))
-        return start_stream(usable.writeStream.foreachBatch(self._process), self.checkpoint, every)
+        return start_stream(usable.writeStream.foreachBatch(self._process), checkpoint, every)
 
     def read(self) -> DataFrame:
         """Everything found so far."""
@@ -91,19 +91,10 @@ class SilenceMonitor(Monitor):
         self.max_gap_ms = max_gap_ms
 
     def find(self, quotes: DataFrame, memory: DataFrame) -> DataFrame:
-        # No silence fits inside a bucket as long as the limit, so only each bucket's ends matter.
         arrivals = quotes.select("symbol", "arrival_time").unionByName(memory)
-        spans = arrivals.groupBy("symbol", floor_time("arrival_time", self.max_gap_ms)).agg(
-            F.min("arrival_time").alias("arrival_time"), F.max("arrival_time").alias("last_arrival")
-        )
         timeline = Timeline.of(quotes, ["symbol"], ["arrival_time"])
-        linked = timeline.running(spans, silent_from=Running.max("last_arrival").before())
-        return linked.select(
-            "symbol",
-            "silent_from",
-            F.col("arrival_time").alias("resumed_at"),
-            (F.col("arrival_time") - F.col("silent_from")).alias("silence_ms"),
-        ).where(F.col("silence_ms") > self.max_gap_ms)
+        silences = gaps(arrivals, timeline, self.max_gap_ms)
+        return silences.toDF("symbol", "silent_from", "resumed_at", "silence_ms")
 
     def ongoing(self) -> DataFrame:
         """The symbols that are silent now, measured against the newest quote of any symbol."""

@@ -21,7 +21,7 @@ from marketflow.sources.folders import Folder
 from marketflow.sources.sinks import Sink
 from marketflow.sources.tables import BatchTable
 from marketflow.streaming.control import batch_name, start_stream
-from marketflow.streaming.lateness import ALLOWED_LATENESS_MS, on_time
+from marketflow.streaming.lateness import Lateness
 
 # Merges sessions before the shuffle, so that a busy symbol sends bursts rather than trades.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -41,7 +41,7 @@ def start_snapshots(
     """Store the whole of a view after every batch; ``table.read_last()`` is the current one."""
 
     def refresh(snapshot: DataFrame, batch_id: int) -> None:
-        if (table.root / batch_name(batch_id)).exists():
+        if batch_name(batch_id) in table:
             # A replayed batch must still be computed, or its state would not be committed.
             snapshot.write.format("noop").mode("append").save()
         else:
@@ -69,25 +69,26 @@ def ticker_overview(snapshots: DataFrame) -> DataFrame:
 
 
 def depth_profile(
-    updates: DataFrame, width_ms: int = MINUTE_MS, lateness_ms: int = ALLOWED_LATENESS_MS
+    updates: DataFrame, width_ms: int = MINUTE_MS, lateness: Lateness = Lateness()
 ) -> DataFrame:
     """First-level bid and ask size per symbol and time bucket."""
-    rows = on_time(updates, present("symbol"), "event_time", lateness_ms)
+    rows = lateness.admit(updates, present("symbol"), "event_time")
     profile = dashboards.summarize_depth(rows.groupBy("symbol", _window(width_ms)))
     return _window_as(profile, "bucket_start")
 
 
-def candle_series(updates: DataFrame, lateness_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
-    """One candle per symbol and minute, settled ``lateness_ms`` after the minute ends."""
-    rows = on_time(updates, present("symbol"), "start_time", MINUTE_MS + lateness_ms)
+def candle_series(updates: DataFrame, lateness: Lateness = Lateness()) -> DataFrame:
+    """One candle per symbol and minute, for which lateness counts from the minute's end."""
+    timed = updates.withColumn("end_time", F.col("start_time") + MINUTE_MS)
+    rows = lateness.admit(timed, present("symbol"), "end_time")
     return dashboards.summarize_candles(rows.groupBy("symbol", "start_time", "event")).drop("event")
 
 
 def trade_flow(
-    trades: DataFrame, width_ms: int = MINUTE_MS, lateness_ms: int = ALLOWED_LATENESS_MS
+    trades: DataFrame, width_ms: int = MINUTE_MS, lateness: Lateness = Lateness()
 ) -> DataFrame:
     """Taker buying and selling per symbol and time bucket."""
-    rows = on_time(trades, is_usable_trade(), "trade_time", lateness_ms)
+    rows = lateness.admit(trades, is_usable_trade(), "trade_time")
     flow = dashboards.summarize_flow(rows.groupBy("symbol", _window(width_ms)))
     return _window_as(flow, "bucket_start")
 
@@ -106,10 +107,10 @@ def sliding_vwap(
     trades: DataFrame,
     width_ms: int = 5 * MINUTE_MS,
     slide_ms: int = MINUTE_MS,
-    lateness_ms: int = ALLOWED_LATENESS_MS,
+    lateness: Lateness = Lateness(),
 ) -> DataFrame:
     """Volume-weighted average price and price range over overlapping windows."""
-    rows = on_time(trades, is_usable_trade(), "trade_time", lateness_ms)
+    rows = lateness.admit(trades, is_usable_trade(), "trade_time")
     windows = rows.groupBy("symbol", _window(width_ms, slide_ms)).agg(*_trading_summary())
     vwap = ratio("traded_value", "quantity").alias("vwap")
     return _window_as(windows, "window_start").select(
@@ -121,10 +122,10 @@ def trade_bursts(
     trades: DataFrame,
     max_gap_ms: int = SECOND_MS,
     min_trades: int = 5,
-    lateness_ms: int = ALLOWED_LATENESS_MS,
+    lateness: Lateness = Lateness(),
 ) -> DataFrame:
     """Runs of at least ``min_trades`` trades of a symbol, each within ``max_gap_ms`` of the last."""
-    rows = on_time(trades, is_usable_trade(), "trade_time", lateness_ms)
+    rows = lateness.admit(trades, is_usable_trade(), "trade_time")
     # Sessions are half-open, so the extra microsecond keeps a gap of exactly the limit inside.
     session = F.session_window("event", f"{max_gap_ms * 1000 + 1} microseconds")
     bursts = rows.groupBy("symbol", session).agg(
@@ -139,7 +140,7 @@ def trade_quote_match(
     trades: DataFrame,
     quotes: DataFrame,
     horizon_ms: int = SECOND_MS,
-    lateness_ms: int = ALLOWED_LATENESS_MS,
+    lateness: Lateness = Lateness(),
 ) -> DataFrame:
     """Each trade with every quote of its symbol that arrives up to ``horizon_ms`` after it.
 
@@ -147,14 +148,14 @@ def trade_quote_match(
     which spreads a busy symbol over all tasks and keeps a trade from scanning far-off quotes.
     """
     cell_ms = 2 * horizon_ms
-    executions = on_time(trades, is_usable_trade(), "trade_time", lateness_ms).withColumn(
+    executions = lateness.admit(trades, is_usable_trade(), "trade_time").withColumn(
         "cell", floor_time(F.unix_millis("event"), cell_ms)
     )
     arrival = F.unix_millis("event")
     cells = F.sequence(
         floor_time(arrival - horizon_ms, cell_ms), floor_time(arrival, cell_ms), F.lit(cell_ms)
     )
-    responses = on_time(quotes, is_usable_quote(), "arrival_time", lateness_ms).withColumn(
+    responses = lateness.admit(quotes, is_usable_quote(), "arrival_time").withColumn(
         "cell", F.explode(cells)
     )
     follows = F.expr(
