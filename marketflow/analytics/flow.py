@@ -18,9 +18,9 @@ from marketflow.functions.numbers import (
     to_units,
     wide_divmod,
 )
-from marketflow.functions.time import utc_date
+from marketflow.functions.time import floor_time, utc_date
 from marketflow.ingest.enrich import trade_value
-from marketflow.operators.rows import top_rows
+from marketflow.operators.rows import top_rows, union_all
 from marketflow.operators.timeline import Running, Timeline
 from marketflow.session import materialize
 
@@ -69,6 +69,46 @@ def taker_sweeps(trades: DataFrame) -> DataFrame:
     )
 
 
+def trade_runs(trades: DataFrame, max_gap_ms: int, *earlier_runs: DataFrame) -> DataFrame:
+    """Each symbol's maximal runs of trades that follow each other within ``max_gap_ms``.
+
+    Earlier results can be passed in, to be extended or united by the new trades.
+    """
+
+    def merged(parts: DataFrame, group: Column) -> DataFrame:
+        return (
+            parts.groupBy("symbol", group.alias("group"))
+            .agg(
+                F.min("first_trade_time").alias("first_trade_time"),
+                F.max("last_trade_time").alias("last_trade_time"),
+                F.sum("trade_count").alias("trade_count"),
+                F.sum("quantity").cast(VOLUME).alias("quantity"),
+                F.sum("traded_value").alias("traded_value"),
+                F.min("low").alias("low"),
+                F.max("high").alias("high"),
+            )
+            .drop("group")
+        )
+
+    singles = usable_trades(trades).withColumns(
+        {
+            **dict.fromkeys(["first_trade_time", "last_trade_time"], F.col("trade_time")),
+            **dict.fromkeys(["low", "high"], F.col("price")),
+            "trade_count": F.lit(1),
+            "traded_value": trade_value(),
+        }
+    )
+    # Trades that share a bucket this short are in one run, so they are merged before the shuffle.
+    first = F.col("first_trade_time")
+    sources = [merged(singles, floor_time(first, max_gap_ms + 1)), *earlier_runs]
+    pieces = union_all(part.withColumn("source", F.lit(number)) for number, part in enumerate(sources))
+
+    timeline = Timeline.of(singles.withColumn("source", F.lit(0)), ["symbol"], ["first_trade_time", "source"])
+    linked = timeline.running(timeline.settled(pieces), reached=Running.max("last_trade_time").before())
+    opens = F.col("reached").isNull() | (first - F.col("reached") > max_gap_ms)
+    return merged(timeline.running(linked, run=Running.max(F.when(opens, first))), F.col("run"))
+
+
 def volume_delta(trades: DataFrame) -> DataFrame:
     """At every trade: net taker quantity over all time and over the day, and the day's VWAP."""
     dated = _dated(trades)

@@ -53,6 +53,36 @@ def trades_with_quotes(
     )
 
 
+def quotes_after_trades(trades: DataFrame, quotes: DataFrame, horizon_ms: int) -> DataFrame:
+    """Each of ``trades`` with every quote of its symbol that arrived up to ``horizon_ms`` after it.
+
+    A trade without such a quote appears once, with nulls. The join key includes a time cell as long
+    as the horizon, which spreads a busy symbol over all tasks and keeps far-off rows apart.
+    """
+    executions = trades.select(
+        "record_id", "symbol", "price", "trade_time", floor_time("trade_time", horizon_ms).alias("cell")
+    )
+    own_cell = floor_time("arrival_time", horizon_ms)
+    cells = F.explode(F.array(own_cell - horizon_ms, own_cell)).alias("cell")
+    prices = ["best_bid_price", "best_ask_price"]
+    responses = quotes.select("record_id", "symbol", "arrival_time", *prices, cells)
+
+    delay = F.col("arrival_time") - F.col("trade_time")
+    same_cell = F.expr("trade.symbol = quote.symbol AND trade.cell = quote.cell")
+    return (
+        executions.alias("trade")
+        .join(responses.alias("quote"), same_cell & delay.between(0, horizon_ms), "left")
+        .select(
+            F.col("trade.record_id").alias("trade_record_id"),
+            F.col("quote.record_id").alias("quote_record_id"),
+            "trade.symbol",
+            "price",
+            *prices,
+            delay.alias("delay_ms"),
+        )
+    )
+
+
 def execution_costs(
     trades: DataFrame,
     quotes: DataFrame,

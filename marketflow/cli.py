@@ -21,26 +21,30 @@ from marketflow.sources.dataset import SCHEMAS, read_table, stream_table, subscr
 from marketflow.sources.folders import Folder
 from marketflow.sources.sinks import ParquetSink, SearchIndexSink, Sink
 from marketflow.sources.tables import BatchTable
-from marketflow.streaming import views
+from marketflow.streaming import monitors, views
 from marketflow.streaming.alerts import price_alerts
 from marketflow.streaming.collector import start_collector
 from marketflow.streaming.indexer import Indexer
 from marketflow.streaming.lateness import Lateness
-from marketflow.streaming.monitors import QuoteCleaner, SilenceMonitor
 
 _KAFKA = "kafka://"
 _ARCHIVE = "archive:"
 _SEARCH = "es://"
 
-_WINDOWED_VIEWS = {
-    "depth_profile": (views.depth_profile, [DEPTH]),
-    "candle_series": (views.candle_series, [CANDLE]),
-    "trade_flow": (views.trade_flow, [TRADE]),
-    "sliding_vwap": (views.sliding_vwap, [TRADE]),
-    "trade_bursts": (views.trade_bursts, [TRADE]),
-    "trade_quote_match": (views.trade_quote_match, [TRADE, QUOTE]),
+# Each live job as a function of its input or folder and the lateness rule, with the feeds it reads.
+_VIEWS = {
+    "depth_profile": (views.depth_profile, DEPTH),
+    "candle_series": (views.candle_series, CANDLE),
+    "trade_flow": (views.trade_flow, TRADE),
+    "sliding_vwap": (views.sliding_vwap, TRADE),
+    "price_alerts": (lambda trades, lateness: price_alerts(trades), TRADE),
+}
+_MONITORS = {
+    "clean_quotes": (lambda folder, lateness: monitors.QuoteCleaner(folder), [QUOTE]),
+    "quote_silences": (lambda folder, lateness: monitors.SilenceMonitor(folder), [QUOTE]),
+    "trade_bursts": (monitors.BurstMonitor, [TRADE]),
+    "quote_responses": (monitors.QuoteResponseMonitor, [TRADE, QUOTE]),
 }
-_MONITORS = {"clean_quotes": QuoteCleaner, "quote_silences": SilenceMonitor}
 
 
 def open_broker(spark: SparkSession, address: str) -> KafkaBroker | FolderBroker:
@@ -133,17 +137,17 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     def records(feed: Feed) -> DataFrame:
         return history_records(source.stream(feed.topic), feed)
 
+    lateness = Lateness(args.lateness_ms, args.disorder_ms)
     if args.view in _MONITORS:
-        query = _MONITORS[args.view](folder).start(records(QUOTE), checkpoint, args.every)
-    elif args.view == "ticker_overview":
+        build, feeds = _MONITORS[args.view]
+        query = build(folder, lateness).start(*map(records, feeds), checkpoint=checkpoint, every=args.every)
+    elif args.view in _VIEWS:
+        build, feed = _VIEWS[args.view]
+        view = build(records(feed), lateness=lateness)
+        query = views.start_view(view, sink, args.view, checkpoint, args.every)
+    else:
         view = views.ticker_overview(records(TICKER))
         query = views.start_snapshots(view, BatchTable(folder, view.schema), checkpoint, args.every)
-    elif args.view == "price_alerts":
-        query = views.start_view(price_alerts(records(TRADE)), sink, args.view, checkpoint, args.every)
-    else:
-        build, feeds = _WINDOWED_VIEWS[args.view]
-        view = build(*map(records, feeds), lateness=Lateness(args.lateness_ms, args.disorder_ms))
-        query = views.start_view(view, sink, args.view, checkpoint, args.every)
     query.awaitTermination()
 
 
@@ -210,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     job(_record, source, output, stream)
 
     live = job(_live, source, output, stream)
-    live.add_argument("view", choices=["ticker_overview", "price_alerts", *_WINDOWED_VIEWS, *_MONITORS])
+    live.add_argument("view", choices=["ticker_overview", *_VIEWS, *_MONITORS])
     live.add_argument("--lateness-ms", type=int, default=Lateness.allowed_ms)
     live.add_argument("--disorder-ms", type=int, default=30_000, help="between broker partitions")
 

@@ -7,6 +7,7 @@ than as a plausible wrong value.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -25,21 +26,21 @@ def _enclosed(text: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one JSON object, else null.
+    """A variant that holds ``text`` if that is exactly one JSON object, else null. See ``at``."""
+    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(_enclosed(text)))
 
-    Variant paths are case-sensitive, which matters for frames whose keys differ only by case.
-    """
-    parsed = F.try_variant_get(F.try_parse_json(_enclosed(text)), "$[0].body", "variant")
-    return F.when(text.rlike(r"^\s*\{"), parsed)
 
+def at(path: str) -> str:
+    """The variant path of a member, such as ``data.b[0]``, in a ``parse_object`` result.
 
-def _rooted(path: str) -> str:
-    return f"${path}" if path.startswith("[") else f"$.{path}"
+    It is case-sensitive, which matters for frames whose keys differ only by case.
+    """
+    return f"$[0].body.{path}"
 
 
 def member(value: Column, path: str) -> Column:
     """The variant at ``path``. It is null if the path is absent, but not for a JSON null."""
-    return F.try_variant_get(value, _rooted(path), "variant")
+    return F.try_variant_get(value, path, "variant")
 
 
 def json_type(value: Column) -> Column:
@@ -67,11 +68,12 @@ def typed(value: Column, sql_type: str) -> Column:
 
 def number(value: Column, path: str, sql_type: str) -> Column:
     """The finite number at ``path``, quoted or bare, as ``sql_type``; null for anything else."""
-    text = F.regexp_extract(F.try_variant_get(value, _rooted(path), "string"), _NUMBER_TEXT, 0)
+    text = F.regexp_extract(F.try_variant_get(value, path, "string"), _NUMBER_TEXT, 0)
     converted = text.try_cast(sql_type)
     if sql_type.startswith("decimal"):
         return converted
-    return F.when(F.abs(converted) < float("inf"), converted)
+    # Unlike a condition, this drops an overflow without reading the number a second time.
+    return F.get(F.array_remove(F.array_remove(F.array(converted), math.inf), -math.inf), 0)
 
 
 def _needs_type_check(sql_type: str) -> bool:

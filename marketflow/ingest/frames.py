@@ -33,7 +33,7 @@ def channel_of(stream_name: Column) -> Column:
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add the parsed ``envelope`` with its ``stream_name`` and ``channel``; null if unreadable."""
     parsed = with_columns_once(frames, envelope=json.parse_object(F.col("payload")))
-    stream_name = json.typed(json.member(F.col("envelope"), "stream"), TEXT)
+    stream_name = json.typed(json.member(F.col("envelope"), json.at("stream")), TEXT)
     named = with_columns_once(parsed, stream_name=stream_name)
     return named.withColumn("channel", channel_of(F.col("stream_name")))
 
@@ -73,7 +73,7 @@ def capture_window(
 
 def field_value(field: Field, numbers: Numbers = Numbers.DECIMAL) -> Column:
     """A field of a parsed frame; null if it is absent, wrongly typed or no number that fits."""
-    envelope, path = F.col("envelope"), f"data.{field.path}"
+    envelope, path = F.col("envelope"), json.at(f"data.{field.path}")
     if field.is_number:
         return json.number(envelope, path, field.type_as(numbers))
     return json.typed(json.member(envelope, path), field.type)
@@ -92,7 +92,7 @@ def _fault(feed: Feed) -> Column:
         return F.col(feed.channel)[field.name].isNull()
 
     def lacks(field: Field, path: str) -> Column:
-        return unread(field) & json.member(F.col("envelope"), f"data.{path}").isNull()
+        return unread(field) & json.member(F.col("envelope"), json.at(f"data.{path}")).isNull()
 
     levels = [field for field in feed.fields if field.key != field.path]
     return (

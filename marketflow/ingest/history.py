@@ -54,12 +54,12 @@ def book_diffs(frames: DataFrame, pairs: DataFrame) -> DataFrame:
     """
 
     def levels(key: str) -> Column:
-        listed = F.try_variant_get("envelope", f"$.data.{key}", "array<variant>")
+        listed = F.try_variant_get("envelope", json.at(f"data.{key}"), "array<variant>")
         return F.transform(
             listed,
             lambda level: F.struct(
-                json.number(level, "[0]", AMOUNT).alias("price"),
-                json.number(level, "[1]", AMOUNT).alias("qty"),
+                json.number(level, "$[0]", AMOUNT).alias("price"),
+                json.number(level, "$[1]", AMOUNT).alias("qty"),
             ),
         )
 

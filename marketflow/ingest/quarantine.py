@@ -87,10 +87,10 @@ def mend(letters: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """
 
     def recovered(field: Field) -> Column:
-        body, spellings = F.col("body"), (field.name, field.name.upper())
+        body, paths = F.col("body"), (json.at(field.name), json.at(field.name.upper()))
         if field.is_number:
-            return F.coalesce(*(json.number(body, name, "double") for name in spellings))
-        return F.coalesce(*(json.typed(json.member(body, name), field.type) for name in spellings))
+            return F.coalesce(*(json.number(body, path, "double") for path in paths))
+        return F.coalesce(*(json.typed(json.member(body, path), field.type) for path in paths))
 
     def mended(feed: Feed) -> DataFrame:
         values = {field.name: recovered(field) for field in feed.fields}

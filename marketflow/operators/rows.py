@@ -15,10 +15,10 @@ def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 
     Catalyst copies a projected expression into every filter that reads it, which would parse a
-    JSON payload again for each. It does not look through a generator.
+    JSON payload again for each. It does not look through a generator, so the values pass one.
     """
-    row = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return df.select("*", F.inline(F.array(row)))
+    computed = df.withColumns(columns)
+    return computed.select(*df.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

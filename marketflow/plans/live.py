@@ -12,9 +12,8 @@ from marketflow.sources.folders import Folder
 from marketflow.sources.replay import Replay
 from marketflow.sources.sinks import ParquetSink
 from marketflow.sources.tables import BatchTable
-from marketflow.streaming import views
+from marketflow.streaming import monitors, views
 from marketflow.streaming.alerts import price_alerts
-from marketflow.streaming.monitors import Monitor, QuoteCleaner, SilenceMonitor
 
 
 def _replay(folder: Folder, data_dir: str, *tables: str) -> Replay:
@@ -31,10 +30,10 @@ def _run_view(
     return sink.read("view", view.schema)
 
 
-def _run_monitor(spark: SparkSession, data_dir: str, kind: type[Monitor]) -> DataFrame:
+def _run_monitor(spark: SparkSession, data_dir: str, kind: type[monitors.Monitor], *tables: str) -> DataFrame:
     folder = run_folder(spark, kind.__name__)
-    replay, monitor = _replay(folder, data_dir, "best_quotes"), kind(folder)
-    replay.run(lambda: monitor.start(replay.stream("best_quotes"), folder / "checkpoint"))
+    replay, monitor = _replay(folder, data_dir, *tables), kind(folder)
+    replay.run(lambda: monitor.start(*map(replay.stream, tables), checkpoint=folder / "checkpoint"))
     return monitor.read()
 
 
@@ -70,12 +69,12 @@ def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of five or more trades that follow each other within a second."""
-    return _run_view(spark, data_dir, views.trade_bursts, "trades")
+    return _run_monitor(spark, data_dir, monitors.BurstMonitor, "trades")
 
 
 def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live trade with the quotes of the second after it."""
-    return _run_view(spark, data_dir, views.trade_quote_match, "trades", "best_quotes")
+    return _run_monitor(spark, data_dir, monitors.QuoteResponseMonitor, "trades", "best_quotes")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +84,9 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote stream without resent and overtaken quotes."""
-    return _run_monitor(spark, data_dir, QuoteCleaner)
+    return _run_monitor(spark, data_dir, monitors.QuoteCleaner, "best_quotes")
 
 
 def stream_quote_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a symbol went, or still goes, over a minute without a quote."""
-    return _run_monitor(spark, data_dir, SilenceMonitor)
+    return _run_monitor(spark, data_dir, monitors.SilenceMonitor, "best_quotes")

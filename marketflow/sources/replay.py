@@ -35,7 +35,9 @@ def _batch_borders(df: DataFrame, time: str, batches: int) -> list[tuple[int]]:
 
 def _stage(df: DataFrame, time: str, borders: list[tuple[int]], folder: Folder) -> list[Folder]:
     """Write ``df`` in one pass as a folder per batch. A batch without rows is an empty folder."""
-    number_slices(df, [time], borders, "batch").write.partitionBy("batch").parquet(folder.path)
+    writer = number_slices(df, [time], borders, "batch").write.partitionBy("batch")
+    # Files of at most one core's share let every core take part in reading a batch.
+    writer.option("maxRecordsPerFile", ROWS_PER_CORE).parquet(folder.path)
     batches = [folder / f"batch={number}" for number in range(len(borders) + 1)]
     for batch in batches:
         batch.create()

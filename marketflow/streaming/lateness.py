@@ -34,17 +34,21 @@ class Lateness:
     allowed_ms: int = ALLOWED_LATENESS_MS
     disorder_ms: int = 0
 
+    def complete_before(self, batch: DataFrame) -> int:
+        """The arrival time before which nothing is still to come, once ``batch`` has been read."""
+        (newest,) = batch.agg(F.max("arrival_time")).first()
+        return -END_OF_STREAM_MS if newest is None else newest - self.disorder_ms
+
     def admit(self, stream: DataFrame, usable: Column, time: str) -> DataFrame:
         """The ``usable`` rows that are on time, with ``time`` as watermarked column ``event``."""
         on_time = arrived_within(time, self.allowed_ms) & (F.col(time) < END_OF_STREAM_MS)
         is_marker = F.col("arrival_time") == END_OF_STREAM_MS
-        # Windows and joins add null checks that Spark moves ahead of the watermark. The end marker
-        # has to get past those to move the clock, so it is given a symbol and an event time.
+        # A window adds a null check that Spark moves ahead of the watermark. The end marker has to
+        # get past it to move the clock, so it is given an event time.
         clocked = (
             stream.where((usable & on_time) | is_marker)
             .withColumns(
                 {
-                    "symbol": F.coalesce("symbol", F.lit("")),
                     "event": F.timestamp_millis(F.coalesce(time, "arrival_time")),
                     "clock": F.timestamp_millis("arrival_time"),
                 }

@@ -1,58 +1,73 @@
-"""Quote monitors that remember one value per symbol for ever.
+"""Monitors: streaming jobs that hand a small memory from one micro-batch to the next.
 
-A keyed state operator would pass all of a symbol's quotes through one Python task. These monitors
-instead treat each micro-batch as an ordinary, fully parallel DataFrame and keep their memory in a
-small table that is versioned by batch, so a replayed batch starts from the same memory.
+Spark's keyed state would send all of a symbol's rows through one task, and its stream joins and
+session windows hold every row of the last two batches, which exhausts memory when a job catches up
+on a backlog. A monitor instead treats each micro-batch as an ordinary, fully parallel DataFrame and
+keeps only what is still undecided. Findings and memory are stored under the batch's number, so a
+replayed batch starts from the same memory and adds nothing twice.
+
+All monitors read history records in arrival order.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketflow.feeds import AMOUNT
+from marketflow.analytics import flow, liquidity
+from marketflow.analytics.records import usable_quotes, usable_trades
+from marketflow.feeds import AMOUNT, VOLUME
 from marketflow.functions.columns import present
-from marketflow.functions.time import MINUTE_MS
+from marketflow.functions.time import MINUTE_MS, SECOND_MS
 from marketflow.operators.gaps import gaps
 from marketflow.operators.rows import union_all
 from marketflow.operators.timeline import Running, Timeline
+from marketflow.session import materialize
 from marketflow.sources.folders import Folder
 from marketflow.sources.tables import BatchTable
 from marketflow.streaming.control import batch_name, start_stream
+from marketflow.streaming.lateness import Lateness, arrived_within
 
 
+@dataclass(frozen=True)
 class Monitor(ABC):
-    """Appends findings for each micro-batch, remembering each symbol's greatest ``tracked`` value."""
+    """Appends findings under ``folder`` for each micro-batch."""
+
+    folder: Folder
+
+    findings_schema: ClassVar[str]
+    memory_schema: ClassVar[str]
 
-    tracked: str
-    findings_schema: str
+    @property
+    def findings(self) -> BatchTable:
+        return BatchTable(self.folder / "findings", self.findings_schema)
 
-    def __init__(self, folder: Folder):
-        self.findings = BatchTable(folder / "findings", self.findings_schema)
-        self.memory = BatchTable(folder / "memory", f"symbol string, {self.tracked} bigint")
+    @property
+    def memory(self) -> BatchTable:
+        return BatchTable(self.folder / "memory", self.memory_schema)
 
-    def start(self, quotes: DataFrame, checkpoint: Folder, every: str | None = None) -> StreamingQuery:
-        """Start or resume watching a stream of quotes in arrival order."""
-        usable = quotes.where(present("symbol", self.tracked))
-        return start_stream(usable.writeStream.foreachBatch(self._process), checkpoint, every)
+    def start(self, *streams: DataFrame, checkpoint: Folder, every: str | None = None) -> StreamingQuery:
+        """Start or resume watching. Several streams are read as one, with all their columns."""
+        return start_stream(union_all(streams).writeStream.foreachBatch(self._process), checkpoint, every)
 
     def read(self) -> DataFrame:
         """Everything found so far."""
         return self.findings.read()
 
     @abstractmethod
-    def find(self, quotes: DataFrame, memory: DataFrame) -> DataFrame:
-        """The findings of one batch, given the memory that the batches before it left."""
+    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A batch's findings, and the memory that it leaves for the next."""
 
-    def _process(self, quotes: DataFrame, batch_id: int) -> None:
-        memory = self.memory.read([batch_name(batch_id - 1)] if batch_id else [])
-        self.findings.append(self.find(quotes, memory), batch_name(batch_id))
-        seen = quotes.select("symbol", self.tracked).unionByName(memory)
-        greatest = seen.groupBy("symbol").agg(F.max(self.tracked).alias(self.tracked))
-        self.memory.append(greatest, batch_name(batch_id))
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        inherited = self.memory.read([batch_name(batch_id - 1)] if batch_id else [])
+        findings, memory = self.step(batch, inherited)
+        self.findings.append(findings, batch_name(batch_id))
+        self.memory.append(memory, batch_name(batch_id))
 
 
 class QuoteCleaner(Monitor):
@@ -61,40 +76,39 @@ class QuoteCleaner(Monitor):
     That drops resent quotes and late ones that a newer quote has overtaken.
     """
 
-    tracked = "update_id"
+    memory_schema = "symbol string, update_id bigint"
     findings_schema = (
         "symbol string, update_id bigint, record_id bigint, arrival_time bigint, "
-        f"best_bid_price {AMOUNT}, best_bid_qty {AMOUNT}, "
-        f"best_ask_price {AMOUNT}, best_ask_qty {AMOUNT}"
+        f"best_bid_price {AMOUNT}, best_bid_qty {AMOUNT}, best_ask_price {AMOUNT}, best_ask_qty {AMOUNT}"
     )
 
-    def find(self, quotes: DataFrame, memory: DataFrame) -> DataFrame:
+    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
+        quotes = batch.where(present("symbol", "update_id"))
         timeline = Timeline.of(quotes, ["symbol"], ["arrival_time", "record_id"])
-        marks = memory.withColumnRenamed("update_id", "remembered_id")
-        ranked = timeline.running(quotes, earlier_id=Running.max("update_id").before())
         to_beat = F.greatest("earlier_id", "remembered_id")
-        return (
-            ranked.join(marks, "symbol", "left")
+        passed = (
+            timeline.running(quotes, earlier_id=Running.max("update_id").before())
+            .join(memory.withColumnRenamed("update_id", "remembered_id"), "symbol", "left")
             .where(to_beat.isNull() | (F.col("update_id") > to_beat))
-            .select(*quotes.columns)
         )
+        greatest = union_all([quotes, memory]).groupBy("symbol").agg(F.max("update_id").alias("update_id"))
+        return passed.select(*quotes.columns), greatest
 
 
+@dataclass(frozen=True)
 class SilenceMonitor(Monitor):
     """Records each time a symbol goes more than ``max_gap_ms`` without a quote."""
 
-    tracked = "arrival_time"
-    findings_schema = "symbol string, silent_from bigint, resumed_at bigint, silence_ms bigint"
+    max_gap_ms: int = MINUTE_MS
 
-    def __init__(self, folder: Folder, max_gap_ms: int = MINUTE_MS):
-        super().__init__(folder)
-        self.max_gap_ms = max_gap_ms
+    memory_schema = "symbol string, arrival_time bigint"
+    findings_schema = "symbol string, silent_from bigint, resumed_at bigint, silence_ms bigint"
 
-    def find(self, quotes: DataFrame, memory: DataFrame) -> DataFrame:
-        arrivals = quotes.select("symbol", "arrival_time").unionByName(memory)
-        timeline = Timeline.of(quotes, ["symbol"], ["arrival_time"])
-        silences = gaps(arrivals, timeline, self.max_gap_ms)
-        return silences.toDF("symbol", "silent_from", "resumed_at", "silence_ms")
+    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
+        arrivals = batch.where(present("symbol")).select(*memory.columns).unionByName(memory)
+        silences = gaps(arrivals, Timeline.of(arrivals, ["symbol"], ["arrival_time"]), self.max_gap_ms)
+        last_seen = arrivals.groupBy("symbol").agg(F.max("arrival_time").alias("arrival_time"))
+        return silences.toDF("symbol", "silent_from", "resumed_at", "silence_ms"), last_seen
 
     def ongoing(self) -> DataFrame:
         """The symbols that are silent now, measured against the newest quote of any symbol."""
@@ -109,3 +123,57 @@ class SilenceMonitor(Monitor):
     def read(self) -> DataFrame:
         """Finished silences, and the ongoing ones with a null ``resumed_at``."""
         return union_all([super().read(), self.ongoing()])
+
+
+@dataclass(frozen=True)
+class BurstMonitor(Monitor):
+    """Reports runs of at least ``min_trades`` trades that follow each other within ``max_gap_ms``.
+
+    A run is remembered until no trade that is on time could extend it or unite it with another.
+    """
+
+    lateness: Lateness = Lateness()
+    max_gap_ms: int = SECOND_MS
+    min_trades: int = 5
+
+    memory_schema = findings_schema = (
+        "symbol string, first_trade_time bigint, last_trade_time bigint, trade_count bigint, "
+        f"quantity {VOLUME}, traded_value decimal(38,16), low {AMOUNT}, high {AMOUNT}"
+    )
+
+    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
+        earliest_to_come = self.lateness.complete_before(batch) - self.lateness.allowed_ms
+        trades = batch.where(arrived_within("trade_time", self.lateness.allowed_ms))
+        is_open = F.col("last_trade_time") >= earliest_to_come - self.max_gap_ms
+        runs = flow.trade_runs(trades, self.max_gap_ms, memory)
+        kept = materialize(runs.where(is_open | (F.col("trade_count") >= self.min_trades)))
+        return kept.where(~is_open), kept.where(is_open)
+
+
+@dataclass(frozen=True)
+class QuoteResponseMonitor(Monitor):
+    """Matches the trade and quote streams: each trade with the quotes up to ``horizon_ms`` after it.
+
+    It remembers the trades whose horizon is not over, and the quotes that a late trade could need.
+    """
+
+    lateness: Lateness = Lateness()
+    horizon_ms: int = SECOND_MS
+
+    _PRICES = f"price {AMOUNT}, best_bid_price {AMOUNT}, best_ask_price {AMOUNT}"
+    memory_schema = f"record_id bigint, symbol string, trade_time bigint, arrival_time bigint, {_PRICES}"
+    findings_schema = (
+        f"trade_record_id bigint, quote_record_id bigint, symbol string, {_PRICES}, delay_ms bigint"
+    )
+
+    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
+        now, allowed_ms = self.lateness.complete_before(batch), self.lateness.allowed_ms
+        on_time = usable_trades(batch).where(arrived_within("trade_time", allowed_ms))
+        trades = union_all([on_time, memory.where(present("trade_time"))])
+        quotes = union_all([usable_quotes(batch), usable_quotes(memory)])
+
+        decided = F.col("trade_time") < now - self.horizon_ms
+        needed = F.col("arrival_time") >= now - max(allowed_ms, self.horizon_ms)
+        waiting = union_all([trades.where(~decided), quotes.where(needed)])
+        matches = liquidity.quotes_after_trades(trades.where(decided), quotes, self.horizon_ms)
+        return matches, waiting.select(*memory.columns)

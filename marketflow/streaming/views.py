@@ -6,33 +6,30 @@ appended to any sink. Their state holds only the windows that are still open.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketflow.analytics import dashboards
-from marketflow.analytics.records import is_usable_quote, is_usable_trade
+from marketflow.analytics.records import is_usable_trade
+from marketflow.feeds import VOLUME
 from marketflow.functions.columns import present
-from marketflow.functions.numbers import ratio
-from marketflow.functions.time import MINUTE_MS, SECOND_MS, floor_time
-from marketflow.ingest.enrich import trade_value
-from marketflow.session import session_settings
+from marketflow.functions.numbers import double, ratio
+from marketflow.functions.time import MINUTE_MS
 from marketflow.sources.folders import Folder
 from marketflow.sources.sinks import Sink
 from marketflow.sources.tables import BatchTable
 from marketflow.streaming.control import batch_name, start_stream
 from marketflow.streaming.lateness import Lateness
 
-# Merges sessions before the shuffle, so that a busy symbol sends bursts rather than trades.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 def start_view(
     view: DataFrame, sink: Sink, table: str, checkpoint: Folder, every: str | None = None
 ) -> StreamingQuery:
     """Append a view's settled rows to ``table``."""
-    with session_settings(view.sparkSession, _MERGE_SESSIONS_EARLY):
-        return start_stream(sink.writer(view, table), checkpoint, every)
+    return start_stream(sink.writer(view, table), checkpoint, every)
 
 
 def start_snapshots(
@@ -93,86 +90,33 @@ def trade_flow(
     return _window_as(flow, "bucket_start")
 
 
-def _trading_summary() -> list[Column]:
-    return [
-        F.count("*").alias("trade_count"),
-        F.sum("quantity").alias("quantity"),
-        F.sum(trade_value()).alias("traded_value"),
-        F.min("price").alias("low"),
-        F.max("price").alias("high"),
-    ]
-
-
 def sliding_vwap(
     trades: DataFrame,
     width_ms: int = 5 * MINUTE_MS,
     slide_ms: int = MINUTE_MS,
     lateness: Lateness = Lateness(),
 ) -> DataFrame:
-    """Volume-weighted average price and price range over overlapping windows."""
-    rows = lateness.admit(trades, is_usable_trade(), "trade_time")
-    windows = rows.groupBy("symbol", _window(width_ms, slide_ms)).agg(*_trading_summary())
-    vwap = ratio("traded_value", "quantity").alias("vwap")
-    return _window_as(windows, "window_start").select(
-        "symbol", "window_start", "trade_count", "quantity", vwap, "low", "high"
-    )
-
-
-def trade_bursts(
-    trades: DataFrame,
-    max_gap_ms: int = SECOND_MS,
-    min_trades: int = 5,
-    lateness: Lateness = Lateness(),
-) -> DataFrame:
-    """Runs of at least ``min_trades`` trades of a symbol, each within ``max_gap_ms`` of the last."""
-    rows = lateness.admit(trades, is_usable_trade(), "trade_time")
-    # Sessions are half-open, so the extra microsecond keeps a gap of exactly the limit inside.
-    session = F.session_window("event", f"{max_gap_ms * 1000 + 1} microseconds")
-    bursts = rows.groupBy("symbol", session).agg(
-        F.min("trade_time").alias("first_trade_time"),
-        F.max("trade_time").alias("last_trade_time"),
-        *_trading_summary(),
-    )
-    return bursts.where(F.col("trade_count") >= min_trades).drop("session_window")
+    """Volume-weighted average price and price range over overlapping windows.
 
+    Trades are first summed into panes that do not overlap, and only those are copied per window.
+    """
 
-def trade_quote_match(
-    trades: DataFrame,
-    quotes: DataFrame,
-    horizon_ms: int = SECOND_MS,
-    lateness: Lateness = Lateness(),
-) -> DataFrame:
-    """Each trade with every quote of its symbol that arrives up to ``horizon_ms`` after it.
+    def summed(rows: DataFrame, window: Column) -> DataFrame:
+        return rows.groupBy("symbol", window).agg(
+            F.sum("trade_count").alias("trade_count"),
+            F.sum("quantity").cast(VOLUME).alias("quantity"),
+            F.sum("value").alias("value"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
 
-    A trade without such a quote appears once, with nulls. The join key includes a short time cell,
-    which spreads a busy symbol over all tasks and keeps a trade from scanning far-off quotes.
-    """
-    cell_ms = 2 * horizon_ms
-    executions = lateness.admit(trades, is_usable_trade(), "trade_time").withColumn(
-        "cell", floor_time(F.unix_millis("event"), cell_ms)
+    price = F.col("price")
+    singles = lateness.admit(trades, is_usable_trade(), "trade_time").withColumns(
+        {"trade_count": F.lit(1), "value": double(price) * double("quantity"), "low": price, "high": price}
     )
-    arrival = F.unix_millis("event")
-    cells = F.sequence(
-        floor_time(arrival - horizon_ms, cell_ms), floor_time(arrival, cell_ms), F.lit(cell_ms)
-    )
-    responses = lateness.admit(quotes, is_usable_quote(), "arrival_time").withColumn(
-        "cell", F.explode(cells)
-    )
-    follows = F.expr(
-        "trade.symbol = quote.symbol AND trade.cell = quote.cell AND quote.event >= trade.event "
-        f"AND quote.event <= trade.event + INTERVAL {horizon_ms} MILLISECONDS"
-    )
-    return (
-        executions.select("record_id", "symbol", "price", "event", "cell")
-        .alias("trade")
-        .join(responses.alias("quote"), follows, "left")
-        .select(
-            F.col("trade.record_id").alias("trade_record_id"),
-            F.col("quote.record_id").alias("quote_record_id"),
-            "trade.symbol",
-            "price",
-            "best_bid_price",
-            "best_ask_price",
-            (F.unix_millis("quote.event") - F.unix_millis("trade.event")).alias("delay_ms"),
-        )
+    panes = summed(singles, _window(math.gcd(width_ms, slide_ms)))
+    windows = summed(panes.withColumnRenamed("window", "event"), _window(width_ms, slide_ms))
+    vwap = ratio("value", "quantity").alias("vwap")
+    return _window_as(windows, "window_start").select(
+        "symbol", "window_start", "trade_count", "quantity", vwap, "low", "high"
     )

@@ -23,7 +23,7 @@ from marketflow.streaming import views
 from marketflow.streaming.alerts import possible_alerts, price_alerts
 from marketflow.streaming.collector import start_collector
 from marketflow.streaming.indexer import Indexer
-from marketflow.streaming.monitors import QuoteCleaner, SilenceMonitor
+from marketflow.streaming.monitors import BurstMonitor, QuoteCleaner, QuoteResponseMonitor, SilenceMonitor
 from tests.support import dataset, make_table
 
 T0 = 1_700_000_040_000
@@ -85,7 +85,7 @@ def test_replayed_batches_leave_snapshots_and_monitors_unchanged(spark, folder):
 
     def run(checkpoints):
         views.start_snapshots(view, snapshots, checkpoints / "view").awaitTermination()
-        cleaner.start(quotes, checkpoints / "clean").awaitTermination()
+        cleaner.start(quotes, checkpoint=checkpoints / "clean").awaitTermination()
         return set(snapshots.read_last().collect()), cleaner.read().count()
 
     assert run(folder / "checkpoints") == run(without_commits(folder / "checkpoints"))
@@ -114,19 +114,32 @@ def test_lateness_is_judged_per_row_even_after_a_clock_far_ahead(folder):
     assert 0 < counts[-1] < len(minutes)
 
 
+def watch(monitor, batches, **tables):
+    """What the monitor shows before each batch and at the end."""
+    folder, shown = monitor.folder, []
+    history = {name: make_table(folder.spark, name, rows) for name, rows in tables.items()}
+    replay = Replay(history, folder, batches)
+
+    def start():
+        shown.append(monitor.read().collect())
+        return monitor.start(*map(replay.stream, tables), checkpoint=folder / "checkpoint")
+
+    replay.run(start)
+    return [*shown, monitor.read().collect()]
+
+
 def test_a_delayed_trade_unites_two_bursts(folder):
-    trades = [trade(0), trade(1000), trade(3000), trade(4000), trade(2000, 120_000), trade(5001)]
-    bursts, _ = play(folder, views.trade_bursts, 3, trades=trades)
-    found = bursts.select("first_trade_time", "last_trade_time", "trade_count").collect()
-    assert found == [(T0, T0 + 4000, 5)]
+    trades = [trade(0), trade(1000), trade(3000), trade(4000), trade(5001), trade(121_999)]
+    trades += [trade(2000, 120_000), trade(200_000), trade(300_000)]
+    *_, bursts = watch(BurstMonitor(folder), 3, trades=trades)
+    assert [burst[1:4] for burst in bursts] == [(T0, T0 + 4000, 5)]
 
 
 def test_matching_includes_both_ends_and_keeps_a_last_lone_trade(folder):
     trades = [trade(1500, 120_000), trade(400_000)]
-    quotes = [quote(time) for time in (1499, 1500, 2500, 2501, 100_000, 121_500)]
-    matches, _ = play(folder, views.trade_quote_match, 3, trades=trades, best_quotes=quotes)
-    found = matches.select("trade_record_id", "delay_ms").collect()
-    assert sorted(found) == [(0, 0), (0, 1000), (1, None)]
+    quotes = [quote(time) for time in (1499, 1500, 2500, 2501, 100_000, 121_499)]
+    *_, matches = watch(QuoteResponseMonitor(folder), 3, trades=trades, best_quotes=quotes)
+    assert sorted((row.trade_record_id, row.delay_ms) for row in matches) == [(0, 0), (0, 1000), (1, None)]
 
 
 def test_alerts_fire_at_exactly_half_a_percent_across_restarts(folder):
@@ -150,19 +163,14 @@ def test_screening_drops_a_calm_market():
     assert possible_alerts([10_000, 10_001] * 500, Fraction(5, 1000)) == [0, 1]
 
 
-def test_a_silence_shows_while_it_lasts_and_is_completed_later(spark, folder):
+def test_a_silence_shows_while_it_lasts_and_is_completed_later(folder):
     quotes = [quote(0), quote(0, "B"), quote(60_000, "B"), quote(70_000, "B")]
     quotes += [quote(time) for time in (90_000, 91_000, 92_000, 93_000)]
-    replay = Replay({"quotes": make_table(spark, "best_quotes", quotes)}, folder)
-    monitor, seen = SilenceMonitor(folder), []
-
-    def start():
-        seen.append(monitor.read().collect())
-        return monitor.start(replay.stream("quotes"), folder / "checkpoint")
-
-    replay.run(start)
-    assert seen == [[], [("A", T0, None, 70_000)]]
-    assert monitor.read().collect() == [("A", T0, T0 + 90_000, 90_000)]
+    assert watch(SilenceMonitor(folder), 2, best_quotes=quotes) == [
+        [],
+        [("A", T0, None, 70_000)],
+        [("A", T0, T0 + 90_000, 90_000)],
+    ]
 
 
 def test_connector_options_and_columns(spark):
