@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.feeds import AMOUNT, VOLUME
-from marketflow.functions.arrow import decimal_units, units_decimal
+from marketflow.functions.arrow import decimal_units, flags, units_decimal
 from marketflow.functions.columns import present
 from marketflow.functions.numbers import ratio
-from marketflow.operators.rows import top_rows, union_all
+from marketflow.operators.rows import in_sequence, top_rows, union_all
 from marketflow.operators.timeline import SLICE, Running, Timeline
 from marketflow.session import materialize
 
 _LEVEL = ("price", "is_bid", "book_id", "symbol")
+_TYPICAL_LEVELS_PER_UPDATE = 20
 
 
 def _usable(diffs: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def _first_copies(diffs: DataFrame) -> DataFrame:
 
 def _books(diffs: DataFrame) -> tuple[DataFrame, Timeline]:
     """Each update once, with its ``book_id`` and slice, and the timeline of the slices."""
-    timeline = Timeline.of(_usable(diffs), ["symbol"], ["last_update_id"])
+    timeline = Timeline.of(_usable(diffs), ["symbol"], ["last_update_id"], _TYPICAL_LEVELS_PER_UPDATE)
     linked = timeline.running(_first_copies(diffs), previous=Running.max("last_update_id").before())
     breaks = ~F.col("first_update_id").eqNullSafe(F.col("previous") + 1)
     updates = timeline.running(linked, book_id=Running.max(F.when(breaks, F.col("last_update_id"))))
@@ -164,15 +165,13 @@ def top_of_book(diffs: DataFrame, depth_levels: int = 5) -> DataFrame:
     if timeline.cuts:
         steps = union_all([steps, _opening_levels(steps)])
 
-    replay_unit = ["symbol", SLICE, "book_id"]
-    step_no = F.row_number().over(Window.partitionBy(*replay_unit).orderBy("last_update_id"))
-    ordered = steps.withColumn("step_no", step_no).sortWithinPartitions(*replay_unit, "last_update_id")
+    ordered = in_sequence(steps, ["symbol", SLICE, "book_id"], ["last_update_id"])
     zero = F.lit(0).cast(AMOUNT)
     script = _entries(ordered).select(
         "symbol",
         "last_update_id",
         "event_time",
-        ((F.col("step_no") == 1) & (F.col("entry_no") == 0)).alias("clears"),
+        (F.col("opens") & (F.col("entry_no") == 0)).alias("clears"),
         "is_bid",
         F.when(_is_valid_entry(), F.col("price")).otherwise(zero).alias("price"),
         F.when(_is_valid_entry(), F.col("qty")).otherwise(zero).alias("qty"),
@@ -241,11 +240,12 @@ class _Side:
 
 
 def _replay(batches: Iterator[pa.RecordBatch], depth_levels: int) -> Iterator[pa.RecordBatch]:
+    bids, asks = _Side(), _Side()
     for batch in batches:
-        flags = (batch[name].to_numpy(False).tolist() for name in ("clears", "is_bid", "reports"))
+        marks = (flags(batch[name]) for name in ("clears", "is_bid", "reports"))
         amounts = (decimal_units(batch[name]) for name in ("price", "qty"))
         tops = []
-        for clears, is_bid, reports, price, quantity in zip(*flags, *amounts):
+        for clears, is_bid, reports, price, quantity in zip(*marks, *amounts):
             if clears:
                 bids, asks = _Side(), _Side()
             if is_bid:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from marketflow.sources.folders import Folder
 from marketflow.sources.sinks import ParquetSink, SearchIndexSink, Sink
 from marketflow.sources.tables import BatchTable
 from marketflow.streaming import monitors, views
-from marketflow.streaming.alerts import price_alerts
+from marketflow.streaming.alerts import PriceAlertMonitor
 from marketflow.streaming.collector import start_collector
 from marketflow.streaming.indexer import Indexer
 from marketflow.streaming.lateness import Lateness
@@ -37,20 +37,21 @@ _VIEWS = {
     "candle_series": (views.candle_series, CANDLE),
     "trade_flow": (views.trade_flow, TRADE),
     "sliding_vwap": (views.sliding_vwap, TRADE),
-    "price_alerts": (lambda trades, lateness: price_alerts(trades), TRADE),
 }
 _MONITORS = {
     "clean_quotes": (lambda folder, lateness: monitors.QuoteCleaner(folder), [QUOTE]),
     "quote_silences": (lambda folder, lateness: monitors.SilenceMonitor(folder), [QUOTE]),
+    "price_alerts": (lambda folder, lateness: PriceAlertMonitor(folder), [TRADE]),
     "trade_bursts": (monitors.BurstMonitor, [TRADE]),
     "quote_responses": (monitors.QuoteResponseMonitor, [TRADE, QUOTE]),
 }
 
 
 def open_broker(spark: SparkSession, address: str) -> KafkaBroker | FolderBroker:
-    """``kafka://host:port[,host:port]``, or the path of a folder of topics."""
+    """``kafka://host:port[,host:port][?setting=value]``, or the path of a folder of topics."""
     if address.startswith(_KAFKA):
-        return KafkaBroker(spark, address.removeprefix(_KAFKA))
+        cluster = urlsplit(address)
+        return KafkaBroker(spark, cluster.netloc, client_settings=dict(parse_qsl(cluster.query)))
     return FolderBroker(Folder(spark, address))
 
 
@@ -62,10 +63,10 @@ def open_source(spark: SparkSession, address: str) -> TopicSource:
 
 
 def open_sink(spark: SparkSession, address: str) -> Sink:
-    """``es://host[:port]`` for a search index, or the path of a folder of Parquet tables."""
+    """``es://host[:port][?setting=value]`` for a search index, or the path of a folder of Parquet tables."""
     if address.startswith(_SEARCH):
         node = urlsplit(address)
-        return SearchIndexSink(node.hostname, node.port or SearchIndexSink.port)
+        return SearchIndexSink(node.hostname, node.port or SearchIndexSink.port, dict(parse_qsl(node.query)))
     return ParquetSink(Folder(spark, address))
 
 

@@ -1,4 +1,4 @@
-"""Exact conversions between Arrow decimals and integers, for the steps that run in Python."""
+"""Exact conversions between Arrow arrays and Python lists, for the steps that run in Python."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from collections.abc import Sequence
 import pyarrow as pa
 
 
+def flags(values: pa.Array) -> list[bool]:
+    """Booleans without nulls, converted much faster than by ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def decimal_units(amounts: pa.Array) -> list[int]:
     """Decimals of up to 18 digits as whole numbers of their smallest step."""
     return amounts.view(pa.decimal128(18, 0)).cast(pa.int64()).to_numpy().tolist()

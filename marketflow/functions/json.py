@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketflow.functions.columns import ColumnOrName
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER_TEXT = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d{1,4})?\s*$"
 
@@ -38,7 +40,7 @@ def at(path: str) -> str:
     return f"$[0].body.{path}"
 
 
-def member(value: Column, path: str) -> Column:
+def member(value: ColumnOrName, path: str) -> Column:
     """The variant at ``path``. It is null if the path is absent, but not for a JSON null."""
     return F.try_variant_get(value, path, "variant")
 
@@ -66,7 +68,7 @@ def typed(value: Column, sql_type: str) -> Column:
     return F.when(matches, F.try_variant_get(value, "$", sql_type))
 
 
-def number(value: Column, path: str, sql_type: str) -> Column:
+def number(value: ColumnOrName, path: str, sql_type: str) -> Column:
     """The finite number at ``path``, quoted or bare, as ``sql_type``; null for anything else."""
     text = F.regexp_extract(F.try_variant_get(value, path, "string"), _NUMBER_TEXT, 0)
     converted = text.try_cast(sql_type)

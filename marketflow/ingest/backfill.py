@@ -41,7 +41,7 @@ def backfill_feeds(
 
     @inheritable_thread_target(frames.sparkSession)
     def store(name: str) -> None:
-        tables[name].append_unseen(loads[name], ["frame_id"], batch)
+        tables[name].append_unseen(loads[name], "frame_id", batch)
 
     with ThreadPoolExecutor(len(loads)) as pool:
         list(pool.map(store, loads))
@@ -64,7 +64,7 @@ class PairTrades:
         checked = raw.check_frames(raw.select_frames(frames, pairs, [TRADE]), [TRADE], Numbers.DOUBLE)
         trades = raw.accepted(checked, TRADE, "frame_id", "stream_name").distinct()
         numbered = trades.withColumn("load_no", F.lit(load_no))
-        self.table.append_unseen(numbered, ["frame_id"], f"load-{load_no:08d}")
+        self.table.append_unseen(numbered, "frame_id", f"load-{load_no:08d}")
 
 
 class TradeLedger:
@@ -87,4 +87,4 @@ class TradeLedger:
         complete = trades.where(present(*self.KEY, "price", "quantity"))
         earliest = top_rows(complete, self.KEY, ["received_at", "frame_id"], 1)
         columns = [*self.KEY, "price", "quantity", "trade_time", "buyer_is_maker", "received_at"]
-        self.table.append_unseen(earliest.select(*columns), self.KEY, batch)
+        self.table.append_unseen(earliest.select(*columns), "trade_id", batch, per="symbol")

@@ -33,7 +33,7 @@ def channel_of(stream_name: Column) -> Column:
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add the parsed ``envelope`` with its ``stream_name`` and ``channel``; null if unreadable."""
     parsed = with_columns_once(frames, envelope=json.parse_object(F.col("payload")))
-    stream_name = json.typed(json.member(F.col("envelope"), json.at("stream")), TEXT)
+    stream_name = json.typed(json.member("envelope", json.at("stream")), TEXT)
     named = with_columns_once(parsed, stream_name=stream_name)
     return named.withColumn("channel", channel_of(F.col("stream_name")))
 
@@ -53,10 +53,19 @@ def may_belong_to(feeds: Sequence[Feed]) -> Column:
     return _any(F.col("payload").contains(mark) for mark in marks)
 
 
-def select_frames(frames: DataFrame, pairs: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Parse the frames, and keep those that a subscription to ``pairs`` and ``feeds`` receives."""
+def select_frames(
+    frames: DataFrame, pairs: DataFrame, feeds: Sequence[Feed], keep_unreadable: bool = False
+) -> DataFrame:
+    """Parse the frames, and keep those that a subscription to ``pairs`` and ``feeds`` receives.
+
+    ``keep_unreadable`` adds the frames that mention one of the channels but whose stream cannot be
+    read, such as cut ones, so that they can be rejected rather than overlooked.
+    """
     parsed = parse_frames(frames.where(may_belong_to(feeds)))
-    return parsed.join(stream_names(pairs, feeds), "stream_name", "left_semi")
+    wanted = stream_names(pairs, feeds).toDF("wanted")
+    if keep_unreadable:
+        wanted = wanted.union(frames.sparkSession.sql("SELECT NULL"))
+    return parsed.join(wanted, F.col("stream_name").eqNullSafe(F.col("wanted")), "left_semi")
 
 
 def capture_window(
@@ -73,10 +82,10 @@ def capture_window(
 
 def field_value(field: Field, numbers: Numbers = Numbers.DECIMAL) -> Column:
     """A field of a parsed frame; null if it is absent, wrongly typed or no number that fits."""
-    envelope, path = F.col("envelope"), json.at(f"data.{field.path}")
+    path = json.at(f"data.{field.path}")
     if field.is_number:
-        return json.number(envelope, path, field.type_as(numbers))
-    return json.typed(json.member(envelope, path), field.type)
+        return json.number("envelope", path, field.type_as(numbers))
+    return json.typed(json.member("envelope", path), field.type)
 
 
 def normalize(parsed: DataFrame, feed: Feed, numbers: Numbers = Numbers.DECIMAL) -> DataFrame:
@@ -89,10 +98,10 @@ def _fault(feed: Feed) -> Column:
     """Why a frame of ``feed`` is unusable. The JSON is revisited only for fields that are null."""
 
     def unread(field: Field) -> Column:
-        return F.col(feed.channel)[field.name].isNull()
+        return F.isnull(f"{feed.channel}.{field.name}")
 
     def lacks(field: Field, path: str) -> Column:
-        return unread(field) & json.member(F.col("envelope"), json.at(f"data.{path}")).isNull()
+        return unread(field) & F.isnull(json.member("envelope", json.at(f"data.{path}")))
 
     levels = [field for field in feed.fields if field.key != field.path]
     return (

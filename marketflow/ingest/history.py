@@ -12,7 +12,7 @@ from marketflow.feeds import AMOUNT, DEPTH, Feed, Numbers
 from marketflow.functions import json
 from marketflow.ingest.frames import field_value, select_frames
 from marketflow.ingest.messages import decode
-from marketflow.sources.brokers import TopicSource
+from marketflow.sources.brokers import POSITION_COLUMNS, TopicSource
 from marketflow.sources.dataset import HISTORY_TABLES
 from marketflow.sources.folders import Folder
 from marketflow.sources.sinks import ParquetSink
@@ -23,6 +23,8 @@ MAX_PARTITIONS = 2**16
 
 def history_records(messages: DataFrame, feed: Feed) -> DataFrame:
     """One exact record per message, as a batch or a stream, numbered by its broker position."""
+    if not set(POSITION_COLUMNS) <= set(messages.columns):
+        raise ValueError("history records need a source with offsets: a broker or a message archive")
     numbered = messages.withColumns(
         {
             "record_id": F.col("offset_no") * MAX_PARTITIONS + F.col("partition_no"),

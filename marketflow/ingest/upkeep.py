@@ -109,7 +109,7 @@ class TradeArchive:
     def load(self, trades: DataFrame, batch: str) -> None:
         """Fold trades into their days, rewriting only those. No record is stored twice."""
         datable = present("symbol") & utc_date("trade_time").isNotNull()
-        self.quarantine.append_unseen(trades.where(~datable), ["record_id"], batch)
+        self.quarantine.append_unseen(trades.where(~datable), "record_id", batch)
         self.days.merge(trades.where(datable), batch, self._with_unseen)
 
     def manifest(self, is_late: Column) -> DataFrame:
@@ -128,5 +128,4 @@ class TradeArchive:
 
     @staticmethod
     def _with_unseen(stored: DataFrame, added: DataFrame) -> DataFrame:
-        """Equal record ids are the same trade. The batch, usually the smaller, is the build side."""
-        return stored.join(added, "record_id", "left_anti").unionByName(added)
+        return stored.unionByName(added.join(stored, "record_id", "left_anti"))

@@ -35,3 +35,12 @@ def top_rows(
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+
+
+def in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in ``order``, marking the first with ``opens``.
+
+    A ``mapInArrow`` function can then walk the groups batch by batch without holding any in memory.
+    """
+    opens = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+    return df.repartition(*keys).withColumn("opens", opens).sortWithinPartitions(*keys, *order)

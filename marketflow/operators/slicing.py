@@ -11,37 +11,37 @@ from pyspark.sql.types import ArrayType
 Cut = tuple
 """The values of the order columns at which a slice begins."""
 
-MIN_ROWS_SETTING = "spark.marketflow.slice.minRows"
-DEFAULT_MIN_ROWS = 32_000
-TARGET_ROWS = 2_000_000
+# Up to this many rows are quicker to process in one piece, even if they all have the same key.
+UNSLICED_ROWS_SETTING = "spark.marketflow.maxUnslicedRows"
+DEFAULT_UNSLICED_ROWS = 500_000
+
+ROWS_PER_SLICE = 2_000_000
+SLICES_PER_CORE = 4
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 32
-SLICES_PER_CORE = 4
-
-
-def _slice_count(rows: float, min_rows: int, cores: int) -> int:
-    """Enough slices to occupy every core and to keep each slice small, but no tiny ones."""
-    wanted = max(SLICES_PER_CORE * cores, rows / TARGET_ROWS)
-    return int(min(wanted, rows / min_rows, MAX_SLICES))
+SAMPLES_AT_LIMIT = 1_000
 
 
-def sample_cuts(df: DataFrame, order: Sequence[str]) -> list[Cut]:
+def sample_cuts(df: DataFrame, order: Sequence[str], row_weight: int = 1) -> list[Cut]:
     """Ascending cuts that divide ``df`` evenly along its numeric ``order`` columns.
 
-    The cuts follow the data rather than the clock, so a busy minute, or even a busy millisecond,
-    is spread over many slices. The sample only balances the work: results are the same for any
-    cuts. About ``MAX_SLICES * SAMPLES_PER_SLICE`` values are fetched at most.
+    A small table gets none; ``row_weight`` says how many plain rows one of its rows is worth. The
+    cuts follow the data rather than the clock, so a busy minute, or even a busy millisecond, is
+    spread over many slices. The sample only balances the work: results are the same for any cuts.
+    About ``MAX_SLICES * SAMPLES_PER_SLICE`` values are fetched at most.
     """
     spark = df.sparkSession
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    fraction = min(1.0, SAMPLES_PER_SLICE / min_rows)
+    limit = int(spark.conf.get(UNSLICED_ROWS_SETTING, str(DEFAULT_UNSLICED_ROWS)))
+    fraction = min(1.0, SAMPLES_AT_LIMIT * row_weight / limit)
     sample = df.select(*order).sample(fraction, seed=1).persist()
     try:
         sampled = sample.count()
-        slices = _slice_count(sampled / fraction, min_rows, spark.sparkContext.defaultParallelism)
-        if slices < 2:
+        rows = row_weight * sampled / fraction
+        wanted = max(SLICES_PER_CORE * spark.sparkContext.defaultParallelism, rows // ROWS_PER_SLICE)
+        slices = int(min(wanted, sampled // SAMPLES_PER_SLICE, MAX_SLICES))
+        if rows <= limit or slices < 2:
             return []
-        thinned = sample.sample(min(1.0, slices * SAMPLES_PER_SLICE / sampled), seed=2).toArrow()
+        thinned = sample.sample(slices * SAMPLES_PER_SLICE / sampled, seed=2).toArrow()
     finally:
         sample.unpersist()
     ordered = thinned.sort_by([(name, "ascending") for name in order])

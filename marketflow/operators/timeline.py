@@ -3,7 +3,8 @@
 ``Window.partitionBy("symbol")`` sends a symbol's entire history to a single task. A ``Timeline``
 cuts the order into slices of similar size and windows each key and slice on its own. What a slice
 needs from the others is small: one carried total, or a few neighbouring rows. Those are worked out
-from per-slice summaries, of which a key has at most ``slicing.MAX_SLICES``.
+from per-slice summaries, of which a key has at most ``slicing.MAX_SLICES``. A table that proves
+small enough for one task stays in one slice, and the plan is then a plain window per key.
 """
 
 from __future__ import annotations
@@ -90,9 +91,9 @@ class Timeline:
     cuts: tuple[Cut, ...]
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], row_weight: int = 1) -> Timeline:
         """Choose slices by sampling ``df``. They serve any table that is spread out like it."""
-        return cls(tuple(keys), tuple(order), tuple(sample_cuts(df, order)))
+        return cls(tuple(keys), tuple(order), tuple(sample_cuts(df, order, row_weight)))
 
     def per(self, *keys: str) -> Timeline:
         """The same slices for other keys."""

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.analytics.book import latest_ladder
 from marketflow.analytics.dashboards import trade_flow
-from marketflow.feeds import CANDLE, DEPTH, QUOTE, TICKER, TRADE, Feed, Numbers
+from marketflow.feeds import CANDLE, DEPTH, FEEDS, QUOTE, TICKER, TRADE, Feed, Numbers
 from marketflow.functions.time import HOUR_MS
 from marketflow.ingest.backfill import PairTrades, TradeLedger, backfill_feeds
 from marketflow.ingest.capture import run_daily_capture
 from marketflow.ingest.history import book_diffs
-from marketflow.ingest.messages import decode
+from marketflow.ingest.messages import REJECTS_TOPIC, decode, payload_text
 from marketflow.ingest.quarantine import FrameQuarantine
 from marketflow.operators.rows import union_all
 from marketflow.session import materialize, run_folder
@@ -27,21 +28,21 @@ from marketflow.streaming.collector import start_collector
 from marketflow.streaming.indexer import Indexer
 
 
-def _publish(folder: Folder, data_dir: str, feed: Feed, numbers: Numbers) -> FolderBroker:
+def _publish(folder: Folder, data_dir: str, feeds: Sequence[Feed], numbers: Numbers) -> FolderBroker:
     broker = FolderBroker(folder / "topics")
     start_collector(
         stream_table(folder.spark, data_dir, "raw_frames"),
         subscribed_pairs(folder.spark, data_dir),
         broker,
         folder / "checkpoints" / "collector",
-        feeds=[feed],
+        feeds=feeds,
         numbers=numbers,
     ).awaitTermination()
     return broker
 
 
 def _collect(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    broker = _publish(run_folder(spark, f"collect-{feed.channel}"), data_dir, feed, Numbers.DOUBLE)
+    broker = _publish(run_folder(spark, f"collect-{feed.channel}"), data_dir, [feed], Numbers.DOUBLE)
     return decode(broker.read(feed.topic), feed, Numbers.DOUBLE)
 
 
@@ -70,10 +71,20 @@ def collect_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _collect(spark, data_dir, CANDLE)
 
 
+def collect_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect all five feeds in one pass, and count what each channel published and rejected."""
+    broker = _publish(run_folder(spark, "collect"), data_dir, FEEDS, Numbers.DOUBLE)
+    published = (broker.read(feed.topic).select(F.lit(feed.channel).alias("channel")) for feed in FEEDS)
+    details = F.json_tuple(payload_text(), "channel", "reason").alias("channel", "reason")
+    messages = union_all([*published, broker.read(REJECTS_TOPIC).select(details)])
+    outcome = F.coalesce("reason", F.lit("published")).alias("outcome")
+    return messages.groupBy("channel", outcome).agg(F.count("*").alias("frame_count"))
+
+
 def frames_to_trade_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way from raw frames through topic and table to hourly flow, in exact decimals."""
     folder = run_folder(spark, "frames-to-trade-flow")
-    broker = _publish(folder, data_dir, TRADE, Numbers.DECIMAL)
+    broker = _publish(folder, data_dir, [TRADE], Numbers.DECIMAL)
     tables = ParquetSink(folder / "tables")
     indexer = Indexer(broker, tables, folder / "checkpoints", Numbers.DECIMAL)
     indexer.run([TRADE])

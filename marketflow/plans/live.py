@@ -13,7 +13,7 @@ from marketflow.sources.replay import Replay
 from marketflow.sources.sinks import ParquetSink
 from marketflow.sources.tables import BatchTable
 from marketflow.streaming import monitors, views
-from marketflow.streaming.alerts import price_alerts
+from marketflow.streaming.alerts import PriceAlertMonitor
 
 
 def _replay(folder: Folder, data_dir: str, *tables: str) -> Replay:
@@ -21,11 +21,11 @@ def _replay(folder: Folder, data_dir: str, *tables: str) -> Replay:
 
 
 def _run_view(
-    spark: SparkSession, data_dir: str, build: Callable[..., DataFrame], *tables: str
+    spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame], table: str
 ) -> DataFrame:
     folder = run_folder(spark, f"live-{build.__name__}")
-    replay, sink = _replay(folder, data_dir, *tables), ParquetSink(folder)
-    view = build(*map(replay.stream, tables))
+    replay, sink = _replay(folder, data_dir, table), ParquetSink(folder)
+    view = build(replay.stream(table))
     replay.run(lambda: views.start_view(view, sink, "view", folder / "checkpoint"))
     return sink.read("view", view.schema)
 
@@ -79,7 +79,7 @@ def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a symbol's price has moved half a percent since its last alert."""
-    return _run_view(spark, data_dir, price_alerts, "trades")
+    return _run_monitor(spark, data_dir, PriceAlertMonitor, "trades")
 
 
 def stream_quote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

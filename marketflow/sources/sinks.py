@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from marketflow.functions.numbers import double
 from marketflow.sources.folders import Folder
 
 
@@ -63,7 +64,9 @@ class SearchIndexSink:
 
     @staticmethod
     def as_documents(rows: DataFrame) -> DataFrame:
-        """``rows`` with a ``document_id``, if they have a position."""
+        """``rows`` with a ``document_id`` if they have a position. The connector takes no decimals."""
+        decimals = [name for name, sql_type in rows.dtypes if sql_type.startswith("decimal")]
+        rows = rows.withColumns({name: double(name) for name in decimals})
         if "offset_no" not in rows.columns:
             return rows
         return rows.withColumn("document_id", F.concat_ws("-", "partition_no", "offset_no"))

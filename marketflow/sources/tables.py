@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketflow.session import materialize
 from marketflow.sources.folders import Folder
 
 
@@ -44,10 +45,22 @@ class BatchTable:
             rows.write.parquet(staging.path)
             staging.move_to(self.root / batch)
 
-    def append_unseen(self, rows: DataFrame, keys: list[str], batch: str) -> None:
-        """Store those of ``rows`` whose ``keys`` are not in the table yet."""
+    def append_unseen(self, rows: DataFrame, number: str, batch: str, per: str | None = None) -> None:
+        """Store the rows whose ``number``, which is unique overall or ``per`` a column, is new.
+
+        Numbers rise over time, so only the stored rows within the batch's range are compared.
+        """
+        if batch in self:
+            return
         if self.batches():
-            rows = rows.join(self.read().select(*keys), keys, "left_anti")
+            rows = materialize(rows)
+            bounds = F.min(number).alias("least"), F.max(number).alias("greatest")
+            if per:
+                ranges = materialize(rows.groupBy(per).agg(*bounds))
+                rivals = self.read().join(ranges, per).where(f"{number} BETWEEN least AND greatest")
+            else:
+                rivals = self.read().where(F.col(number).between(*rows.agg(*bounds).first()))
+            rows = rows.join(rivals, [per, number] if per else number, "left_anti")
         self.append(rows, batch)
 
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:

@@ -1,30 +1,33 @@
 """Price alerts: a trade that is far enough from its symbol's anchor alerts and becomes the anchor.
 
 Each alert depends on the one before, which would send all of a symbol's trades through one task.
-So short stretches of the stream are first screened in parallel, dropping every trade that cannot
-alert whatever the anchor is when its stretch begins. Only the rest reach the stateful step.
+So the slices of a batch are first screened in parallel, dropping every trade that cannot alert
+whatever the anchor is when its slice begins. Only the few that remain are followed in sequence.
 """
 
 from __future__ import annotations
 
 from bisect import insort
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketflow.analytics.records import is_usable_trade
+from marketflow.analytics.records import usable_trades
 from marketflow.feeds import AMOUNT
-from marketflow.functions.numbers import from_units, to_units
-from marketflow.functions.time import MINUTE_MS, SECOND_MS, floor_time
+from marketflow.functions.arrow import decimal_units, flags, units_decimal
+from marketflow.functions.columns import present
+from marketflow.functions.time import SECOND_MS
+from marketflow.operators.rows import in_sequence, union_all
+from marketflow.operators.timeline import SLICE, Timeline
+from marketflow.session import materialize
 from marketflow.streaming.lateness import arrived_within
+from marketflow.streaming.monitors import Monitor
 
-STRETCH_MS = 5 * MINUTE_MS
-SYMBOL_GROUPS = 4
 _ARRIVAL_ORDER = ["arrival_time", "record_id"]
 
 
@@ -34,91 +37,94 @@ def quiet_band(anchor: int, move: Fraction) -> tuple[int, int]:
     return anchor - reach, anchor + reach
 
 
-def possible_alerts(prices: Sequence[int], move: Fraction) -> list[int]:
-    """The positions of the prices that alert under at least one opening anchor, and a few more.
+class Screen:
+    """Marks the prices that could alert under some opening anchor.
 
     The opening anchor can be given up only at a new high or low. After that the anchor is one of
-    the prices kept so far, so it is enough to follow those that nothing has displaced yet.
+    the prices marked so far, so it is enough to follow those that nothing has displaced yet.
     """
-    kept, anchors = [], []
-    low = high = prices[0]
-    floor, ceiling = low, high
-    for position, price in enumerate(prices):
-        if floor < price < ceiling:
-            continue
-        kept.append(position)
-        low, high = min(low, price), max(high, price)
+
+    def __init__(self, move: Fraction):
+        self._move = move
+        self._anchors: list[int] = []
+        self._low = self._high = self._floor = self._ceiling = 0
+
+    def marks(self, opens: Sequence[bool], prices: Sequence[int]) -> Iterator[bool]:
+        """One mark per price. A new series begins wherever ``opens`` is true."""
+        for is_first, price in zip(opens, prices):
+            if is_first:
+                self._anchors = []
+                self._low = self._high = self._floor = self._ceiling = price
+            could_alert = not self._floor < price < self._ceiling
+            if could_alert:
+                self._admit(price)
+            yield could_alert
+
+    def _admit(self, price: int) -> None:
+        anchors, move = self._anchors, self._move
         while anchors and price >= quiet_band(anchors[0], move)[1]:
             anchors.pop(0)
         while anchors and price <= quiet_band(anchors[-1], move)[0]:
             anchors.pop()
         insort(anchors, price)
-        floor = max(low - 1, quiet_band(anchors[-1], move)[0])
-        ceiling = min(high + 1, quiet_band(anchors[0], move)[1])
-    return kept
-
-
-def _screen(trades: DataFrame, move: Fraction) -> DataFrame:
-    def screen(stretch: pa.Table) -> pa.Table:
-        ordered = stretch.sort_by([(name, "ascending") for name in ["symbol", *_ARRIVAL_ORDER]])
-        prices = ordered["price"].to_numpy().tolist()
-        kept, start = [], 0
-        for count in ordered["symbol"].value_counts().field("counts").to_pylist():
-            kept += [start + at for at in possible_alerts(prices[start : start + count], move)]
-            start += count
-        return ordered.take(kept)
-
-    grouped = trades.withColumns(
-        {
-            "stretch": floor_time("arrival_time", STRETCH_MS),
-            "symbol_group": F.pmod(F.hash("symbol"), F.lit(SYMBOL_GROUPS)),
-        }
-    )
-    screened = grouped.groupBy("stretch", "symbol_group").applyInArrow(screen, grouped.schema)
-    return screened.select(*trades.columns)
+        self._low, self._high = min(self._low, price), max(self._high, price)
+        self._floor = max(self._low - 1, quiet_band(anchors[-1], move)[0])
+        self._ceiling = min(self._high + 1, quiet_band(anchors[0], move)[1])
 
 
-def price_alerts(
-    trades: DataFrame, move: Fraction = Fraction(5, 1000), lateness_ms: int = 5 * SECOND_MS
-) -> DataFrame:
-    """The alerts of a trade stream in arrival order. ``move`` is a share of the anchor.
+def _screen(batches: Iterator[pa.RecordBatch], move: Fraction) -> Iterator[pa.RecordBatch]:
+    screen = Screen(move)
+    for batch in batches:
+        marks = screen.marks(flags(batch["opens"]), decimal_units(batch["price"]))
+        yield batch.filter(pa.array(marks, pa.bool_()))
 
-    A symbol's first trade sets its anchor. Anchors are kept in the checkpoint and never expire.
-    """
 
-    def follow_anchor(_, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        candidates = pd.concat(chunks).sort_values(_ARRIVAL_ORDER)
-        prices = candidates["price"].tolist()
-        (anchor,) = state.get if state.exists else prices[:1]
-        floor, ceiling = quiet_band(anchor, move)
+def _follow_anchors(batches: Iterator[pa.RecordBatch], move: Fraction) -> Iterator[pa.RecordBatch]:
+    """The trades that become an anchor, with the ``anchor_price`` they displace, if any."""
+    anchor, floor, ceiling = None, 0, 0
+    for batch in batches:
         displaced = {}
-        for position, price in enumerate(prices):
-            if not floor < price < ceiling:
-                displaced[position], anchor = anchor, price
-                floor, ceiling = quiet_band(anchor, move)
-        state.update((anchor,))
+        for row, (is_first, price) in enumerate(zip(flags(batch["opens"]), decimal_units(batch["price"]))):
+            if is_first or not floor < price < ceiling:
+                displaced[row] = None if is_first else anchor
+                anchor, (floor, ceiling) = price, quiet_band(price, move)
         if displaced:
-            yield candidates.iloc[list(displaced)].assign(anchor_price=list(displaced.values()))
+            anchor_prices = units_decimal(list(displaced.values()), 18)
+            yield batch.take(list(displaced)).append_column("anchor_price", anchor_prices)
 
-    prompt = trades.where(is_usable_trade() & arrived_within("trade_time", lateness_ms)).select(
-        "symbol", "trade_time", *_ARRIVAL_ORDER, to_units("price").alias("price")
+
+@dataclass(frozen=True)
+class PriceAlertMonitor(Monitor):
+    """Alerts when a price differs from its symbol's anchor by at least the share ``move`` of it.
+
+    A symbol's first trade sets its anchor, and anchors never expire. Trades that arrive more than
+    ``lateness_ms`` after they happened are too stale to count.
+    """
+
+    move: Fraction = Fraction(5, 1000)
+    lateness_ms: int = 5 * SECOND_MS
+
+    memory_schema = f"symbol string, price {AMOUNT}"
+    findings_schema = (
+        "record_id bigint, symbol string, trade_time bigint, "
+        f"price {AMOUNT}, anchor_price {AMOUNT}, direction string"
     )
-    alerts = (
-        _screen(prompt, move)
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            follow_anchor,
-            outputStructType=f"{prompt.schema.toDDL()}, anchor_price bigint",
-            stateStructType="anchor bigint",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+
+    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
+        prompt = usable_trades(batch).where(arrived_within("trade_time", self.lateness_ms))
+        trades = prompt.select("symbol", *_ARRIVAL_ORDER, "trade_time", "price")
+        timeline = Timeline.of(trades, ["symbol"], _ARRIVAL_ORDER)
+        slices = in_sequence(timeline.sliced(trades), ["symbol", SLICE], _ARRIVAL_ORDER)
+        candidates = slices.mapInArrow(partial(_screen, move=self.move), slices.schema)
+
+        # A remembered anchor has no arrival time, so it sorts first and acts as the opening trade.
+        series = in_sequence(union_all([candidates, memory]), ["symbol"], _ARRIVAL_ORDER)
+        schema = f"{series.schema.toNullable().toDDL()}, anchor_price {AMOUNT}"
+        anchors = materialize(series.mapInArrow(partial(_follow_anchors, move=self.move), schema))
+
+        direction = F.when(F.col("price") > F.col("anchor_price"), "up").otherwise("down")
+        alerts = anchors.where(present("anchor_price")).select(
+            "record_id", "symbol", "trade_time", "price", "anchor_price", direction.alias("direction")
         )
-    )
-    return alerts.select(
-        "record_id",
-        "symbol",
-        "trade_time",
-        from_units("price").cast(AMOUNT).alias("price"),
-        from_units("anchor_price").cast(AMOUNT).alias("anchor_price"),
-        F.when(F.col("price") > F.col("anchor_price"), "up").otherwise("down").alias("direction"),
-    )
+        latest = F.max_by("price", F.struct(*_ARRIVAL_ORDER)).alias("price")
+        return alerts, anchors.groupBy("symbol").agg(latest)

@@ -36,5 +36,6 @@ def start_collector(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         broker.publish(batch.withColumn("delivery", F.lit(f"{query_id}-{batch_name(batch_id)}")))
 
-    messages = encode(check_frames(select_frames(frames, pairs, feeds), feeds, numbers), feeds)
+    selected = select_frames(frames, pairs, feeds, keep_unreadable=True)
+    messages = encode(check_frames(selected, feeds, numbers), feeds)
     return start_stream(messages.writeStream.foreachBatch(publish), checkpoint, every)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -29,6 +30,7 @@ ODD_FRAMES = [
     '{"stream":"no-channel","data":{}}',
     '{"stream":"kovruqusx@","data":{"a":1}}',
     '{"stream":"kovruqusx@trade","data":[1]}',
+    *(json.dumps({"stream": "x@wide", "data": {**dict.fromkeys(range(60)), "z": last}}) for last in (1, "1")),
     '{"stream":"kovruqusx@trade","data":"text"}',
     '{"stream":"kovruqusx@kline_1m","data":{"s":"X","E":1,"k":5}}',
     _TRADE % (5, 2, '"1"', '"1749513600000"', '"true"'),

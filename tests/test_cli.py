@@ -22,8 +22,10 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
 
 def test_addresses_choose_the_transport(spark):
     servers = "a.invalid:1,b.invalid:2"
-    assert open_source(spark, f"kafka://{servers}") == KafkaBroker(spark, servers)
-    assert open_sink(spark, "es://search.invalid") == SearchIndexSink("search.invalid", 9200)
+    broker = open_source(spark, f"kafka://{servers}?acks=all")
+    assert broker == KafkaBroker(spark, servers, client_settings={"acks": "all"})
+    sink = open_sink(spark, "es://search.invalid?es.nodes.wan.only=true")
+    assert sink == SearchIndexSink("search.invalid", 9200, {"es.nodes.wan.only": "true"})
 
 
 def test_collect_then_index_twice(spark, folder):

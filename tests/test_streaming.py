@@ -20,7 +20,7 @@ from marketflow.sources.replay import Replay
 from marketflow.sources.sinks import ParquetSink, SearchIndexSink
 from marketflow.sources.tables import BatchTable
 from marketflow.streaming import views
-from marketflow.streaming.alerts import possible_alerts, price_alerts
+from marketflow.streaming.alerts import PriceAlertMonitor, Screen
 from marketflow.streaming.collector import start_collector
 from marketflow.streaming.indexer import Indexer
 from marketflow.streaming.monitors import BurstMonitor, QuoteCleaner, QuoteResponseMonitor, SilenceMonitor
@@ -145,11 +145,16 @@ def test_matching_includes_both_ends_and_keeps_a_last_lone_trade(folder):
 def test_alerts_fire_at_exactly_half_a_percent_across_restarts(folder):
     prices = [200, "200.99999999", 201, "199.99500001", "199.995", 200]
     trades = [trade(number * 200_000, price=price) for number, price in enumerate(prices)]
-    alerts, _ = play(folder, price_alerts, 3, trades=[*trades, trade(1, 5001, price=900)])
-    found = alerts.select("record_id", "anchor_price", "direction").collect()
+    *_, alerts = watch(PriceAlertMonitor(folder), 3, trades=[*trades, trade(1, 5001, price=900)])
+    found = [(alert.record_id, alert.anchor_price, alert.direction) for alert in alerts]
     assert sorted(found) == [(2, 200, "up"), (4, 201, "down")]
 
 
+def possible_alerts(prices, move):
+    marks = Screen(move).marks([position == 0 for position in range(len(prices))], prices)
+    return [position for position, mark in enumerate(marks) if mark]
+
+
 @given(st.integers(80, 120), st.lists(st.integers(90, 110), min_size=1), st.integers(1, 15))
 def test_screening_keeps_every_alert_whatever_the_anchor(anchor, prices, percent):
     kept = possible_alerts(prices, Fraction(percent, 100))
