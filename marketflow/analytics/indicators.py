@@ -11,12 +11,14 @@ from marketflow.analytics.records import (
     candle_timeline,
     close_in_range,
     closed_candles,
+    minute_returns,
     range_bps,
     with_returns,
 )
 from marketflow.functions.columns import positive, present
-from marketflow.functions.numbers import double, quotient, ratio, to_units
+from marketflow.functions.numbers import BASIS_POINTS, double, quotient, ratio, to_units
 from marketflow.functions.time import MINUTE_MS, time_of_day, utc_date
+from marketflow.operators.quantiles import exact_percentiles
 from marketflow.operators.smoothing import Decayed, decayed_sums
 from marketflow.operators.timeline import Running
 from marketflow.session import materialize
@@ -124,6 +126,26 @@ def realized_volatility(updates: DataFrame) -> DataFrame:
     )
 
 
+def tail_risk(updates: DataFrame, percent: int = 5) -> DataFrame:
+    """Each symbol's historical value at risk and expected shortfall over one minute, in basis points.
+
+    The first is the loss reached in the worst ``percent`` of its minutes, the second their mean.
+    """
+    returns = materialize(minute_returns(updates))
+    limits = materialize(exact_percentiles(returns, ["symbol"], "log_return", {"limit": percent}))
+    tail = F.when(F.col("log_return") <= F.col("limit"), F.col("log_return"))
+    return (
+        returns.join(limits, "symbol")
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("return_count"),
+            (-BASIS_POINTS * F.max(tail)).alias("value_at_risk_bps"),
+            (-BASIS_POINTS * F.avg(tail)).alias("shortfall_bps"),
+            (-BASIS_POINTS * F.min(tail)).alias("worst_loss_bps"),
+        )
+    )
+
+
 def max_drawdown(updates: DataFrame) -> DataFrame:
     """Each symbol's worst fall from an earlier peak close, and when that close was seen again."""
     timeline = candle_timeline(updates)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from marketflow.functions.time import MINUTE_MS, SECOND_MS, floor_time, utc_date
 from marketflow.ingest.enrich import spread
 from marketflow.operators.asof import asof_join
 from marketflow.operators.clustering import kmeans_label, standardize
+from marketflow.operators.quantiles import exact_percentiles
 from marketflow.operators.timeline import Running, Timeline
 from marketflow.session import materialize
 
@@ -130,6 +133,37 @@ def execution_costs(
     )
 
 
+def market_order_costs(
+    ladder: DataFrame, trades: DataFrame, multiples: Sequence[int] = (1, 10, 100)
+) -> DataFrame:
+    """What market orders of some ``multiples`` of a symbol's median trade would pay in its book.
+
+    ``ladder`` is a result of ``book.latest_ladder``. An order takes the levels best first, and is
+    filled only in part if the book runs out.
+    """
+    sizes = exact_percentiles(usable_trades(trades), ["symbol"], "quantity", {"median": 50})
+    orders = sizes.withColumn("multiple", F.explode(F.lit(list(multiples)))).withColumn(
+        "order_qty", (F.col("median") * F.col("multiple")).cast(VOLUME)
+    )
+    still_wanted = F.col("order_qty") - (F.col("cumulative_qty") - F.col("qty"))
+    taken = F.least("qty", still_wanted)
+    best_price = F.min_by("price", "level_no")
+    fill_price = _weighted_mean(double("price"), double(taken))
+    action = F.when(F.col("side") == "ask", "buy").otherwise("sell").alias("action")
+    return (
+        ladder.join(orders, "symbol")
+        .where(still_wanted > 0)
+        .groupBy("symbol", action, "multiple", "order_qty")
+        .agg(
+            F.sum(taken).cast(VOLUME).alias("filled_qty"),
+            F.count("*").alias("level_count"),
+            best_price.alias("best_price"),
+            fill_price.alias("fill_price"),
+            (BASIS_POINTS * F.abs(fill_price / double(best_price) - 1)).alias("slippage_bps"),
+        )
+    )
+
+
 def time_weighted_spread(
     quotes: DataFrame, width_ms: int = 5 * MINUTE_MS, max_age_ms: int = QUOTE_LIFE_MS
 ) -> DataFrame:

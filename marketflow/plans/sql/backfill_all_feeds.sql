@@ -50,10 +50,13 @@ SELECT channel, if(json_type(d, '$.s') = 'VARCHAR', d ->> '$.s', NULL) AS symbol
        count(*) AS row_count,
        sum(CASE
            WHEN channel = 'trade'
-           THEN try((d ->> '$.p')::DECIMAL(38, 8)::DECIMAL(20, 8)) * try((d ->> '$.q')::DECIMAL(38, 8)::DECIMAL(18, 8))
+           THEN try((d ->> '$.p')::DECIMAL(38, 8)::DECIMAL(20, 8))
+              * try((d ->> '$.q')::DECIMAL(38, 8)::DECIMAL(18, 8))
            WHEN channel IN ('ticker', 'bookTicker')
-           THEN try((d ->> '$.a')::DECIMAL(38, 8)::DECIMAL(20, 8)) - try((d ->> '$.b')::DECIMAL(38, 8)::DECIMAL(18, 8))
+           THEN try((d ->> '$.a')::DECIMAL(38, 8)::DECIMAL(20, 8))
+              - try((d ->> '$.b')::DECIMAL(38, 8)::DECIMAL(18, 8))
            WHEN channel = 'kline_1m'
-           THEN try((d ->> '$.k.h')::DECIMAL(38, 8)::DECIMAL(20, 8)) - try((d ->> '$.k.l')::DECIMAL(38, 8)::DECIMAL(18, 8))
+           THEN try((d ->> '$.k.h')::DECIMAL(38, 8)::DECIMAL(20, 8))
+              - try((d ->> '$.k.l')::DECIMAL(38, 8)::DECIMAL(18, 8))
        END) AS derived_total
 FROM accepted GROUP BY ALL

@@ -4,15 +4,19 @@ WITH messages AS (
 ),
 decoded AS (
     SELECT if(json_type(j, '$.symbol') = 'VARCHAR', j ->> '$.symbol', NULL) AS symbol,
-           TRY_CAST(if(json_type(j, '$.event_time') LIKE '%INT', j ->> '$.event_time', NULL) AS BIGINT) AS event_time,
-           TRY_CAST(if(json_type(j, '$.start_time') LIKE '%INT', j ->> '$.start_time', NULL) AS BIGINT) AS start_time,
-           TRY_CAST(if(json_type(j, '$.close_time') LIKE '%INT', j ->> '$.close_time', NULL) AS BIGINT) AS close_time,
+           TRY_CAST(if(json_type(j, '$.event_time') LIKE '%INT',
+                       j ->> '$.event_time', NULL) AS BIGINT) AS event_time,
+           TRY_CAST(if(json_type(j, '$.start_time') LIKE '%INT',
+                       j ->> '$.start_time', NULL) AS BIGINT) AS start_time,
+           TRY_CAST(if(json_type(j, '$.close_time') LIKE '%INT',
+                       j ->> '$.close_time', NULL) AS BIGINT) AS close_time,
            TRY_CAST((j -> '$.open')::VARCHAR AS FLOAT) AS open,
            TRY_CAST((j -> '$.close')::VARCHAR AS FLOAT) AS close,
            TRY_CAST((j -> '$.high')::VARCHAR AS FLOAT) AS high,
            TRY_CAST((j -> '$.low')::VARCHAR AS FLOAT) AS low,
            TRY_CAST((j -> '$.volume')::VARCHAR AS FLOAT) AS volume,
-           TRY_CAST(if(json_type(j, '$.num_trades') LIKE '%INT', j ->> '$.num_trades', NULL) AS INT) AS num_trades,
+           TRY_CAST(if(json_type(j, '$.num_trades') LIKE '%INT',
+                       j ->> '$.num_trades', NULL) AS INT) AS num_trades,
            TRY_CAST((j -> '$.taker_buy_quote_volume')::VARCHAR AS FLOAT) AS taker_buy_quote_volume,
            if(json_type(j, '$.is_closed') = 'BOOLEAN', j ->> '$.is_closed', NULL)::BOOLEAN AS is_closed
     FROM messages

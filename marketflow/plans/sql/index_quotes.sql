@@ -3,7 +3,8 @@ WITH messages AS (
     WHERE topic = 'bookTicker_automation'
 ),
 decoded AS (
-    SELECT TRY_CAST(if(json_type(j, '$.update_id') LIKE '%INT', j ->> '$.update_id', NULL) AS BIGINT) AS update_id,
+    SELECT TRY_CAST(if(json_type(j, '$.update_id') LIKE '%INT',
+                       j ->> '$.update_id', NULL) AS BIGINT) AS update_id,
            if(json_type(j, '$.symbol') = 'VARCHAR', j ->> '$.symbol', NULL) AS symbol,
            TRY_CAST((j -> '$.best_bid_price')::VARCHAR AS FLOAT) AS best_bid_price,
            TRY_CAST((j -> '$.best_bid_qty')::VARCHAR AS FLOAT) AS best_bid_qty,

@@ -9,5 +9,6 @@ halves AS (
 )
 SELECT partition_no, offset_no, half AS run_no,
        if(json_type(j, '$.symbol') = 'VARCHAR', j ->> '$.symbol', NULL) AS symbol,
-       TRY_CAST(if(json_type(j, '$.trade_time') LIKE '%INT', j ->> '$.trade_time', NULL) AS BIGINT) AS trade_time
+       TRY_CAST(if(json_type(j, '$.trade_time') LIKE '%INT',
+                   j ->> '$.trade_time', NULL) AS BIGINT) AS trade_time
 FROM halves

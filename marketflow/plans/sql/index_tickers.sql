@@ -13,8 +13,10 @@ decoded AS (
            TRY_CAST((j -> '$.quote_volume')::VARCHAR AS FLOAT) AS quote_volume,
            TRY_CAST((j -> '$.best_bid_price')::VARCHAR AS FLOAT) AS best_bid_price,
            TRY_CAST((j -> '$.best_ask_price')::VARCHAR AS FLOAT) AS best_ask_price,
-           TRY_CAST(if(json_type(j, '$.num_trades') LIKE '%INT', j ->> '$.num_trades', NULL) AS INT) AS num_trades,
-           TRY_CAST(if(json_type(j, '$.event_time') LIKE '%INT', j ->> '$.event_time', NULL) AS BIGINT) AS event_time
+           TRY_CAST(if(json_type(j, '$.num_trades') LIKE '%INT',
+                       j ->> '$.num_trades', NULL) AS INT) AS num_trades,
+           TRY_CAST(if(json_type(j, '$.event_time') LIKE '%INT',
+                       j ->> '$.event_time', NULL) AS BIGINT) AS event_time
     FROM messages
 )
 SELECT *,

@@ -6,8 +6,10 @@ decoded AS (
     SELECT if(json_type(j, '$.symbol') = 'VARCHAR', j ->> '$.symbol', NULL) AS symbol,
            TRY_CAST((j -> '$.price')::VARCHAR AS FLOAT) AS price,
            TRY_CAST((j -> '$.quantity')::VARCHAR AS FLOAT) AS quantity,
-           TRY_CAST(if(json_type(j, '$.trade_time') LIKE '%INT', j ->> '$.trade_time', NULL) AS BIGINT) AS trade_time,
-           if(json_type(j, '$.buyer_is_maker') = 'BOOLEAN', j ->> '$.buyer_is_maker', NULL)::BOOLEAN AS buyer_is_maker
+           TRY_CAST(if(json_type(j, '$.trade_time') LIKE '%INT',
+                       j ->> '$.trade_time', NULL) AS BIGINT) AS trade_time,
+           if(json_type(j, '$.buyer_is_maker') = 'BOOLEAN',
+              j ->> '$.buyer_is_maker', NULL)::BOOLEAN AS buyer_is_maker
     FROM messages
 )
 SELECT *,

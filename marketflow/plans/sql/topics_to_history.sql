@@ -5,12 +5,15 @@ trades AS (
     SELECT if(json_type(j, '$.symbol') = 'VARCHAR', j ->> '$.symbol', NULL) AS symbol,
            try((j -> '$.price')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS price,
            try((j -> '$.quantity')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS quantity,
-           TRY_CAST(if(json_type(j, '$.trade_time') LIKE '%INT', j ->> '$.trade_time', NULL) AS BIGINT) AS trade_time,
-           if(json_type(j, '$.buyer_is_maker') = 'BOOLEAN', j ->> '$.buyer_is_maker', NULL)::BOOLEAN AS buyer_is_maker
+           TRY_CAST(if(json_type(j, '$.trade_time') LIKE '%INT',
+                       j ->> '$.trade_time', NULL) AS BIGINT) AS trade_time,
+           if(json_type(j, '$.buyer_is_maker') = 'BOOLEAN',
+              j ->> '$.buyer_is_maker', NULL)::BOOLEAN AS buyer_is_maker
     FROM messages WHERE topic = 'trade_automation'
 ),
 best_quotes AS (
-    SELECT TRY_CAST(if(json_type(j, '$.update_id') LIKE '%INT', j ->> '$.update_id', NULL) AS BIGINT) AS update_id,
+    SELECT TRY_CAST(if(json_type(j, '$.update_id') LIKE '%INT',
+                       j ->> '$.update_id', NULL) AS BIGINT) AS update_id,
            if(json_type(j, '$.symbol') = 'VARCHAR', j ->> '$.symbol', NULL) AS symbol,
            try((j -> '$.best_bid_price')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS best_bid_price,
            try((j -> '$.best_bid_qty')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS best_bid_qty,
@@ -20,9 +23,12 @@ best_quotes AS (
 ),
 depth_updates AS (
     SELECT if(json_type(j, '$.symbol') = 'VARCHAR', j ->> '$.symbol', NULL) AS symbol,
-           TRY_CAST(if(json_type(j, '$.event_time') LIKE '%INT', j ->> '$.event_time', NULL) AS BIGINT) AS event_time,
-           TRY_CAST(if(json_type(j, '$.first_update_id') LIKE '%INT', j ->> '$.first_update_id', NULL) AS BIGINT) AS first_update_id,
-           TRY_CAST(if(json_type(j, '$.last_update_id') LIKE '%INT', j ->> '$.last_update_id', NULL) AS BIGINT) AS last_update_id,
+           TRY_CAST(if(json_type(j, '$.event_time') LIKE '%INT',
+                       j ->> '$.event_time', NULL) AS BIGINT) AS event_time,
+           TRY_CAST(if(json_type(j, '$.first_update_id') LIKE '%INT',
+                       j ->> '$.first_update_id', NULL) AS BIGINT) AS first_update_id,
+           TRY_CAST(if(json_type(j, '$.last_update_id') LIKE '%INT',
+                       j ->> '$.last_update_id', NULL) AS BIGINT) AS last_update_id,
            try((j -> '$.best_bid_price')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS best_bid_price,
            try((j -> '$.best_bid_qty')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS best_bid_qty,
            try((j -> '$.best_ask_price')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS best_ask_price,
@@ -31,15 +37,19 @@ depth_updates AS (
 ),
 candle_updates AS (
     SELECT if(json_type(j, '$.symbol') = 'VARCHAR', j ->> '$.symbol', NULL) AS symbol,
-           TRY_CAST(if(json_type(j, '$.event_time') LIKE '%INT', j ->> '$.event_time', NULL) AS BIGINT) AS event_time,
-           TRY_CAST(if(json_type(j, '$.start_time') LIKE '%INT', j ->> '$.start_time', NULL) AS BIGINT) AS start_time,
-           TRY_CAST(if(json_type(j, '$.close_time') LIKE '%INT', j ->> '$.close_time', NULL) AS BIGINT) AS close_time,
+           TRY_CAST(if(json_type(j, '$.event_time') LIKE '%INT',
+                       j ->> '$.event_time', NULL) AS BIGINT) AS event_time,
+           TRY_CAST(if(json_type(j, '$.start_time') LIKE '%INT',
+                       j ->> '$.start_time', NULL) AS BIGINT) AS start_time,
+           TRY_CAST(if(json_type(j, '$.close_time') LIKE '%INT',
+                       j ->> '$.close_time', NULL) AS BIGINT) AS close_time,
            try((j -> '$.open')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS open,
            try((j -> '$.close')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS close,
            try((j -> '$.high')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS high,
            try((j -> '$.low')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS low,
            try((j -> '$.volume')::VARCHAR::DECIMAL(38, 8)::DECIMAL(28, 8)) AS volume,
-           TRY_CAST(if(json_type(j, '$.num_trades') LIKE '%INT', j ->> '$.num_trades', NULL) AS INT) AS num_trades,
+           TRY_CAST(if(json_type(j, '$.num_trades') LIKE '%INT',
+                       j ->> '$.num_trades', NULL) AS INT) AS num_trades,
            try((j -> '$.taker_buy_quote_volume')::VARCHAR::DECIMAL(38, 8)::DECIMAL(28, 8)) AS taker_buy_quote_volume,
            if(json_type(j, '$.is_closed') = 'BOOLEAN', j ->> '$.is_closed', NULL)::BOOLEAN AS is_closed
     FROM messages WHERE topic = 'kline1m_automation'
@@ -55,8 +65,10 @@ ticker_snapshots AS (
            try((j -> '$.quote_volume')::VARCHAR::DECIMAL(38, 8)::DECIMAL(28, 8)) AS quote_volume,
            try((j -> '$.best_bid_price')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS best_bid_price,
            try((j -> '$.best_ask_price')::VARCHAR::DECIMAL(38, 8)::DECIMAL(18, 8)) AS best_ask_price,
-           TRY_CAST(if(json_type(j, '$.num_trades') LIKE '%INT', j ->> '$.num_trades', NULL) AS INT) AS num_trades,
-           TRY_CAST(if(json_type(j, '$.event_time') LIKE '%INT', j ->> '$.event_time', NULL) AS BIGINT) AS event_time
+           TRY_CAST(if(json_type(j, '$.num_trades') LIKE '%INT',
+                       j ->> '$.num_trades', NULL) AS INT) AS num_trades,
+           TRY_CAST(if(json_type(j, '$.event_time') LIKE '%INT',
+                       j ->> '$.event_time', NULL) AS BIGINT) AS event_time
     FROM messages WHERE topic = 'ticker_automation'
 ),
 counted AS (

@@ -32,6 +32,12 @@ def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquidity.order_flow_imbalance(read_table(spark, data_dir, "best_quotes"))
 
 
+def market_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slippage of orders of 1, 10 and 100 typical trades against each symbol's latest book."""
+    ladder = book.latest_ladder(read_table(spark, data_dir, "book_diffs"))
+    return liquidity.market_order_costs(ladder, read_table(spark, data_dir, "trades"))
+
+
 def book_level_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long price levels rest in each symbol's book before they are removed."""
     return book.level_lifetimes(read_table(spark, data_dir, "book_diffs"))
@@ -84,6 +90,11 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.realized_volatility(read_table(spark, data_dir, "candle_updates"))
 
 
+def return_tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's one-minute value at risk and expected shortfall, at 5%."""
+    return indicators.tail_risk(read_table(spark, data_dir, "candle_updates"))
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's worst fall from a peak, and when it recovered."""
     return indicators.max_drawdown(read_table(spark, data_dir, "candle_updates"))

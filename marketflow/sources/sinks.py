@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from marketflow.functions.numbers import double
+from marketflow.functions.time import utc_date
 from marketflow.sources.folders import Folder
 
 
@@ -22,12 +23,19 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class ParquetSink:
-    """One folder of Parquet files per table. Spark's commit log makes appends exactly-once."""
+    """One folder of Parquet files per table. Spark's commit log makes appends exactly-once.
+
+    Rows with a broker time are partitioned by its UTC day, ``broker_date``, so days can be read or
+    expired on their own. Unlike the symbol or the event time, that is never missing or garbled.
+    """
 
     root: Folder
 
     def writer(self, rows: DataFrame, table: str) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", (self.root / table).path)
+        day = utc_date(F.unix_millis("broker_time"))
+        days = {"broker_date": day} if "broker_time" in rows.columns else {}
+        writer = rows.withColumns(days).writeStream.partitionBy(*days)
+        return writer.format("parquet").option("path", (self.root / table).path)
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The table's committed rows. Columns that older files lack read as null."""
