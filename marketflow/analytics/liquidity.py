@@ -59,30 +59,24 @@ def trades_with_quotes(
 def quotes_after_trades(trades: DataFrame, quotes: DataFrame, horizon_ms: int) -> DataFrame:
     """Each of ``trades`` with every quote of its symbol that arrived up to ``horizon_ms`` after it.
 
-    A trade without such a quote appears once, with nulls. The join key includes a time cell as long
-    as the horizon, which spreads a busy symbol over all tasks and keeps far-off rows apart.
+    A trade without such a quote appears once, with nulls. Quotes are first matched with the distinct
+    trade times of the time cells around them. That spreads a busy symbol over all tasks and bounds
+    the comparisons per quote, however many trades share a millisecond.
     """
-    executions = trades.select(
-        "record_id", "symbol", "price", "trade_time", floor_time("trade_time", horizon_ms).alias("cell")
-    )
+    moment, prices = ["symbol", "trade_time"], ["best_bid_price", "best_ask_price"]
+    moments = trades.select(*moment).distinct().withColumn("cell", floor_time("trade_time", horizon_ms))
     own_cell = floor_time("arrival_time", horizon_ms)
-    cells = F.explode(F.array(own_cell - horizon_ms, own_cell)).alias("cell")
-    prices = ["best_bid_price", "best_ask_price"]
-    responses = quotes.select("record_id", "symbol", "arrival_time", *prices, cells)
-
-    delay = F.col("arrival_time") - F.col("trade_time")
-    same_cell = F.expr("trade.symbol = quote.symbol AND trade.cell = quote.cell")
+    responses = (
+        quotes.select(F.col("record_id").alias("quote_record_id"), "symbol", "arrival_time", *prices)
+        .withColumn("cell", F.explode(F.array(own_cell - horizon_ms, own_cell)))
+        .join(moments, ["symbol", "cell"])
+        .withColumn("delay_ms", F.col("arrival_time") - F.col("trade_time"))
+        .where(F.col("delay_ms").between(0, horizon_ms))
+    )
     return (
-        executions.alias("trade")
-        .join(responses.alias("quote"), same_cell & delay.between(0, horizon_ms), "left")
-        .select(
-            F.col("trade.record_id").alias("trade_record_id"),
-            F.col("quote.record_id").alias("quote_record_id"),
-            "trade.symbol",
-            "price",
-            *prices,
-            delay.alias("delay_ms"),
-        )
+        trades.select(F.col("record_id").alias("trade_record_id"), *moment, "price")
+        .join(responses, moment, "left")
+        .select("trade_record_id", "quote_record_id", "symbol", "price", *prices, "delay_ms")
     )
 
 

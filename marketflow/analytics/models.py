@@ -24,6 +24,7 @@ from marketflow.functions.columns import present
 from marketflow.functions.numbers import BASIS_POINTS, double, varies
 from marketflow.functions.time import MINUTE_MS, SECOND_MS, floor_time
 from marketflow.operators.quantiles import exact_percentiles
+from marketflow.operators.rows import top_rows
 from marketflow.operators.smoothing import Decayed, decayed_sums
 from marketflow.operators.timeline import Running
 from marketflow.session import materialize
@@ -77,26 +78,31 @@ def garch(updates: DataFrame, grid_steps: int = 20) -> DataFrame:
         squares, position=Running.count(), previous=Running.last("square").before()
     ).join(materialize(symbols), "symbol")
 
-    variance, square, alpha, beta = map(F.col, ("variance", "square", "alpha", "beta"))
+    variance, square, memory = map(F.col, ("variance", "square", "memory"))
+    alpha, beta = F.col("alpha_step") / grid_steps, F.col("beta_step") / grid_steps
     surprise = F.coalesce(F.col("previous") - variance, F.lit(0.0))
     memories = {f"memory_{step}": Decayed(surprise, step / grid_steps) for step in range(1, grid_steps)}
-    candidates = (
+
+    def loss(alpha_step: int) -> Column:
+        expected = variance + memory * (alpha_step / grid_steps)
+        is_stationary = F.col("beta_step") < grid_steps - alpha_step
+        return F.avg(F.when(is_stationary, F.log(expected) + square / expected))
+
+    is_last = F.col("position") == F.col("return_count")
+    fits = (
         decayed_sums(series, ["symbol"], "position", **memories)
         .select("*", F.posexplode(F.array(surprise, *memories)).alias("beta_step", "memory"))
-        .withColumn("alpha_step", F.explode(F.sequence(F.lit(0), grid_steps - 1 - F.col("beta_step"))))
-        .withColumns({"alpha": F.col("alpha_step") / grid_steps, "beta": F.col("beta_step") / grid_steps})
-    )
-    expected = variance + alpha * F.col("memory")
-    following = variance + alpha * (square - variance) + beta * (expected - variance)
-    fits = candidates.groupBy("symbol", "return_count", "variance", "alpha", "beta").agg(
-        F.avg(F.log(expected) + square / expected).alias("loss"),
-        F.sqrt(F.max(F.when(F.col("position") == F.col("return_count"), following))).alias("next_vol"),
+        .groupBy("symbol", "return_count", "variance", "beta_step")
+        .agg(
+            F.array(*map(loss, range(grid_steps))).alias("losses"),
+            F.max(F.when(is_last, square - variance + beta * memory)).alias("memory"),
+        )
+        .select("*", F.posexplode("losses").alias("alpha_step", "loss"))
+        .where(present("loss"))
+        .withColumns({"alpha": alpha, "beta": beta, "next_vol": F.sqrt(variance + alpha * memory)})
     )
-    best = F.min_by(F.struct("alpha", "beta", "loss", "next_vol"), F.struct("loss", "alpha", "beta"))
-    return (
-        fits.groupBy("symbol", "return_count", F.sqrt(variance).alias("long_run_vol"))
-        .agg(best.alias("best"))
-        .select("symbol", "return_count", "long_run_vol", "best.*")
+    return top_rows(fits, ["symbol"], ["loss", "alpha", "beta"], 1).select(
+        "symbol", "return_count", F.sqrt(variance).alias("long_run_vol"), "alpha", "beta", "loss", "next_vol"
     )
 
 

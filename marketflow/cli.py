@@ -192,7 +192,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--source", required=True, help=open_source.__doc__)
 
     def output(options: argparse.ArgumentParser) -> None:
-        options.add_argument("--output", required=True, help="where the tables go")
+        places = "a folder; the indexer and the windowed views also take es://host[:port]"
+        options.add_argument("--output", required=True, help=places)
 
     def stream(options: argparse.ArgumentParser) -> None:
         options.add_argument("--name", required=True, help="runs of one name share a checkpoint")
