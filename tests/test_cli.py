@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from marketflow.cli import main, open_sink, open_source
 from marketflow.feeds import TRADE
@@ -18,6 +19,8 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == sorted(all_plans())
     assert all(line.endswith(".") for line in lines)
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert [name for name in all_plans() if f"`{name}`" not in guide] == []
 
 
 def test_addresses_choose_the_transport(spark):

@@ -9,12 +9,15 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketflow.analytics import anomalies, conversion, distributions, liquidity, market, models
-from marketflow.sources.dataset import read_table
-from tests.support import dataset, make_table, run_sql
+from marketflow.plans import all_plans, plan_sql
+from marketflow.sources.dataset import SCHEMAS, read_table, table_path
+from tests.small_market import write_small_market
+from tests.support import arrow_table, dataset, make_table, run_sql
 
 RETURNS_SQL = """
     WITH candles AS (
@@ -24,23 +27,36 @@ RETURNS_SQL = """
            c.symbol IN (SELECT symbol FROM trading_pairs) AS listed
     FROM candles c JOIN candles p ON c.symbol = p.symbol AND c.start_time = p.start_time + 60000
     ORDER BY c.start_time"""
+RANGES_SQL = """
+    WITH candles AS (
+        SELECT symbol, start_time, arg_max((high - low) / close * 10000, record_id) AS own
+        FROM candle_updates WHERE is_closed AND low > 0 AND close BETWEEN low AND high GROUP BY ALL)
+    SELECT c.*, n.own AS next
+    FROM candles c JOIN candles n ON c.symbol = n.symbol AND c.start_time + 60000 = n.start_time"""
 TRADES_SQL = """
     SELECT symbol, epoch_ms(trade_time)::DATE AS day, price, price::DOUBLE * quantity AS value FROM trades
     WHERE symbol IS NOT NULL AND trade_time IS NOT NULL AND price > 0 AND quantity > 0"""
 
 
-def sample(spark, table):
-    return read_table(spark, dataset("sf0.01"), table)
+@pytest.fixture(scope="module", params=["made up", "sample"])
+def data(request, spark, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return dataset("sf0.01")
+    return write_small_market(tmp_path_factory.mktemp("market"))
+
+
+def expected(sql: str, data: str) -> pd.DataFrame:
+    return run_sql(sql, data).to_pandas()
 
 
-def expected(sql) -> pd.DataFrame:
-    return run_sql(sql, dataset("sf0.01")).to_pandas()
+def tables(spark, data: str, *names: str):
+    return [read_table(spark, data, name) for name in names]
 
 
-def test_value_quantiles_are_within_half_a_percent_of_their_rank(spark):
+def test_value_quantiles_are_within_half_a_percent_of_their_rank(spark, data):
     # Pooling the symbols makes groups large enough for the sketches to compact.
-    pooled = sample(spark, "trades").withColumn("symbol", F.right("symbol", F.lit(1)))
-    trades = expected(TRADES_SQL).assign(symbol=lambda df: df.symbol.str[-1:])
+    pooled = read_table(spark, data, "trades").withColumn("symbol", F.right("symbol", F.lit(1)))
+    trades = expected(TRADES_SQL, data).assign(symbol=lambda df: df.symbol.str[-1:])
     periods = pd.concat([trades.assign(day=trades.day.astype(str)), trades.assign(day="all")])
     groups = {key: np.sort(group.value) for key, group in periods.groupby(["symbol", "day"])}
     rows = distributions.trade_value_quantiles(pooled).collect()
@@ -54,10 +70,10 @@ def test_value_quantiles_are_within_half_a_percent_of_their_rank(spark):
             assert low * (1 - 1e-9) <= estimate <= high * (1 + 1e-9)
 
 
-def test_distinct_price_levels_are_within_five_percent(spark):
-    trades = expected(TRADES_SQL)
+def test_distinct_price_levels_are_within_five_percent(spark, data):
+    trades = expected(TRADES_SQL, data)
     days = {key: list(group.price) for key, group in trades.groupby(["symbol", "day"])}
-    rows = distributions.distinct_price_levels(sample(spark, "trades")).collect()
+    rows = distributions.distinct_price_levels(read_table(spark, data, "trades")).collect()
     assert sorted(row[:2] for row in rows) == sorted(days)
     for symbol, day, count, day_levels, week_levels in rows:
         week = {price for back in range(7) for price in days.get((symbol, day - timedelta(back)), [])}
@@ -86,15 +102,16 @@ def test_routes_prefer_a_cheap_detour_and_mark_islands(spark):
 
 
 @pytest.mark.parametrize("max_dense_symbols", [market.MAX_DENSE_SYMBOLS, 2])
-def test_loadings_are_the_leading_eigenvector(spark, max_dense_symbols):
-    returns = expected(RETURNS_SQL).query("listed").pivot(index="start_time", columns="symbol", values="r")
+def test_loadings_are_the_leading_eigenvector(spark, data, max_dense_symbols):
+    listed = expected(RETURNS_SQL, data).query("listed")
+    returns = listed.pivot(index="start_time", columns="symbol", values="r")
     returns = returns.loc[:, returns.abs().sum() > 0]
     scaled = (returns / np.sqrt((returns**2).sum())).fillna(0).to_numpy()
     matrix = scaled.T @ scaled
     greatest = np.linalg.eigvalsh(matrix)[-1]
 
-    tables = sample(spark, "candle_updates"), sample(spark, "trading_pairs")
-    found = market.factor_loadings(*tables, max_dense_symbols).toPandas().sort_values("symbol")
+    inputs = tables(spark, data, "candle_updates", "trading_pairs")
+    found = market.factor_loadings(*inputs, max_dense_symbols).toPandas().sort_values("symbol")
     vector = found.loading.to_numpy()
     assert dict(zip(found.symbol, found.return_count)) == returns.count().to_dict()
     assert np.linalg.norm(matrix @ vector - greatest * vector) <= 1e-6 * greatest
@@ -112,9 +129,9 @@ def garch_loss(returns, alpha, beta):
     return total / len(returns), variance
 
 
-def test_garch_finds_the_best_grid_point(sliced_spark):
-    series = {symbol: group.r.to_numpy() for symbol, group in expected(RETURNS_SQL).groupby("symbol")}
-    fits = models.garch(sample(sliced_spark, "candle_updates")).collect()
+def test_garch_finds_the_best_grid_point(sliced_spark, data):
+    series = {symbol: group.r.to_numpy() for symbol, group in expected(RETURNS_SQL, data).groupby("symbol")}
+    fits = models.garch(read_table(sliced_spark, data, "candle_updates")).collect()
     assert {fit.symbol for fit in fits} == {name for name, r in series.items() if len(r) >= 10 and r.any()}
     grid = np.array([pair for pair in itertools.product(range(20), repeat=2) if sum(pair) < 20]).T / 20
     for fit in fits:
@@ -123,8 +140,8 @@ def test_garch_finds_the_best_grid_point(sliced_spark):
         assert loss <= garch_loss(series[fit.symbol], *grid)[0].min() + 1e-9
 
 
-def test_regimes_are_as_tight_as_ten_kmeans_runs(spark):
-    rows = liquidity.liquidity_regimes(sample(spark, "best_quotes")).toPandas()
+def test_regimes_are_as_tight_as_ten_kmeans_runs(spark, data):
+    rows = liquidity.liquidity_regimes(read_table(spark, data, "best_quotes")).toPandas()
     points = np.log1p(rows[["quote_count", "spread_bps", "range_bps"]].to_numpy())
     points = (points - points.mean(0)) / points.std(0)
 
@@ -142,8 +159,8 @@ def test_regimes_are_as_tight_as_ten_kmeans_runs(spark):
     assert cost(rows.regime.to_numpy()) <= 1.02 * min(map(lloyd, range(10)))
 
 
-def test_direction_forecast_beats_chance_on_held_out_minutes(spark):
-    rows = models.forecast_direction(sample(spark, "candle_updates"), sample(spark, "trades")).toPandas()
+def test_direction_forecast_beats_chance_on_held_out_minutes(spark, data):
+    rows = models.forecast_direction(*tables(spark, data, "candle_updates", "trades")).toPandas()
     up = rows.went_up
     area_under_roc = (rows.probability_up.rank()[up].mean() - (up.sum() + 1) / 2) / (~up).sum()
     assert len(rows) >= 500 and rows.probability_up.between(0, 1).all()
@@ -151,16 +168,11 @@ def test_direction_forecast_beats_chance_on_held_out_minutes(spark):
     assert ((rows.probability_up - up) ** 2).mean() < up.var()
 
 
-def test_range_forecast_beats_both_naive_ones_on_held_out_minutes(sliced_spark):
-    examples = expected("""
-        WITH candles AS (
-            SELECT symbol, start_time, arg_max((high - low) / close * 10000, record_id) AS own
-            FROM candle_updates WHERE is_closed AND low > 0 AND close BETWEEN low AND high GROUP BY ALL)
-        SELECT c.*, n.own AS next
-        FROM candles c JOIN candles n ON c.symbol = n.symbol AND c.start_time + 60000 = n.start_time""")
+def test_range_forecast_beats_both_naive_ones_on_held_out_minutes(sliced_spark, data):
+    examples = expected(RANGES_SQL, data)
     minutes = sorted(set(examples.start_time))
     is_test = examples.start_time > minutes[-(-7 * len(minutes) // 10) - 1]
-    found = models.forecast_range(sample(sliced_spark, "candle_updates")).toPandas()
+    found = models.forecast_range(read_table(sliced_spark, data, "candle_updates")).toPandas()
     rows = found.merge(examples[is_test], on=["symbol", "start_time"])
 
     def error(forecast):
@@ -171,13 +183,13 @@ def test_range_forecast_beats_both_naive_ones_on_held_out_minutes(sliced_spark):
     assert error(rows.forecast_bps) < min(error(rows.own), error(examples.next[~is_test].mean()))
 
 
-def test_forecasts_do_not_depend_on_later_data(spark):
+def test_forecasts_do_not_depend_on_later_data(spark, data):
     def forecasts(updates, trades):
         direction = models.forecast_direction(updates, trades).drop("went_up").collect()
         spans = models.forecast_range(updates).drop("actual_bps").collect()
         return [{row[:2]: row[2] for row in rows} for rows in (direction, spans)]
 
-    updates, trades = sample(spark, "candle_updates"), sample(spark, "trades")
+    updates, trades = tables(spark, data, "candle_updates", "trades")
     original = forecasts(updates, trades)
     now = sorted(time for _, time in original[0])[len(original[0]) // 2]
     factor = F.when(F.col("start_time") > now, 2).otherwise(1)
@@ -191,7 +203,7 @@ def test_forecasts_do_not_depend_on_later_data(spark):
         assert after != pytest.approx(before)
 
 
-def test_planted_anomalies_rank_first_with_their_reasons(sliced_spark):
+def test_planted_anomalies_rank_first_with_their_reasons(sliced_spark, data):
     # Made-up incidents, planted in four minutes of one symbol.
     def during(minute, time):
         start = 1_736_207_100_000 + minute * 60_000
@@ -201,8 +213,8 @@ def test_planted_anomalies_rank_first_with_their_reasons(sliced_spark):
         changed = {name: F.when(condition, F.col(name) * factor).otherwise(F.col(name)) for name in columns}
         return table.withColumns(changed)
 
-    trades, quotes, diffs, updates = (
-        sample(sliced_spark, table) for table in ("trades", "best_quotes", "book_diffs", "candle_updates")
+    trades, quotes, diffs, updates = tables(
+        sliced_spark, data, "trades", "best_quotes", "book_diffs", "candle_updates"
     )
     updates = scaled(updates, during(2, "start_time"), Decimal("1.08"), "close", "high")
     updates = scaled(updates, during(4, "start_time"), Decimal("0.95"), "close", "low")
@@ -213,3 +225,11 @@ def test_planted_anomalies_rank_first_with_their_reasons(sliced_spark):
     assert [row.rank_no for row in rows] == list(range(1, len(rows) + 1))
     assert {row.reason for row in rows[:4]} == {"pump", "flash_fall", "thin_book", "volume_surge"}
     assert {row.symbol for row in rows[:4]} == {"KOVRUQUSX"}
+
+
+def test_estimates_of_empty_tables_are_empty(spark, tmp_path):
+    for table in SCHEMAS:
+        pq.write_table(arrow_table(table, []), table_path(str(tmp_path), table))
+    for name, plan in all_plans().items():
+        if not plan_sql(name):
+            assert plan(spark, str(tmp_path)).isEmpty(), name

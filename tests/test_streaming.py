@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketflow.feeds import QUOTE, TRADE
 from marketflow.sources.brokers import FolderBroker, KafkaBroker, MessageArchive
-from marketflow.sources.dataset import stream_table, subscribed_pairs, table_path
+from marketflow.sources.dataset import SCHEMAS, stream_table, subscribed_pairs, table_path
 from marketflow.sources.folders import Folder
 from marketflow.sources.replay import Replay
 from marketflow.sources.sinks import ParquetSink, SearchIndexSink
@@ -23,6 +23,7 @@ from marketflow.streaming import views
 from marketflow.streaming.alerts import PriceAlertMonitor, Screen
 from marketflow.streaming.collector import start_collector
 from marketflow.streaming.indexer import Indexer
+from marketflow.streaming.lateness import Lateness
 from marketflow.streaming.monitors import BurstMonitor, QuoteCleaner, QuoteResponseMonitor, SilenceMonitor
 from tests.support import dataset, make_table
 
@@ -114,6 +115,17 @@ def test_lateness_is_judged_per_row_even_after_a_clock_far_ahead(folder):
     assert 0 < counts[-1] < len(minutes)
 
 
+def test_a_disorder_allowance_keeps_rows_that_the_source_delivers_out_of_order(spark, folder):
+    inbox, sink = folder / "inbox", ParquetSink(folder)
+    inbox.create()
+    stream = spark.readStream.schema(SCHEMAS["trades"]).parquet(inbox.path)
+    view = views.trade_flow(stream, lateness=Lateness(disorder_ms=300_000))
+    for time in (300_000, 0, 900_000):
+        make_table(spark, "trades", [trade(time)]).write.mode("append").parquet(inbox.path)
+        views.start_view(view, sink, "view", folder / "checkpoint").awaitTermination()
+    assert {row.bucket_start for row in sink.read("view", view.schema).collect()} == {T0, T0 + 300_000}
+
+
 def watch(monitor, batches, **tables):
     """What the monitor shows before each batch and at the end."""
     folder, shown = monitor.folder, []
