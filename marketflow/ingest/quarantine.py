@@ -47,7 +47,8 @@ class FrameQuarantine:
             F.count_if(~sound).alias("rejected"),
             F.count_if(sound & ~of_a_feed).alias("ignored"),
         )
-        self.table.append(rejected(checked), batch)
+        # Rejects are rare, so without a rebalance every input split would leave a tiny file.
+        self.table.append(rejected(checked).hint("rebalance"), batch)
         return FrameCounts(**counts.get)
 
     def reasons(self) -> DataFrame:

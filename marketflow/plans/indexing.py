@@ -43,6 +43,11 @@ def _trade_topic_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return messages.where(is_early), messages.where(~is_early)
 
 
+def _dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty messages, gathered from all input splits into few files."""
+    return dead_letters(read_table(spark, data_dir, "topic_messages")).hint("rebalance")
+
+
 def index_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trade topic into its table, with each trade's value and readable time."""
     return _index_feed(spark, data_dir, TRADE)
@@ -111,7 +116,7 @@ def index_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages that would decode to nulls with their bytes, and list what is wrong."""
-    letters = dead_letters(read_table(spark, data_dir, "topic_messages"))
+    letters = _dead_letters(spark, data_dir)
     table = BatchTable(run_folder(spark, "dead-letters"), letters.schema)
     table.append(letters, "archive")
     return table.read().drop("broker_time", "payload")
@@ -119,7 +124,7 @@ def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish again the dead letters that can be mended without guessing, and list them."""
-    letters = materialize(dead_letters(read_table(spark, data_dir, "topic_messages")))
+    letters = materialize(_dead_letters(spark, data_dir))
     mended = materialize(mend(letters))
     FolderBroker(run_folder(spark, "mended")).publish(mended.withColumn("delivery", F.lit("repair")))
     return mended.select(

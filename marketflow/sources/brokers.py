@@ -112,7 +112,7 @@ class FolderBroker:
 
 @dataclass(frozen=True)
 class MessageArchive:
-    """Parquet files of broker messages with their positions, all topics mixed."""
+    """Parquet files of broker messages with their positions, all topics mixed; read oldest first."""
 
     spark: SparkSession
     path: str

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketflow.feeds import QUOTE, TRADE
 from marketflow.sources.brokers import FolderBroker, KafkaBroker, MessageArchive
-from marketflow.sources.dataset import SCHEMAS, stream_table, subscribed_pairs, table_path
+from marketflow.sources.dataset import SCHEMAS, read_table, stream_table, subscribed_pairs, table_path
 from marketflow.sources.folders import Folder
 from marketflow.sources.replay import Replay
 from marketflow.sources.sinks import ParquetSink, SearchIndexSink
@@ -79,6 +79,28 @@ def test_a_replayed_batch_is_neither_published_nor_indexed_twice(spark, folder):
     assert index(folder / "indexer") == index(without_commits(folder / "indexer")) == published
 
 
+def test_running_streams_pass_on_frames_that_arrive_later(spark, folder):
+    data, broker, sink = dataset("sf0.001"), FolderBroker(folder / "topics"), ParquetSink(folder)
+    inbox = Folder(spark, table_path(folder.path, "raw_frames"))
+    inbox.create()
+    frames, pairs = stream_table(spark, folder.path, "raw_frames"), subscribed_pairs(spark, data)
+    indexer = Indexer(broker, sink, folder / "indexer", every="1 second")
+    indexing = indexer.start(TRADE)
+    collecting = start_collector(frames, pairs, broker, folder / "collector", feeds=[TRADE], every="1 second")
+    counts = []
+    try:
+        for _ in range(2):
+            read_table(spark, data, "raw_frames").write.mode("append").parquet(inbox.path)
+            # A trigger that listed its input just before the write also reports "idle", so wait twice.
+            for query in (collecting, collecting, indexing, indexing):
+                query.processAllAvailable()
+            counts.append(sink.read(TRADE.table, indexer.rows(TRADE).schema).count())
+    finally:
+        collecting.stop()
+        indexing.stop()
+    assert counts[1] == 2 * counts[0] > 0
+
+
 def test_replayed_batches_leave_snapshots_and_monitors_unchanged(spark, folder):
     view = views.ticker_overview(stream_table(spark, dataset("sf0.001"), "ticker_snapshots"))
     quotes = stream_table(spark, dataset("sf0.001"), "best_quotes")
