@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from marketflow.sources.folders import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SETTINGS_LOCK = threading.RLock()
+_SCOPE_FOLDERS: ContextVar[list[Folder] | None] = ContextVar("scope_folders", default=None)
 
 
 def build_session(
@@ -68,14 +70,40 @@ def run_folder(spark: SparkSession, job: str) -> Folder:
     return shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, job: str) -> Folder:
+    """A new, empty folder. It goes when the enclosing ``scratch_scope``, or else the application, ends."""
+    folder = run_folder(spark, job)
+    folder.create()
+    owned = _SCOPE_FOLDERS.get()
+    if owned is None:
+        folder.remove_at_exit()
+    else:
+        owned.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block when the block ends.
+
+    A stream puts one around each micro-batch, so its intermediate tables do not pile up.
+    """
+    owned: list[Folder] = []
+    outer = _SCOPE_FOLDERS.set(owned)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDERS.reset(outer)
+        for folder in owned:
+            folder.remove()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a table in the shared folder, and read it from there.
+    """Compute ``df`` once into a table in a ``scratch_folder``, and read it from there.
 
     This cuts lineage in a way that survives the loss of executors. It also tells Spark the true
-    size, so a join broadcasts the result only if it is small and shuffles it otherwise. The table
-    is removed when the application ends.
+    size, so a join broadcasts the result only if it is small and shuffles it otherwise.
     """
-    folder = run_folder(df.sparkSession, "intermediate")
-    df.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    table = scratch_folder(df.sparkSession, "intermediate") / "rows"
+    df.write.parquet(table.path)
+    return df.sparkSession.read.schema(df.schema).parquet(table.path)

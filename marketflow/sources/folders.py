@@ -52,6 +52,11 @@ class Folder:
         if not files.rename(path, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Remove the folder. Only for folders that this run made under a name of its own."""
+        files, path = self._resolve()
+        files.delete(path, True)
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends. Only for folders that this run wrote."""
         files, path = self._resolve()
