@@ -7,6 +7,7 @@ sequence breaks. Each unbroken stretch is called a book and identified by ``book
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -28,21 +29,25 @@ _TYPICAL_LEVELS_PER_UPDATE = 20
 
 
 def _usable(diffs: DataFrame) -> DataFrame:
-    return diffs.where(present("symbol", "event_time", "first_update_id", "last_update_id"))
+    complete = diffs.where(present("symbol", "event_time", "first_update_id", "last_update_id"))
+    return complete.withColumn("symbol_no", F.xxhash64("symbol"))
 
 
 def _first_copies(diffs: DataFrame) -> DataFrame:
     return top_rows(_usable(diffs), ["symbol", "last_update_id"], ["record_id"], 1)
 
 
-def _books(diffs: DataFrame) -> tuple[DataFrame, Timeline]:
-    """Each update once, with its ``book_id`` and slice, and the timeline of the slices."""
-    timeline = Timeline.of(_usable(diffs), ["symbol"], ["last_update_id"], _TYPICAL_LEVELS_PER_UPDATE)
+def _books(diffs: DataFrame) -> DataFrame:
+    """Each update once, with its ``book_id`` and slice.
+
+    The symbols lie one after another, so each is cut by its own volume and a quiet one stays whole.
+    """
+    order = ["symbol_no", "last_update_id"]
+    timeline = Timeline.of(_usable(diffs), ["symbol"], order, _TYPICAL_LEVELS_PER_UPDATE)
     linked = timeline.running(_first_copies(diffs), previous=Running.max("last_update_id").before())
     breaks = ~F.col("first_update_id").eqNullSafe(F.col("previous") + 1)
     updates = timeline.running(linked, book_id=Running.max(F.when(breaks, F.col("last_update_id"))))
-    columns = ["symbol", SLICE, "book_id", "last_update_id", "event_time", "bids", "asks"]
-    return updates.select(*columns), timeline
+    return updates.select("symbol", SLICE, "book_id", "last_update_id", "event_time", "bids", "asks")
 
 
 def _entries(updates: DataFrame) -> DataFrame:
@@ -83,8 +88,7 @@ def latest_ladder(diffs: DataFrame) -> DataFrame:
 
     The last break is found from the ids alone, so only the levels after it are ever shuffled.
     """
-    updates, _ = _books(diffs)
-    last_books = materialize(updates.groupBy("symbol").agg(F.max("book_id").alias("book_id")))
+    last_books = materialize(_books(diffs).groupBy("symbol").agg(F.max("book_id").alias("book_id")))
     current = diffs.join(last_books, "symbol").where(F.col("last_update_id") >= F.col("book_id"))
     levels = materialize(
         _final_quantities(_first_copies(current), "symbol", "is_bid", "price")
@@ -110,22 +114,19 @@ def level_lifetimes(diffs: DataFrame) -> DataFrame:
     Lives that lie wholly inside a slice are measured there. That leaves at most three turns per
     level and slice, which are then joined up across the slices.
     """
-    updates, timeline = _books(diffs)
     in_slice = Window.partitionBy(*_LEVEL, SLICE).orderBy("last_update_id", "entry_no")
     overruled = F.lead("last_update_id").over(in_slice).eqNullSafe(F.col("last_update_id"))
     changes = (
-        _entries(updates)
+        _entries(_books(diffs))
         .where(_is_valid_entry())
         .withColumns({"overruled": overruled, "rests": F.col("qty") > 0})
         .where(~F.col("overruled"))
     )
-    turns = _turns(changes, [*_LEVEL, SLICE])
-    if timeline.cuts:
-        turns = materialize(turns.where(F.col("rests") | (F.col("turn_no") <= 2)))
-        inside = F.col("rests") & (F.col("turn_no") > 1) & present("life_ms")
-        turns = union_all([turns.where(inside), _turns(turns.where(~inside), _LEVEL)])
+    turns = materialize(_turns(changes, [*_LEVEL, SLICE]).where(F.col("rests") | (F.col("turn_no") <= 2)))
+    inside = F.col("rests") & (F.col("turn_no") > 1) & present("life_ms")
     return (
-        turns.where("rests")
+        union_all([turns.where(inside), _turns(turns.where(~inside), _LEVEL)])
+        .where("rests")
         .groupBy("symbol", _side_name())
         .agg(
             F.count("*").alias("started"),
@@ -160,11 +161,8 @@ def top_of_book(diffs: DataFrame, depth_levels: int = 5) -> DataFrame:
     Spark first works out which levels rest in a book when each slice of its updates begins. With
     those as a snapshot, all slices are replayed side by side, however long the book has run.
     """
-    updates, timeline = _books(diffs)
-    steps = timeline.settled(updates)
-    if timeline.cuts:
-        steps = union_all([steps, _opening_levels(steps)])
-
+    updates = materialize(_books(diffs))
+    steps = union_all([updates, _opening_levels(updates)])
     ordered = in_sequence(steps, ["symbol", SLICE, "book_id"], ["last_update_id"])
     zero = F.lit(0).cast(AMOUNT)
     script = _entries(ordered).select(
@@ -218,42 +216,54 @@ def _opening_levels(updates: DataFrame) -> DataFrame:
 
 
 class _Side:
-    """The resting levels of one side. Bids are ranked by negated price, so the best comes first."""
+    """The resting levels of one side. Bids are ranked by negated price, so the best comes first.
 
-    def __init__(self) -> None:
-        self.ranks: list[int] = []
-        self.quantities: dict[int, int] = {}
+    The ``top`` is worked out again only after an entry has touched it.
+    """
+
+    def __init__(self, depth_levels: int) -> None:
+        self._depth_levels = depth_levels
+        self._ranks: list[int] = []
+        self._quantities: dict[int, int] = {}
+        self._edge = math.inf
+        self._touched = False
+        self._top: tuple[int | None, int] = (None, 0)
 
     def set(self, rank: int, quantity: int) -> None:
         if quantity:
-            if rank not in self.quantities:
-                insort(self.ranks, rank)
-            self.quantities[rank] = quantity
-        elif self.quantities.pop(rank, 0):
-            del self.ranks[bisect_left(self.ranks, rank)]
-
-    def best(self) -> int | None:
-        return abs(self.ranks[0]) if self.ranks else None
-
-    def depth(self, levels: int) -> int:
-        return sum(map(self.quantities.get, self.ranks[:levels]))
+            if rank not in self._quantities:
+                insort(self._ranks, rank)
+            self._quantities[rank] = quantity
+        elif self._quantities.pop(rank, 0):
+            del self._ranks[bisect_left(self._ranks, rank)]
+        self._touched |= rank <= self._edge
+
+    def top(self) -> tuple[int | None, int]:
+        """The best price, and the quantity in the top levels."""
+        if self._touched:
+            top = self._ranks[: self._depth_levels]
+            self._top = abs(top[0]) if top else None, sum(map(self._quantities.get, top))
+            self._edge = top[-1] if len(top) == self._depth_levels else math.inf
+            self._touched = False
+        return self._top
 
 
 def _replay(batches: Iterator[pa.RecordBatch], depth_levels: int) -> Iterator[pa.RecordBatch]:
-    bids, asks = _Side(), _Side()
+    bids, asks = _Side(depth_levels), _Side(depth_levels)
     for batch in batches:
         marks = (flags(batch[name]) for name in ("clears", "is_bid", "reports"))
         amounts = (decimal_units(batch[name]) for name in ("price", "qty"))
         tops = []
         for clears, is_bid, reports, price, quantity in zip(*marks, *amounts):
             if clears:
-                bids, asks = _Side(), _Side()
+                bids, asks = _Side(depth_levels), _Side(depth_levels)
             if is_bid:
                 bids.set(-price, quantity)
             else:
                 asks.set(price, quantity)
             if reports:
-                tops.append((bids.best(), asks.best(), bids.depth(depth_levels), asks.depth(depth_levels)))
+                (best_bid, bid_depth), (best_ask, ask_depth) = bids.top(), asks.top()
+                tops.append((best_bid, best_ask, bid_depth, ask_depth))
         if tops:
             result = batch.select(["symbol", "last_update_id", "event_time"]).filter(batch["reports"])
             digits = {"best_bid": 18, "best_ask": 18, "bid_depth": 28, "ask_depth": 28}

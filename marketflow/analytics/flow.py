@@ -11,6 +11,7 @@ from marketflow.feeds import AMOUNT, VOLUME
 from marketflow.functions.columns import positive, present
 from marketflow.functions.numbers import (
     BASIS_POINTS,
+    UNITS_PER_ONE,
     double,
     from_units,
     quotient,
@@ -38,33 +39,34 @@ def taker_sweeps(trades: DataFrame) -> DataFrame:
         usable_trades(trades)
         .where(present("buyer_is_maker"))
         .groupBy("symbol", "trade_time", "buyer_is_maker", "price")
-        .agg(F.count("*").alias("fills"), F.sum("quantity").alias("quantity"))
+        .agg(F.count("*").alias("fills"), F.sum(to_units("quantity").cast("decimal(28,0)")).alias("units"))
     )
     orders = (
         levels.groupBy("symbol", "trade_time", "buyer_is_maker")
         .agg(
             F.sum("fills").alias("fill_count"),
             F.count("*").alias("level_count"),
-            F.sum("quantity").alias("quantity"),
-            F.sum(double("price") * double("quantity")).alias("value"),
+            F.sum("units").alias("units"),
+            F.sum(to_units("price") * F.col("units")).alias("value"),
             F.min("price").alias("low"),
             F.max("price").alias("high"),
         )
         .where(F.col("level_count") > 1)
     )
     first_price = F.when(is_buy(), F.col("low")).otherwise(F.col("high"))
-    vwap = ratio("value", "quantity")
-    slippage = ratio(F.abs(vwap - double(first_price)), first_price)
+    # Slippage is a small difference of two large values, so both are kept as whole numbers.
+    at_first_price = to_units(first_price) * F.col("units")
+    slippage = ratio(F.abs(F.col("value") - at_first_price), at_first_price)
     return orders.select(
         "symbol",
         "trade_time",
         F.when(is_buy(), "buy").otherwise("sell").alias("side"),
         "fill_count",
         "level_count",
-        F.col("quantity").cast(VOLUME),
+        from_units("units").alias("quantity"),
         first_price.alias("first_price"),
         F.when(is_buy(), F.col("high")).otherwise(F.col("low")).alias("last_price"),
-        vwap.alias("vwap"),
+        (ratio("value", "units") / UNITS_PER_ONE).alias("vwap"),
         (BASIS_POINTS * slippage).alias("slippage_bps"),
     )
 
@@ -104,7 +106,7 @@ def trade_runs(trades: DataFrame, max_gap_ms: int, *earlier_runs: DataFrame) ->
     pieces = union_all(part.withColumn("source", F.lit(number)) for number, part in enumerate(sources))
 
     timeline = Timeline.of(singles.withColumn("source", F.lit(0)), ["symbol"], ["first_trade_time", "source"])
-    linked = timeline.running(timeline.settled(pieces), reached=Running.max("last_trade_time").before())
+    linked = timeline.running(materialize(pieces), reached=Running.max("last_trade_time").before())
     opens = F.col("reached").isNull() | (first - F.col("reached") > max_gap_ms)
     return merged(timeline.running(linked, run=Running.max(F.when(opens, first))), F.col("run"))
 

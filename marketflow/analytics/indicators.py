@@ -149,7 +149,7 @@ def tail_risk(updates: DataFrame, percent: int = 5) -> DataFrame:
 def max_drawdown(updates: DataFrame) -> DataFrame:
     """Each symbol's worst fall from an earlier peak close, and when that close was seen again."""
     timeline = candle_timeline(updates)
-    closes = timeline.settled(closed_candles(updates).select("symbol", "start_time", "close"))
+    closes = materialize(closed_candles(updates).select("symbol", "start_time", "close"))
     # Negated times make the earliest candle win among equals.
     earliest = (-F.col("start_time")).alias("earliest")
     peaks = timeline.running(closes, peak=Running.max(F.struct("close", earliest)))

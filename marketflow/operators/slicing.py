@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -11,41 +13,39 @@ from pyspark.sql.types import ArrayType
 Cut = tuple
 """The values of the order columns at which a slice begins."""
 
-# Up to this many rows are quicker to process in one piece, even if they all have the same key.
-UNSLICED_ROWS_SETTING = "spark.marketflow.maxUnslicedRows"
-DEFAULT_UNSLICED_ROWS = 500_000
+# A slice of fewer rows is not worth a task of its own.
+MIN_SLICE_ROWS_SETTING = "spark.marketflow.minSliceRows"
+DEFAULT_MIN_SLICE_ROWS = 25_000
 
 ROWS_PER_SLICE = 2_000_000
 SLICES_PER_CORE = 4
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 32
-SAMPLES_AT_LIMIT = 1_000
 
 
 def sample_cuts(df: DataFrame, order: Sequence[str], row_weight: int = 1) -> list[Cut]:
     """Ascending cuts that divide ``df`` evenly along its numeric ``order`` columns.
 
-    A small table gets none; ``row_weight`` says how many plain rows one of its rows is worth. The
-    cuts follow the data rather than the clock, so a busy minute, or even a busy millisecond, is
-    spread over many slices. The sample only balances the work: results are the same for any cuts.
+    Their number follows the table's size; ``row_weight`` says how many plain rows one of its rows is
+    worth. The cuts follow the data rather than the clock, so a busy minute, or even a busy millisecond,
+    is spread over many slices. The sample only balances the work: results are the same for any cuts.
     About ``MAX_SLICES * SAMPLES_PER_SLICE`` values are fetched at most.
     """
     spark = df.sparkSession
-    limit = int(spark.conf.get(UNSLICED_ROWS_SETTING, str(DEFAULT_UNSLICED_ROWS)))
-    fraction = min(1.0, SAMPLES_AT_LIMIT * row_weight / limit)
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    fraction = min(1.0, SAMPLES_PER_SLICE * row_weight / min_rows)
     sample = df.select(*order).sample(fraction, seed=1).persist()
     try:
-        sampled = sample.count()
+        sampled = max(sample.count(), 1)
         rows = row_weight * sampled / fraction
-        wanted = max(SLICES_PER_CORE * spark.sparkContext.defaultParallelism, rows // ROWS_PER_SLICE)
-        slices = int(min(wanted, sampled // SAMPLES_PER_SLICE, MAX_SLICES))
-        if rows <= limit or slices < 2:
-            return []
-        thinned = sample.sample(slices * SAMPLES_PER_SLICE / sampled, seed=2).toArrow()
+        for_cores = min(SLICES_PER_CORE * spark.sparkContext.defaultParallelism, rows / min_rows)
+        slices = math.ceil(min(max(for_cores, rows / ROWS_PER_SLICE), MAX_SLICES))
+        thinned = sample.sample(min(1.0, slices * SAMPLES_PER_SLICE / sampled), seed=2).toArrow()
     finally:
         sample.unpersist()
     ordered = thinned.sort_by([(name, "ascending") for name in order])
-    picks = ordered.take([number * len(ordered) // slices for number in range(1, slices)])
+    places = {number * len(ordered) // slices for number in range(slices)} - {0}
+    picks = ordered.take(pa.array(places, pa.int64()))
     return sorted({tuple(pick.values()) for pick in picks.to_pylist()})
 
 

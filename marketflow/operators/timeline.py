@@ -3,8 +3,8 @@
 ``Window.partitionBy("symbol")`` sends a symbol's entire history to a single task. A ``Timeline``
 cuts the order into slices of similar size and windows each key and slice on its own. What a slice
 needs from the others is small: one carried total, or a few neighbouring rows. Those are worked out
-from per-slice summaries, of which a key has at most ``slicing.MAX_SLICES``. A table that proves
-small enough for one task stays in one slice, and the plan is then a plain window per key.
+from per-slice summaries, of which a key has at most ``slicing.MAX_SLICES``. The plan is the same
+at every size; only the number of slices changes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from marketflow.functions.columns import ColumnOrName, column
 from marketflow.operators.rows import top_rows, union_all
 from marketflow.operators.slicing import Cut, number_slices, sample_cuts
-from marketflow.session import materialize
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
@@ -107,10 +106,6 @@ class Timeline:
         """``df`` with each row's slice number."""
         return df if SLICE in df.columns else number_slices(df, self.order, self.cuts, SLICE)
 
-    def settled(self, df: DataFrame) -> DataFrame:
-        """Store a costly input if it has several slices, since their summaries read it again."""
-        return materialize(df) if self.cuts else df
-
     def running(
         self,
         df: DataFrame,
@@ -140,9 +135,6 @@ class Timeline:
         in_slice = rows.withColumns(
             {name: so_far(name, cell, self.order, total.last_row) for name, total in totals.items()}
         )
-        if not self.cuts:
-            return in_slice
-
         summaries = (
             (rows if outline is None else self.sliced(outline).withColumns(values))
             .groupBy(*cell, *periods)
@@ -180,9 +172,9 @@ class Timeline:
         """Give each slice copies, marked ``BORROWED``, of the rows just before and after it."""
         rows = self.sliced(df)
         parts = [rows.withColumn(BORROWED, F.lit(False))]
-        if self.cuts and before:
+        if before:
             parts.append(self._margin(rows, before, toward=F.asc, away=F.desc))
-        if self.cuts and after:
+        if after:
             parts.append(self._margin(rows, after, toward=F.desc, away=F.asc))
         return union_all(parts)
 

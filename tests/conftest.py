@@ -4,7 +4,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from marketflow.operators.slicing import UNSLICED_ROWS_SETTING
+from marketflow.operators.slicing import MIN_SLICE_ROWS_SETTING
 from marketflow.session import build_session
 from marketflow.sources.folders import Folder
 
@@ -34,7 +34,7 @@ def spark() -> SparkSession:
 def sliced_spark(spark: SparkSession) -> SparkSession:
     """A session that cuts even tiny tables into many slices, as a cluster does with large ones."""
     session = spark.newSession()
-    session.conf.set(UNSLICED_ROWS_SETTING, "4")
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
     return session
 
 

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from marketflow.operators.slicing import UNSLICED_ROWS_SETTING
+from marketflow.operators.slicing import MIN_SLICE_ROWS_SETTING
 from marketflow.plans import all_plans, plan_sql
 from marketflow.sources.replay import MIN_BATCHES_SETTING
 from tests.rough_data import write_rough_dataset
@@ -26,7 +26,7 @@ def results(request, spark, rough_dir):
 
     def run(name: str):
         session = spark.newSession()
-        session.conf.set(UNSLICED_ROWS_SETTING, "50")
+        session.conf.set(MIN_SLICE_ROWS_SETTING, "50")
         session.conf.set(MIN_BATCHES_SETTING, "4")
         return PLANS[name](session, rough_dir).toArrow()
 

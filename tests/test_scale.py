@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketflow.analytics import book
 from marketflow.operators.timeline import SLICE
 from marketflow.plans import all_plans
-from tests.support import dataset
+from tests.support import assert_same_rows, dataset, make_table
 
 
 @pytest.fixture
@@ -40,3 +42,21 @@ def test_rows_are_reduced_or_sliced_before_their_first_shuffle(physical_plan, na
     for stage in first_shuffles:
         partitioning, producer = stage.splitlines()[:2]
         assert SLICE in partitioning or "partial_" in producer
+
+
+@pytest.mark.parametrize(
+    "name", ["trades_with_quotes", "order_book_history", "book_level_lifetimes", "moving_average_bands"]
+)
+def test_one_slice_and_many_give_the_same_rows(spark, sliced_spark, name):
+    whole, sliced = (all_plans()[name](session, dataset("sf0.001")) for session in (spark, sliced_spark))
+    assert_same_rows(sliced.toArrow(), whole.toArrow())
+
+
+def test_a_quiet_book_is_not_cut_because_another_is_busy(sliced_spark):
+    def update(symbol, first, last):
+        return {"symbol": symbol, "event_time": last, "first_update_id": first, "last_update_id": last}
+
+    rows = [*(update("busy", n, n) for n in range(2_000)), *(update("quiet", n, n + 99) for n in range(0, 2_000, 100))]
+    books = book._books(make_table(sliced_spark, "book_diffs", rows))
+    slices = dict(books.groupBy("symbol").agg(F.count_distinct(SLICE)).collect())
+    assert slices["quiet"] <= 2 < slices["busy"]
