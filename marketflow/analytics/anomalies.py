@@ -103,7 +103,8 @@ def score_minutes(signals: DataFrame) -> DataFrame:
     A symbol's normal is the median and spread of each signal, which the outliers sought barely
     move. ``<signal>_z`` is a minute's distance from it in deviations, null without enough history.
     ``score`` is the length of the distances that point in a worrying direction, and ``reason``
-    names the largest.
+    names the largest. A minute without any distance cannot be judged: its score and rank are null,
+    and its reason is ``short_history``.
     """
     signals = materialize(signals)
     normals = materialize(
@@ -128,12 +129,15 @@ def score_minutes(signals: DataFrame) -> DataFrame:
                 findings.append(F.struct(excess.alias("excess"), F.lit(reason).alias("reason")))
 
     worst = F.greatest(*findings)
+    measured = signals.join(normals, "symbol").withColumns(distances)
+    judged = F.coalesce(*distances).isNotNull()
     scored = (
-        signals.join(normals, "symbol")
-        .withColumns(distances)
+        measured.where(judged)
         .withColumn("score", F.sqrt(sum(finding["excess"] ** 2 for finding in findings)))
         .withColumn("reason", F.when(worst["excess"] > 0, worst["reason"]))
         .withColumns({"calmness": -F.col("score"), "tiebreak": F.xxhash64("symbol", "minute_start")})
     )
     ranked = Timeline.of(scored, [], ["calmness", "tiebreak"]).running(scored, rank_no=Running.count())
-    return ranked.select("symbol", "minute_start", "rank_no", "score", "reason", *distances)
+    unscored = measured.where(~judged).withColumn("reason", F.lit("short_history"))
+    columns = ["symbol", "minute_start", "rank_no", "score", "reason", *distances]
+    return union_all([ranked, unscored]).select(*columns)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg.distributed import CoordinateMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +18,14 @@ from marketflow.analytics.records import (
 from marketflow.functions.columns import present
 from marketflow.functions.regression import correlation, slope
 from marketflow.functions.time import MINUTE_MS, utc_date
-from marketflow.operators.comovement import pair_correlations, pair_products
+from marketflow.operators.comovement import pair_correlations
 from marketflow.operators.components import connected_components
+from marketflow.operators.eigen import leading_component
 from marketflow.operators.rows import top_rows, union_all
 from marketflow.operators.timeline import Running
 from marketflow.session import materialize
 
 MIN_COMMON_MINUTES = 10
-MAX_DENSE_SYMBOLS = 2_000
 
 
 def top_movers(snapshots: DataFrame, pairs: DataFrame, places: int = 5) -> DataFrame:
@@ -58,7 +57,7 @@ def breadth_index(updates: DataFrame, pairs: DataFrame, unit: str) -> DataFrame:
         )
     )
     timeline = candle_timeline(updates).per()
-    chained = timeline.running(timeline.settled(minutes), growth=Running.sum("mean_return"))
+    chained = timeline.running(materialize(minutes), growth=Running.sum("mean_return"))
     level = 100 * F.exp("growth")
     return chained.select("start_time", "rising", "falling", "unchanged", level.alias("index_level"))
 
@@ -88,10 +87,8 @@ def leader_beta(updates: DataFrame, leader: str, max_lag: int = 3) -> DataFrame:
 
 
 def _correlations(returns: DataFrame) -> DataFrame:
-    pairs = pair_correlations(returns.toDF("series", "time", "value"))
-    return pairs.where(F.col("n") >= MIN_COMMON_MINUTES).toDF(
-        "symbol_a", "symbol_b", "minute_count", "correlation"
-    )
+    pairs = pair_correlations(returns.toDF("series", "time", "value"), MIN_COMMON_MINUTES)
+    return pairs.toDF("symbol_a", "symbol_b", "minute_count", "correlation")
 
 
 def return_correlation(updates: DataFrame) -> DataFrame:
@@ -124,14 +121,8 @@ def correlation_clusters(updates: DataFrame, min_correlation: float = 0.5) -> Da
     )
 
 
-def factor_loadings(
-    updates: DataFrame, pairs: DataFrame, max_dense_symbols: int = MAX_DENSE_SYMBOLS
-) -> DataFrame:
-    """Each listed pair's loading on the first principal component of the scaled returns.
-
-    Spark reduces the history to the symbols' matrix of products, whose size depends only on the
-    listing. Beyond ``max_dense_symbols`` that matrix is not formed, and Spark iterates instead.
-    """
+def factor_loadings(updates: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each listed pair's loading on the first principal component of the scaled returns."""
     spark = updates.sparkSession
     returns = materialize(minute_returns(listed(updates, pairs)))
     symbols = (
@@ -143,26 +134,8 @@ def factor_loadings(
     )
     size = len(symbols)
     places = spark.createDataFrame(symbols.append_column("place", pa.array(np.arange(size))))
-    scaled = returns.join(places, "symbol").select(
-        "start_time", "place", (F.col("log_return") / F.col("norm")).alias("value")
-    )
-    solve = _dense_component if size <= max_dense_symbols else _iterative_component
-    variance, vector = solve(scaled, size) if size else (0.0, np.zeros(0))
-    loadings = symbols.append_column("loading", pa.array(vector if vector.sum() >= 0 else -vector))
+    scaled = returns.join(places, "symbol").select("start_time", "place", F.col("log_return") / F.col("norm"))
+    variance, vector = leading_component(scaled.toDF("row", "place", "value"), size)
+    loadings = spark.createDataFrame(symbols.append_column("loading", pa.array(vector)))
     explained = F.lit(variance / max(size, 1)).alias("explained_share")
-    return spark.createDataFrame(loadings).select("symbol", "return_count", "loading", explained)
-
-
-def _dense_component(scaled: DataFrame, size: int) -> tuple[float, np.ndarray]:
-    points = scaled.select(F.col("place").cast("string"), "start_time", "value")
-    products = pair_products(points.toDF("series", "time", "value")).toArrow().to_pandas()
-    a, b = products["a"].astype(int), products["b"].astype(int)
-    matrix = np.eye(size)
-    matrix[a, b] = matrix[b, a] = products["product"]
-    values, vectors = np.linalg.eigh(matrix)
-    return float(values[-1]), vectors[:, -1]
-
-
-def _iterative_component(scaled: DataFrame, size: int) -> tuple[float, np.ndarray]:
-    strongest = CoordinateMatrix(scaled.rdd.map(tuple), numCols=size).toRowMatrix().computeSVD(1)
-    return float(strongest.s[0] ** 2), strongest.V.toArray()[:, 0]
+    return loadings.select("symbol", "return_count", "loading", explained)

@@ -1,22 +1,29 @@
 """k-means in few dimensions, with many restarts for the price of few passes over the data.
 
-Restarts are tried on a grid summary of the points, whose size is bounded. The best centres are then
-refined on all the points, with one aggregation per step.
+The restarts run side by side on a grid summary of all the points, and the best of them then goes on
+with the points themselves. Both run until nothing moves, with one aggregation per step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from marketflow.operators.rows import top_rows
+from marketflow.session import materialize
+
 GRID_STEP = 0.25
-MAX_CELLS = 20_000
 RESTARTS = 24
-SEED_STEPS = 100
-MIN_GAIN = 0.005
+
+Centres = list[list[float]]
+
+# Sums in another order differ by about this share, which is no progress.
+_ROUNDING = 1e-12
 
 
 def standardize(df: DataFrame, **measures: Column) -> DataFrame:
@@ -37,70 +44,68 @@ def kmeans_label(points: DataFrame, axes: Sequence[str], k: int) -> Column:
 
     Every cluster from 0 to k - 1 has a point, unless there are fewer distinct points than that.
     """
-    centres = _seed_centres(points, axes, k)
-    previous_cost = float("inf")
-    while centres:
-        nearest, point = _nearest(axes, centres), F.struct(*axes)
-        clusters = (
-            points.groupBy(nearest["cluster"].alias("cluster"))
-            .agg(
-                F.array(*map(F.avg, axes)).alias("mean"),
-                F.sum(nearest["distance"]).alias("cost"),
-                F.min(point).alias("least"),
-                F.max(point).alias("greatest"),
-            )
-            .collect()
-        )
-        clusters.sort(key=lambda cluster: cluster.cluster)
-        divisible = [cluster for cluster in clusters if cluster.least != cluster.greatest]
-        if len(clusters) < k and divisible:
-            widest = max(divisible, key=lambda cluster: cluster.cost)
-            centres = [cluster.mean for cluster in clusters if cluster is not widest]
-            centres += [widest.least, widest.greatest]
-            previous_cost = float("inf")
-            continue
-        cost = sum(cluster.cost for cluster in clusters)
-        if cost >= previous_cost * (1 - MIN_GAIN):
-            return nearest["cluster"]
-        centres, previous_cost = [cluster.mean for cluster in clusters], cost
-    return F.lit(0)
-
-
-def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    def candidate(number: int, centre: Sequence[float]) -> Column:
-        gaps = [F.col(axis) - at for axis, at in zip(axes, centre)]
-        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), F.lit(number).alias("cluster"))
-
-    return F.array_min(F.array(*(candidate(*numbered) for numbered in enumerate(centres))))
-
-
-def _seed_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[list[float]]:
-    """The best of several weighted k-means runs over the fullest grid cells."""
-    cells = (
-        points.groupBy(F.array(*(F.floor(F.col(axis) / GRID_STEP) for axis in axes)).alias("cell"))
-        .agg(F.count("*").alias("weight"), F.array(*map(F.avg, axes)).alias("mean"))
-        .orderBy(F.desc("weight"), "cell")
-        .take(MAX_CELLS)
-    )
-    if len(cells) <= k:
-        return [cell.mean for cell in cells]
-    means = np.array([cell.mean for cell in cells])
-    weights = np.array([cell.weight for cell in cells], dtype=float)
-    random = np.random.default_rng(0)
-    starts = (random.choice(len(cells), k, False, weights / weights.sum()) for _ in range(RESTARTS))
-    _, centres = min(_weighted_lloyd(means, weights, means[start]) for start in starts)
-    return sorted(centres)
-
-
-def _weighted_lloyd(
-    means: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, list[list[float]]]:
-    for _ in range(SEED_STEPS):
-        distances = ((means[:, None] - centres) ** 2).sum(axis=2)
-        shares = weights * (distances.argmin(axis=1) == np.arange(len(centres))[:, None])
-        totals = shares.sum(axis=1, keepdims=True)
-        moved = np.where(totals > 0, shares @ means / np.maximum(totals, 1), centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return float(weights @ distances.min(axis=1)), centres.tolist()
+    grid = F.array(*(F.floor(F.col(axis) / GRID_STEP) for axis in axes)).alias("cell")
+    means = (F.avg(axis).alias(axis) for axis in axes)
+    cells = materialize(points.groupBy(grid).agg(F.count("*").alias("weight"), *means))
+    seeded = list(_converge(cells, axes, k, _draw_starts(cells, axes, k)))
+    if not seeded:
+        return F.lit(0)
+    ((_, centres),) = _converge(points.select(*axes, F.lit(1).alias("weight")), axes, k, [min(seeded)[1]])
+    return _nearest(axes, k, _literal([centres])[0])["cluster"]
+
+
+def _draw_starts(cells: DataFrame, axes: Sequence[str], k: int) -> list[Centres]:
+    """For each restart, ``k`` different cells drawn in proportion to their weight."""
+    entered = cells.withColumn("restart", F.explode(F.sequence(F.lit(1), F.lit(RESTARTS))))
+    uniform = (F.pmod(F.xxhash64("cell", "restart"), F.lit(2**52)) + 1) / 2**52
+    drawn = top_rows(entered, ["restart"], [-F.log(uniform) / F.col("weight")], k)
+    starts = drawn.groupBy("restart").agg(F.sort_array(F.collect_list(F.array(*axes))))
+    return [centres for _, centres in starts.collect()]
+
+
+def _converge(
+    rows: DataFrame, axes: Sequence[str], k: int, starts: Sequence[Centres]
+) -> Iterator[tuple[float, Centres]]:
+    """Lloyd's algorithm on weighted rows, from all ``starts`` at once: each run's final cost and centres."""
+    nearest, weight, point = _nearest(axes, k, F.col("centres")), F.col("weight"), F.array(*axes)
+    summaries = [
+        F.array(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in axes)).alias("mean"),
+        F.sum(weight * nearest["distance"]).alias("cost"),
+        F.min(point).alias("least"),
+        F.max(point).alias("greatest"),
+    ]
+    runs = [(math.inf, centres) for centres in starts]
+    while runs:
+        each_run = F.posexplode(_literal([centres for _, centres in runs])).alias("run", "centres")
+        grouped = rows.select("weight", *axes, each_run).groupBy("run", nearest["cluster"].alias("cluster"))
+        clusters = defaultdict(list)
+        for cluster in sorted(grouped.agg(*summaries).collect()):
+            clusters[cluster.run].append(cluster)
+        steps = [_step(clusters[number], k, cost) for number, (cost, _) in enumerate(runs)]
+        yield from (run for run, step in zip(runs, steps) if step is None)
+        runs = list(filter(None, steps))
+
+
+def _step(clusters: Sequence[Row], k: int, previous_cost: float) -> tuple[float, Centres] | None:
+    """The cost and the next centres, or nothing at convergence. An empty cluster splits the widest."""
+    divisible = [cluster for cluster in clusters if cluster.least != cluster.greatest]
+    if len(clusters) < k and divisible:
+        widest = max(divisible, key=lambda cluster: cluster.cost)
+        others = [cluster.mean for cluster in clusters if cluster is not widest]
+        return math.inf, [*others, widest.least, widest.greatest]
+    cost = sum(cluster.cost for cluster in clusters)
+    return (cost, [cluster.mean for cluster in clusters]) if cost < previous_cost * (1 - _ROUNDING) else None
+
+
+def _nearest(axes: Sequence[str], k: int, centres: Column) -> Column:
+    def candidate(number: int) -> Column:
+        gaps = [F.col(axis) - F.get(centres, number)[place] for place, axis in enumerate(axes)]
+        distance = F.coalesce(sum(gap * gap for gap in gaps), F.lit(math.inf))
+        return F.struct(distance.alias("distance"), F.lit(number).alias("cluster"))
+
+    return F.array_min(F.array(*map(candidate, range(k))))
+
+
+def _literal(runs: Sequence[Centres]) -> Column:
+    """Sent as text, the numbers fold into one value, so every step reuses the same generated code."""
+    return F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")

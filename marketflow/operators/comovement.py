@@ -11,10 +11,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.numbers import varies
+from marketflow.session import materialize
 
 TILE_SERIES = 256
 TILE_TIMES = 4096
@@ -75,42 +76,27 @@ def _tile_summaries(points: DataFrame, tile_series: int, tile_times: int) -> Dat
     return tiles.applyInPandas(_summarize_tile, _SUMMARY_SCHEMA)
 
 
-def pair_products(
-    points: DataFrame, tile_series: int = TILE_SERIES, tile_times: int = TILE_TIMES
-) -> DataFrame:
-    """For series ``a`` < ``b`` with a common time, ``product``: the sum of their values' products.
-
-    ``points`` has columns ``series``, ``time`` and ``value``, at most one row per series and time,
-    and is read twice.
-    """
-    product = F.col("scatter_ab") + F.col("n") * F.col("mean_a") * F.col("mean_b")
-    summaries = _tile_summaries(points, tile_series, tile_times)
-    return summaries.groupBy("a", "b").agg(F.sum(product).alias("product"))
-
-
 def pair_correlations(
-    points: DataFrame, tile_series: int = TILE_SERIES, tile_times: int = TILE_TIMES
+    points: DataFrame, min_common: int = 1, tile_series: int = TILE_SERIES, tile_times: int = TILE_TIMES
 ) -> DataFrame:
-    """For series ``a`` < ``b``, their ``n`` common times and Pearson ``correlation`` over those.
+    """For series ``a`` < ``b`` with ``n`` >= ``min_common`` common times, the ``correlation`` over those.
 
-    The correlation is null if either is constant there. ``points`` is as for ``pair_products``.
+    ``points`` has columns ``series``, ``time`` and ``value``, at most one row per series and time, and
+    is read twice. The correlation is Pearson's, and null if either series is constant there. A series
+    that is too short for any pair never enters a tile.
     """
-    of_pair, n = Window.partitionBy("a", "b"), F.col("n")
-
-    def offset(mean: str) -> Column:
-        return F.col(mean) - F.sum(n * F.col(mean)).over(of_pair) / F.sum(n).over(of_pair)
+    # Centred series keep the tiles' means small, so merging them in one aggregation loses no digits.
+    centres = points.groupBy("series").agg(F.avg("value").alias("centre"), F.count("*").alias("length"))
+    eligible = points.join(centres.where(F.col("length") >= min_common), "series")
+    centred = materialize(eligible.select("series", "time", (F.col("value") - F.col("centre")).alias("value")))
+    n = F.col("n")
 
     def scatter(name: str, first: str, second: str) -> Column:
-        return F.sum(F.col(name) + n * F.col(first) * F.col(second))
-
-    def moves(side: str) -> Column:
-        return (F.max(f"scatter_{side}") > 0) | varies(f"mean_{side}")
-
-    summaries = _tile_summaries(points, tile_series, tile_times).withColumns(
-        {"offset_a": offset("mean_a"), "offset_b": offset("mean_b")}
-    )
-    scale = scatter("scatter_a", "offset_a", "offset_a") * scatter("scatter_b", "offset_b", "offset_b")
-    correlation = F.try_divide(scatter("scatter_ab", "offset_a", "offset_b"), F.sqrt(scale))
-    return summaries.groupBy("a", "b").agg(
-        F.sum(n).alias("n"), F.when(moves("a") & moves("b"), correlation).alias("correlation")
-    )
+        totals = F.sum(n * F.col(first)) * F.sum(n * F.col(second))
+        between = F.sum(n * F.col(first) * F.col(second)) - totals / F.sum(n)
+        return F.sum(name) + F.when(varies(first) & varies(second), between).otherwise(0.0)
+
+    scale = scatter("scatter_a", "mean_a", "mean_a") * scatter("scatter_b", "mean_b", "mean_b")
+    correlation = F.when(scale > 0, scatter("scatter_ab", "mean_a", "mean_b") / F.sqrt(scale))
+    pairs = _tile_summaries(centred, tile_series, tile_times).groupBy("a", "b")
+    return pairs.agg(F.sum(n).alias("n"), correlation.alias("correlation")).where(n >= min_common)

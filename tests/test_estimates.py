@@ -101,8 +101,7 @@ def test_routes_prefer_a_cheap_detour_and_mark_islands(spark):
     ]
 
 
-@pytest.mark.parametrize("max_dense_symbols", [market.MAX_DENSE_SYMBOLS, 2])
-def test_loadings_are_the_leading_eigenvector(spark, data, max_dense_symbols):
+def test_loadings_are_the_leading_eigenvector(spark, data):
     listed = expected(RETURNS_SQL, data).query("listed")
     returns = listed.pivot(index="start_time", columns="symbol", values="r")
     returns = returns.loc[:, returns.abs().sum() > 0]
@@ -111,7 +110,7 @@ def test_loadings_are_the_leading_eigenvector(spark, data, max_dense_symbols):
     greatest = np.linalg.eigvalsh(matrix)[-1]
 
     inputs = tables(spark, data, "candle_updates", "trading_pairs")
-    found = market.factor_loadings(*inputs, max_dense_symbols).toPandas().sort_values("symbol")
+    found = market.factor_loadings(*inputs).toPandas().sort_values("symbol")
     vector = found.loading.to_numpy()
     assert dict(zip(found.symbol, found.return_count)) == returns.count().to_dict()
     assert np.linalg.norm(matrix @ vector - greatest * vector) <= 1e-6 * greatest
@@ -220,8 +219,11 @@ def test_planted_anomalies_rank_first_with_their_reasons(sliced_spark, data):
     updates = scaled(updates, during(4, "start_time"), Decimal("0.95"), "close", "low")
     quotes = scaled(quotes, during(6, "arrival_time"), 0, "best_bid_qty", "best_ask_qty")
     trades = scaled(trades, during(8, "trade_time"), 10**6, "quantity")
-    signals = anomalies.minute_signals(trades, quotes, diffs, updates)
-    rows = anomalies.score_minutes(signals).orderBy("rank_no").collect()
+    newcomer = trades.where(during(8, "trade_time")).withColumn("symbol", F.lit("NEW"))
+    signals = anomalies.minute_signals(trades.union(newcomer), quotes, diffs, updates)
+    minutes = anomalies.score_minutes(signals).orderBy("rank_no").collect()
+    rows = [row for row in minutes if any(distance is not None for distance in row[5:])]
+    assert {row[2:5] for row in minutes if row not in rows} == {(None, None, "short_history")}
     assert [row.rank_no for row in rows] == list(range(1, len(rows) + 1))
     assert {row.reason for row in rows[:4]} == {"pump", "flash_fall", "thin_book", "volume_surge"}
     assert {row.symbol for row in rows[:4]} == {"KOVRUQUSX"}

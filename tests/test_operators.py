@@ -17,6 +17,7 @@ from marketflow.operators.asof import asof_join
 from marketflow.operators.clustering import kmeans_label, standardize
 from marketflow.operators.comovement import pair_correlations
 from marketflow.operators.components import connected_components
+from marketflow.operators.eigen import leading_component
 from marketflow.operators.quantiles import exact_percentiles
 from marketflow.operators.slicing import MAX_SLICES, number_slices
 from marketflow.operators.smoothing import Decayed, decayed_sums
@@ -178,3 +179,21 @@ def test_kmeans_fills_as_many_clusters_as_the_points_allow(spark, values, cluste
     points = standardize(spark.createDataFrame([(value,) for value in values], "x double"), z=F.col("x"))
     labels = points.select(kmeans_label(points, ["z"], 4)).distinct().collect()
     assert sorted(label for (label,) in labels) == list(range(clusters))
+
+
+def test_kmeans_converges_and_gives_a_lone_distant_point_its_cluster(spark):
+    values = [*np.random.default_rng(0).normal(size=2_000).tolist(), 500.0]
+    points = spark.createDataFrame([(value,) for value in values], "x double")
+    found = points.select("x", kmeans_label(points, ["x"], 3).alias("cluster")).toPandas()
+    means = found.groupby("cluster").x.mean().to_numpy()
+    assert means.max() == 500
+    assert (np.abs(found.x.to_numpy()[:, None] - means).argmin(axis=1) == found.cluster).all()
+
+
+def test_the_leading_component_is_found_with_far_more_columns_than_trial_vectors(spark):
+    noise = np.random.default_rng(0)
+    matrix = noise.normal(size=(80, 50)) * (noise.random((80, 50)) < 0.3)
+    entries = [(int(row), int(place), float(matrix[row, place])) for row, place in zip(*matrix.nonzero())]
+    value, vector = leading_component(spark.createDataFrame(entries, "row int, place int, value double"), 50, block=3)
+    assert value == pytest.approx(np.linalg.norm(matrix, 2) ** 2)
+    assert matrix.T @ matrix @ vector == pytest.approx(value * vector, abs=1e-6) and vector.sum() >= 0
