@@ -1,7 +1,9 @@
-"""Helpers for arguments that may be a column or a column's name."""
+"""Small helpers for building column expressions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +23,8 @@ def present(*names: str) -> Column:
 def positive(*names: str) -> Column:
     """True where all the named columns are above zero."""
     return F.expr(" AND ".join(f"{name} > 0" for name in names))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often or wherever the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

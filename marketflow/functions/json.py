@@ -8,28 +8,45 @@ than as a plausible wrong value.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.columns import ColumnOrName
+from marketflow.functions.columns import ColumnOrName, let
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER_TEXT = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d{1,4})?\s*$"
+_NUMBER_TEXT = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # What ``schema_of_variant`` says of a value that may be read as each SQL type.
 _VARIANT_SCHEMAS = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
 
+_END_KEY = "end_of_text"
+_END_MARK = uuid.uuid4().hex[:16]
+
 
 def _enclosed(text: Column) -> Column:
-    """Nest ``text``, so that anything after its first value becomes a syntax error."""
-    return F.concat(F.lit('[{"body":'), text, F.lit("}]"))
+    """A list of ``text`` and a mark that no text can foresee.
+
+    The mark is the list's second element only if the text is exactly one JSON value.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":"{_END_MARK}"}}]'))
 
 
-def parse_object(text: Column) -> Column:
-    """A variant that holds ``text`` if that is exactly one JSON object, else null. See ``at``."""
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(_enclosed(text)))
+def parse_object(spark: SparkSession, text: Column) -> Column:
+    """A variant that holds ``text`` if that is exactly one JSON object, else null. See ``at``.
+
+    Of a repeated key, the last value counts. Spark offers that only as a setting of the session,
+    which this switches on.
+    """
+    spark.conf.set(_REPEATED_KEYS_SETTING, "true")
+
+    def if_whole(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, f"$[1].{_END_KEY}", "string") == _END_MARK, parsed)
+
+    return F.when(text.rlike(r"^\s*\{"), let(F.try_parse_json(_enclosed(text)), if_whole))
 
 
 def at(path: str) -> str:
@@ -37,7 +54,7 @@ def at(path: str) -> str:
 
     It is case-sensitive, which matters for frames whose keys differ only by case.
     """
-    return f"$[0].body.{path}"
+    return f"$[0].{path}"
 
 
 def member(value: ColumnOrName, path: str) -> Column:
@@ -71,11 +88,16 @@ def typed(value: Column, sql_type: str) -> Column:
 def number(value: ColumnOrName, path: str, sql_type: str) -> Column:
     """The finite number at ``path``, quoted or bare, as ``sql_type``; null for anything else."""
     text = F.regexp_extract(F.try_variant_get(value, path, "string"), _NUMBER_TEXT, 0)
-    converted = text.try_cast(sql_type)
     if sql_type.startswith("decimal"):
-        return converted
+        return let(text, _without_extremes).try_cast(sql_type)
     # Unlike a condition, this drops an overflow without reading the number a second time.
-    return F.get(F.array_remove(F.array_remove(F.array(converted), math.inf), -math.inf), 0)
+    return F.get(F.array_remove(F.array_remove(F.array(text.try_cast(sql_type)), math.inf), -math.inf), 0)
+
+
+def _without_extremes(text: Column) -> Column:
+    """Settle the numbers beyond a double's range, whose exponents a decimal would spell out in digits."""
+    magnitude = F.abs(text.try_cast("double"))
+    return F.when(~text.ilike("%e%"), text).when(magnitude == 0, "0").when(magnitude < math.inf, text)
 
 
 def _needs_type_check(sql_type: str) -> bool:
@@ -92,8 +114,8 @@ def parse_record(text: Column, types: Mapping[str, str]) -> Column:
         f"`{name}`: {'variant' if _needs_type_check(sql_type) else sql_type}"
         for name, sql_type in types.items()
     )
-    parsed = F.from_json(_enclosed(text), f"array<struct<body: struct<{fields}>>>", _STANDARD_JSON)
-    return F.get(parsed, 0)["body"]
+    parsed = F.from_json(_enclosed(text), f"array<struct<{fields}, {_END_KEY}: string>>", _STANDARD_JSON)
+    return let(parsed, lambda values: F.when(F.get(values, 1)[_END_KEY] == _END_MARK, values[0]))
 
 
 def record_fields(record: Column, types: Mapping[str, str]) -> list[Column]:

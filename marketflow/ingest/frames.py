@@ -32,7 +32,7 @@ def channel_of(stream_name: Column) -> Column:
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add the parsed ``envelope`` with its ``stream_name`` and ``channel``; null if unreadable."""
-    parsed = with_columns_once(frames, envelope=json.parse_object(F.col("payload")))
+    parsed = with_columns_once(frames, envelope=json.parse_object(frames.sparkSession, F.col("payload")))
     stream_name = json.typed(json.member("envelope", json.at("stream")), TEXT)
     named = with_columns_once(parsed, stream_name=stream_name)
     return named.withColumn("channel", channel_of(F.col("stream_name")))

@@ -96,7 +96,7 @@ def mend(letters: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     def mended(feed: Feed) -> DataFrame:
         values = {field.name: recovered(field) for field in feed.fields}
         own = letters.where(F.col("topic") == feed.topic)
-        parsed = with_columns_once(own, body=json.parse_object(payload_text()))
+        parsed = with_columns_once(own, body=json.parse_object(own.sparkSession, payload_text()))
         whole = with_columns_once(parsed, **values).where(present(*values))
         resent = whole.withColumn("resent", message(feed.topic, F.col("symbol"), F.struct(*values)))
         return resent.select(*letters.columns, "resent.key", "resent.value")

@@ -15,6 +15,7 @@ from marketflow.feeds import CANDLE, DEPTH, FEEDS, QUOTE, TICKER, TRADE, Numbers
 from marketflow.functions.time import iso_text
 from marketflow.ingest.enrich import enrich
 from marketflow.ingest.frames import capture_window, check_frames, parse_frames, select_frames
+from marketflow.ingest.history import MAX_PARTITIONS, history_records
 from marketflow.ingest.messages import REJECTS_TOPIC, decode, encode
 from marketflow.ingest.quarantine import FrameQuarantine, dead_letters, mend
 from marketflow.sources.dataset import read_table, subscribed_pairs
@@ -125,6 +126,37 @@ def test_rejects_get_the_first_reason_and_every_frame_is_counted(spark, folder):
     assert quarantine.table.read().orderBy("frame_id").select("payload", "reason").collect() == rejects
 
 
+ENDINGS = [',"x":1', "}]", "}] junk", ',"body":{"symbol":"ZZ","price":9}', "]", ",{}", ',{"end_of_text":""}]']
+
+
+def test_text_after_an_object_spoils_frames_and_messages(spark):
+    checked = check_frames(parse_frames(frames(spark, [payload(TRADE) + ending for ending in ENDINGS])), FEEDS)
+    assert [row.reason for row in checked.collect()] == ["bad_json"] * len(ENDINGS)
+
+    rows = [{"topic": TRADE.topic, "payload": f'{{"symbol":"AB"}}{ending}'.encode()} for ending in ENDINGS]
+    messages = make_table(spark, "topic_messages", rows)
+    assert [row.reason for row in dead_letters(messages).collect()] == ["malformed"] * len(ENDINGS)
+    assert decode(messages, TRADE, Numbers.DECIMAL).collect() == [(None,) * len(TRADE.fields)] * len(ENDINGS)
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    messages = published(spark, [payload(TRADE).replace('"M": true', '"M": 1, "M": 1, "p": "7"')])
+    assert decode(messages, TRADE, Numbers.DECIMAL, "topic").select("topic", "price").collect() == [(TRADE.topic, 7)]
+
+
+@pytest.mark.parametrize("numbers", [Numbers.DECIMAL, Numbers.DOUBLE])
+def test_exponents_may_have_any_length(spark, numbers):
+    prices = {"1e00001": 10, "5e-999999999": 0, "0e99999999999": 0, "1e999999999": None, "1e2147483647": None}
+    checked = check_frames(parse_frames(frames(spark, [payload(TRADE, p=text) for text in prices])), [TRADE], numbers)
+    assert [row.trade.price for row in checked.collect()] == list(prices.values())
+
+
+def test_a_partition_beyond_the_record_ids_is_an_error(spark):
+    messages = make_table(spark, "topic_messages", [{"partition_no": MAX_PARTITIONS, "offset_no": 0}])
+    with pytest.raises(Exception, match="partitions of a topic"):
+        history_records(messages, TRADE).collect()
+
+
 @pytest.mark.parametrize(
     ("start_second", "kept", "day"),
     [(0, [0, 299_999_999, 599_999_999], 9), (86_100, [-1, 0, 299_999_999], 8)],
