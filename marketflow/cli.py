@@ -3,35 +3,38 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketflow.feeds import CANDLE, DEPTH, FEEDS, QUOTE, TICKER, TRADE, Feed, Numbers
 from marketflow.ingest.backfill import backfill_feeds
 from marketflow.ingest.capture import run_daily_capture
 from marketflow.ingest.frames import CAPTURE_SECONDS
-from marketflow.ingest.history import history_records, record_history
+from marketflow.ingest.history import book_diffs, history_records, record_history
 from marketflow.plans import all_plans
 from marketflow.session import build_session, shared_folder
 from marketflow.sources.brokers import FolderBroker, KafkaBroker, MessageArchive, TopicSource
 from marketflow.sources.dataset import SCHEMAS, read_table, stream_table, subscribed_pairs
 from marketflow.sources.folders import Folder
 from marketflow.sources.sinks import ParquetSink, SearchIndexSink, Sink
-from marketflow.sources.tables import BatchTable
+from marketflow.sources.tables import Snapshots
 from marketflow.streaming import monitors, views
 from marketflow.streaming.alerts import PriceAlertMonitor
 from marketflow.streaming.collector import start_collector
+from marketflow.streaming.control import run_together
 from marketflow.streaming.indexer import Indexer
 from marketflow.streaming.lateness import Lateness
+from marketflow.streaming.ordering import Sequencer
 
 _KAFKA = "kafka://"
 _ARCHIVE = "archive:"
 _SEARCH = "es://"
 
-# Each live job as a function of its input or folder and the lateness rule, with the feeds it reads.
+# Each live job with the feeds that it reads.
 _VIEWS = {
     "depth_profile": (views.depth_profile, DEPTH),
     "candle_series": (views.candle_series, CANDLE),
@@ -39,27 +42,37 @@ _VIEWS = {
     "sliding_vwap": (views.sliding_vwap, TRADE),
 }
 _MONITORS = {
-    "clean_quotes": (lambda folder, lateness: monitors.QuoteCleaner(folder), [QUOTE]),
-    "quote_silences": (lambda folder, lateness: monitors.SilenceMonitor(folder), [QUOTE]),
-    "price_alerts": (lambda folder, lateness: PriceAlertMonitor(folder), [TRADE]),
+    "clean_quotes": (monitors.QuoteCleaner, [QUOTE]),
+    "quote_silences": (monitors.SilenceMonitor, [QUOTE]),
+    "price_alerts": (PriceAlertMonitor, [TRADE]),
     "trade_bursts": (monitors.BurstMonitor, [TRADE]),
     "quote_responses": (monitors.QuoteResponseMonitor, [TRADE, QUOTE]),
 }
+_OVERVIEW = "ticker_overview"
+# The live jobs for which each option has a meaning. Quotes have no time by which they could be late.
+_LIVE_OPTIONS = {
+    "lateness_ms": {*_VIEWS, *_MONITORS} - {"clean_quotes", "quote_silences"},
+    "disorder_ms": {*_VIEWS, *_MONITORS},
+    "batch_rows": set(_VIEWS),
+    "open_windows": set(_VIEWS) - {"sliding_vwap"},
+}
+_DEFAULT_DISORDER_MS = 30_000
 
 
-def open_broker(spark: SparkSession, address: str) -> KafkaBroker | FolderBroker:
+def open_broker(spark: SparkSession, address: str, **kafka_options) -> KafkaBroker | FolderBroker:
     """``kafka://host:port[,host:port][?setting=value]``, or the path of a folder of topics."""
     if address.startswith(_KAFKA):
         cluster = urlsplit(address)
-        return KafkaBroker(spark, cluster.netloc, client_settings=dict(parse_qsl(cluster.query)))
+        settings = dict(parse_qsl(cluster.query))
+        return KafkaBroker(spark, cluster.netloc, client_settings=settings, **kafka_options)
     return FolderBroker(Folder(spark, address))
 
 
-def open_source(spark: SparkSession, address: str) -> TopicSource:
+def open_source(spark: SparkSession, address: str, **kafka_options) -> TopicSource:
     """A broker's address, or ``archive:<path>`` for Parquet files of archived messages."""
     if address.startswith(_ARCHIVE):
         return MessageArchive(spark, address.removeprefix(_ARCHIVE))
-    return open_broker(spark, address)
+    return open_broker(spark, address, **kafka_options)
 
 
 def open_sink(spark: SparkSession, address: str) -> Sink:
@@ -80,6 +93,11 @@ def _pairs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return subscribed_pairs(spark, args.data)
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> TopicSource:
+    start = "latest" if args.from_latest else "earliest"
+    return open_source(spark, args.source, starting_offsets=start, fail_on_lost_offsets=args.fail_on_loss)
+
+
 def _checkpoint(spark: SparkSession, args: argparse.Namespace) -> Folder:
     return shared_folder(spark) / args.job / args.name
 
@@ -98,7 +116,7 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the daily capture window of every day that has not been published yet."""
+    """Publish the frames of the daily capture windows that have not been published yet."""
     report = run_daily_capture(
         read_table(spark, args.data, "raw_frames"),
         _pairs(spark, args),
@@ -119,37 +137,52 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append each topic's enriched messages to its table or search index."""
-    source, sink = open_source(spark, args.source), open_sink(spark, args.output)
+    source, sink = _source(spark, args), open_sink(spark, args.output)
     numbers = Numbers(args.numbers)
     Indexer(source, sink, _checkpoint(spark, args), numbers, args.every).run(_feeds(args))
 
 
 def _record(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the topics to a dataset's history tables, on which the plans run."""
-    source = open_source(spark, args.source)
-    record_history(source, Folder(spark, args.output), _checkpoint(spark, args), args.every)
+    diffs = book_diffs(stream_table(spark, args.data, "raw_frames"), _pairs(spark, args)) if args.data else None
+    dataset = Folder(spark, args.output)
+    record_history(_source(spark, args), dataset, _checkpoint(spark, args), args.every, diffs)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a view or monitor current from the topics."""
-    source, checkpoint = open_source(spark, args.source), _checkpoint(spark, args) / args.view
+    source, checkpoint = _source(spark, args), _checkpoint(spark, args) / args.view
     sink, folder = open_sink(spark, args.output), Folder(spark, args.output) / args.view
 
     def records(feed: Feed) -> DataFrame:
-        return history_records(source.stream(feed.topic), feed)
-
-    lateness = Lateness(args.lateness_ms, args.disorder_ms)
-    if args.view in _MONITORS:
-        build, feeds = _MONITORS[args.view]
-        query = build(folder, lateness).start(*map(records, feeds), checkpoint=checkpoint, every=args.every)
-    elif args.view in _VIEWS:
-        build, feed = _VIEWS[args.view]
-        view = build(records(feed), lateness=lateness)
-        query = views.start_view(view, sink, args.view, checkpoint, args.every)
-    else:
-        view = views.ticker_overview(records(TICKER))
-        query = views.start_snapshots(view, BatchTable(folder, view.schema), checkpoint, args.every)
-    query.awaitTermination()
+        return history_records(source.stream(feed.topic, bounded=args.view == _OVERVIEW), feed)
+
+    def lateness(usual: Lateness) -> Lateness:
+        allowed_ms = usual.allowed_ms if args.lateness_ms is None else args.lateness_ms
+        return Lateness(allowed_ms, _DEFAULT_DISORDER_MS if args.disorder_ms is None else args.disorder_ms)
+
+    def queries() -> Iterator[StreamingQuery]:
+        if args.view in _MONITORS:
+            kind, feeds = _MONITORS[args.view]
+            monitor = kind(folder, lateness(kind.lateness))
+            yield monitor.start(*map(records, feeds), checkpoint=checkpoint, every=args.every)
+        elif args.view in _VIEWS:
+            (build, feed), rule = _VIEWS[args.view], lateness(Lateness())
+            sequencer = Sequencer(records(feed), checkpoint / "records", rule.disorder_ms, args.batch_rows)
+            yield (sorting := sequencer.start(checkpoint / "sorting", args.every))
+            if not args.every:
+                sorting.awaitTermination()
+            view = build(sequencer.stream, lateness=Lateness(rule.allowed_ms))
+            start = views.start_updates if args.open_windows else views.start_view
+            yield start(view, sink, args.view, checkpoint / "view", args.every)
+        else:
+            view = views.ticker_overview(records(TICKER))
+            if isinstance(sink, SearchIndexSink):
+                yield views.start_updates(view, sink, args.view, checkpoint, args.every)
+            else:
+                yield views.start_snapshots(view, Snapshots(folder, view.schema), checkpoint, args.every)
+
+    run_together(queries())
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,9 +223,11 @@ def _parser() -> argparse.ArgumentParser:
 
     def source(options: argparse.ArgumentParser) -> None:
         options.add_argument("--source", required=True, help=open_source.__doc__)
+        options.add_argument("--from-latest", action="store_true", help="Kafka: a first run skips the backlog")
+        options.add_argument("--fail-on-loss", action="store_true", help="Kafka: stop if offsets are lost")
 
     def output(options: argparse.ArgumentParser) -> None:
-        places = "a folder; the indexer and the windowed views also take es://host[:port]"
+        places = "a folder; the indexer and the live views also take es://host[:port]"
         options.add_argument("--output", required=True, help=places)
 
     def stream(options: argparse.ArgumentParser) -> None:
@@ -204,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--numbers", choices=numbers, default=Numbers.DOUBLE.value)
 
     capture = job(_capture, data, symbols, feeds, broker)
-    capture.add_argument("--report", required=True, help="folder that records the published days")
+    capture.add_argument("--report", required=True, help="folder that records what has been sent")
     capture.add_argument("--start-second", type=int, default=0, help="after midnight UTC")
     capture.add_argument("--seconds", type=int, default=CAPTURE_SECONDS)
 
@@ -213,12 +248,15 @@ def _parser() -> argparse.ArgumentParser:
     index = job(_index, source, feeds, output, stream)
     index.add_argument("--numbers", choices=numbers, default=Numbers.FLOAT.value)
 
-    job(_record, source, output, stream)
+    record = job(_record, source, symbols, output, stream)
+    record.add_argument("--data", help="a dataset from whose raw frames to record book_diffs too")
 
     live = job(_live, source, output, stream)
-    live.add_argument("view", choices=["ticker_overview", *_VIEWS, *_MONITORS])
-    live.add_argument("--lateness-ms", type=int, default=Lateness.allowed_ms)
-    live.add_argument("--disorder-ms", type=int, default=30_000, help="between broker partitions")
+    live.add_argument("view", choices=[_OVERVIEW, *_VIEWS, *_MONITORS])
+    live.add_argument("--lateness-ms", type=int, help="how long after its event a record may arrive")
+    live.add_argument("--disorder-ms", type=int, help=f"between partitions; default: {_DEFAULT_DISORDER_MS}")
+    live.add_argument("--batch-rows", type=int, help="per step while catching up; never changes the result")
+    live.add_argument("--open-windows", action="store_const", const=True, help="upsert unfinished windows too")
 
     run = job(_run, data)
     run.add_argument("plan", choices=sorted(all_plans()), metavar="plan", help="see 'plans'")
@@ -229,9 +267,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _misused_options(args: argparse.Namespace) -> Iterator[str]:
+    """Options that were given although they would have no effect."""
+    if "source" in args and not args.source.startswith(_KAFKA) and (args.from_latest or args.fail_on_loss):
+        yield "--from-latest and --fail-on-loss need a Kafka source"
+    if args.job == "live":
+        for option, jobs in _LIVE_OPTIONS.items():
+            if getattr(args, option) is not None and args.view not in jobs:
+                yield f"--{option.replace('_', '-')} does not apply to {args.view}"
+        if args.view in _MONITORS and args.output.startswith(_SEARCH):
+            yield f"{args.view} writes to a folder"
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if misuses := list(_misused_options(args)):
+        parser.error("; ".join(misuses))
     if args.job == "plans":
         for name, plan in sorted(all_plans().items()):
             print(f"{name:30} {plan.__doc__}")

@@ -81,10 +81,18 @@ class TradeLedger:
 
     def merge(self, frames: DataFrame, batch: str) -> None:
         """Insert the unseen trades of a batch of frames, each from its earliest frame."""
+        self.insert(self.trades_of(frames), batch)
+
+    def trades_of(self, frames: DataFrame) -> DataFrame:
+        """The complete trades in ``frames``, without their payloads."""
         parsed = raw.parse_frames(frames.where(raw.may_belong_to([TRADE])))
         on_channel = parsed.where(F.col("stream_name").endswith(f"@{TRADE.channel}"))
         trades = raw.normalize(on_channel, TRADE.with_fields(TRADE_ID))
         complete = trades.where(present(*self.KEY, "price", "quantity"))
-        earliest = top_rows(complete, self.KEY, ["received_at", "frame_id"], 1)
-        columns = [*self.KEY, "price", "quantity", "trade_time", "buyer_is_maker", "received_at"]
-        self.table.append_unseen(earliest.select(*columns), "trade_id", batch, per="symbol")
+        values = ["price", "quantity", "trade_time", "buyer_is_maker"]
+        return complete.select(*self.KEY, *values, "received_at", "frame_id")
+
+    def insert(self, trades: DataFrame, batch: str) -> None:
+        """``merge`` for frames that ``trades_of`` has read already."""
+        earliest = top_rows(trades, self.KEY, ["received_at", "frame_id"], 1).drop("frame_id", "rank_no")
+        self.table.append_unseen(earliest, "trade_id", batch, per=["symbol"])

@@ -1,57 +1,127 @@
-"""The daily capture: publish a fixed stretch of each day's frames, once."""
+"""The daily capture: publish a fixed stretch of each day's frames, each frame once.
+
+A run first stores its messages in an outbox, then publishes them, and then reports them. The outbox
+tells later runs what has been sent, and a run that stopped halfway is finished by the next one.
+"""
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketflow.feeds import FEEDS, Feed, Numbers
+from marketflow.functions.columns import present
 from marketflow.ingest.frames import CAPTURE_SECONDS, capture_window, check_frames, select_frames
 from marketflow.ingest.messages import REJECTS_TOPIC, encode
-from marketflow.session import materialize
+from marketflow.operators.rows import union_all
 from marketflow.sources.brokers import Publisher
 from marketflow.sources.folders import Folder
 from marketflow.sources.tables import BatchTable
 
-_REPORT_SCHEMA = (
-    "capture_date date, channel string, frame_count bigint, published bigint, skipped bigint"
-)
+_CAPTURE = "capture_date date, channel string, inventory bigint"
+_OUTBOX = f"{_CAPTURE}, frame_id bigint, received_at timestamp, topic string, key string, value string"
+_REPORT = f"{_CAPTURE}, frame_count bigint, published bigint, skipped bigint"
 
 
 def run_daily_capture(
     frames: DataFrame,
     pairs: DataFrame,
     broker: Publisher,
-    report_folder: Folder,
+    folder: Folder,
     *,
     feeds: Sequence[Feed] = FEEDS,
     start_second: int = 0,
     seconds: int = CAPTURE_SECONDS,
 ) -> DataFrame:
-    """Publish the captures in ``frames`` that are not yet reported, and return the whole report.
+    """Publish the captured frames that no run in ``folder`` has sent, and report on all runs so far.
 
-    The report has one row per day and channel, and doubles as the record of finished work, so run
-    this after a day's capture has closed. Each day is one delivery: if a run stops after
-    publishing but before reporting, a folder broker recognises the retry as well.
+    Runs may cover any feeds, pairs and frames, at any time, one after another. Together they publish
+    what a single run over everything would. The report has one row per day and channel.
     """
-    report = BatchTable(report_folder, _REPORT_SCHEMA)
+    outbox, report = BatchTable(folder / "outbox", _OUTBOX), BatchTable(folder / "report", _REPORT)
+
+    def finish_runs() -> None:
+        for run in sorted(set(outbox.batches()) - set(report.batches())):
+            broker.publish(outbox.read([run]).where(present("topic")), run)
+            report.append(_counts(outbox.read([run])), run)
+
+    finish_runs()
     captured = capture_window(frames, start_second, seconds)
-    if report.batches():
-        captured = captured.join(report.read(), "capture_date", "left_anti")
-    checked = check_frames(select_frames(captured, pairs, feeds), feeds, Numbers.DOUBLE)
-    messages = materialize(encode(checked, feeds, "capture_date", "channel"))
+    days = _census(captured, pairs, feeds, report)
+    changed = [
+        {"capture_date": day.capture_date, "channel": feed.channel, "inventory": day.inventory}
+        for day in days
+        if day.is_open
+        for feed in feeds
+    ]
+    if changed:
+        unsent = _unsent(captured, pairs, feeds, outbox, days)
+        examined = frames.sparkSession.createDataFrame(pa.Table.from_pylist(changed)).coalesce(1)
+        # Named after what it examined, a run is recognised by a folder broker even without its outbox.
+        name = f"capture-{hashlib.sha256(repr(changed).encode()).hexdigest()[:32]}"
+        outbox.append(union_all([unsent, examined]), name)
+        finish_runs()
+
+    totals = (F.sum(name).alias(name) for name in ("frame_count", "published", "skipped"))
+    return report.read().where("frame_count > 0").groupBy("capture_date", "channel").agg(*totals)
+
+
+def _census(captured: DataFrame, pairs: DataFrame, feeds: Sequence[Feed], report: BatchTable) -> list[Row]:
+    """Each day in order, with an ``inventory`` of its frames and the pairs. No payload is read for it.
+
+    A day ``is_open`` unless every feed has been examined with that very inventory.
+    """
+
+    def checksum(*columns: str) -> Column:
+        return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+
+    subscription = pairs.select(checksum("symbol")).scalar()
+    days = captured.groupBy("capture_date").agg(
+        checksum("frame_id", "received_at").alias("frames"),
+        F.unix_micros(F.min("received_at")).alias("first"),
+        F.unix_micros(F.max("received_at")).alias("last"),
+    )
+    examined = report.read().groupBy("capture_date", "inventory").agg(F.collect_set("channel").alias("channels"))
+    waiting = F.array_except(F.lit([feed.channel for feed in feeds]), F.coalesce("channels", F.array()))
+    compared = days.withColumn("inventory", F.xxhash64("frames", subscription)).join(
+        examined, ["capture_date", "inventory"], "left"
+    )
+    return sorted(compared.withColumn("is_open", F.size(waiting) > 0).collect())
+
+
+def _on_open_days(days: Sequence[Row]) -> Column:
+    """Ranges of ``received_at``, which Parquet can use to skip the other days."""
+    condition = F.lit(False)
+    for is_open, adjacent in groupby(days, lambda day: day.is_open):
+        if is_open:
+            stretch = list(adjacent)
+            ends = (F.timestamp_micros(F.lit(time)) for time in (stretch[0].first, stretch[-1].last))
+            condition |= F.col("received_at").between(*ends)
+    return condition
+
+
+def _unsent(
+    captured: DataFrame, pairs: DataFrame, feeds: Sequence[Feed], outbox: BatchTable, days: Sequence[Row]
+) -> DataFrame:
+    """The open days' messages that are not in the outbox. A frame captured twice is sent twice."""
+    is_open = _on_open_days(days)
+    checked = check_frames(select_frames(captured.where(is_open), pairs, feeds), feeds, Numbers.DOUBLE)
+    messages = encode(checked, feeds, "capture_date", "channel", "frame_id", "received_at")
+    if not outbox.batches():
+        return messages
+    return messages.exceptAll(outbox.read().where(is_open).select(*messages.columns))
 
-    delivery = F.concat(F.lit("capture-"), F.col("capture_date").cast("string"))
-    broker.publish(messages.withColumn("delivery", delivery))
 
+def _counts(run: DataFrame) -> DataFrame:
     skipped = F.col("topic") == REJECTS_TOPIC
-    counts = messages.groupBy("capture_date", "channel").agg(
-        F.count("*").alias("frame_count"),
+    return run.groupBy("capture_date", "channel").agg(
+        F.max("inventory").alias("inventory"),
+        F.count("topic").alias("frame_count"),
         F.count_if(~skipped).alias("published"),
         F.count_if(skipped).alias("skipped"),
     )
-    report.append(counts, f"run-{uuid.uuid4().hex}")
-    return report.read()

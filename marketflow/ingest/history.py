@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from marketflow.feeds import AMOUNT, DEPTH, Feed, Numbers
 from marketflow.functions import json
 from marketflow.ingest.frames import field_value, select_frames
 from marketflow.ingest.messages import decode
-from marketflow.sources.brokers import POSITION_COLUMNS, TopicSource
+from marketflow.sources.brokers import TopicSource
 from marketflow.sources.dataset import HISTORY_TABLES
 from marketflow.sources.folders import Folder
 from marketflow.sources.sinks import ParquetSink
@@ -23,11 +20,11 @@ MAX_PARTITIONS = 2**16
 
 def history_records(messages: DataFrame, feed: Feed) -> DataFrame:
     """One exact record per message, as a batch or a stream, numbered by its broker position."""
-    if not set(POSITION_COLUMNS) <= set(messages.columns):
-        raise ValueError("history records need a source with offsets: a broker or a message archive")
+    too_many = F.raise_error(F.lit(f"record ids allow for {MAX_PARTITIONS} partitions of a topic"))
+    partition = F.when(F.col("partition_no") >= MAX_PARTITIONS, too_many).otherwise(F.col("partition_no"))
     numbered = messages.withColumns(
         {
-            "record_id": F.col("offset_no") * MAX_PARTITIONS + F.col("partition_no"),
+            "record_id": F.col("offset_no") * MAX_PARTITIONS + partition,
             "arrival_time": F.unix_millis("broker_time"),
         }
     )
@@ -36,17 +33,23 @@ def history_records(messages: DataFrame, feed: Feed) -> DataFrame:
 
 
 def record_history(
-    source: TopicSource, dataset: Folder, checkpoints: Folder, every: str | None = None
+    source: TopicSource,
+    dataset: Folder,
+    checkpoints: Folder,
+    every: str | None = None,
+    diffs: DataFrame | None = None,
 ) -> None:
-    """Append the five topics to the history tables of ``dataset``, each message exactly once."""
-
-    def streams() -> Iterator[StreamingQuery]:
-        for table, feed in HISTORY_TABLES.items():
-            records = history_records(source.stream(feed.topic), feed)
-            writer = ParquetSink(dataset).writer(records, f"{table}.parquet")
-            yield start_stream(writer, checkpoints / table, every)
+    """Append the five topics to the history tables of ``dataset``, each message exactly once.
 
-    run_together(streams())
+    No topic carries whole book updates. A stream of ``book_diffs`` is recorded if given as ``diffs``.
+    """
+    tables = {table: history_records(source.stream(feed.topic), feed) for table, feed in HISTORY_TABLES.items()}
+    if diffs is not None:
+        tables["book_diffs"] = diffs
+    run_together(
+        start_stream(ParquetSink(dataset).writer(records, f"{table}.parquet"), checkpoints / table, every)
+        for table, records in tables.items()
+    )
 
 
 def book_diffs(frames: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from marketflow.functions.time import MINUTE_MS, floor_time, utc_date
 from marketflow.ingest.enrich import trade_value
 from marketflow.sources.dataset import SCHEMAS
 from marketflow.sources.folders import Folder
-from marketflow.sources.tables import BatchTable, DailyTable
+from marketflow.sources.tables import BatchTable, DailyTable, SummaryTable
 
 
 class CandleTable:
@@ -29,23 +29,21 @@ class CandleTable:
             "num_trades int, is_closed boolean, update_count bigint, last_arrival bigint, "
             "record_id bigint"
         )
-        self.table = DailyTable(root, schema, utc_date("start_time"))
+        self.table = SummaryTable(root, schema, "start_time")
 
     def upsert(self, updates: DataFrame, batch: str) -> None:
-        """Apply a batch of updates, unless one of that name was applied before."""
-        candles = updates.where(present("symbol", "start_time")).withColumns(
-            {"update_count": F.lit(1), "last_arrival": F.col("arrival_time")}
-        )
-        self.table.merge(self._best(candles), batch, lambda old, new: self._best(old.unionByName(new)))
+        """Apply the updates of a batch that no earlier batch has brought."""
+        self.table.add(updates.where(present("symbol", "start_time")), batch, self._best)
 
     def read(self) -> DataFrame:
         """One row per candle, with how many updates it has had and when the last one arrived."""
         return self.table.read().drop("record_id")
 
     @staticmethod
-    def _best(candles: DataFrame) -> DataFrame:
+    def _best(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        singles = updates.distinct().withColumns({"update_count": F.lit(1), "last_arrival": F.col("arrival_time")})
         return dashboards.greatest_row(
-            candles.groupBy("symbol", "start_time"),
+            stored.union(singles.select(*stored.columns)).groupBy("symbol", "start_time"),
             dashboards.CANDLE_RANK,
             [*dashboards.CANDLE_COLUMNS, "record_id"],
             F.sum("update_count").alias("update_count"),
@@ -68,17 +66,13 @@ class TradeFlowTable:
     def __init__(self, root: Folder):
         totals = ", ".join(f"{name} {sql_type}" for name, sql_type in self._TOTALS.items())
         schema = f"symbol string, bucket_start bigint, {totals}"
-        self.table = DailyTable(root, schema, utc_date("bucket_start"))
+        self.table = SummaryTable(root, schema, "bucket_start")
 
     def add(self, trades: DataFrame, batch: str, *, late: bool = False) -> None:
-        """Add a batch of trades to their minutes, unless one of that name was added before."""
-        minute = floor_time("trade_time", MINUTE_MS).alias("bucket_start")
-        totals = (
-            usable_trades(trades)
-            .groupBy("symbol", minute)
-            .agg(*dashboards.flow_totals(), F.count_if(F.lit(late)).alias("late_count"))
-        )
-        self.table.merge(totals, batch, self._summed)
+        """Add to their minutes the trades of a batch that no earlier batch has brought."""
+        minute = floor_time("trade_time", MINUTE_MS)
+        timed = usable_trades(trades).withColumns({"bucket_start": minute, "late": F.lit(late)})
+        self.table.add(timed, batch, self._summed)
 
     def read(self) -> DataFrame:
         """The trade flow, with the number of late trades in each minute."""
@@ -91,9 +85,11 @@ class TradeFlowTable:
         change = F.when(only_late, "inserted").otherwise("updated")
         return self.read().where(F.col("late_count") > 0).withColumn("change", change)
 
-    def _summed(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+    def _summed(self, stored: DataFrame, trades: DataFrame) -> DataFrame:
+        keys = ["symbol", "bucket_start"]
+        added = trades.groupBy(*keys).agg(*dashboards.flow_totals(), F.count_if("late").alias("late_count"))
         sums = (F.sum(name).cast(sql_type).alias(name) for name, sql_type in self._TOTALS.items())
-        return stored.unionByName(added).groupBy("symbol", "bucket_start").agg(*sums)
+        return stored.unionByName(added).groupBy(*keys).agg(*sums)
 
 
 class TradeArchive:

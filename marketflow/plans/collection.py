@@ -147,12 +147,10 @@ def backfill_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_merge_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge trade frames, batch by batch, into a table with one row per symbol and trade id."""
-    folder = run_folder(spark, "trade-ledger")
-    ledger = TradeLedger(folder / "trades")
-    frames = read_table(spark, data_dir, "raw_frames")
-    timed = frames.withColumn("received_ms", F.unix_millis("received_at"))
-    for number, batch in enumerate(split_by_time(timed, "received_ms", folder, at_least=3)):
-        ledger.merge(batch, f"frames-{number}")
+    ledger = TradeLedger(run_folder(spark, "trade-ledger"))
+    trades = materialize(ledger.trades_of(read_table(spark, data_dir, "raw_frames")))
+    for number, batch in enumerate(split_by_time(trades, "received_at", at_least=3)):
+        ledger.insert(batch, f"frames-{number}")
     return ledger.table.read()
 
 

@@ -126,7 +126,7 @@ def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish again the dead letters that can be mended without guessing, and list them."""
     letters = materialize(_dead_letters(spark, data_dir))
     mended = materialize(mend(letters))
-    FolderBroker(run_folder(spark, "mended")).publish(mended.withColumn("delivery", F.lit("repair")))
+    FolderBroker(run_folder(spark, "mended")).publish(mended, "repair")
     return mended.select(
         "topic",
         "partition_no",

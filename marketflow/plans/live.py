@@ -5,88 +5,111 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketflow.analytics.records import usable_quotes, usable_trades
+from marketflow.functions.columns import present
+from marketflow.operators.rows import top_rows
 from marketflow.session import run_folder
-from marketflow.sources.dataset import read_table
-from marketflow.sources.folders import Folder
+from marketflow.sources.dataset import read_table, stream_table
 from marketflow.sources.replay import Replay
 from marketflow.sources.sinks import ParquetSink
-from marketflow.sources.tables import BatchTable
+from marketflow.sources.tables import Snapshots
 from marketflow.streaming import monitors, views
 from marketflow.streaming.alerts import PriceAlertMonitor
 
 
-def _replay(folder: Folder, data_dir: str, *tables: str) -> Replay:
-    return Replay({table: read_table(folder.spark, data_dir, table) for table in tables}, folder)
+def _records(spark: SparkSession, data_dir: str, table: str, *unused: str) -> DataFrame:
+    """A history table without the undecodable rows and the columns that a replay need not copy."""
+    return read_table(spark, data_dir, table).where(present("symbol")).drop(*unused)
 
 
-def _run_view(
-    spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame], table: str
-) -> DataFrame:
-    folder = run_folder(spark, f"live-{build.__name__}")
-    replay, sink = _replay(folder, data_dir, table), ParquetSink(folder)
-    view = build(replay.stream(table))
+def _trades(spark: SparkSession, data_dir: str, *unused: str) -> DataFrame:
+    return usable_trades(read_table(spark, data_dir, "trades")).drop(*unused)
+
+
+def _candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _records(spark, data_dir, "candle_updates", "close_time", "taker_buy_quote_volume")
+
+
+def _run_view(build: Callable[[DataFrame], DataFrame], records: DataFrame) -> DataFrame:
+    folder = run_folder(records.sparkSession, f"live-{build.__name__}")
+    replay, sink = Replay({"records": records}), ParquetSink(folder)
+    view = build(replay.stream("records"))
     replay.run(lambda: views.start_view(view, sink, "view", folder / "checkpoint"))
     return sink.read("view", view.schema)
 
 
-def _run_monitor(spark: SparkSession, data_dir: str, kind: type[monitors.Monitor], *tables: str) -> DataFrame:
+def _run_monitor(spark: SparkSession, kind: type[monitors.Monitor], **tables: DataFrame) -> DataFrame:
     folder = run_folder(spark, kind.__name__)
-    replay, monitor = _replay(folder, data_dir, *tables), kind(folder)
+    replay, monitor = Replay(tables), kind(folder)
     replay.run(lambda: monitor.start(*map(replay.stream, tables), checkpoint=folder / "checkpoint"))
     return monitor.read()
 
 
 def live_ticker_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24-hour overview, refreshed after every batch of ticker snapshots."""
+    """The 24-hour overview, refreshed after every batch of ticker snapshots, in whatever order."""
     folder = run_folder(spark, "live-ticker_overview")
-    replay = _replay(folder, data_dir, "ticker_snapshots")
-    view = views.ticker_overview(replay.stream("ticker_snapshots"))
-    table = BatchTable(folder / "view", view.schema)
-    replay.run(lambda: views.start_snapshots(view, table, folder / "checkpoint"))
+    view = views.ticker_overview(stream_table(spark, data_dir, "ticker_snapshots"))
+    table = Snapshots(folder / "view", view.schema)
+    for _ in ("start", "resume"):
+        views.start_snapshots(view, table, folder / "checkpoint").awaitTermination()
     return table.read_last()
 
 
+def live_open_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's newest candle, finished or not, from a view that is upserted with every batch."""
+    folder = run_folder(spark, "live-open_candles")
+    replay, sink = Replay({"candles": _candles(spark, data_dir)}), ParquetSink(folder)
+    view = views.candle_series(replay.stream("candles"))
+    replay.run(lambda: views.start_updates(view, sink, "view", folder / "checkpoint"))
+    current = sink.read_current("view", view.schema, views.keys_of(view))
+    return top_rows(current, ["symbol"], [F.desc("start_time")], 1).drop("rank_no")
+
+
 def live_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-level book size per minute, from updates at most two minutes late."""
-    return _run_view(spark, data_dir, views.depth_profile, "depth_updates")
+    return _run_view(views.depth_profile, _records(spark, data_dir, "depth_updates", "first_update_id"))
 
 
 def live_candle_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One candle per symbol and minute, settled two minutes after the minute ends."""
-    return _run_view(spark, data_dir, views.candle_series, "candle_updates")
+    return _run_view(views.candle_series, _candles(spark, data_dir))
 
 
 def live_trade_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy and sell flow per minute, from trades at most two minutes late."""
-    return _run_view(spark, data_dir, views.trade_flow, "trades")
+    return _run_view(views.trade_flow, _trades(spark, data_dir, "record_id"))
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's five-minute average price and price range, renewed every minute."""
-    return _run_view(spark, data_dir, views.sliding_vwap, "trades")
+    return _run_view(views.sliding_vwap, _trades(spark, data_dir, "record_id", "buyer_is_maker"))
 
 
 def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of five or more trades that follow each other within a second."""
-    return _run_monitor(spark, data_dir, monitors.BurstMonitor, "trades")
+    return _run_monitor(spark, monitors.BurstMonitor, trades=_trades(spark, data_dir, "buyer_is_maker"))
 
 
 def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live trade with the quotes of the second after it."""
-    return _run_monitor(spark, data_dir, monitors.QuoteResponseMonitor, "trades", "best_quotes")
+    trades = _trades(spark, data_dir, "buyer_is_maker")
+    quotes = usable_quotes(_records(spark, data_dir, "best_quotes", "update_id", "best_bid_qty", "best_ask_qty"))
+    return _run_monitor(spark, monitors.QuoteResponseMonitor, trades=trades, quotes=quotes)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a symbol's price has moved half a percent since its last alert."""
-    return _run_monitor(spark, data_dir, PriceAlertMonitor, "trades")
+    return _run_monitor(spark, PriceAlertMonitor, trades=_trades(spark, data_dir, "buyer_is_maker"))
 
 
 def stream_quote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote stream without resent and overtaken quotes."""
-    return _run_monitor(spark, data_dir, monitors.QuoteCleaner, "best_quotes")
+    return _run_monitor(spark, monitors.QuoteCleaner, quotes=_records(spark, data_dir, "best_quotes"))
 
 
 def stream_quote_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a symbol went, or still goes, over a minute without a quote."""
-    return _run_monitor(spark, data_dir, monitors.SilenceMonitor, "best_quotes")
+    quotes = _records(spark, data_dir, "best_quotes").select("record_id", "symbol", "arrival_time")
+    return _run_monitor(spark, monitors.SilenceMonitor, quotes=quotes)

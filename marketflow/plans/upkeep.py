@@ -14,12 +14,11 @@ from marketflow.streaming.lateness import ALLOWED_LATENESS_MS, arrived_within
 
 
 def candle_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert candle updates batch by batch, retry the last batch, and return the current candles."""
-    folder = run_folder(spark, "candle-table")
-    candles = CandleTable(folder / "candles")
+    """Upsert candle updates batch by batch, send the last again, and return the current candles."""
+    candles = CandleTable(run_folder(spark, "candle-table"))
     updates = read_table(spark, data_dir, "candle_updates")
-    batches = list(enumerate(split_by_time(updates, "arrival_time", folder, at_least=3)))
-    for number, batch in [*batches, batches[-1]]:
+    batches = split_by_time(updates, "arrival_time", at_least=3)
+    for number, batch in enumerate([*batches, batches[-1]]):
         candles.upsert(batch, f"updates-{number}")
     return candles.read()
 

@@ -9,23 +9,26 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.sources.dataset import SCHEMAS, stream_parquet
+from marketflow.sources.dataset import SCHEMAS, file_stream_reader, stream_parquet
 from marketflow.sources.folders import Folder
 
 POSITION_COLUMNS = ("partition_no", "offset_no", "broker_time")
 
 
 class TopicSource(Protocol):
-    def stream(self, topic: str) -> DataFrame:
-        """The topic's messages: a binary ``payload`` and, where known, ``POSITION_COLUMNS``."""
+    def stream(self, topic: str, bounded: bool = True) -> DataFrame:
+        """The topic's messages: ``POSITION_COLUMNS`` and a binary ``payload``.
+
+        A ``bounded`` stream cuts a backlog into batches by size, without regard to time. Jobs that
+        depend on arrival order therefore take all that is there in each batch.
+        """
 
 
 class Publisher(Protocol):
-    def publish(self, messages: DataFrame) -> None:
-        """Send a batch with columns ``delivery``, ``topic``, ``key`` and ``value``, and wait.
+    def publish(self, messages: DataFrame, delivery: str) -> None:
+        """Send a batch with columns ``topic``, ``key`` and ``value``, and wait.
 
-        ``delivery`` names the unit of work that a message belongs to, in letters, digits and
-        hyphens. A retry of that work uses the same name.
+        ``delivery`` names this unit of work in letters, digits and hyphens. A retry uses the same name.
         """
 
 
@@ -47,22 +50,22 @@ class KafkaBroker:
         settings = {"bootstrap.servers": self.servers, **self.client_settings}
         return {f"kafka.{key}": value for key, value in settings.items()}
 
-    def read_options(self, topic: str) -> dict[str, str]:
+    def read_options(self, topic: str, bounded: bool = True) -> dict[str, str]:
         return {
             **self.connection_options(),
             "subscribe": topic,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": str(self.fail_on_lost_offsets).lower(),
-            "maxOffsetsPerTrigger": str(self.max_batch_messages),
+            **({"maxOffsetsPerTrigger": str(self.max_batch_messages)} if bounded else {}),
             # Splits a partition that a busy symbol has made larger than the others.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
 
-    def stream(self, topic: str) -> DataFrame:
-        records = self.spark.readStream.format("kafka").options(**self.read_options(topic)).load()
+    def stream(self, topic: str, bounded: bool = True) -> DataFrame:
+        records = self.spark.readStream.format("kafka").options(**self.read_options(topic, bounded)).load()
         return self.as_messages(records)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, delivery: str) -> None:
         records = messages.select("topic", "key", "value")
         records.write.format("kafka").options(**self.connection_options()).save()
 
@@ -79,24 +82,38 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Topics as JSON lines under ``<root>/delivery=<name>/topic=<name>/``.
+    """Topics as text files under ``<root>/delivery=<name>/topic=<name>/``.
 
-    A delivery appears whole or not at all, and one that is already there is never written again.
+    A line holds a message's partition, offset, time in microseconds and JSON, separated by tabs. The
+    time is the ``received_at`` of the message if it has one, and else that of publishing. Offsets
+    rise but have holes, and each topic expects one publisher at a time. A delivery appears whole or
+    not at all, and one that is already there is never written again.
     """
 
     root: Folder
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, delivery: str) -> None:
+        target, counter = self.root / f"delivery={delivery}", self.root / "_next-offset"
+        if target.exists():
+            return
+        first = max(map(int, counter.names()), default=0)
+        # The low 33 bits of this id number a task's rows.
+        offset = first + F.monotonically_increasing_id() % 2**33
+        received = F.col("received_at") if "received_at" in messages.columns else F.lit(None)
+        time = F.coalesce(received, F.current_timestamp())
+        line = F.concat_ws("\t", F.spark_partition_id(), offset, F.unix_micros(time), "value")
         staging = self.root.staging()
-        lines = messages.select("delivery", "topic", "value")
-        lines.write.partitionBy("delivery", "topic").text(staging.path)
-        staging.remove_at_exit()
-        for delivery in staging.names():
-            if not (self.root / delivery).exists():
-                (staging / delivery).move_to(self.root / delivery)
+        messages.select("topic", line.alias("line")).write.partitionBy("topic").text(staging.path)
 
-    def stream(self, topic: str) -> DataFrame:
-        return self._messages(self.root.spark.readStream, topic)
+        # No task has written more messages than the files of its topics have bytes.
+        following = counter / str(first + len(staging.names()) * staging.largest_file_bytes())
+        (counter / str(first)).create()
+        if not following.exists():
+            (counter / str(first)).move_to(following)
+        staging.move_to(target)
+
+    def stream(self, topic: str, bounded: bool = True) -> DataFrame:
+        return self._messages(file_stream_reader(self.root.spark, bounded), topic)
 
     def read(self, topic: str) -> DataFrame:
         """Everything published to the topic so far."""
@@ -106,17 +123,22 @@ class FolderBroker:
         # An empty delivery lets a consumer start before the topic's first message.
         (self.root / "delivery=none" / f"topic={topic}").create()
         pattern = (self.root / "delivery=*" / f"topic={topic}").path
-        lines = reader.option("recursiveFileLookup", "true").text(pattern)
-        return lines.select(F.col("value").cast("binary").alias("payload"))
+        partition, offset, time, payload = (F.split("value", "\t", 4)[place] for place in range(4))
+        return reader.option("recursiveFileLookup", "true").text(pattern).select(
+            partition.cast("bigint").alias("partition_no"),
+            offset.cast("bigint").alias("offset_no"),
+            F.timestamp_micros(time.cast("bigint")).alias("broker_time"),
+            payload.cast("binary").alias("payload"),
+        )
 
 
 @dataclass(frozen=True)
 class MessageArchive:
-    """Parquet files of broker messages with their positions, all topics mixed; read oldest first."""
+    """Parquet files of broker messages with their positions, all topics mixed."""
 
     spark: SparkSession
     path: str
 
-    def stream(self, topic: str) -> DataFrame:
-        messages = stream_parquet(self.spark, self.path, SCHEMAS["topic_messages"])
+    def stream(self, topic: str, bounded: bool = True) -> DataFrame:
+        messages = stream_parquet(self.spark, self.path, SCHEMAS["topic_messages"], bounded)
         return messages.where(F.col("topic") == topic).drop("topic")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from marketflow.feeds import AMOUNT, CANDLE, DEPTH, QUOTE, TICKER, TRADE, Feed
@@ -61,18 +62,19 @@ def subscribed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trading_pairs").where("subscribed")
 
 
+def file_stream_reader(spark: SparkSession, bounded: bool) -> DataStreamReader:
+    """A reader whose batches, if ``bounded``, take about four input splits per core."""
+    limits = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * 512 * 2**20} if bounded else {}
+    return spark.readStream.options(**limits)
+
+
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, bounded: bool = True
 ) -> DataFrame:
-    """Parquet files as a stream that takes a backlog in bounded batches.
-
-    By default a batch is about four input splits per core.
-    """
-    max_batch_bytes = max_batch_bytes or spark.sparkContext.defaultParallelism * 512 * 2**20
+    """Parquet files as a stream, oldest file first."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     # The file source wants a folder or a pattern. As a pattern, the path may also be a single file.
-    pattern = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    return file_stream_reader(spark, bounded).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -38,6 +39,20 @@ class Folder:
         files, path = self._resolve()
         files.mkdirs(path)
 
+    def largest_file_bytes(self) -> int:
+        """The size of the largest file anywhere inside."""
+        files, path = self._resolve()
+        listing, largest = files.listFiles(path, True), 0
+        while listing.hasNext():
+            largest = max(largest, listing.next().getLen())
+        return largest
+
+    def touch(self) -> None:
+        """Give this entry a later modification time than any that was touched before."""
+        time.sleep(0.001)
+        files, path = self._resolve()
+        files.setTimes(path, time.time_ns() // 10**6, -1)
+
     def staging(self) -> Folder:
         """A new place inside this folder that readers ignore."""
         return self / f"_staging-{uuid.uuid4().hex}"

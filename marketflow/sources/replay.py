@@ -5,109 +5,106 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from marketflow.operators.rows import union_all
-from marketflow.operators.slicing import number_slices
-from marketflow.session import session_settings
+from marketflow.session import scratch_folder, session_settings
 from marketflow.sources.folders import Folder
 
 # The arrival time of the marker that tells a job its input is over: near the last Spark timestamp.
 END_OF_STREAM_MS = 9 * 10**15
 
 MIN_BATCHES_SETTING = "spark.marketflow.replay.minBatches"
-ROWS_PER_CORE = 500_000
+ROWS_PER_FILE = 500_000
 ROWS_PER_STATE_PARTITION = 25_000
 
 
-def _batch_count(df: DataFrame, rows: int, at_least: int) -> int:
-    spark = df.sparkSession
-    capacity = ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    return max(at_least, int(spark.conf.get(MIN_BATCHES_SETTING, "1")), math.ceil(rows / capacity))
+def write_in_order(df: DataFrame, time: str, folder: Folder, files: int) -> list[Folder]:
+    """Write ``df`` as up to so many ``files``, each a range of ``time``. Equal times share a file.
 
+    A file stream reads the oldest files first, so their modification times are put in the same order.
+    """
+    df.repartitionByRange(max(files, 1), time).write.parquet(folder.path)
+    written = [folder / name for name in sorted(folder.names(), key=lambda name: int(name.split("-")[1]))]
+    for file in written:
+        file.touch()
+    return written
 
-def _batch_borders(df: DataFrame, time: str, batches: int) -> list[tuple[int]]:
-    """The times at which the second and later batches begin. Equal times share a batch."""
-    shares = [number / batches for number in range(1, batches)]
-    return [(int(last) + 1,) for last in df.approxQuantile(time, shares, 0.1 / batches)]
 
+def stream_in_order(folder: Folder, schema: StructType, files_per_batch: int) -> DataFrame:
+    """The files of ``write_in_order`` that are or will be anywhere inside ``folder``, as a stream."""
+    folder.create()
+    reader = folder.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("recursiveFileLookup", "true").parquet(folder.path)
 
-def _stage(df: DataFrame, time: str, borders: list[tuple[int]], folder: Folder) -> list[Folder]:
-    """Write ``df`` in one pass as a folder per batch. A batch without rows is an empty folder."""
-    writer = number_slices(df, [time], borders, "batch").write.partitionBy("batch")
-    # Files of at most one core's share let every core take part in reading a batch.
-    writer.option("maxRecordsPerFile", ROWS_PER_CORE).parquet(folder.path)
-    batches = [folder / f"batch={number}" for number in range(len(borders) + 1)]
-    for batch in batches:
-        batch.create()
-    return batches
 
+def _batching(spark: SparkSession, rows: int, at_least: int) -> tuple[int, int]:
+    """How many batches to make, and of how many files each: at most one for every core."""
+    capacity = ROWS_PER_FILE * spark.sparkContext.defaultParallelism
+    batches = max(at_least, int(spark.conf.get(MIN_BATCHES_SETTING, "1")), math.ceil(rows / capacity))
+    return batches, max(math.ceil(rows / batches / ROWS_PER_FILE), 1)
 
-def split_by_time(df: DataFrame, time: str, folder: Folder, at_least: int) -> list[DataFrame]:
-    """``df`` as consecutive batches of similar size, by the integer column ``time``."""
-    staging = folder.staging()
-    batches = _batch_count(df, df.count(), at_least)
-    staged = _stage(df, time, _batch_borders(df, time, batches), staging)
-    staging.remove_at_exit()
-    return [df.sparkSession.read.schema(df.schema).parquet(batch.path) for batch in staged]
+
+def split_by_time(df: DataFrame, time: str, at_least: int) -> list[DataFrame]:
+    """``df`` as consecutive batches of similar size, by the column ``time``."""
+    spark = df.sparkSession
+    batches, size = _batching(spark, df.count(), at_least)
+    files = write_in_order(df, time, scratch_folder(spark, "batches") / "rows", batches * size)
+    paths = ([file.path for file in files[number * size :][:size]] for number in range(batches))
+    return [spark.read.schema(df.schema).parquet(*batch) for batch in paths]
 
 
 class Replay:
     """History tables as streams that advance together by ``arrival_time``.
 
-    Each batch is handed over while the job is stopped, and the job resumes from its checkpoint to
-    take it in. The last batch ends with a marker row whose only value is an ``arrival_time`` of
-    ``END_OF_STREAM_MS``, which lets watermarks release what they still hold.
+    The tables are copied once, sorted, so they should be given with only the rows and columns that the
+    job needs. Each ends with a marker row whose only value is an ``arrival_time`` of
+    ``END_OF_STREAM_MS``, which lets the job release what it still holds.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], folder: Folder, at_least: int = 2):
+    def __init__(self, tables: Mapping[str, DataFrame], at_least: int = 2):
         self._tables = tables
-        self._folder = folder.staging()
-        arrivals = union_all(table.select("arrival_time") for table in tables.values())
-        rows = arrivals.count()
-        borders = _batch_borders(arrivals, "arrival_time", _batch_count(arrivals, rows, at_least))
-        self._batch_rows = rows / (len(borders) + 1)
-        self._batch_count = len(borders) + 1
-        self._staged = {
-            name: _stage(self._with_marker(table), "arrival_time", borders, self._folder / name)
-            for name, table in tables.items()
-        }
-        self._folder.remove_at_exit()
+        rows = union_all(table.withColumn("table", F.lit(name)) for name, table in tables.items())
+        spark, count = rows.sparkSession, rows.count()
+        batches, size = _batching(spark, count, at_least)
+        self._batch_rows = count / batches
+
+        names = F.explode(F.lit(list(tables))).alias("table")
+        markers = spark.range(0, 1, 1, 1).select(names, F.lit(END_OF_STREAM_MS).alias("arrival_time"))
+        folder = scratch_folder(spark, "replay")
+        files = write_in_order(union_all([rows, markers]), "arrival_time", folder / "waiting", batches * size)
+        middle = min(batches // 2 * size, len(files) - 1)
+        self._halves = files[:middle], files[middle:]
+        self._inbox = folder / "inbox"
+        self._stream = stream_in_order(self._inbox, rows.schema, size)
 
     def stream(self, name: str) -> DataFrame:
         """The stream of the named table."""
-        inbox = self._inbox(name)
-        inbox.create()
-        reader = inbox.spark.readStream.schema(self._tables[name].schema)
-        return reader.option("recursiveFileLookup", "true").parquet(inbox.path)
+        return self._stream.where(F.col("table") == name).select(*self._tables[name].columns)
 
     def run(self, start: Callable[[], StreamingQuery]) -> None:
-        """Play every batch through the job that ``start`` begins, which must stop when idle."""
-        for number in range(self._batch_count):
-            for name, batches in self._staged.items():
-                batches[number].move_to(self._inbox(name) / str(number))
-            with session_settings(self._folder.spark, self._settings(number)):
+        """Play every batch through the job that ``start`` begins, which must stop when idle.
+
+        The job stops once, halfway, and resumes from its checkpoint.
+        """
+        for half in self._halves:
+            for file in half:
+                file.move_to(self._inbox / file.path.rpartition("/")[2])
+            with session_settings(self._inbox.spark, self._settings(is_last=half is self._halves[-1])):
                 query = start()
             query.awaitTermination()
 
-    def _settings(self, number: int) -> dict[str, str]:
+    def _settings(self, is_last: bool) -> dict[str, str]:
         """Size the state by the batches, since streams do not adapt their partitions by themselves.
 
         Closed windows come out with the next batch anyway, so only the last needs an extra pass.
         """
-        cores = self._folder.spark.sparkContext.defaultParallelism
+        cores = self._inbox.spark.sparkContext.defaultParallelism
         partitions = min(cores, int(self._batch_rows // ROWS_PER_STATE_PARTITION) + 1)
-        is_last = number == self._batch_count - 1
         return {
             "spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
         }
-
-    def _inbox(self, name: str) -> Folder:
-        return self._folder / f"{name}-inbox"
-
-    @staticmethod
-    def _with_marker(table: DataFrame) -> DataFrame:
-        marker = table.sparkSession.range(END_OF_STREAM_MS, END_OF_STREAM_MS + 1, numPartitions=1)
-        return union_all([table, marker.toDF("arrival_time")])

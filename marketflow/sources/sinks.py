@@ -1,8 +1,8 @@
-"""Where streams append their rows: Parquet tables or a search index."""
+"""Where streams put their rows: Parquet tables or a search index."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -13,12 +13,22 @@ from pyspark.sql.types import StructType
 
 from marketflow.functions.numbers import double
 from marketflow.functions.time import utc_date
+from marketflow.operators.rows import top_rows
 from marketflow.sources.folders import Folder
+from marketflow.sources.tables import BatchTable
+
+_SEARCH_FORMAT = "org.elasticsearch.spark.sql"
 
 
 class Sink(Protocol):
-    def writer(self, rows: DataFrame, table: str) -> DataStreamWriter:
-        """A writer that appends the stream to ``table``, creating it on first use."""
+    def writer(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> DataStreamWriter:
+        """A writer that appends the stream to ``table``, creating it on first use.
+
+        ``keys`` are the columns that identify a row, if there are any.
+        """
+
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str], revision: int) -> None:
+        """Let ``rows`` replace those with the same ``keys`` and a lower ``revision``."""
 
 
 @dataclass(frozen=True)
@@ -31,7 +41,7 @@ class ParquetSink:
 
     root: Folder
 
-    def writer(self, rows: DataFrame, table: str) -> DataStreamWriter:
+    def writer(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> DataStreamWriter:
         day = utc_date(F.unix_millis("broker_time"))
         days = {"broker_date": day} if "broker_time" in rows.columns else {}
         writer = rows.withColumns(days).writeStream.partitionBy(*days)
@@ -41,12 +51,25 @@ class ParquetSink:
         """The table's committed rows. Columns that older files lack read as null."""
         return self.root.spark.read.schema(schema).parquet((self.root / table).path)
 
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str], revision: int) -> None:
+        revised, name = rows.withColumn("revision", F.lit(revision).cast("bigint")), f"{revision:012d}"
+        changes = BatchTable(self.root / table, revised.schema)
+        if name in changes:
+            # A replayed batch must still be computed, or its state would not be committed.
+            rows.write.format("noop").mode("append").save()
+        changes.append(revised, name)
+
+    def read_current(self, table: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+        """The latest revision of each row of a table that ``upsert`` writes."""
+        changes = BatchTable(self.root / table, f"{schema.toNullable().toDDL()}, revision bigint").read()
+        return top_rows(changes, keys, [F.desc("revision")], 1).select(*schema.names)
+
 
 @dataclass(frozen=True)
 class SearchIndexSink:
     """One Elasticsearch index per table. Needs the Elasticsearch connector on the class path.
 
-    Rows that carry their broker position use it as document id, so a replayed batch replaces its
+    A row's keys, or else its broker position, are its document id, so a replayed batch replaces its
     documents instead of repeating them.
     """
 
@@ -54,10 +77,13 @@ class SearchIndexSink:
     port: int = 9200
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def writer(self, rows: DataFrame, table: str) -> DataStreamWriter:
-        documents = self.as_documents(rows)
-        options = self.write_options(documents, table)
-        return documents.writeStream.format("org.elasticsearch.spark.sql").options(**options)
+    def writer(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> DataStreamWriter:
+        documents = self.as_documents(rows, keys)
+        return documents.writeStream.format(_SEARCH_FORMAT).options(**self.write_options(documents, table))
+
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str], revision: int) -> None:
+        documents = self.as_documents(rows, keys)
+        documents.write.save(format=_SEARCH_FORMAT, mode="append", **self.write_options(documents, table))
 
     def write_options(self, documents: DataFrame, table: str) -> dict[str, str]:
         options = {
@@ -71,10 +97,12 @@ class SearchIndexSink:
         return options | dict(self.settings)
 
     @staticmethod
-    def as_documents(rows: DataFrame) -> DataFrame:
-        """``rows`` with a ``document_id`` if they have a position. The connector takes no decimals."""
+    def as_documents(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """``rows`` with a ``document_id`` if they can have one. The connector takes no decimals."""
         decimals = [name for name, sql_type in rows.dtypes if sql_type.startswith("decimal")]
         rows = rows.withColumns({name: double(name) for name in decimals})
+        if keys:
+            return rows.withColumn("document_id", F.to_json(F.struct(*keys)))
         if "offset_no" not in rows.columns:
             return rows
         return rows.withColumn("document_id", F.concat_ws("-", "partition_no", "offset_no"))

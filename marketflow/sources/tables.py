@@ -7,17 +7,23 @@ Files are never changed in place. Each table expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketflow.functions.time import DAY_MS, floor_time, utc_date
+from marketflow.operators.rows import union_all
 from marketflow.session import materialize
 from marketflow.sources.folders import Folder
 
+_RANGES = "_index/ranges"
+_RANGE_BITS = 10
+
 
 def _read(root: Folder, schema: StructType | str, folders: Iterable[Folder]) -> DataFrame:
     reader = root.spark.read.schema(schema).option("recursiveFileLookup", "true")
@@ -45,31 +51,56 @@ class BatchTable:
             rows.write.parquet(staging.path)
             staging.move_to(self.root / batch)
 
-    def append_unseen(self, rows: DataFrame, number: str, batch: str, per: str | None = None) -> None:
-        """Store the rows whose ``number``, which is unique overall or ``per`` a column, is new.
+    def append_unseen(self, rows: DataFrame, number: str, batch: str, per: Sequence[str] = ()) -> None:
+        """Store the rows whose ``number``, which is unique overall or ``per`` some columns, is new.
 
-        Numbers rise over time, so only the stored rows within the batch's range are compared.
+        Each batch keeps a small list of the ranges of numbers that it touches. Numbers rise over time,
+        so few earlier batches touch the same ranges, and the files of all others stay shut.
         """
         if batch in self:
             return
+
+        def ranges_of(numbered: DataFrame) -> DataFrame:
+            return numbered.select(*per, F.shiftright(number, _RANGE_BITS).alias("range_no")).distinct()
+
         if self.batches():
             rows = materialize(rows)
-            bounds = F.min(number).alias("least"), F.max(number).alias("greatest")
-            if per:
-                ranges = materialize(rows.groupBy(per).agg(*bounds))
-                rivals = self.read().join(ranges, per).where(f"{number} BETWEEN least AND greatest")
-            else:
-                rivals = self.read().where(F.col(number).between(*rows.agg(*bounds).first()))
-            rows = rows.join(rivals, [per, number] if per else number, "left_anti")
-        self.append(rows, batch)
+            wanted = ranges_of(rows)
+            lists = (self.root / name / _RANGES for name in self.batches())
+            listed = _read(self.root, wanted.withColumn("batch", F.lit("")).schema, lists)
+            rivals = listed.join(wanted, wanted.columns, "left_semi").select("batch").distinct().collect()
+            rows = rows.join(self.read(name for (name,) in rivals), [*per, number], "left_anti")
+        staging = self.root.staging()
+        rows.write.parquet(staging.path)
+        ranges = ranges_of(_read(self.root, self.schema, [staging])).withColumn("batch", F.lit(batch))
+        ranges.write.parquet((staging / _RANGES).path)
+        staging.move_to(self.root / batch)
 
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named batches, by default of all."""
         names = self.batches() if batches is None else batches
         return _read(self.root, self.schema, (self.root / name for name in names))
 
+
+@dataclass(frozen=True)
+class Snapshots(BatchTable):
+    """A table in which each batch replaces the one before.
+
+    The last two are kept, since a replayed batch starts from its predecessor. Older ones are removed
+    if this very object wrote them; those of earlier runs are left to the storage's retention policy.
+    """
+
+    _written: deque[str] = field(default_factory=deque, compare=False)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        if batch not in self:
+            super().append(rows, batch)
+            self._written.append(batch)
+        if len(self._written) > 2:
+            (self.root / self._written.popleft()).remove()
+
     def read_last(self) -> DataFrame:
-        """The batch with the greatest name, for tables in which each batch is a full snapshot."""
+        """The batch with the greatest name."""
         return self.read(self.batches()[-1:])
 
 
@@ -102,10 +133,8 @@ class DailyTable:
         versions = self.root.names()
         if batch in (version.partition("-")[2] for version in versions):
             return
-        rows = changes
-        if versions:
-            touched = changes.select(self.day).distinct().collect()
-            rows = combine(self.read(day for (day,) in touched), changes)
+        touched = changes.select(self.day).distinct().collect() if versions else []
+        rows = combine(self.read(day for (day,) in touched), changes)
         staging = self.root.staging()
         # Rebalancing joins a small day into one file and splits a large one over several tasks.
         compact = rows.withColumn("day", self.day).hint("rebalance", "day")
@@ -127,3 +156,39 @@ class DailyTable:
             for day in (self.root / version).names():
                 copies.setdefault(day, []).append(self.root / version / day)
         return copies
+
+
+class SummaryTable:
+    """Aggregates by day to which each record contributes once, whichever batches bring it.
+
+    Next to a day's aggregates lie receipts for its record ids, as bit masks of 64 ids each. Both are
+    replaced in one step, so they cannot disagree.
+    """
+
+    def __init__(self, root: Folder, schema: str, time: str):
+        self._time = time
+        self._days = DailyTable(root, f"{schema}, id_block bigint, id_bits bigint", utc_date(time))
+
+    def read(self, days: Iterable[date | str] | None = None) -> DataFrame:
+        """The aggregates of the given days, by default of all."""
+        return self._aggregates(self._days.read(days))
+
+    def add(self, records: DataFrame, batch: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the touched days' aggregates by ``combine(those, the records not seen before)``."""
+
+        def with_unseen(stored: DataFrame, offered: DataFrame) -> DataFrame:
+            receipts = stored.where("id_block IS NOT NULL").select(self._time, "id_block", "id_bits")
+            day = floor_time(self._time, DAY_MS)
+            block, bit = F.shiftright("record_id", 6), F.expr("shiftleft(1L, int(record_id & 63))")
+            same_block = (day == F.col("seen_day")) & (block == F.col("id_block"))
+            seen = same_block & (bit.bitwiseAND(F.col("id_bits")) != 0)
+            unseen = offered.join(receipts.withColumnRenamed(self._time, "seen_day"), seen, "left_anti")
+            receipts = receipts.union(unseen.select(day, block, bit)).groupBy(self._time, "id_block")
+            aggregates = combine(self._aggregates(stored), unseen)
+            return union_all([aggregates, receipts.agg(F.bit_or("id_bits").alias("id_bits"))])
+
+        self._days.merge(records, batch, with_unseen)
+
+    @staticmethod
+    def _aggregates(stored: DataFrame) -> DataFrame:
+        return stored.where("id_block IS NULL").drop("id_block", "id_bits")

@@ -1,108 +1,126 @@
 """Price alerts: a trade that is far enough from its symbol's anchor alerts and becomes the anchor.
 
-Each alert depends on the one before, which would send all of a symbol's trades through one task.
-So the slices of a batch are first screened in parallel, dropping every trade that cannot alert
-whatever the anchor is when its slice begins. Only the few that remain are followed in sequence.
+Each alert depends on the one before, which would send all of a symbol's trades through one task. But
+whatever the anchor is when a slice of trades begins, its first alert is a new high or low of that
+slice. So each slice reports, for each of those, the anchor with which it would end. Only these
+summaries are chained in sequence. Knowing its opening anchor, each slice then emits its own alerts.
 """
 
 from __future__ import annotations
 
-from bisect import insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketflow.analytics.records import usable_trades
 from marketflow.feeds import AMOUNT
-from marketflow.functions.arrow import decimal_units, flags, units_decimal
-from marketflow.functions.columns import present
+from marketflow.functions.numbers import from_units, to_units
 from marketflow.functions.time import SECOND_MS
-from marketflow.operators.rows import in_sequence, union_all
+from marketflow.operators.rows import in_sequence
 from marketflow.operators.timeline import SLICE, Timeline
 from marketflow.session import materialize
-from marketflow.streaming.lateness import arrived_within
+from marketflow.streaming.lateness import Lateness, arrived_within
 from marketflow.streaming.monitors import Monitor
 
 _ARRIVAL_ORDER = ["arrival_time", "record_id"]
 
 
-def quiet_band(anchor: int, move: Fraction) -> tuple[int, int]:
-    """Only prices strictly between these two leave the anchor in place."""
-    reach = -(-anchor * move.numerator // move.denominator)
-    return anchor - reach, anchor + reach
+def quiet_band(anchors: np.ndarray | int, move: Fraction) -> tuple:
+    """Only prices strictly between these two leave an anchor in place."""
+    whole, rest = divmod(anchors, move.denominator)
+    reach = whole * move.numerator - (-rest * move.numerator // move.denominator)
+    return anchors - reach, anchors + reach
 
 
-class Screen:
-    """Marks the prices that could alert under some opening anchor.
+def first_alert(prices: np.ndarray, anchor: int | None, move: Fraction) -> int:
+    """The place of the first price that displaces ``anchor``, or their number if none does."""
+    floor, ceiling = (0, 0) if anchor is None else quiet_band(anchor, move)
+    return int(np.append((prices <= floor) | (prices >= ceiling), True).argmax())
 
-    The opening anchor can be given up only at a new high or low. After that the anchor is one of
-    the prices marked so far, so it is enough to follow those that nothing has displaced yet.
-    """
-
-    def __init__(self, move: Fraction):
-        self._move = move
-        self._anchors: list[int] = []
-        self._low = self._high = self._floor = self._ceiling = 0
-
-    def marks(self, opens: Sequence[bool], prices: Sequence[int]) -> Iterator[bool]:
-        """One mark per price. A new series begins wherever ``opens`` is true."""
-        for is_first, price in zip(opens, prices):
-            if is_first:
-                self._anchors = []
-                self._low = self._high = self._floor = self._ceiling = price
-            could_alert = not self._floor < price < self._ceiling
-            if could_alert:
-                self._admit(price)
-            yield could_alert
-
-    def _admit(self, price: int) -> None:
-        anchors, move = self._anchors, self._move
-        while anchors and price >= quiet_band(anchors[0], move)[1]:
-            anchors.pop(0)
-        while anchors and price <= quiet_band(anchors[-1], move)[0]:
-            anchors.pop()
-        insort(anchors, price)
-        self._low, self._high = min(self._low, price), max(self._high, price)
-        self._floor = max(self._low - 1, quiet_band(anchors[-1], move)[0])
-        self._ceiling = min(self._high + 1, quiet_band(anchors[0], move)[1])
-
-
-def _screen(batches: Iterator[pa.RecordBatch], move: Fraction) -> Iterator[pa.RecordBatch]:
-    screen = Screen(move)
-    for batch in batches:
-        marks = screen.marks(flags(batch["opens"]), decimal_units(batch["price"]))
-        yield batch.filter(pa.array(marks, pa.bool_()))
 
+def next_alerts(prices: np.ndarray, move: Fraction) -> np.ndarray:
+    """For each price as the anchor, the place of the next alert, or the number of prices if none follows.
 
-def _follow_anchors(batches: Iterator[pa.RecordBatch], move: Fraction) -> Iterator[pa.RecordBatch]:
-    """The trades that become an anchor, with the ``anchor_price`` they displace, if any."""
-    anchor, floor, ceiling = None, 0, 0
+    All searches advance together, skipping aligned blocks of 1, 2, 4, ... prices whose lowest and
+    highest lie within the band, and then ever smaller ones.
+    """
+    padding = 2 ** len(prices).bit_length() - len(prices)
+    lows = highs = np.append(prices, np.full(padding, np.iinfo(np.int64).max))
+    levels = []
+    while len(lows) > 1:
+        levels.append((len(levels), lows, highs))
+        lows, highs = np.minimum(lows[::2], lows[1::2]), np.maximum(highs[::2], highs[1::2])
+
+    floors, ceilings = quiet_band(prices, move)
+    places = np.arange(1, len(prices) + 1)
+
+    def skip(searching: np.ndarray, level: int, lows: np.ndarray, highs: np.ndarray) -> None:
+        rows = np.flatnonzero(searching)
+        block = places[rows] >> level
+        places[rows[(lows[block] > floors[rows]) & (highs[block] < ceilings[rows])]] += 2**level
+
+    for level, *bounds in levels:
+        skip(places % 2 ** (level + 1) == 2**level, level, *bounds)
+    for level, *bounds in reversed(levels):
+        skip(places % 2**level == 0, level, *bounds)
+    return places
+
+
+def summarize(prices: np.ndarray, move: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The new highs and lows among ``prices``, and the closing anchor if each were the first alert."""
+    following = next_alerts(prices, move)
+    last = np.where(following < len(prices), following, np.arange(len(prices)))
+    while (last != (further := last[last])).any():
+        last = further
+    breadth = np.maximum.accumulate(prices) - np.minimum.accumulate(prices)
+    is_extreme = np.diff(breadth, prepend=-1) > 0
+    return prices[is_extreme], prices[last[is_extreme]]
+
+
+def anchor_places(prices: np.ndarray, opening: int | None, move: Fraction) -> np.ndarray:
+    """The places of the prices that become the anchor, one after another."""
+    jumps = np.append(next_alerts(prices, move), len(prices))
+    path = np.array([first_alert(prices, opening, move)])
+    while path[-1] < len(prices):
+        path, jumps = np.append(path, jumps[path]), jumps[jumps]
+    return path[path < len(prices)]
+
+
+def _in_arrival_order(trades: pa.Table) -> pa.Table:
+    return trades.sort_by([(name, "ascending") for name in _ARRIVAL_ORDER])
+
+
+def _chain(batches: Iterator[pa.RecordBatch], move: Fraction) -> Iterator[pa.RecordBatch]:
+    """Give each summary its slice's ``opening`` and ``closing`` anchor."""
+    anchor = None
     for batch in batches:
-        displaced = {}
-        for row, (is_first, price) in enumerate(zip(flags(batch["opens"]), decimal_units(batch["price"]))):
-            if is_first or not floor < price < ceiling:
-                displaced[row] = None if is_first else anchor
-                anchor, (floor, ceiling) = price, quiet_band(price, move)
-        if displaced:
-            anchor_prices = units_decimal(list(displaced.values()), 18)
-            yield batch.take(list(displaced)).append_column("anchor_price", anchor_prices)
+        anchors = {"opening": [], "closing": []}
+        for opens, extremes, closings in zip(batch["opens"].to_pylist(), batch["extremes"], batch["closings"]):
+            anchor = None if opens else anchor
+            anchors["opening"].append(anchor)
+            place = first_alert(extremes.values.to_numpy(), anchor, move)
+            anchor = closings[place].as_py() if place < len(closings) else anchor
+            anchors["closing"].append(anchor)
+        typed = {name: pa.array(values, pa.int64()) for name, values in anchors.items()}
+        yield pa.record_batch({"symbol": batch["symbol"], SLICE: batch[SLICE], **typed})
 
 
 @dataclass(frozen=True)
 class PriceAlertMonitor(Monitor):
     """Alerts when a price differs from its symbol's anchor by at least the share ``move`` of it.
 
-    A symbol's first trade sets its anchor, and anchors never expire. Trades that arrive more than
-    ``lateness_ms`` after they happened are too stale to count.
+    A symbol's first trade sets its anchor, and anchors never expire. Trades that arrive later than
+    ``lateness`` allows are too stale to count.
     """
 
+    lateness: Lateness = Lateness(5 * SECOND_MS)
     move: Fraction = Fraction(5, 1000)
-    lateness_ms: int = 5 * SECOND_MS
 
     memory_schema = f"symbol string, price {AMOUNT}"
     findings_schema = (
@@ -110,21 +128,46 @@ class PriceAlertMonitor(Monitor):
         f"price {AMOUNT}, anchor_price {AMOUNT}, direction string"
     )
 
-    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
-        prompt = usable_trades(batch).where(arrived_within("trade_time", self.lateness_ms))
-        trades = prompt.select("symbol", *_ARRIVAL_ORDER, "trade_time", "price")
-        timeline = Timeline.of(trades, ["symbol"], _ARRIVAL_ORDER)
-        slices = in_sequence(timeline.sliced(trades), ["symbol", SLICE], _ARRIVAL_ORDER)
-        candidates = slices.mapInArrow(partial(_screen, move=self.move), slices.schema)
-
-        # A remembered anchor has no arrival time, so it sorts first and acts as the opening trade.
-        series = in_sequence(union_all([candidates, memory]), ["symbol"], _ARRIVAL_ORDER)
-        schema = f"{series.schema.toNullable().toDDL()}, anchor_price {AMOUNT}"
-        anchors = materialize(series.mapInArrow(partial(_follow_anchors, move=self.move), schema))
-
-        direction = F.when(F.col("price") > F.col("anchor_price"), "up").otherwise("down")
-        alerts = anchors.where(present("anchor_price")).select(
-            "record_id", "symbol", "trade_time", "price", "anchor_price", direction.alias("direction")
+    def step(self, batch: DataFrame, memory: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
+        prompt = usable_trades(batch).where(arrived_within("trade_time", self.lateness.allowed_ms))
+        trades = prompt.withColumns({"symbol_no": F.xxhash64("symbol"), "units": to_units("price")})
+        # With the symbols one after another, each is cut by its own volume.
+        sliced = Timeline.of(trades, ["symbol"], ["symbol_no", *_ARRIVAL_ORDER]).sliced(trades)
+        slices = sliced.select("symbol", SLICE, *_ARRIVAL_ORDER, "trade_time", "units").groupBy("symbol", SLICE)
+        anchors = materialize(self._anchors(slices, memory))
+
+        closing = from_units(F.max_by("closing", SLICE)).cast(AMOUNT).alias("price")
+        return self._alerts(slices, anchors), anchors.groupBy("symbol").agg(closing)
+
+    def _anchors(self, slices: GroupedData, memory: DataFrame) -> DataFrame:
+        move = self.move
+
+        def describe(trades: pa.Table) -> pa.Table:
+            extremes, closings = summarize(_in_arrival_order(trades)["units"].to_numpy(), move)
+            keys = {name: trades[name][:1] for name in ("symbol", SLICE)}
+            return pa.table({**keys, "extremes": [extremes], "closings": [closings]})
+
+        keys = f"symbol string, {SLICE} int"
+        summaries = slices.applyInArrow(describe, f"{keys}, extremes array<bigint>, closings array<bigint>")
+        # A remembered anchor acts as a slice of one trade before all others.
+        remembered = memory.select("symbol", F.lit(-1), *[F.array(to_units("price"))] * 2)
+        series = in_sequence(summaries.union(remembered), ["symbol"], [SLICE])
+        return series.mapInArrow(partial(_chain, move=move), f"{keys}, opening bigint, closing bigint")
+
+    def _alerts(self, slices: GroupedData, anchors: DataFrame) -> DataFrame:
+        move, shown = self.move, ["record_id", "symbol", "trade_time"]
+
+        def emit(trades: pa.Table, own: pa.Table) -> pa.Table:
+            trades, opening = _in_arrival_order(trades), own["opening"][0].as_py()
+            chosen = trades.take(anchor_places(trades["units"].to_numpy(), opening, move))
+            displaced = pa.chunked_array([*own["opening"].chunks, *chosen["units"].chunks])[: len(chosen)]
+            return chosen.select([*shown, "units"]).append_column("anchor", displaced)
+
+        schema = "record_id bigint, symbol string, trade_time bigint, units bigint, anchor bigint"
+        moves = slices.cogroup(anchors.groupBy("symbol", SLICE)).applyInArrow(emit, schema)
+        return moves.where("anchor IS NOT NULL").select(
+            *shown,
+            from_units("units").cast(AMOUNT).alias("price"),
+            from_units("anchor").cast(AMOUNT).alias("anchor_price"),
+            F.when(F.col("units") > F.col("anchor"), "up").otherwise("down").alias("direction"),
         )
-        latest = F.max_by("price", F.struct(*_ARRIVAL_ORDER)).alias("price")
-        return alerts, anchors.groupBy("symbol").agg(latest)

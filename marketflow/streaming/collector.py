@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketflow.feeds import FEEDS, Feed, Numbers
@@ -34,8 +33,8 @@ def start_collector(
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The query's id lives in its checkpoint, so a replayed batch gets the same delivery name.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        broker.publish(batch.withColumn("delivery", F.lit(f"{query_id}-{batch_name(batch_id)}")))
+        broker.publish(batch, f"{query_id}-{batch_name(batch_id)}")
 
     selected = select_frames(frames, pairs, feeds, keep_unreadable=True)
-    messages = encode(check_frames(selected, feeds, numbers), feeds)
+    messages = encode(check_frames(selected, feeds, numbers), feeds, "received_at")
     return start_stream(messages.writeStream.foreachBatch(publish), checkpoint, every)

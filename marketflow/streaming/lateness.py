@@ -34,11 +34,6 @@ class Lateness:
     allowed_ms: int = ALLOWED_LATENESS_MS
     disorder_ms: int = 0
 
-    def complete_before(self, batch: DataFrame) -> int:
-        """The arrival time before which nothing is still to come, once ``batch`` has been read."""
-        (newest,) = batch.agg(F.max("arrival_time")).first()
-        return -END_OF_STREAM_MS if newest is None else newest - self.disorder_ms
-
     def admit(self, stream: DataFrame, usable: Column, time: str) -> DataFrame:
         """The ``usable`` rows that are on time, with ``time`` as watermarked column ``event``."""
         on_time = arrived_within(time, self.allowed_ms) & (F.col(time) < END_OF_STREAM_MS)

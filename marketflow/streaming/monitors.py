@@ -6,13 +6,15 @@ on a backlog. A monitor instead treats each micro-batch as an ordinary, fully pa
 keeps only what is still undecided. Findings and memory are stored under the batch's number, so a
 replayed batch starts from the same memory and adds nothing twice.
 
-All monitors read history records in arrival order.
+An ``ArrivalGate`` hands a monitor its records in arrival order. A batch's intermediate tables are
+removed when it ends, so a monitor can run indefinitely.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -27,11 +29,12 @@ from marketflow.functions.time import MINUTE_MS, SECOND_MS
 from marketflow.operators.gaps import gaps
 from marketflow.operators.rows import union_all
 from marketflow.operators.timeline import Running, Timeline
-from marketflow.session import materialize
+from marketflow.session import materialize, scratch_scope
 from marketflow.sources.folders import Folder
-from marketflow.sources.tables import BatchTable
+from marketflow.sources.tables import BatchTable, Snapshots
 from marketflow.streaming.control import batch_name, start_stream
 from marketflow.streaming.lateness import Lateness, arrived_within
+from marketflow.streaming.ordering import ArrivalGate
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,7 @@ class Monitor(ABC):
     """Appends findings under ``folder`` for each micro-batch."""
 
     folder: Folder
+    lateness: Lateness = Lateness()
 
     findings_schema: ClassVar[str]
     memory_schema: ClassVar[str]
@@ -47,27 +51,31 @@ class Monitor(ABC):
     def findings(self) -> BatchTable:
         return BatchTable(self.folder / "findings", self.findings_schema)
 
-    @property
-    def memory(self) -> BatchTable:
-        return BatchTable(self.folder / "memory", self.memory_schema)
+    @cached_property
+    def memory(self) -> Snapshots:
+        return Snapshots(self.folder / "memory", self.memory_schema)
 
     def start(self, *streams: DataFrame, checkpoint: Folder, every: str | None = None) -> StreamingQuery:
         """Start or resume watching. Several streams are read as one, with all their columns."""
-        return start_stream(union_all(streams).writeStream.foreachBatch(self._process), checkpoint, every)
+        gate = ArrivalGate(self.folder, self.lateness.disorder_ms, *streams)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                records, now = gate.release(batch, batch_id)
+                inherited = self.memory.read([batch_name(batch_id - 1)] if batch_id else [])
+                findings, memory = self.step(records, inherited, now)
+                self.findings.append(findings, batch_name(batch_id))
+                self.memory.append(memory, batch_name(batch_id))
+
+        return start_stream(gate.stream.writeStream.foreachBatch(process), checkpoint, every)
 
     def read(self) -> DataFrame:
         """Everything found so far."""
         return self.findings.read()
 
     @abstractmethod
-    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """A batch's findings, and the memory that it leaves for the next."""
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        inherited = self.memory.read([batch_name(batch_id - 1)] if batch_id else [])
-        findings, memory = self.step(batch, inherited)
-        self.findings.append(findings, batch_name(batch_id))
-        self.memory.append(memory, batch_name(batch_id))
+    def step(self, batch: DataFrame, memory: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
+        """A batch's findings and the memory that it leaves. No record from before ``now`` will follow."""
 
 
 class QuoteCleaner(Monitor):
@@ -82,7 +90,7 @@ class QuoteCleaner(Monitor):
         f"best_bid_price {AMOUNT}, best_bid_qty {AMOUNT}, best_ask_price {AMOUNT}, best_ask_qty {AMOUNT}"
     )
 
-    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def step(self, batch: DataFrame, memory: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
         quotes = batch.where(present("symbol", "update_id"))
         timeline = Timeline.of(quotes, ["symbol"], ["arrival_time", "record_id"])
         to_beat = F.greatest("earlier_id", "remembered_id")
@@ -104,7 +112,7 @@ class SilenceMonitor(Monitor):
     memory_schema = "symbol string, arrival_time bigint"
     findings_schema = "symbol string, silent_from bigint, resumed_at bigint, silence_ms bigint"
 
-    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def step(self, batch: DataFrame, memory: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
         arrivals = batch.where(present("symbol")).select(*memory.columns).unionByName(memory)
         silences = gaps(arrivals, Timeline.of(arrivals, ["symbol"], ["arrival_time"]), self.max_gap_ms)
         last_seen = arrivals.groupBy("symbol").agg(F.max("arrival_time").alias("arrival_time"))
@@ -132,7 +140,6 @@ class BurstMonitor(Monitor):
     A run is remembered until no trade that is on time could extend it or unite it with another.
     """
 
-    lateness: Lateness = Lateness()
     max_gap_ms: int = SECOND_MS
     min_trades: int = 5
 
@@ -141,8 +148,8 @@ class BurstMonitor(Monitor):
         f"quantity {VOLUME}, traded_value decimal(38,16), low {AMOUNT}, high {AMOUNT}"
     )
 
-    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
-        earliest_to_come = self.lateness.complete_before(batch) - self.lateness.allowed_ms
+    def step(self, batch: DataFrame, memory: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
+        earliest_to_come = now - self.lateness.allowed_ms
         trades = batch.where(arrived_within("trade_time", self.lateness.allowed_ms))
         is_open = F.col("last_trade_time") >= earliest_to_come - self.max_gap_ms
         runs = flow.trade_runs(trades, self.max_gap_ms, memory)
@@ -157,7 +164,6 @@ class QuoteResponseMonitor(Monitor):
     It remembers the trades whose horizon is not over, and the quotes that a late trade could need.
     """
 
-    lateness: Lateness = Lateness()
     horizon_ms: int = SECOND_MS
 
     _PRICES = f"price {AMOUNT}, best_bid_price {AMOUNT}, best_ask_price {AMOUNT}"
@@ -166,8 +172,8 @@ class QuoteResponseMonitor(Monitor):
         f"trade_record_id bigint, quote_record_id bigint, symbol string, {_PRICES}, delay_ms bigint"
     )
 
-    def step(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
-        now, allowed_ms = self.lateness.complete_before(batch), self.lateness.allowed_ms
+    def step(self, batch: DataFrame, memory: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
+        allowed_ms = self.lateness.allowed_ms
         on_time = usable_trades(batch).where(arrived_within("trade_time", allowed_ms))
         trades = union_all([on_time, memory.where(present("trade_time"))])
         quotes = union_all([usable_quotes(batch), usable_quotes(memory)])

@@ -1,7 +1,7 @@
 """Live views over streams of history records in arrival order.
 
-Windowed views emit each row once, when no on-time record can change it any more, so they can be
-appended to any sink. Their state holds only the windows that are still open.
+A windowed view can be appended to a sink, each row once no on-time record can change it any more, or
+upserted with every batch, so that the open window shows too. Its state holds only the open windows.
 """
 
 from __future__ import annotations
@@ -20,20 +20,36 @@ from marketflow.functions.numbers import double, ratio
 from marketflow.functions.time import MINUTE_MS
 from marketflow.sources.folders import Folder
 from marketflow.sources.sinks import Sink
-from marketflow.sources.tables import BatchTable
+from marketflow.sources.tables import Snapshots
 from marketflow.streaming.control import batch_name, start_stream
 from marketflow.streaming.lateness import Lateness
 
 
+def keys_of(view: DataFrame) -> list[str]:
+    """The columns that identify a row of one of these views."""
+    return [name for name in ("symbol", "bucket_start", "start_time", "window_start") if name in view.columns]
+
+
 def start_view(
     view: DataFrame, sink: Sink, table: str, checkpoint: Folder, every: str | None = None
 ) -> StreamingQuery:
     """Append a view's settled rows to ``table``."""
-    return start_stream(sink.writer(view, table), checkpoint, every)
+    return start_stream(sink.writer(view, table, keys_of(view)), checkpoint, every)
+
+
+def start_updates(
+    view: DataFrame, sink: Sink, table: str, checkpoint: Folder, every: str | None = None
+) -> StreamingQuery:
+    """Upsert the rows that each batch changes into ``table``. Not for ``sliding_vwap``, which sums twice."""
+
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        sink.upsert(changed, table, keys_of(view), batch_id)
+
+    return start_stream(view.writeStream.outputMode("update").foreachBatch(refresh), checkpoint, every)
 
 
 def start_snapshots(
-    view: DataFrame, table: BatchTable, checkpoint: Folder, every: str | None = None
+    view: DataFrame, table: Snapshots, checkpoint: Folder, every: str | None = None
 ) -> StreamingQuery:
     """Store the whole of a view after every batch; ``table.read_last()`` is the current one."""
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import uuid
 from pathlib import Path
 
+import pytest
+
 from marketflow.cli import main, open_sink, open_source
 from marketflow.feeds import TRADE
 from marketflow.plans import all_plans
-from marketflow.sources.brokers import FolderBroker, KafkaBroker
-from marketflow.sources.dataset import table_path
+from marketflow.sources.brokers import POSITION_COLUMNS, FolderBroker, KafkaBroker
+from marketflow.sources.dataset import read_table, table_path
 from marketflow.sources.sinks import SearchIndexSink
 from tests.support import dataset
 
@@ -38,7 +40,7 @@ def test_collect_then_index_twice(spark, folder):
         main(["collect", "--data", dataset("sf0.001"), "--symbols", "KOVRUQUSX", "--broker", topics, *shared])
         main(["index", "--source", topics, "--output", tables, *shared])
     indexed = spark.read.parquet(f"{tables}/{TRADE.table}")
-    assert indexed.columns == TRADE.columns
+    assert indexed.columns == [*TRADE.columns, *POSITION_COLUMNS, "broker_date"]
     assert indexed.count() == FolderBroker(folder / "topics").read(TRADE.topic).count() > 0
 
 
@@ -50,3 +52,44 @@ def test_a_live_view_of_the_topics_agrees_with_the_recorded_history(spark, folde
     main(["live", "trade_flow", "--lateness-ms", "86400000", *shared])
     live, batch = (spark.read.parquet((folder / name).path).collect() for name in ("trade_flow", "batch"))
     assert live and set(live) < set(batch)
+
+
+def live(spark, folder, view, source, *options):
+    """The rows that a new run of a live view writes."""
+    name = uuid.uuid4().hex
+    main(["live", view, "--source", source, "--output", (folder / name).path, "--name", name, *options])
+    return sorted(spark.read.option("recursiveFileLookup", "true").parquet((folder / name / view).path).collect())
+
+
+def test_a_view_of_shuffled_files_is_the_same_in_one_batch_and_in_many(spark, folder):
+    messages = read_table(spark, dataset("sf0.01"), "topic_messages")
+    messages.repartition(4).write.parquet((folder / "archive").path)
+    source, few = f"archive:{(folder / 'archive').path}", messages.where(f"topic = '{TRADE.topic}'").count() // 6
+    at_once = live(spark, folder, "trade_flow", source)
+    assert at_once and live(spark, folder, "trade_flow", source, "--batch-rows", str(few)) == at_once
+
+
+def test_collected_folders_feed_live_views_and_a_whole_history(spark, folder):
+    data, topics, history = dataset("sf0.001"), (folder / "topics").path, (folder / "history").path
+    for feed in ("trade", "kline_1m"):
+        main(["collect", "--data", data, "--broker", topics, "--feeds", feed, "--name", uuid.uuid4().hex])
+    main(["record", "--source", topics, "--data", data, "--output", history, "--name", uuid.uuid4().hex])
+
+    shown = live(spark, folder, "trade_flow", topics, "--open-windows", "--disorder-ms=0", "--lateness-ms=86400000")
+    assert shown and [row[:-1] for row in shown] == sorted(all_plans()["trade_flow"](spark, history).collect())
+    assert not all_plans()["order_book_history"](spark, history).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        ["clean_quotes", "--lateness-ms", "0"],
+        ["ticker_overview", "--disorder-ms", "5"],
+        ["sliding_vwap", "--open-windows"],
+        ["trade_flow", "--from-latest"],
+    ],
+)
+def test_options_without_effect_are_refused(options, capsys):
+    with pytest.raises(SystemExit):
+        main(["live", *options, "--source", "topics", "--output", "views", "--name", "refused"])
+    assert options[1] in capsys.readouterr().err.splitlines()[-1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,9 +17,11 @@ from marketflow.ingest.capture import run_daily_capture
 from marketflow.ingest.frames import select_frames
 from marketflow.ingest.messages import REJECTS_TOPIC
 from marketflow.ingest.upkeep import CandleTable, TradeArchive, TradeFlowTable
+from marketflow.operators.rows import union_all
 from marketflow.session import CHECKPOINT_DIR, materialize, shared_folder
 from marketflow.sources.brokers import FolderBroker
 from marketflow.sources.dataset import read_table, subscribed_pairs
+from marketflow.sources.tables import BatchTable
 from tests.support import dataset, make_table
 
 
@@ -60,6 +63,46 @@ def test_retrying_a_capture_publishes_nothing_twice(frames, pairs, folder):
     assert broker.read(REJECTS_TOPIC).count() == sum(row.skipped for row in report) > 0
 
 
+def topic_contents(broker):
+    topics = [REJECTS_TOPIC, *(feed.topic for feed in FEEDS)]
+    messages = union_all(broker.read(topic).withColumn("topic", F.lit(topic)) for topic in topics).collect()
+    assert len({(row.topic, row.partition_no, row.offset_no) for row in messages}) == len(messages)
+    return Counter((row.topic, row.broker_time, bytes(row.payload)) for row in messages)
+
+
+@pytest.mark.parametrize("first_run", ["one feed", "half the window", "one pair", "failing broker"])
+def test_a_partial_capture_and_a_full_one_publish_what_one_clean_run_does(frames, pairs, folder, first_run):
+    clean, broker = FolderBroker(folder / "clean"), FolderBroker(folder / "topics")
+    report = sorted(run_daily_capture(frames, pairs, clean, folder / "clean-runs").collect())
+
+    if first_run == "failing broker":
+        with pytest.raises(AttributeError):
+            run_daily_capture(frames.where("frame_id % 2 = 0"), pairs, None, folder / "runs")
+    else:
+        run_daily_capture(
+            frames.where("unix_seconds(received_at) % 600 < 300") if first_run == "half the window" else frames,
+            pairs.where("symbol = 'KOVRUQUSX'") if first_run == "one pair" else pairs,
+            broker,
+            folder / "runs",
+            feeds=[TRADE] if first_run == "one feed" else FEEDS,
+        )
+        assert 0 < topic_contents(broker).total() < topic_contents(clean).total()
+    assert sorted(run_daily_capture(frames, pairs, broker, folder / "runs").collect()) == report
+    assert topic_contents(broker) == topic_contents(clean)
+
+
+def test_a_later_capture_reads_only_the_payloads_of_changed_days(spark, frames, pairs, folder, monkeypatch, capsys):
+    archive, broker = (folder / "frames").path, FolderBroker(folder / "topics")
+    frames.write.parquet(archive)
+    run_daily_capture(spark.read.parquet(archive), pairs, broker, folder / "runs")
+    frames.limit(1).withColumn("received_at", F.timestamp_seconds(F.lit(1_893_456_000))).write.parquet(archive, "append")
+
+    monkeypatch.setattr(BatchTable, "append", lambda self, rows, batch: rows.explain("formatted"))
+    run_daily_capture(spark.read.parquet(archive), pairs, broker, folder / "runs")
+    (scan,) = (step for step in capsys.readouterr().out.split("\n\n") if "payload:string" in step)
+    assert "GreaterThanOrEqual(received_at,20" in scan and "2025-" not in scan
+
+
 def test_a_repeated_backfill_holds_each_frame_once(frames, pairs, folder):
     backfill_feeds(frames, pairs, folder)
     tables = backfill_feeds(frames, pairs, folder)
@@ -89,6 +132,20 @@ def test_merging_the_same_frames_under_any_name_adds_no_trade(frames, folder):
     assert ledger.table.read().count() == stored > 0
 
 
+def test_a_merge_opens_only_the_batches_that_its_ids_could_repeat(spark, folder):
+    def ids(first, end):
+        return spark.range(first, end).select(F.lit("A").alias("symbol"), "id")
+
+    table = BatchTable(folder, "symbol string, id bigint")
+    table.append_unseen(ids(0, 5_000), "id", "old", per=["symbol"])
+    table.append_unseen(ids(5_000, 10_000), "id", "recent", per=["symbol"])
+    # The old files are corrupted on purpose: opening any of them would fail.
+    for file in Path(folder.path, "old").glob("*.parquet"):
+        file.write_text("not Parquet")
+    table.append_unseen(ids(9_000, 11_000), "id", "new", per=["symbol"])
+    assert table.read(["new"]).agg(F.min("id"), F.count("*")).first() == (10_000, 1_000)
+
+
 def test_candles_survive_a_failed_batch_and_ignore_stale_updates(spark, folder):
     def update(record_id, close, is_closed):
         row = {"record_id": record_id, "symbol": "A", "start_time": 0, "close": close, "is_closed": is_closed}
@@ -102,6 +159,7 @@ def test_candles_survive_a_failed_batch_and_ignore_stale_updates(spark, folder):
     assert candles.read().select("close", "update_count").collect() == [(10, 1)]
     for _ in range(2):
         candles.upsert(update(2, 9, False), "stale")
+    candles.upsert(update(1, 10, True).union(update(2, 9, False)), "overlapping")
     assert CandleTable(folder).read().select("close", "update_count").collect() == [(10, 2)]
 
 
@@ -111,6 +169,7 @@ def test_a_repair_counts_once_and_rewrites_only_its_day(spark, folder):
     first_day = flow.table.read([date(1970, 1, 1)]).inputFiles()
     for _ in range(2):
         flow.add(make_table(spark, "trades", [trade(3, 1), trade(4, 2)]), "repair", late=True)
+    flow.add(make_table(spark, "trades", [trade(2, 1), trade(4, 2)]), "overlapping", late=True)
     corrections = flow.corrections().select("bucket_start", "trade_count", "change")
     assert sorted(corrections.collect()) == [(DAY_MS, 2, "updated"), (2 * DAY_MS, 1, "inserted")]
     assert flow.table.read([date(1970, 1, 1)]).inputFiles() == first_day

@@ -6,6 +6,7 @@ import shutil
 from fractions import Fraction
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,14 +14,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketflow.feeds import QUOTE, TRADE
+from marketflow.session import session_settings, shared_folder
 from marketflow.sources.brokers import FolderBroker, KafkaBroker, MessageArchive
 from marketflow.sources.dataset import SCHEMAS, read_table, stream_table, subscribed_pairs, table_path
 from marketflow.sources.folders import Folder
 from marketflow.sources.replay import Replay
 from marketflow.sources.sinks import ParquetSink, SearchIndexSink
-from marketflow.sources.tables import BatchTable
+from marketflow.sources.tables import Snapshots
 from marketflow.streaming import views
-from marketflow.streaming.alerts import PriceAlertMonitor, Screen
+from marketflow.streaming.alerts import PriceAlertMonitor, anchor_places, first_alert, summarize
 from marketflow.streaming.collector import start_collector
 from marketflow.streaming.indexer import Indexer
 from marketflow.streaming.lateness import Lateness
@@ -47,9 +49,9 @@ def without_commits(checkpoint: Folder) -> Folder:
 
 
 def play(folder, build, batches, **tables):
-    """The view's rows at the end, and how many there were before each batch after the first."""
+    """The view's rows at the end, and how many there were at the restart."""
     history = {name: make_table(folder.spark, name, rows) for name, rows in tables.items()}
-    replay, sink, counts = Replay(history, folder, batches), ParquetSink(folder), []
+    replay, sink, counts = Replay(history, batches), ParquetSink(folder), []
     view = build(*map(replay.stream, tables))
 
     def start():
@@ -104,7 +106,7 @@ def test_running_streams_pass_on_frames_that_arrive_later(spark, folder):
 def test_replayed_batches_leave_snapshots_and_monitors_unchanged(spark, folder):
     view = views.ticker_overview(stream_table(spark, dataset("sf0.001"), "ticker_snapshots"))
     quotes = stream_table(spark, dataset("sf0.001"), "best_quotes")
-    snapshots, cleaner = BatchTable(folder / "view", view.schema), QuoteCleaner(folder / "clean")
+    snapshots, cleaner = Snapshots(folder / "view", view.schema), QuoteCleaner(folder / "clean")
 
     def run(checkpoints):
         views.start_snapshots(view, snapshots, checkpoints / "view").awaitTermination()
@@ -129,9 +131,9 @@ def test_one_failing_feed_stops_the_others_and_is_raised(spark, folder):
 
 def test_lateness_is_judged_per_row_even_after_a_clock_far_ahead(folder):
     in_microseconds = {**trade(0), "trade_time": T0 * 1000}
-    later = [trade(minute * 60_000) for minute in (2, 4, 6, 8, 10, 12)]
+    later = [trade(minute * 60_000) for minute in range(2, 24, 2)]
     trades = [in_microseconds, trade(1), trade(59_999, 120_000), trade(59_999, 120_001), *later]
-    flow, counts = play(folder, views.trade_flow, 5, trades=trades)
+    flow, counts = play(folder, views.trade_flow, 8, trades=trades)
     minutes = dict(flow.select("bucket_start", "trade_count").collect())
     assert minutes == {T0: 2, T0 * 1000: 1, **{row["trade_time"]: 1 for row in later}}
     assert 0 < counts[-1] < len(minutes)
@@ -149,10 +151,10 @@ def test_a_disorder_allowance_keeps_rows_that_the_source_delivers_out_of_order(s
 
 
 def watch(monitor, batches, **tables):
-    """What the monitor shows before each batch and at the end."""
+    """What the monitor shows at the start, at the restart and at the end."""
     folder, shown = monitor.folder, []
     history = {name: make_table(folder.spark, name, rows) for name, rows in tables.items()}
-    replay = Replay(history, folder, batches)
+    replay = Replay(history, batches)
 
     def start():
         shown.append(monitor.read().collect())
@@ -184,27 +186,98 @@ def test_alerts_fire_at_exactly_half_a_percent_across_restarts(folder):
     assert sorted(found) == [(2, 200, "up"), (4, 201, "down")]
 
 
-def possible_alerts(prices, move):
-    marks = Screen(move).marks([position == 0 for position in range(len(prices))], prices)
-    return [position for position, mark in enumerate(marks) if mark]
+@given(st.none() | st.integers(80, 120), st.lists(st.integers(90, 110), min_size=1), st.integers(1, 15))
+def test_a_slice_and_its_summary_agree_with_following_every_price(opening, prices, percent):
+    anchor, places = opening, []
+    for place, price in enumerate(prices):
+        if anchor is None or 100 * abs(price - anchor) >= percent * anchor:
+            anchor = price
+            places.append(place)
 
+    move = Fraction(percent, 100)
+    assert anchor_places(np.array(prices), opening, move).tolist() == places
+    extremes, closings = summarize(np.array(prices), move)
+    assert [*closings, opening][first_alert(extremes, opening, move)] == anchor
 
-@given(st.integers(80, 120), st.lists(st.integers(90, 110), min_size=1), st.integers(1, 15))
-def test_screening_keeps_every_alert_whatever_the_anchor(anchor, prices, percent):
-    kept = possible_alerts(prices, Fraction(percent, 100))
-    for position, price in enumerate(prices):
-        if 100 * abs(price - anchor) >= percent * anchor:
-            assert position in kept
-            anchor = price
+
+def test_one_symbol_whose_every_trade_alerts_is_spread_over_many_tasks(sliced_spark, folder):
+    trades = make_table(sliced_spark, "trades", [trade(time, price=1 + time % 2) for time in range(2_000)])
+    monitor = PriceAlertMonitor(Folder(sliced_spark, folder.path))
+    with session_settings(sliced_spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        alerts, memory = monitor.step(trades, monitor.memory.read(), T0)
+        per_task = [count for _, count in alerts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_999 and max(per_task) < 1_000
+    assert memory.collect() == [("A", 2)]
+    assert len(summarize(np.array([1, 2] * 500), monitor.move)[0]) == 2
+
+
+def inboxes(folder, *tables):
+    """A stream for each table, and a function that appends rows to one of them."""
+
+    def send(table, rows):
+        make_table(folder.spark, table, rows).write.mode("append").parquet((folder / table).path)
+
+    for table in tables:
+        (folder / table).create()
+    return send, *(folder.spark.readStream.schema(SCHEMAS[table]).parquet((folder / table).path) for table in tables)
+
+
+def test_a_lagging_quote_stream_leaves_no_trade_unmatched(folder):
+    send, *streams = inboxes(folder, "trades", "best_quotes")
+    monitor = QuoteResponseMonitor(folder / "monitor")
+    send("trades", [trade(10_000), trade(900_000)])
+    for quotes, delays in (([], []), ([quote(0)], []), ([quote(10_400), quote(20_000)], [400])):
+        send("best_quotes", quotes)
+        monitor.start(*streams, checkpoint=folder / "checkpoint").awaitTermination()
+        assert [row.delay_ms for row in monitor.read().collect()] == delays
+
+
+def test_a_monitor_reorders_within_its_allowance_and_stores_what_comes_later(spark, folder):
+    send, stream = inboxes(folder, "trades")
+    monitor = PriceAlertMonitor(folder / "monitor", Lateness(disorder_ms=1_000))
+    for time, price in ((5_000, 2), (4_000, 1), (3_999, 9), (7_000, 2)):
+        send("trades", [trade(time, price=price)])
+        monitor.start(stream, checkpoint=folder / "checkpoint").awaitTermination()
+    assert monitor.read().select("anchor_price", "price").collect() == [(1, 2)]
+    assert spark.read.parquet(f"{folder.path}/monitor/overtaken/*").select("price").collect() == [(9,)]
+
+
+def test_twenty_batches_restart_once_and_leave_no_scratch_behind(spark, tmp_path):
+    session = spark.newSession()
+    trades = make_table(session, "trades", [trade(time * 900) for time in range(100)])
+    replay, monitor, starts = Replay({"trades": trades}, 20), BurstMonitor(Folder(session, str(tmp_path))), []
+    scratch = shared_folder(session).names()
+
+    def start():
+        starts.append(monitor.start(replay.stream("trades"), checkpoint=monitor.folder / "checkpoint"))
+        return starts[-1]
+
+    replay.run(start)
+    assert len(starts) == 2 and len(monitor.findings.batches()) == 20
+    assert [burst.trade_count for burst in monitor.read().collect()] == [100]
+    assert shared_folder(session).names() == scratch
+    assert len(monitor.memory.batches()) == 2 and not list(tmp_path.rglob("_staging-*"))
+
+
+def test_an_upserted_view_shows_the_open_minute_at_once(folder):
+    send, stream = inboxes(folder, "candle_updates")
+    view, sink = views.candle_series(stream), ParquetSink(folder)
+    for time, close, is_closed, shown in ((2_000, 5, False, 5), (60_000, 7, True, 7), (61_000, 6, False, 7)):
+        update = {"symbol": "A", "start_time": T0, "close": close, "is_closed": is_closed}
+        send("candle_updates", [{**update, "event_time": T0 + time, "arrival_time": T0 + time}])
+        views.start_updates(view, sink, "view", folder / "checkpoint").awaitTermination()
+        assert sink.read_current("view", view.schema, views.keys_of(view)).select("close").collect() == [(shown,)]
 
 
-def test_screening_drops_a_calm_market():
-    assert possible_alerts([10_000, 10_001] * 500, Fraction(5, 1000)) == [0, 1]
+def test_view_rows_keep_their_document_id(spark):
+    rows = spark.sql("SELECT 'A' AS symbol, 60000L AS start_time, explode(array(1.5, 2.5)) AS close")
+    documents = SearchIndexSink.as_documents(rows, views.keys_of(rows))
+    assert documents.select("document_id").distinct().collect() == [('{"symbol":"A","start_time":60000}',)]
 
 
 def test_a_silence_shows_while_it_lasts_and_is_completed_later(folder):
     quotes = [quote(0), quote(0, "B"), quote(60_000, "B"), quote(70_000, "B")]
-    quotes += [quote(time) for time in (90_000, 91_000, 92_000, 93_000)]
+    quotes += [quote(time) for time in (90_000, 91_000, 92_000)]
     assert watch(SilenceMonitor(folder), 2, best_quotes=quotes) == [
         [],
         [("A", T0, None, 70_000)],
