@@ -66,6 +66,16 @@ class Ragged:
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def distinct(self) -> Ragged:
+        """Each row's distinct values, in ascending order."""
+        ordered = Ragged(self.values.copy(), self.offsets)
+        for row in ordered:
+            row.sort()
+        is_new = np.ones(len(self.values) + 1, np.bool_)
+        is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
+        is_new[self.offsets] = True
+        return ordered.where(is_new[:-1])
+
     def to_lists(self) -> pa.Array:
         """As Arrow lists. Hashes become signed, which is how Spark holds them."""
         values = self.values.view(np.int64) if self.values.dtype == np.uint64 else self.values

@@ -7,10 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside a lambda it would be computed per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+from marketflow.functions.columns import let
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketflow.functions.columns import let
 from marketflow.llm.corpus import known_labels, or_empty, unanimous
-from marketflow.llm.expressions import count_matching, let
+from marketflow.llm.expressions import count_matching
 from marketflow.operators.rows import top_rows
 from marketflow.session import materialize
 

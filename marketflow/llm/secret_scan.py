@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.functions.columns import let
 from marketflow.llm.corpus import or_empty, unused_name
-from marketflow.llm.expressions import let, running
+from marketflow.llm.expressions import running
 
 
 @dataclass(frozen=True)

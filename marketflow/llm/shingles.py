@@ -16,13 +16,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     Words are separated by ASCII white space, and A-Z are lower-cased. A text with fewer words is one
     shingle, and one without words is the empty set.
     """
-    shingles = Words.of(Ragged.of_bytes(texts), NOT_SPACE).shingles(width)
-    for row in shingles:
-        row.sort()
-    is_new = np.ones(len(shingles.values) + 1, np.bool_)
-    is_new[1:-1] = shingles.values[1:] != shingles.values[:-1]
-    is_new[shingles.offsets] = True
-    return shingles.where(is_new[:-1])
+    return Words.of(Ragged.of_bytes(texts), NOT_SPACE).shingles(width).distinct()
 
 
 def fingerprints(sets: Ragged) -> pa.Array:
