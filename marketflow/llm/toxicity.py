@@ -8,7 +8,7 @@ calibrates their output by isotonic regression. Scoring is a single pass without
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.arrays import Ragged, text_chunks, text_stretches
-from marketflow.llm.corpus import FOLDS, or_empty, training_examples
+from marketflow.llm.corpus import FOLDS, broadcast_if_small, or_empty, training_examples
 from marketflow.llm.words import Words, byte_class, in_class
+from marketflow.operators.rows import top_rows
 from marketflow.session import materialize
 
 # Common English insults, so that even a few labels give a usable model.
@@ -33,10 +34,12 @@ INSULTS = (
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine euch tu toi ton vous votre tú usted"
 NEARBY_WORDS = 5
-STEM_BYTES = 5
-MAX_LEXICON_TERMS = 50_000
+STEM_BYTES = (4, 5)
+# Each toxic example nominates this many terms for the lexicon.
+NOMINATIONS = 3
 # Lexicon weights from which a word counts as suspect, as likely and as certain.
-WEIGHT_TIERS = (0.4, 0.6, 0.8)
+WEIGHT_TIERS = (0.5, 0.65, 0.8)
+MIN_LEAF_EXAMPLES = 10
 
 _LETTER = byte_class(rb"[a-z\x80-\xFF]")
 _LOOK_ALIKE = byte_class(rb"[013457@$*]")
@@ -55,14 +58,6 @@ class Lexicon:
     terms: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def from_counts(cls, terms: np.ndarray, toxic: np.ndarray, total: np.ndarray) -> Lexicon:
-        """Weigh terms by the lower end of Wilson's score interval, and keep those that reach a tier."""
-        z, seen = 1.645, np.maximum(total, 1)
-        spread = z * np.sqrt(toxic * (seen - toxic) / seen + z**2 / 4)
-        weights = (toxic + z**2 / 2 - spread) / (seen + z**2)
-        return cls(terms[weights >= WEIGHT_TIERS[0]], weights[weights >= WEIGHT_TIERS[0]])
-
     def weigh(self, hashes: np.ndarray) -> np.ndarray:
         """The weight of each term, or 0."""
         places = pc.index_in(pa.array(hashes.view(np.int64)), pa.array(self.terms)).fill_null(-1)
@@ -83,15 +78,15 @@ def _plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return Words.of(Ragged(data, lowered.offsets), _LETTER), lowered.where(disguised).sizes
 
 
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _terms(words: Words) -> list[np.ndarray]:
     """The hashes of the words and of their stems, which differ even where the stem is the word."""
-    return words.hashes(), ~words.hashes(STEM_BYTES)
+    return [words.hashes(), *(~words.hashes(length) for length in STEM_BYTES)]
 
 
 def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     """The dense features of valid UTF-8 texts, by name."""
     words, disguised = _plain_words(texts)
-    hashes, stems = _terms(words)
+    hashes, *stems = _terms(words)
     owners, n_words = words.per_text(hashes).owners(), np.maximum(words.counts, 1)
 
     def listed(word_list: str) -> np.ndarray:
@@ -102,7 +97,7 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray
 
     insults, pronouns = listed(INSULTS), listed(SECOND_PERSON)
     word_weights = np.maximum(lexicon.weigh(hashes), insults)
-    weights = np.maximum(word_weights, lexicon.weigh(stems))
+    weights = np.max([word_weights, *map(lexicon.weigh, stems)], axis=0)
     hits = np.flatnonzero(weights)
     features = {"log_words": np.log(n_words), "insult_density": count(insults) / n_words}
     for tier in WEIGHT_TIERS:
@@ -189,11 +184,12 @@ def fit_toxicity(
     examples = training_examples(documents, labels, "toxic", max_examples).select(
         _valid_text(), "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")
     )
-    prior, classes = examples.agg(F.avg("label"), F.count_distinct(F.when(F.col("fold") > 0, F.col("label")))).first()
-    if classes < 2:
+    for_trees = [F.count_if((F.col("fold") > 0) & (F.col("label") == label)) for label in (0, 1)]
+    prior, rarer_class = examples.agg(F.avg("label"), F.least(*for_trees)).first()
+    if not rarer_class:
         return ToxicityModel(prior or 0.0)
 
-    lexicon, without_fold = _learn_lexicons(examples)
+    *without_fold, lexicon = _learn_lexicons(examples)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +202,8 @@ def fit_toxicity(
     rows = materialize(examples.mapInArrow(describe, "label int, fold int, features array<double>"))
     described = rows.coalesce(1).sortWithinPartitions("features", "label")
     described = described.withColumn("features", array_to_vector("features"))
-    boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, maxBins=256, seed=1)
+    leaf = min(MIN_LEAF_EXAMPLES, rarer_class // 3 + 1)
+    boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, minInstancesPerNode=leaf, maxBins=256, seed=1)
     trees = boosting.fit(described.where("fold > 0"))
 
     # The two ends keep the curve rising even if the calibration fold lacks a class.
@@ -216,30 +213,38 @@ def fit_toxicity(
     return ToxicityModel(prior, lexicon, trees, calibration)
 
 
-def _learn_lexicons(examples: DataFrame) -> tuple[Lexicon, Sequence[Lexicon]]:
-    """The lexicon of all examples, and for each fold that of the other folds."""
+def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
+    """For each fold the lexicon of the other folds, and last that of all.
+
+    Every rare word of a much-copied toxic text looks toxic. So a term gets in only if it is among the
+    best explanations of some toxic example, which also bounds a lexicon by the number of examples.
+    """
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words, _ = _plain_words(chunk["text"])
-            terms = Ragged(np.column_stack(_terms(words)).ravel(), 2 * words.offsets)
-            yield chunk.drop_columns("text").append_column("terms", terms.to_lists())
-
-    def by_fold(condition: Column) -> Column:
-        return F.array(*(F.count_if(condition & (F.col("fold") == fold)) for fold in range(FOLDS)))
-
-    listed = examples.mapInArrow(list_terms, "label int, fold int, terms array<long>")
-    counts = listed.select("label", "fold", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(
-        by_fold(F.col("label") == 1).alias("toxic"),
-        by_fold(F.lit(True)).alias("total"),
-        ((F.sum("label") - 1) / (F.count("*") + 1)).alias("promise"),
-    )
-    best = counts.where("promise >= 0.2").orderBy(F.desc("promise"), "term").limit(MAX_LEXICON_TERMS).toArrow()
-    terms = best["term"].to_numpy()
-    toxic, total = (Ragged.of_lists(best[name]).values.reshape(-1, FOLDS) for name in ("toxic", "total"))
-
-    def of_folds(used: np.ndarray) -> Lexicon:
-        return Lexicon.from_counts(terms, toxic[:, used].sum(axis=1), total[:, used].sum(axis=1))
-
-    folds = np.arange(FOLDS)
-    return of_folds(folds), [of_folds(folds != fold) for fold in folds]
+            terms = np.column_stack(_terms(words))
+            listed = Ragged(terms.ravel(), terms.shape[1] * words.offsets).distinct()
+            yield chunk.drop_columns("text").append_column("terms", listed.to_lists())
+
+    def per_lexicon(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("without", F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))).where("fold != without")
+
+    named = examples.withColumn("example", F.xxhash64("text"))
+    listed = named.mapInArrow(list_terms, "label int, fold int, example long, terms array<long>")
+    uses = listed.select("label", "fold", "example", F.explode("terms").alias("term"))
+    by_fold = uses.groupBy("term", "fold").agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
+    weight = _lower_bound(F.sum("toxic"), F.sum("total")).alias("weight")
+    suspects = per_lexicon(by_fold).groupBy("term", "without").agg(weight).where(F.col("weight") >= WEIGHT_TIERS[0])
+
+    explanations = per_lexicon(uses.where("label = 1")).join(broadcast_if_small(suspects), ["term", "without"])
+    best = top_rows(explanations, ["without", "example"], [F.desc("weight"), "term"], NOMINATIONS)
+    entries = best.select("without", "term", "weight").distinct().toArrow()
+    without, terms, weights = (column.to_numpy() for column in entries.columns)
+    return [Lexicon(terms[without == fold], weights[without == fold]) for fold in range(FOLDS + 1)]
+
+
+def _lower_bound(hits: Column, total: Column) -> Column:
+    """The lower end of Wilson's one-sided 95% interval for a share."""
+    z = 1.645
+    return (hits + z**2 / 2 - z * F.sqrt(hits * (total - hits) / total + z**2 / 4)) / (total + z**2)
