@@ -62,14 +62,15 @@ def _records_of_type(record_type: str) -> Column:
     def by_id(first: Column, second: Column) -> Column:
         return F.when(first["record_id"] < second["record_id"], -1).otherwise(1)
 
-    return F.array_sort(F.collect_list(F.when(F.col("record.record_type") == record_type, F.col("record"))), by_id)
+    record = F.when(F.col("record.record_type") == record_type, F.col("record"))
+    return F.array_sort(F.collect_list(record), by_id)
 
 
 def _with_originals(captures: DataFrame) -> DataFrame:
     """Only revisits are joined. Those of one much-copied page are a skew that Spark can split."""
     is_revisit = F.col("response.record_type").eqNullSafe("revisit")
     others = captures.where(~is_revisit)
-    originals = others.select(F.col("capture_id").alias("target"), F.struct("response", "metadata").alias("original"))
+    originals = others.select("capture_id", F.struct("response", "metadata")).toDF("target", "original")
     revisits = captures.where(is_revisit).withColumn("target", F.col("response.refers_to"))
     resolved = revisits.join(originals, "target", "left").drop("target")
     return resolved.unionByName(others, allowMissingColumns=True)

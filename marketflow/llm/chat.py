@@ -110,15 +110,16 @@ def format_conversations(
         .groupBy("conversation", "part", "n_parts", "total")
         .agg(in_order.alias("messages"))
     )
-    rendered = render("messages", F.col("part") * turns_per_part, F.coalesce("total", F.size("messages")))
-    return parts.withColumn("rendered", rendered).select("conversation.conv_id", "part", "n_parts", "rendered.*")
+    before, total = F.col("part") * turns_per_part, F.coalesce("total", F.size("messages"))
+    rendered = parts.withColumn("rendered", render("messages", before, total))
+    return rendered.select("conversation.conv_id", "part", "n_parts", "rendered.*")
 
 
 def _number_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Add ``part`` and ``n_parts``, and the ``total`` of turns where there are several parts."""
     sizes = rows.groupBy("conversation").agg(F.count("*").alias("total"))
     long_ones = broadcast_if_small(sizes.where(F.col("total") > turns_per_part))
-    whole = rows.join(long_ones, "conversation", "left_anti").withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
+    whole = rows.join(long_ones, "conversation", "left_anti").selectExpr("*", "0 AS part", "1 AS n_parts")
 
     cut = rows.join(long_ones, "conversation")
     numbered = Timeline.of(cut, ["conversation"], ["turn", "draw"]).running(cut, position=Running.count())

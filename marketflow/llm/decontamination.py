@@ -70,7 +70,9 @@ class _BloomFilter:
         return (cells >> (shingles & 63)) & (cells >> (shingles >> 6 & 63)) & 1 > 0
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def find_contamination(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """Each document's overlap with the items (``item_id``, ``text``) of ``benchmark``.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case. The columns
@@ -86,7 +88,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     windows = materialize(_item_windows(benchmark, matching))
     widths = [row["width"] for row in windows.select("width").distinct().collect()]
     prefixes = materialize(_prefixes(windows, corpus, widths, matching))
-    probes = materialize(_probes(corpus, _BloomFilter(prefixes), widths, matching.window_words))
+    probes = materialize(_probes(corpus, _BloomFilter(prefixes), widths, matching))
     found = materialize(_occurrences(probes, prefixes))
 
     spans = found.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
@@ -103,7 +105,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     return report.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """The rows, with all their columns, that ``find_contamination`` does not call contaminated."""
     return without_keys(documents, find_contamination(documents, benchmark, matching).where("contaminated"))
 
@@ -122,7 +126,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
             item = runs.owners()
             lengths = np.minimum(words.counts[item], matching.window_words)
             widths = np.minimum(lengths, matching.shingle_words)
-            own = Ragged.ranges(shingles.offsets[item] + runs.values - words.offsets[item], lengths - widths + 1)
+            first_shingle = shingles.offsets[item] + runs.values - words.offsets[item]
+            own = Ragged.ranges(first_shingle, lengths - widths + 1)
             yield pa.record_batch(
                 {
                     "item_id": chunk["item_id"].take(item),
@@ -168,24 +173,28 @@ def _corpus_counts(corpus: DataFrame, wanted: _BloomFilter, widths: Sequence[int
     return partial.groupBy("shingle").agg(F.sum("count").alias("count"))
 
 
-def _probes(corpus: DataFrame, wanted: _BloomFilter, widths: Sequence[int], window_words: int) -> DataFrame:
+def _probes(corpus: DataFrame, wanted: _BloomFilter, widths: Sequence[int], matching: Matching) -> DataFrame:
     """A row for each wanted shingle with the words around it, and one without a shingle per document."""
+    names = ["key", "n_words", "shingle", "position", "context", "context_start"]
+
+    def hits(keys: pa.Array, words: Words, width: int) -> pa.RecordBatch:
+        shingles = words.shingles(width)
+        places = np.flatnonzero(wanted.may_hold(shingles.values))
+        row = np.searchsorted(shingles.offsets, places, "right") - 1
+        position, n_words = places - shingles.offsets[row], words.counts[row]
+        # A shorter shingle is a whole item, which needs no words around it.
+        margin = matching.window_words - width if width == matching.shingle_words else 0
+        first, end = np.maximum(position - margin, 0), np.minimum(position + width + margin, n_words)
+        context = words.spelled(words.offsets[row] + first, end - first)
+        found = shingles.values[places].view(np.int64)
+        return pa.record_batch([keys.take(row), n_words, found, position, context, first], names)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words, nothing = _words(chunk), pa.nulls(len(chunk), pa.int64())
             no_context = pa.nulls(len(chunk), pa.list_(pa.string()))
-            names = ["key", "n_words", "shingle", "position", "context", "context_start"]
             yield pa.record_batch([chunk["key"], words.counts, nothing, nothing, no_context, nothing], names)
-            for width in widths:
-                shingles = words.shingles(width)
-                hits = np.flatnonzero(wanted.may_hold(shingles.values))
-                row = np.searchsorted(shingles.offsets, hits, "right") - 1
-                position, n_words = hits - shingles.offsets[row], words.counts[row]
-                first = np.maximum(position + width - window_words, 0)
-                context = words.spelled(words.offsets[row] + first, np.minimum(position + window_words, n_words) - first)
-                found = shingles.values[hits].view(np.int64)
-                yield pa.record_batch([chunk["key"].take(row), n_words, found, position, context, first], names)
+            yield from (hits(chunk["key"], words, width) for width in widths)
 
     return corpus.mapInArrow(probe, _PROBES)
 

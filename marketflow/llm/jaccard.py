@@ -113,9 +113,8 @@ def _describe(corpus: DataFrame, width: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sets = shingle_sets(chunk["text"], width)
-            yield pa.record_batch(
-                {"key": chunk["key"], "n_shingles": sets.sizes, "node": fingerprints(sets), "handle": handles(sets)}
-            )
+            names = {"node": fingerprints(sets), "handle": handles(sets)}
+            yield pa.record_batch({"key": chunk["key"], "n_shingles": sets.sizes, **names})
 
     schema = "key struct<doc_id: long, text_hash: long>, n_shingles long, node binary, handle long"
     return corpus.mapInArrow(describe, schema)

@@ -53,9 +53,9 @@ def by_signatures(texts: DataFrame, width: int, threshold: Fraction, n_shingles:
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = holders = np.empty(0, np.int64)
         for batch in batches:
-            values, holders, ties = _first_holders(
-                np.append(values, batch["signatures"].flatten()), np.append(holders, batch["holders"].flatten())
-            )
+            values = np.append(values, batch["signatures"].flatten())
+            holders = np.append(holders, batch["holders"].flatten())
+            values, holders, ties = _first_holders(values, holders)
             yield pa.record_batch({"handle": ties[:, 0], "first": ties[:, 1]})
 
     sent = texts.select("text").mapInArrow(send, "shard long, signatures array<long>, holders array<long>")

@@ -136,7 +136,8 @@ def select_cutoffs(
 
     # Documents that pass the same cutoffs are counted together, so all that follows is small.
     tallies = F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad")
-    cells = materialize(holdout.select("stratum", "label", *map(passed, rules)).groupBy("stratum", *names).agg(*tallies))
+    graded = holdout.select("stratum", "label", *map(passed, rules))
+    cells = materialize(graded.groupBy("stratum", *names).agg(*tallies))
     strata = cells.groupBy("stratum").agg(F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"))
     hypotheses = max(strata.count(), 1) * math.prod(len(rule.candidates) + 1 for rule in rules)
 
@@ -151,7 +152,8 @@ def select_cutoffs(
         (F.col("n_good") - F.col("good")).alias("good_rejected"),
         (F.col("n_bad") - F.col("bad")).alias("bad_rejected"),
     )
-    tested = outcomes.join(binomial_tails(strata, guarantee.max_false_rejection), ["stratum", "good_rejected"])
+    tails = binomial_tails(strata, guarantee.max_false_rejection)
+    tested = outcomes.join(tails, ["stratum", "good_rejected"])
     certified = tested.where(F.col("p_value") <= (1 - guarantee.confidence) / hypotheses)
     preference = [F.col("good_rejected") - F.col("bad_rejected"), "good_rejected", *map(F.desc, names)]
     return top_rows(certified, ["stratum"], preference, 1).drop("rank_no")

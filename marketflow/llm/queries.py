@@ -86,8 +86,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document consists of 13-word passages of benchmark items, and of which."""
-    found = find_contamination(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
-    return found.select(
+    documents, benchmark = (read_corpus(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return find_contamination(documents, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -95,7 +95,8 @@ class Scanner:
             return F.transform(finders[number], lambda span: F.struct(span["start"], rule, span["end"]))
 
         def without_covered(spans: Column, reach: Column) -> Column:
-            return F.filter(spans, lambda span, at: (span["rule"] < len(self.forms)) | (span["end"] > reach[at]))
+            known = len(self.forms)
+            return F.filter(spans, lambda span, at: (span["rule"] < known) | (span["end"] > reach[at]))
 
         def named(span: Column) -> Column:
             return F.struct(kinds[span["rule"]].alias("kind"), span["start"], span["end"])
@@ -144,12 +145,14 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 
     def slide(symbols: Column, state: Column, at: Column) -> Column:
         # Symbol 0 is no character: it fills the window before the candidate has entered it.
-        counts, entering, leaving = state["counts"], symbols[at], F.coalesce(F.get(symbols, at - window), F.lit(0))
+        entering, leaving = symbols[at], F.coalesce(F.get(symbols, at - window), F.lit(0))
+        counts = state["counts"]
         grown = terms[counts[entering] + 1] - terms[counts[entering]]
         shrunk = terms[counts[leaving]] - terms[counts[leaving] - 1]
         total = state["total"] + F.when(entering != leaving, grown - shrunk).otherwise(0.0)
         updated = F.transform(
-            counts, lambda count, symbol: count + (symbol == entering).cast("int") - (symbol == leaving).cast("int")
+            counts,
+            lambda count, symbol: count + (symbol == entering).cast("int") - (symbol == leaving).cast("int"),
         )
         least = F.when(at >= window - 1, F.least(state["least"], total)).otherwise(state["least"])
         return F.struct(updated.alias("counts"), total.alias("total"), least.alias("least"))
@@ -205,7 +208,7 @@ def _with_reach(spans: Column, body: Callable[[Column, Column], Column]) -> Colu
 
 def _code_points(wide: Column, start: Column, end: Column) -> Column:
     """A stretch of UTF-32 text. Cutting a string instead would walk it from its start every time."""
-    byte_order_mark = F.lit("﻿".encode("utf-32-be"))
+    byte_order_mark = F.lit("\ufeff".encode("utf-32-be"))
     return F.decode(F.concat(byte_order_mark, F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
 
 

@@ -79,8 +79,8 @@ class Template:
         total = before + len(messages) if total is None else total
         scope, output = dict(self.constants), Rendering()
         self.head(scope, Rendering() if before else output)
-        for index, message in enumerate(messages, before):
-            loop = dict(index0=index, index=index + 1, first=index == 0, last=index == total - 1, length=total)
+        for index, message in enumerate(messages, before + 1):
+            loop = dict(index=index, index0=index - 1, first=index == 1, last=index == total, length=total)
             self.turn({**scope, self.message_name: message, "loop": loop}, output)
         if before + len(messages) == total:
             self.tail(scope, output)
@@ -90,7 +90,7 @@ class Template:
 def compile_template(
     source: str, constants: Mapping[str, object] | None = None, filters: Mapping[str, Callable] | None = None
 ) -> Template:
-    """Parse, check, fold and translate a template. Its faults raise ``TemplateError`` here, before any job."""
+    """Parse, check, fold and translate a template. Faults raise ``TemplateError`` before any job runs."""
     constants = dict(constants or {})
     try:
         tree = parse(source, {**FILTERS, **(filters or {})})

@@ -92,8 +92,8 @@ def as_text(value: object) -> str:
 def _look_up(container: object, key: object) -> object:
     if isinstance(container, dict):
         return container.get(key) if isinstance(key, str) else None
-    if isinstance(container, (str, list)) and isinstance(key, int) and -len(container) <= key < len(container):
-        return container[key]
+    if isinstance(container, (str, list)) and isinstance(key, int):
+        return container[key] if -len(container) <= key < len(container) else None
     return None
 
 

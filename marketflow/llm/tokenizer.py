@@ -34,9 +34,9 @@ _STOP = byte_class(rb"[.,!?;:]")
 _PROBES = [
     "".join(parts)
     for parts in product(
-        ["of", "It's", "a.", "12", "é", "x ", ""],
+        ["of", "It's", "a.", "12", "é", "x\u00a0", ""],
         [" ", "  ", "\n", "\n\n", " \n ", ", ", ".\n", "...", ":"],
-        ["the", "'s", "The", "34", "́", "(", ""],
+        ["the", "'s", "The", "34", "\u0301", "(", ""],
     )
 ]
 
@@ -92,7 +92,7 @@ class Encoder:
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._fragments) + np.arange(len(unseen))
         new = fragments.take(unseen)
-        calls = (new[start : start + _FRAGMENTS_PER_CALL] for start in range(0, len(new), _FRAGMENTS_PER_CALL))
+        calls = (new.slice(start, _FRAGMENTS_PER_CALL) for start in range(0, len(new), _FRAGMENTS_PER_CALL))
         self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
         self._fragments = pa.concat_arrays([self._fragments, new])
         return self._ids.take(places)

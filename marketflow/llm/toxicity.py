@@ -228,16 +228,17 @@ def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
             yield chunk.drop_columns("text").append_column("terms", listed.to_lists())
 
     def per_lexicon(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("without", F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))).where("fold != without")
+        return rows.withColumn("without", F.explode(F.lit(list(range(FOLDS + 1))))).where("fold != without")
 
     named = examples.withColumn("example", F.xxhash64("text"))
     listed = named.mapInArrow(list_terms, "label int, fold int, example long, terms array<long>")
     uses = listed.select("label", "fold", "example", F.explode("terms").alias("term"))
     by_fold = uses.groupBy("term", "fold").agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
     weight = _lower_bound(F.sum("toxic"), F.sum("total")).alias("weight")
-    suspects = per_lexicon(by_fold).groupBy("term", "without").agg(weight).where(F.col("weight") >= WEIGHT_TIERS[0])
+    weighted = per_lexicon(by_fold).groupBy("term", "without").agg(weight)
+    suspects = broadcast_if_small(weighted.where(F.col("weight") >= WEIGHT_TIERS[0]))
 
-    explanations = per_lexicon(uses.where("label = 1")).join(broadcast_if_small(suspects), ["term", "without"])
+    explanations = per_lexicon(uses.where("label = 1")).join(suspects, ["term", "without"])
     best = top_rows(explanations, ["without", "example"], [F.desc("weight"), "term"], NOMINATIONS)
     entries = best.select("without", "term", "weight").distinct().toArrow()
     without, terms, weights = (column.to_numpy() for column in entries.columns)

@@ -44,7 +44,7 @@ def odd_documents() -> list[Document]:
         (-4, twice),
         (-4, twice),
         (-4, prose(random.Random(3), 55)),
-        (-5, "Ünï 😀 ΣΑΣ İ a b x\x00y ﻿z  line <|endoftext|> é it's\r\n\n\n  two"),
+        (-5, "Ünï 😀 ΣΑΣ İ a\u00a0b x\x00y \ufeffz \u2028 <|endoftext|> e\u0301 it's\r\n\n\n  two"),
         (-6, "x" * 5_000),
         (-7, prose(random.Random(4), 180_000)),
     ]

@@ -129,7 +129,8 @@ def test_conversations_survive_the_round_trip(sliced_spark, turns_per_part):
         (None, 1, "assistant", "long " * 400_000),
         *((-3, turn, "assistant", f"turn {turn}") for turn in range(2_500)),
     ]
-    audited = audit_formatted(format_conversations(table(sliced_spark, TURNS, rows), turns_per_part=turns_per_part))
+    formatted = format_conversations(table(sliced_spark, TURNS, rows), turns_per_part=turns_per_part)
+    audited = audit_formatted(formatted)
     assert bag(audited, *audited.columns[:5]) == expected_audits(rows)
 
 
@@ -137,7 +138,7 @@ def test_parts_add_up_to_the_whole_text_and_ties_have_one_order(sliced_spark):
     rows = [(1, turn // 4, "user", f"text {turn}") for turn in range(10)]
     prompting = ChatFormat(options={"trained_role": "assistant", "add_generation_prompt": True})
     (whole,) = format_conversations(table(sliced_spark, TURNS, rows), prompting).collect()
-    parts = format_conversations(table(sliced_spark, TURNS, rows[::-1]), prompting, 3).orderBy("part").collect()
+    parts = sorted(format_conversations(table(sliced_spark, TURNS, rows[::-1]), prompting, 3).collect())
     assert [(row.part, row.n_parts) for row in parts] == [(0, 4), (1, 4), (2, 4), (3, 4)]
     assert "".join(row.text for row in parts) == whole.text
     assert whole.text.endswith("</turn>\n<turn>assistant<text>")

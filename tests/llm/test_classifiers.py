@@ -93,8 +93,8 @@ def test_quality_follows_the_neighbours(spark, labelled):
 
 def test_blocked_voting_matches_one_query_at_a_time():
     rng = np.random.default_rng(4)
-    vectors, queries, labels = rng.normal(size=(9_000, 6)), rng.normal(size=(300, 6)), rng.integers(0, 2, 9_000)
-    expected = []
+    vectors, queries = rng.normal(size=(9_000, 6)), rng.normal(size=(300, 6))
+    labels, expected = rng.integers(0, 2, 9_000), []
     for query in queries:
         nearest = np.argsort(vectors @ query)[-5:]
         expected.append(np.average(labels[nearest], weights=vectors[nearest] @ query))

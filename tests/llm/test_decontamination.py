@@ -37,11 +37,11 @@ def brute_force(rows, items) -> list[tuple]:
 
 
 def test_the_sample_corpus_matches_brute_force(spark):
-    results = brute_force(sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text"))
-    expected = Counter(
-        (*counts, len(listed.split(",")) if listed else 0, hashlib.sha256(listed.encode()).hexdigest(), verdict)
-        for *counts, listed, verdict in results
-    )
+    rows, items = sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text")
+    expected = Counter()
+    for *counts, listed, verdict in brute_force(rows, items):
+        n_items = len(listed.split(",")) if listed else 0
+        expected[*counts, n_items, hashlib.sha256(listed.encode()).hexdigest(), verdict] += 1
     assert any(row[-1] for row in expected)
     assert bag(benchmark_overlap(spark, dataset("sf0.01")), "*") == expected
 
@@ -79,7 +79,7 @@ def test_odd_documents_and_items_match_brute_force(spark):
 
     kept = drop_contaminated(given, benchmark)
     assert kept.columns == given.columns
-    assert bag(kept, "doc_id", "text") == Counter(row for row, result in zip(rows, expected) if not result[-1])
+    assert bag(kept, "doc_id", "text") == Counter(row for row, (*_, goes) in zip(rows, expected) if not goes)
 
 
 def test_lower_containment_tolerates_a_replaced_word_at_any_place(spark):

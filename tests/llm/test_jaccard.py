@@ -96,7 +96,8 @@ def test_regions_beyond_a_task_are_split_and_tiled_without_losing_a_link(spark,
     levels = []
     place = metric_join._place
     monkeypatch.setattr(metric_join, "_place", lambda *args: levels.append(args) or place(*args))
-    rows = [*enumerate(families(7)), *odd_documents(), (900, "One TWO"), (901, "one\ttwo "), (None, "ONE two")]
+    short = [(900, "One TWO"), (901, "one\ttwo "), (None, "ONE two")]
+    rows = [*enumerate(families(7)), *odd_documents(), *short]
     found = similarity_groups(documents(spark, rows), Similarity(), task_load=30 * metric_join.SET_LOAD)
     assert bag(found, *COLUMNS) == brute_force(rows, Similarity())
     assert len(levels) > 1

@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketflow.llm.corpus import held_out, read_corpus
-from marketflow.llm.quality_rules import Guarantee, Rule, binomial_tails, judge_by_rules, measure, select_cutoffs
+from marketflow.llm.quality_rules import (
+    Guarantee,
+    Rule,
+    binomial_tails,
+    judge_by_rules,
+    measure,
+    select_cutoffs,
+)
 from marketflow.llm.queries import rule_verdicts
 from tests.llm.support import bag, documents, odd_documents, plan_of, sample_rows, table
 from tests.support import dataset
@@ -26,8 +33,8 @@ def base_counts(text: str) -> tuple:
     seen = Counter(runs)
     repeated = len({at + step for at, run in enumerate(runs) if seen[run] > 1 for step in range(3)})
     failed = len(words) < 50 or 2 * repeated > len(words)
-    symbols = len(re.findall(r"[#*$%&|<>]", text))
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed, not failed
+    symbols, duplicates = len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    return len(words), sum(map(len, words)), symbols, duplicates, repeated, failed, not failed
 
 
 def binomial_tail(n: int, k: int, rate: Fraction) -> float:
@@ -77,7 +84,8 @@ def test_cutoffs_are_the_best_certified_ones_of_each_stratum(spark):
     holdout = table(spark, "name string, good int, x long, y long, n long", rows)
     holdout = holdout.selectExpr("name AS stratum", "good AS label", "x", "y", "n")
     assert len({row[1:] for row in expected}) == 2
-    assert bag(select_cutoffs(holdout, rules, Guarantee(0.1, 0.95)), "stratum", "x_rate", "y_rate") == expected
+    selected = select_cutoffs(holdout, rules, Guarantee(0.1, 0.95))
+    assert bag(selected, "stratum", "x_rate", "y_rate") == expected
 
 
 def test_held_out_junk_is_rejected_and_good_documents_stay(spark):

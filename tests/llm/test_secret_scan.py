@@ -37,7 +37,7 @@ def entropy(window: str) -> float:
 def tangled_rows() -> list[tuple]:
     rng = random.Random(6)
     parts = [
-        *("Token", "api_key", "secret", "PASSWD", "ſecret", "=", " : ", '"', " ", "\n", "😀", "﻿", "x"),
+        *("Token", "api_key", "secret", "PASSWD", "ſecret", "=", " : ", '"', " ", "\n", "😀", "\ufeff", "x"),
         *("AKIA", "QRSTUVW", "deadbeef", "0a1b2c3d4e5f", RANDOM_KEY),
     ]
     return [(1_000 + number, "".join(rng.choices(parts, k=40))) for number in range(300)]
@@ -50,7 +50,8 @@ def test_known_forms_match_regular_expressions(spark, tmp_path):
     expected = Counter()
     for doc_id, text in rows:
         spans = known_spans(text or "")
-        kinds, listed = Counter(span[0] for span in spans), ",".join("{}:{}:{}".format(*span) for span in spans)
+        kinds = Counter(kind for kind, _, _ in spans)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected[doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest] += 1
     found = secret_findings(spark, str(tmp_path))
@@ -106,7 +107,8 @@ def test_redaction_masks_exactly_the_spans(spark):
 
     redacted = redact_secrets(given)
     assert redacted.dtypes == given.dtypes
-    assert bag(redacted, "doc_id", "text", "n_chars") == Counter((doc_id, *masked[text]) for doc_id, text in rows)
+    expected = Counter((doc_id, *masked[text]) for doc_id, text in rows)
+    assert bag(redacted, "doc_id", "text", "n_chars") == expected
 
 
 def test_no_documents_give_no_row(spark):

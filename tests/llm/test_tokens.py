@@ -24,7 +24,7 @@ from tests.llm.support import bag, documents, odd_documents, sample_rows
 from tests.support import dataset
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-PARTS = ["the", "É", "'s", "'", "1", " ", " ", "\n", "\t", ".", ",", " ", "\x85", "́", "Σ", "😀"]
+PARTS = ["the", "É", "'s", "'", "1", " ", "\n", "\t", ".", ",", "\xa0", "\x85", "\u0301", "Σ", "😀"]
 
 
 @cache
@@ -82,7 +82,8 @@ def test_odd_documents_survive_the_store_in_many_shards(spark, tmp_path, layout)
     assert len(list(tmp_path.glob("*.planes"))) > 3
     expected = Counter((doc_id, ids_of(WORD_BPE, text)) for doc_id, text in rows)
     assert Counter((row.doc_id, bytes(row.ids)) for row in stored) == expected
-    assert [row.doc_id for row in stored] == [None, None, *sorted(row[0] for row in rows if row[0] is not None)]
+    ascending = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [None, None, *ascending]
     assert [row.start for row in stored] == [0, *(row.start + row.n_tokens for row in stored[:-1])]
 
 

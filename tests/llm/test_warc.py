@@ -65,8 +65,8 @@ def test_records_of_other_crawlers_are_assembled_across_files(spark, tmp_path):
     def names(target: str) -> str:
         return f"WARC-Concurrent-To: <{target}>"
 
-    response = record("response", "a", block="body")
-    plain = [record("warcinfo", "info"), response, response, record("response", "b", names("q2"), names("m3"))]
+    twice = record("response", "a", block="body") * 2
+    plain = [record("warcinfo", "info"), twice, record("response", "b", names("q2"), names("m3"))]
     packed = [
         record("metadata", "m2", names("a")),
         record("metadata", "m1", names("q1"), "WARC-Concurrent-To:\r\n <a>"),
@@ -83,7 +83,8 @@ def test_records_of_other_crawlers_are_assembled_across_files(spark, tmp_path):
     records = read_records(spark, str(tmp_path))
     assert records.where("record_type = 'damaged'").count() == 1
     columns = ["response.record_id", "requests.record_id", "metadata.record_id", "original"]
-    assert {row[0]: row[1:] for row in assemble_captures(records).select("capture_id", *columns).collect()} == {
+    captures = assemble_captures(records).select("capture_id", *columns).collect()
+    assert {row[0]: row[1:] for row in captures} == {
         "<a>": ("<a>", ["<q1>"], ["<m1>", "<m2>"], None),
         "<b>": ("<b>", ["<q2>"], ["<m3>"], None),
         "<c>": ("<c>", [], [], None),
