@@ -16,12 +16,13 @@ from marketflow.llm.jaccard import Similarity, drop_near_duplicates
 from marketflow.llm.queries import sequence_layout, training_labels
 from marketflow.llm.secret_scan import redact_secrets
 from marketflow.llm.toxicity import fit_toxicity
-from marketflow.session import materialize
+from marketflow.session import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not."""
-    return fit_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
+    """Drop the documents that a model of the dataset's labelled ones finds more likely toxic than not."""
+    model = fit_toxicity(read_corpus(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return model.drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's ``documents``, storing each result as Parquet for the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the dataset's ``documents``, storing each result as Parquet for the next.
+
+    A stage's own intermediate tables are removed as soon as its result is stored.
+    """
+    docs, results = read_corpus(spark, sf_dir, "documents"), scratch_folder(spark, "corpus-pipeline")
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet((results / name).path)
+        docs = spark.read.parquet((results / name).path)
     return docs
