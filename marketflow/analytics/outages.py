@@ -56,7 +56,8 @@ def silences(histories: Mapping[str, DataFrame], min_seconds: int = 10, chance:
 
     length = F.col("first") - F.col("stopped_at")
     missed = F.col("tick") - F.coalesce("stopped_tick", F.lit(0)) - 1
-    own_limit = F.map_from_arrays(F.lit(list(histories)), F.lit(list(map(limit, histories))))[F.col("table_name")]
+    limits = F.map_from_arrays(F.lit(list(histories)), F.lit([limit(table) for table in histories]))
+    own_limit = limits[F.col("table_name")]
     kind = F.when(missed >= own_limit, "outage").when(length >= (missed + own_limit) * SECOND_MS, "pause")
     return holes.select(
         "table_name",
@@ -70,20 +71,27 @@ def silences(histories: Mapping[str, DataFrame], min_seconds: int = 10, chance:
 
 def _seconds(table: str, rows: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` time of each ``second`` in which the feed delivered."""
+    if time := HISTORY_TABLES[table].time_column:
+        spans = _instants(rows.where(present(time)), time)
+    else:
+        spans = _fresh_quotes(rows)
+    return spans.groupBy("second").agg(*_span()).withColumn("table_name", F.lit(table))
 
-    def second(time: str) -> Column:
-        return floor_time(time, SECOND_MS).alias("second")
 
-    def span(first: str, last: str) -> list[Column]:
-        return [F.min(first).alias("first"), F.max(last).alias("last")]
+def _fresh_quotes(quotes: DataFrame) -> DataFrame:
+    """Quotes have only their arrival time, so overtaken stragglers would make a dead feed look alive."""
+    arrivals = _instants(quotes.where(present("symbol", "update_id")), "arrival_time")
+    newest = F.max("update_id").alias("newest")
+    seconds = materialize(arrivals.groupBy("symbol", "second").agg(newest, *_span()))
+    timeline = Timeline.of(seconds, ["symbol"], ["second"])
+    compared = timeline.running(seconds, seen=Running.max("newest").before())
+    return compared.where("seen IS NULL OR newest > seen")
 
-    if time := HISTORY_TABLES[table].time_column:
-        seconds = rows.where(present(time)).groupBy(second(time)).agg(*span(time, time))
-    else:
-        # Quotes have only their arrival time. Stragglers, which newer quotes have overtaken, would
-        # make a dead feed look alive.
-        quotes = rows.where(present("symbol", "update_id")).groupBy("symbol", second("arrival_time"))
-        newest = materialize(quotes.agg(F.max("update_id").alias("newest"), *span("arrival_time", "arrival_time")))
-        compared = Timeline.of(newest, ["symbol"], ["second"]).running(newest, seen=Running.max("newest").before())
-        seconds = compared.where("seen IS NULL OR newest > seen").groupBy("second").agg(*span("first", "last"))
-    return seconds.withColumn("table_name", F.lit(table))
+
+def _instants(rows: DataFrame, time: str) -> DataFrame:
+    instant = F.col(time)
+    return rows.withColumns({"second": floor_time(instant, SECOND_MS), "first": instant, "last": instant})
+
+
+def _span() -> list[Column]:
+    return [F.min("first").alias("first"), F.max("last").alias("last")]

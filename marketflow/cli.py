@@ -144,8 +144,9 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _record(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the topics to a dataset's history tables, on which the plans run."""
-    diffs = book_diffs(stream_table(spark, args.data, "raw_frames"), _pairs(spark, args)) if args.data else None
-    dataset = Folder(spark, args.output)
+    dataset, diffs = Folder(spark, args.output), None
+    if args.data:
+        diffs = book_diffs(stream_table(spark, args.data, "raw_frames"), _pairs(spark, args))
     record_history(_source(spark, args), dataset, _checkpoint(spark, args), args.every, diffs)
 
 
@@ -223,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def source(options: argparse.ArgumentParser) -> None:
         options.add_argument("--source", required=True, help=open_source.__doc__)
-        options.add_argument("--from-latest", action="store_true", help="Kafka: a first run skips the backlog")
+        options.add_argument("--from-latest", action="store_true", help="Kafka: skip the backlog at first")
         options.add_argument("--fail-on-loss", action="store_true", help="Kafka: stop if offsets are lost")
 
     def output(options: argparse.ArgumentParser) -> None:
@@ -256,7 +257,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--lateness-ms", type=int, help="how long after its event a record may arrive")
     live.add_argument("--disorder-ms", type=int, help=f"between partitions; default: {_DEFAULT_DISORDER_MS}")
     live.add_argument("--batch-rows", type=int, help="per step while catching up; never changes the result")
-    live.add_argument("--open-windows", action="store_const", const=True, help="upsert unfinished windows too")
+    live.add_argument("--open-windows", action="store_const", const=True, help="upsert open windows too")
 
     run = job(_run, data)
     run.add_argument("plan", choices=sorted(all_plans()), metavar="plan", help="see 'plans'")

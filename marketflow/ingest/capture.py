@@ -86,11 +86,10 @@ def _census(captured: DataFrame, pairs: DataFrame, feeds: Sequence[Feed], report
         F.unix_micros(F.min("received_at")).alias("first"),
         F.unix_micros(F.max("received_at")).alias("last"),
     )
-    examined = report.read().groupBy("capture_date", "inventory").agg(F.collect_set("channel").alias("channels"))
+    keys = ["capture_date", "inventory"]
+    examined = report.read().groupBy(*keys).agg(F.collect_set("channel").alias("channels"))
     waiting = F.array_except(F.lit([feed.channel for feed in feeds]), F.coalesce("channels", F.array()))
-    compared = days.withColumn("inventory", F.xxhash64("frames", subscription)).join(
-        examined, ["capture_date", "inventory"], "left"
-    )
+    compared = days.withColumn("inventory", F.xxhash64("frames", subscription)).join(examined, keys, "left")
     return sorted(compared.withColumn("is_open", F.size(waiting) > 0).collect())
 
 

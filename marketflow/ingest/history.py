@@ -43,7 +43,9 @@ def record_history(
 
     No topic carries whole book updates. A stream of ``book_diffs`` is recorded if given as ``diffs``.
     """
-    tables = {table: history_records(source.stream(feed.topic), feed) for table, feed in HISTORY_TABLES.items()}
+    tables = {
+        table: history_records(source.stream(feed.topic), feed) for table, feed in HISTORY_TABLES.items()
+    }
     if diffs is not None:
         tables["book_diffs"] = diffs
     run_together(

@@ -41,7 +41,9 @@ class CandleTable:
 
     @staticmethod
     def _best(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        singles = updates.distinct().withColumns({"update_count": F.lit(1), "last_arrival": F.col("arrival_time")})
+        singles = updates.distinct().withColumns(
+            {"update_count": F.lit(1), "last_arrival": F.col("arrival_time")}
+        )
         return dashboards.greatest_row(
             stored.union(singles.select(*stored.columns)).groupBy("symbol", "start_time"),
             dashboards.CANDLE_RANK,

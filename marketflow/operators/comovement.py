@@ -88,7 +88,7 @@ def pair_correlations(
     # Centred series keep the tiles' means small, so merging them in one aggregation loses no digits.
     centres = points.groupBy("series").agg(F.avg("value").alias("centre"), F.count("*").alias("length"))
     eligible = points.join(centres.where(F.col("length") >= min_common), "series")
-    centred = materialize(eligible.select("series", "time", (F.col("value") - F.col("centre")).alias("value")))
+    centred = materialize(eligible.selectExpr("series", "time", "value - centre AS value"))
     n = F.col("n")
 
     def scatter(name: str, first: str, second: str) -> Column:

@@ -95,8 +95,8 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live trade with the quotes of the second after it."""
     trades = _trades(spark, data_dir, "buyer_is_maker")
-    quotes = usable_quotes(_records(spark, data_dir, "best_quotes", "update_id", "best_bid_qty", "best_ask_qty"))
-    return _run_monitor(spark, monitors.QuoteResponseMonitor, trades=trades, quotes=quotes)
+    quotes = _records(spark, data_dir, "best_quotes", "update_id", "best_bid_qty", "best_ask_qty")
+    return _run_monitor(spark, monitors.QuoteResponseMonitor, trades=trades, quotes=usable_quotes(quotes))
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

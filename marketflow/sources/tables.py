@@ -21,6 +21,9 @@ from marketflow.operators.rows import union_all
 from marketflow.session import materialize
 from marketflow.sources.folders import Folder
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+"""Makes a table's new rows from its stored ones and from changes."""
+
 _RANGES = "_index/ranges"
 _RANGE_BITS = 10
 
@@ -123,9 +126,7 @@ class DailyTable:
         wanted = current.keys() if days is None else current.keys() & {f"day={day}" for day in days}
         return _read(self.root, self.schema, (current[day] for day in sorted(wanted)))
 
-    def merge(
-        self, changes: DataFrame, batch: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, changes: DataFrame, batch: str, combine: Combine) -> None:
         """Replace the days that ``changes`` touches by ``combine(their stored rows, changes)``.
 
         Does nothing if a batch of that name was merged before.
@@ -173,7 +174,7 @@ class SummaryTable:
         """The aggregates of the given days, by default of all."""
         return self._aggregates(self._days.read(days))
 
-    def add(self, records: DataFrame, batch: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def add(self, records: DataFrame, batch: str, combine: Combine) -> None:
         """Replace the touched days' aggregates by ``combine(those, the records not seen before)``."""
 
         def with_unseen(stored: DataFrame, offered: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from marketflow.streaming.lateness import Lateness, arrived_within
 from marketflow.streaming.monitors import Monitor
 
 _ARRIVAL_ORDER = ["arrival_time", "record_id"]
+_SLICE_KEY = ["symbol", SLICE]
 
 
 def quiet_band(anchors: np.ndarray | int, move: Fraction) -> tuple:
@@ -101,8 +102,8 @@ def _chain(batches: Iterator[pa.RecordBatch], move: Fraction) -> Iterator[pa.Rec
     anchor = None
     for batch in batches:
         anchors = {"opening": [], "closing": []}
-        for opens, extremes, closings in zip(batch["opens"].to_pylist(), batch["extremes"], batch["closings"]):
-            anchor = None if opens else anchor
+        for opens, extremes, closings in zip(batch["opens"], batch["extremes"], batch["closings"]):
+            anchor = None if opens.as_py() else anchor
             anchors["opening"].append(anchor)
             place = first_alert(extremes.values.to_numpy(), anchor, move)
             anchor = closings[place].as_py() if place < len(closings) else anchor
@@ -133,7 +134,7 @@ class PriceAlertMonitor(Monitor):
         trades = prompt.withColumns({"symbol_no": F.xxhash64("symbol"), "units": to_units("price")})
         # With the symbols one after another, each is cut by its own volume.
         sliced = Timeline.of(trades, ["symbol"], ["symbol_no", *_ARRIVAL_ORDER]).sliced(trades)
-        slices = sliced.select("symbol", SLICE, *_ARRIVAL_ORDER, "trade_time", "units").groupBy("symbol", SLICE)
+        slices = sliced.select(*_SLICE_KEY, *_ARRIVAL_ORDER, "trade_time", "units").groupBy(*_SLICE_KEY)
         anchors = materialize(self._anchors(slices, memory))
 
         closing = from_units(F.max_by("closing", SLICE)).cast(AMOUNT).alias("price")
@@ -144,7 +145,7 @@ class PriceAlertMonitor(Monitor):
 
         def describe(trades: pa.Table) -> pa.Table:
             extremes, closings = summarize(_in_arrival_order(trades)["units"].to_numpy(), move)
-            keys = {name: trades[name][:1] for name in ("symbol", SLICE)}
+            keys = {name: trades[name][:1] for name in _SLICE_KEY}
             return pa.table({**keys, "extremes": [extremes], "closings": [closings]})
 
         keys = f"symbol string, {SLICE} int"
@@ -164,7 +165,7 @@ class PriceAlertMonitor(Monitor):
             return chosen.select([*shown, "units"]).append_column("anchor", displaced)
 
         schema = "record_id bigint, symbol string, trade_time bigint, units bigint, anchor bigint"
-        moves = slices.cogroup(anchors.groupBy("symbol", SLICE)).applyInArrow(emit, schema)
+        moves = slices.cogroup(anchors.groupBy(*_SLICE_KEY)).applyInArrow(emit, schema)
         return moves.where("anchor IS NOT NULL").select(
             *shown,
             from_units("units").cast(AMOUNT).alias("price"),

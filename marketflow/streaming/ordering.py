@@ -36,8 +36,8 @@ class ArrivalGate:
         name, arrival = batch_name(batch_id), F.col("arrival_time")
         waiting = self._waiting.read([batch_name(batch_id - 1)] if batch_id else [])
         rows = union_all([batch.withColumn("new", arrival), waiting.withColumn("old", arrival)])
-        times = rows.groupBy("stream_no").agg(F.max(arrival).alias("arrival_time"), F.max("old"), F.min("new"))
-        times = times.toArrow()
+        extremes = F.max(arrival).alias("arrival_time"), F.max("old"), F.min("new")
+        times = rows.groupBy("stream_no").agg(*extremes).toArrow()
         _, newest, newest_before, oldest_new = (column.drop_null().to_pylist() for column in times.columns)
         before, now = self._clock(newest_before), self._clock(newest)
 
@@ -60,7 +60,7 @@ class Sequencer:
     backlog in one batch. It is sorted into files under ``folder``, from which ``stream`` reads.
     """
 
-    def __init__(self, records: DataFrame, folder: Folder, disorder_ms: int = 0, batch_rows: int | None = None):
+    def __init__(self, records: DataFrame, folder: Folder, disorder_ms: int, batch_rows: int | None = None):
         self.gate = ArrivalGate(folder, disorder_ms, records)
         batch_rows = batch_rows or ROWS_PER_FILE * folder.spark.sparkContext.defaultParallelism
         files_per_batch = math.ceil(batch_rows / ROWS_PER_FILE)

@@ -60,7 +60,8 @@ def message(offset, payload, second=0, partition=0, topic=TRADE.topic):
 
 def test_triangular_arbitrage(run):
     # One A costs 100, sells for 2.1 B, and those bring 105. Six seconds later the legs are stale.
-    quotes = [("AQUSX", 99, 100, 0), ("BQUSX", 50, 51, 0), ("AB", 2.1, 2.2, 1), ("AB", 2, 2, 2), ("AB", 3, 3, 6_000)]
+    quotes = [("AQUSX", 99, 100, 0), ("BQUSX", 50, 51, 0)]
+    quotes += [("AB", 2.1, 2.2, 1), ("AB", 2, 2, 2), ("AB", 3, 3, 6_000)]
     rows = [dict(zip(("symbol", "best_bid_price", "best_ask_price", "arrival_time"), row)) for row in quotes]
     found = run("triangular_arbitrage", best_quotes=rows).select("record_id", "direction", "gain_bps")
     assert found.collect() == [(2, "sell_cross", approx(500))]
@@ -99,8 +100,8 @@ def test_market_order_costs(run):
     # The median trade is 1. An order of 10 takes 4 at 100 and 6 at 110; one of 100 empties the book.
     asks = [{"price": Decimal(100), "qty": Decimal(4)}, {"price": Decimal(110), "qty": Decimal(16)}]
     book = {"symbol": "AB", "event_time": 0, "first_update_id": 1, "last_update_id": 1, "asks": asks}
-    found = run("market_order_costs", book_diffs=[book], trades=[trade("AB", 100, size) for size in (1, 1, 9)])
-    assert sorted(found.collect()) == [
+    trades = [trade("AB", 100, size) for size in (1, 1, 9)]
+    assert sorted(run("market_order_costs", book_diffs=[book], trades=trades).collect()) == [
         ("AB", "buy", 1, 1, 1, 1, 100, approx(100), approx(0)),
         ("AB", "buy", 10, 10, 10, 2, 100, approx(106), approx(600)),
         ("AB", "buy", 100, 100, 20, 2, 100, approx(108), approx(800)),
@@ -109,14 +110,19 @@ def test_market_order_costs(run):
 
 def test_collect_all_feeds(run):
     sound = {"stream": "ab@trade", "data": {"s": "AB", "p": "1", "q": "2", "T": 0, "m": True}}
-    others = [{**sound, "stream": "unlisted@trade"}, {"stream": "ab@ticker", "data": {}}, '{"stream": "ab@trade']
-    found = run("collect_all_feeds", raw_frames=frames(sound, sound, *others))
-    assert set(found.collect()) == {("trade", "published", 2), ("ticker", "missing_key", 1), (None, "bad_json", 1)}
+    unlisted, empty = {**sound, "stream": "unlisted@trade"}, {"stream": "ab@ticker", "data": {}}
+    found = run("collect_all_feeds", raw_frames=frames(sound, sound, unlisted, empty, '{"stream": "ab@trade'))
+    assert set(found.collect()) == {
+        ("trade", "published", 2),
+        ("ticker", "missing_key", 1),
+        (None, "bad_json", 1),
+    }
 
 
 def test_frames_to_book_ladder(run):
     def depth(number, bids, asks):
-        return {"stream": "ab@depth", "data": {"s": "AB", "E": 0, "U": number, "u": number, "b": bids, "a": asks}}
+        data = {"s": "AB", "E": 0, "U": number, "u": number, "b": bids, "a": asks}
+        return {"stream": "ab@depth", "data": data}
 
     # The gap after update 1 empties the book, and update 4 removes the bid at 9.
     updates = [depth(1, [["5", "5"]], []), depth(3, [["9", "1"], ["8", "2"]], [["10", "3"]])]
@@ -135,13 +141,14 @@ def test_dead_letter_repair(run):
 
 
 def test_topic_throughput(run):
-    messages = [message(0, b"a"), message(1, b"bb"), message(0, b"c", partition=1), message(2, b"ddddd", second=7)]
-    found = run("topic_throughput", topic_messages=messages)
+    messages = [message(0, b"a"), message(1, b"bb"), message(0, b"c", partition=1)]
+    found = run("topic_throughput", topic_messages=[*messages, message(2, b"ddddd", second=7)])
     assert found.collect() == [(TRADE.topic, date(1970, 1, 1), 4, 9, 2, 3, 5, 0.75)]
 
 
 def test_topic_repeated_messages(run):
-    messages = [message(0, b"x", 9), message(5, b"x", 1, 1), message(1, b"y"), message(0, b"y", topic=QUOTE.topic)]
+    messages = [message(0, b"x", 9), message(5, b"x", 1, partition=1)]
+    messages += [message(1, b"y"), message(0, b"y", topic=QUOTE.topic)]
     (found,) = run("topic_repeated_messages", topic_messages=messages).collect()
     assert found[:4] == (TRADE.topic, 1, 5, 2) and found.last_time - found.first_time == timedelta(seconds=8)
 

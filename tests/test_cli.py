@@ -58,13 +58,14 @@ def live(spark, folder, view, source, *options):
     """The rows that a new run of a live view writes."""
     name = uuid.uuid4().hex
     main(["live", view, "--source", source, "--output", (folder / name).path, "--name", name, *options])
-    return sorted(spark.read.option("recursiveFileLookup", "true").parquet((folder / name / view).path).collect())
+    return sorted(spark.read.parquet((folder / name / view).path, recursiveFileLookup=True).collect())
 
 
 def test_a_view_of_shuffled_files_is_the_same_in_one_batch_and_in_many(spark, folder):
     messages = read_table(spark, dataset("sf0.01"), "topic_messages")
     messages.repartition(4).write.parquet((folder / "archive").path)
-    source, few = f"archive:{(folder / 'archive').path}", messages.where(f"topic = '{TRADE.topic}'").count() // 6
+    source = f"archive:{(folder / 'archive').path}"
+    few = messages.where(f"topic = '{TRADE.topic}'").count() // 6
     at_once = live(spark, folder, "trade_flow", source)
     assert at_once and live(spark, folder, "trade_flow", source, "--batch-rows", str(few)) == at_once
 
@@ -75,8 +76,9 @@ def test_collected_folders_feed_live_views_and_a_whole_history(spark, folder):
         main(["collect", "--data", data, "--broker", topics, "--feeds", feed, "--name", uuid.uuid4().hex])
     main(["record", "--source", topics, "--data", data, "--output", history, "--name", uuid.uuid4().hex])
 
-    shown = live(spark, folder, "trade_flow", topics, "--open-windows", "--disorder-ms=0", "--lateness-ms=86400000")
-    assert shown and [row[:-1] for row in shown] == sorted(all_plans()["trade_flow"](spark, history).collect())
+    everything = ["--open-windows", "--disorder-ms=0", "--lateness-ms=86400000"]
+    shown = [row[:-1] for row in live(spark, folder, "trade_flow", topics, *everything)]
+    assert shown and shown == sorted(all_plans()["trade_flow"](spark, history).collect())
     assert not all_plans()["order_book_history"](spark, history).isEmpty()
 
 

@@ -130,8 +130,8 @@ ENDINGS = [',"x":1', "}]", "}] junk", ',"body":{"symbol":"ZZ","price":9}', "]",
 
 
 def test_text_after_an_object_spoils_frames_and_messages(spark):
-    checked = check_frames(parse_frames(frames(spark, [payload(TRADE) + ending for ending in ENDINGS])), FEEDS)
-    assert [row.reason for row in checked.collect()] == ["bad_json"] * len(ENDINGS)
+    parsed = parse_frames(frames(spark, [payload(TRADE) + ending for ending in ENDINGS]))
+    assert [row.reason for row in check_frames(parsed, FEEDS).collect()] == ["bad_json"] * len(ENDINGS)
 
     rows = [{"topic": TRADE.topic, "payload": f'{{"symbol":"AB"}}{ending}'.encode()} for ending in ENDINGS]
     messages = make_table(spark, "topic_messages", rows)
@@ -141,13 +141,15 @@ def test_text_after_an_object_spoils_frames_and_messages(spark):
 
 def test_the_last_value_of_a_repeated_key_counts(spark):
     messages = published(spark, [payload(TRADE).replace('"M": true', '"M": 1, "M": 1, "p": "7"')])
-    assert decode(messages, TRADE, Numbers.DECIMAL, "topic").select("topic", "price").collect() == [(TRADE.topic, 7)]
+    (row,) = decode(messages, TRADE, Numbers.DECIMAL, "topic").collect()
+    assert (row.topic, row.price) == (TRADE.topic, 7)
 
 
 @pytest.mark.parametrize("numbers", [Numbers.DECIMAL, Numbers.DOUBLE])
 def test_exponents_may_have_any_length(spark, numbers):
     prices = {"1e00001": 10, "5e-999999999": 0, "0e99999999999": 0, "1e999999999": None, "1e2147483647": None}
-    checked = check_frames(parse_frames(frames(spark, [payload(TRADE, p=text) for text in prices])), [TRADE], numbers)
+    parsed = parse_frames(frames(spark, [payload(TRADE, p=text) for text in prices]))
+    checked = check_frames(parsed, [TRADE], numbers)
     assert [row.trade.price for row in checked.collect()] == list(prices.values())
 
 

@@ -194,6 +194,7 @@ def test_the_leading_component_is_found_with_far_more_columns_than_trial_vectors
     noise = np.random.default_rng(0)
     matrix = noise.normal(size=(80, 50)) * (noise.random((80, 50)) < 0.3)
     entries = [(int(row), int(place), float(matrix[row, place])) for row, place in zip(*matrix.nonzero())]
-    value, vector = leading_component(spark.createDataFrame(entries, "row int, place int, value double"), 50, block=3)
+    sparse = spark.createDataFrame(entries, "row int, place int, value double")
+    value, vector = leading_component(sparse, 50, block=3)
     assert value == pytest.approx(np.linalg.norm(matrix, 2) ** 2)
     assert matrix.T @ matrix @ vector == pytest.approx(value * vector, abs=1e-6) and vector.sum() >= 0

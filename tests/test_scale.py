@@ -56,7 +56,8 @@ def test_a_quiet_book_is_not_cut_because_another_is_busy(sliced_spark):
     def update(symbol, first, last):
         return {"symbol": symbol, "event_time": last, "first_update_id": first, "last_update_id": last}
 
-    rows = [*(update("busy", n, n) for n in range(2_000)), *(update("quiet", n, n + 99) for n in range(0, 2_000, 100))]
+    rows = [update("busy", number, number) for number in range(2_000)]
+    rows += [update("quiet", number, number + 99) for number in range(0, 2_000, 100)]
     books = book._books(make_table(sliced_spark, "book_diffs", rows))
     slices = dict(books.groupBy("symbol").agg(F.count_distinct(SLICE)).collect())
     assert slices["quiet"] <= 2 < slices["busy"]

@@ -79,8 +79,9 @@ def test_a_partial_capture_and_a_full_one_publish_what_one_clean_run_does(frames
         with pytest.raises(AttributeError):
             run_daily_capture(frames.where("frame_id % 2 = 0"), pairs, None, folder / "runs")
     else:
+        early = frames.where("unix_seconds(received_at) % 600 < 300")
         run_daily_capture(
-            frames.where("unix_seconds(received_at) % 600 < 300") if first_run == "half the window" else frames,
+            early if first_run == "half the window" else frames,
             pairs.where("symbol = 'KOVRUQUSX'") if first_run == "one pair" else pairs,
             broker,
             folder / "runs",
@@ -91,11 +92,12 @@ def test_a_partial_capture_and_a_full_one_publish_what_one_clean_run_does(frames
     assert topic_contents(broker) == topic_contents(clean)
 
 
-def test_a_later_capture_reads_only_the_payloads_of_changed_days(spark, frames, pairs, folder, monkeypatch, capsys):
+def test_a_later_capture_reads_only_changed_days(spark, frames, pairs, folder, monkeypatch, capsys):
     archive, broker = (folder / "frames").path, FolderBroker(folder / "topics")
     frames.write.parquet(archive)
     run_daily_capture(spark.read.parquet(archive), pairs, broker, folder / "runs")
-    frames.limit(1).withColumn("received_at", F.timestamp_seconds(F.lit(1_893_456_000))).write.parquet(archive, "append")
+    new_year_2030 = F.timestamp_seconds(F.lit(1_893_456_000))
+    frames.limit(1).withColumn("received_at", new_year_2030).write.parquet(archive, "append")
 
     monkeypatch.setattr(BatchTable, "append", lambda self, rows, batch: rows.explain("formatted"))
     run_daily_capture(spark.read.parquet(archive), pairs, broker, folder / "runs")

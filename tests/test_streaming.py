@@ -217,9 +217,11 @@ def inboxes(folder, *tables):
     def send(table, rows):
         make_table(folder.spark, table, rows).write.mode("append").parquet((folder / table).path)
 
-    for table in tables:
+    def stream(table):
         (folder / table).create()
-    return send, *(folder.spark.readStream.schema(SCHEMAS[table]).parquet((folder / table).path) for table in tables)
+        return folder.spark.readStream.schema(SCHEMAS[table]).parquet((folder / table).path)
+
+    return send, *map(stream, tables)
 
 
 def test_a_lagging_quote_stream_leaves_no_trade_unmatched(folder):
@@ -266,7 +268,8 @@ def test_an_upserted_view_shows_the_open_minute_at_once(folder):
         update = {"symbol": "A", "start_time": T0, "close": close, "is_closed": is_closed}
         send("candle_updates", [{**update, "event_time": T0 + time, "arrival_time": T0 + time}])
         views.start_updates(view, sink, "view", folder / "checkpoint").awaitTermination()
-        assert sink.read_current("view", view.schema, views.keys_of(view)).select("close").collect() == [(shown,)]
+        (candle,) = sink.read_current("view", view.schema, views.keys_of(view)).collect()
+        assert candle.close == shown
 
 
 def test_view_rows_keep_their_document_id(spark):
