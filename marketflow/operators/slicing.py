@@ -55,7 +55,7 @@ def number_slices(df: DataFrame, order: Sequence[str], cuts: Sequence[Cut], name
     This is an unrolled binary search, so it stays in generated code. Each step passes through a
     one-row generator; as plain projections, the steps take the optimizer exponential time.
     """
-    df = df.withColumn(name, F.lit(0))
+    df = df.withColumn(name, F.explode(F.lit([0])))
     for power in reversed(range(len(cuts).bit_length())):
         midpoints = cuts[2**power - 1 :: 2 ** (power + 1)]
         cut = [F.get(_literal_array(df, key, values), name) for key, values in zip(order, zip(*midpoints))]
