@@ -18,6 +18,9 @@ MAX_CAPACITY = 8_192
 # A pattern that would lower the error at less than this slope cannot change a rounded count much.
 _MIN_SLOPE = 0.01
 _MAX_STEPS_PER_LENGTH = 10
+# Counts are rounded to the nearest, down, and one further down, which leaves the residual pieces more
+# partners. The tightest of the three packings is taken.
+_ROUNDING_SHIFTS = (0.5, 0.0, -1.0)
 
 
 def plan_packing(histogram: np.ndarray) -> Counter[Pattern]:
@@ -25,18 +28,23 @@ def plan_packing(histogram: np.ndarray) -> Counter[Pattern]:
 
     ``histogram[n]`` counts the pieces of length ``n``; its last index is the sequence length.
     """
-    capacity = len(histogram) - 1
     patterns = full_patterns(histogram)
     repeats = fit_repeats(patterns, histogram)
+    used = np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]
+    roundings = (np.maximum(np.floor(repeats[used] + shift), 0) for shift in _ROUNDING_SHIFTS)
+    return min((_complete(patterns[used], counts, histogram) for counts in roundings), key=Counter.total)
+
+
+def _complete(patterns: np.ndarray, counts: np.ndarray, histogram: np.ndarray) -> Counter[Pattern]:
+    """Repeat the patterns as far as there are pieces for them, and pack the rest by ``best_fit``."""
     left = histogram.tolist()
     plan: Counter[Pattern] = Counter()
-    for row in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        pattern = tuple(length for length in patterns[row].tolist() if length)
-        available = min(left[length] // pattern.count(length) for length in pattern)
-        plan[pattern] = min(round(repeats[row]), available)
+    for lengths, count in zip(patterns.tolist(), counts):
+        pattern = tuple(filter(None, lengths))
+        plan[pattern] = min(int(count), *(left[length] // pattern.count(length) for length in pattern))
         for length in pattern:
             left[length] -= plan[pattern]
-    return plan + best_fit(left, capacity)
+    return plan + best_fit(left, len(histogram) - 1)
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
