@@ -15,7 +15,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,6 +42,7 @@ RECORD = pa.schema(
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTML = "text/html; charset=utf-8"
 _NO_URL = "about:blank"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7F<>]")
 _URL_PARTS = re.compile(r"(?:[^:/?#]+:)?(?://(?P<host>[^/?#]*))?/?(?P<target>[^#]*)")
@@ -88,24 +89,28 @@ def _choose_responses(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add ``is_revisit`` and, where other pages have the same payload, its ``shared_digest``."""
     rows = pages.select(
         F.col("page_id").cast("long"),
-        F.make_valid_utf8(or_empty("url")).alias("url"),
+        or_empty("url").alias("url"),
         or_empty("html").cast("binary").alias("payload"),
-    ).withColumn("digest", F.sha2("payload", 256))
-    per_id = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest", "page_id").count()
-    groups = per_id.groupBy(F.col("digest").alias("shared_digest")).agg(
-        F.max(F.struct("page_id", "count")).alias("largest"), F.sum("count").alias("copies")
+    ).withColumns({"digest": F.sha2("payload", 256), "rank": F.struct("page_id", F.xxhash64("url"))})
+    per_rank = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest", "rank").count()
+    groups = per_rank.groupBy(F.col("digest").alias("shared_digest")).agg(
+        F.max(F.struct("rank", "count")).alias("largest"), F.sum("count").alias("copies")
     )
     shared = broadcast_if_small(groups.where("copies > 1"))
 
+    # Only where the largest row itself is repeated must its copies meet, to let one have the response.
     same_payload = F.col("digest") == F.col("shared_digest")
-    has_largest_id = F.col("page_id").eqNullSafe(F.col("largest.page_id"))
-    is_tied = F.coalesce(has_largest_id & (F.col("largest.count") > 1), F.lit(False))
-    clear = rows.join(shared, same_payload, "left").where(~is_tied)
-    tied = rows.join(shared.where("largest.count > 1"), same_payload & has_largest_id)
-    place = F.row_number().over(Window.partitionBy("digest").orderBy("url"))
+    is_largest = F.col("rank") == F.col("largest.rank")
+    is_repeated = F.coalesce(is_largest & (F.col("largest.count") > 1), F.lit(False))
+    unique = rows.join(shared, same_payload, "left").where(~is_repeated)
+    repeated = rows.join(shared.where("largest.count > 1"), same_payload & is_largest)
     columns = ["page_id", "url", "payload", "shared_digest"]
-    return clear.select(*columns, (F.isnotnull("shared_digest") & ~has_largest_id).alias("is_revisit")).union(
-        tied.select(*columns, place > 1)
+    first = repeated.select(*columns).distinct()
+    again = repeated.select(*columns).exceptAll(first).hint("rebalance")
+    return (
+        unique.select(*columns, (F.isnotnull("shared_digest") & ~is_largest).alias("is_revisit"))
+        .union(first.withColumn("is_revisit", F.lit(False)))
+        .union(again.withColumn("is_revisit", F.lit(True)))
     )
 
 
@@ -125,7 +130,7 @@ def _capture_records(page: dict, crawl: uuid.UUID, place: str, date: str) -> Ite
     request = _message(f"GET /{parts['target']} HTTP/1.1", {"Host": parts["host"] or ""})
     yield record("request", request_id, {"Content-Type": "application/http; msgtype=request"}, request)
 
-    head = _message("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    head = _message("HTTP/1.1 200 OK", {"Content-Type": _HTML, "Content-Length": len(payload)})
     fields = {
         "WARC-Concurrent-To": request_id,
         "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
