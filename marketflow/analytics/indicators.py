@@ -115,7 +115,7 @@ def realized_volatility(updates: DataFrame) -> DataFrame:
     """Daily volatility from one-minute returns, and Parkinson's estimate from high-low ranges."""
     log_range = F.log1p(ratio(F.col("high") - F.col("low"), "low"))
     return (
-        with_returns(closed_candles(updates, close_in_range()), how="left")
+        with_returns(closed_candles(updates, close_in_range()), keep_all=True)
         .groupBy("symbol", utc_date("start_time").alias("trade_date"))
         .agg(
             F.count("*").alias("candle_count"),

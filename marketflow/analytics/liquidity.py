@@ -61,10 +61,14 @@ def quotes_after_trades(trades: DataFrame, quotes: DataFrame, horizon_ms: int) -
 
     A trade without such a quote appears once, with nulls. Quotes are first matched with the distinct
     trade times of the time cells around them. That spreads a busy symbol over all tasks and bounds
-    the comparisons per quote, however many trades share a millisecond.
+    the comparisons per quote, however many trades share a millisecond. Those are then dealt into
+    shares, each of which gets its own copy of the matches.
     """
     moment, prices = ["symbol", "trade_time"], ["best_bid_price", "best_ask_price"]
-    moments = trades.select(*moment).distinct().withColumn("cell", floor_time("trade_time", horizon_ms))
+    shares = 4 * trades.sparkSession.sparkContext.defaultParallelism
+    dealt = trades.withColumn("share", F.pmod(F.hash("record_id"), F.lit(shares)))
+    cell = floor_time("trade_time", horizon_ms).alias("cell")
+    moments = dealt.groupBy(*moment, cell).agg(F.collect_set("share").alias("shares"))
     own_cell = floor_time("arrival_time", horizon_ms)
     responses = (
         quotes.select(F.col("record_id").alias("quote_record_id"), "symbol", "arrival_time", *prices)
@@ -72,10 +76,11 @@ def quotes_after_trades(trades: DataFrame, quotes: DataFrame, horizon_ms: int) -
         .join(moments, ["symbol", "cell"])
         .withColumn("delay_ms", F.col("arrival_time") - F.col("trade_time"))
         .where(F.col("delay_ms").between(0, horizon_ms))
+        .withColumn("share", F.explode("shares"))
     )
     return (
-        trades.select(F.col("record_id").alias("trade_record_id"), *moment, "price")
-        .join(responses, moment, "left")
+        dealt.select(F.col("record_id").alias("trade_record_id"), *moment, "share", "price")
+        .join(responses, [*moment, "share"], "left")
         .select("trade_record_id", "quote_record_id", "symbol", "price", *prices, "delay_ms")
     )
 

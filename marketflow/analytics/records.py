@@ -96,20 +96,24 @@ def candle_timeline(updates: DataFrame) -> Timeline:
     return Timeline.of(_closed_updates(updates), ["symbol"], ["start_time"])
 
 
-def with_returns(candles: DataFrame, how: str = "inner") -> DataFrame:
+def with_returns(candles: DataFrame, keep_all: bool = False) -> DataFrame:
     """Add ``previous_close`` and ``log_return`` from the candle exactly one minute earlier.
 
-    Candles after a hole have no return; ``how="left"`` keeps them.
+    Candles after a hole have no return; ``keep_all`` keeps them. Each candle is sent to its own minute
+    and its close to the next, so unlike a self-join this reads the candles once.
     """
-    previous = candles.select(
-        "symbol",
-        (F.col("start_time") + MINUTE_MS).alias("start_time"),
-        F.col("close").alias("previous_close"),
+    is_own, values = F.col("delay") == 0, candles.drop("symbol", "start_time").columns
+    paired = (
+        candles.withColumn("delay", F.explode(F.lit([0, MINUTE_MS])))
+        .groupBy("symbol", (F.col("start_time") + F.col("delay")).alias("start_time"))
+        .agg(
+            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in values),
+            F.max(F.when(~is_own, F.col("close"))).alias("previous_close"),
+        )
+        .where(present("close") if keep_all else present("close", "previous_close"))
     )
     change = double(F.col("close") - F.col("previous_close")) / double("previous_close")
-    return candles.join(previous, ["symbol", "start_time"], how).withColumn(
-        "log_return", F.log1p(change)
-    )
+    return paired.withColumn("log_return", F.log1p(change))
 
 
 def minute_returns(updates: DataFrame) -> DataFrame:
