@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from marketflow.llm.__main__ import main
 from marketflow.session import materialize
 from tests.llm.support import bag, documents, odd_documents, prose, sample_rows
 from tests.support import dataset
@@ -44,3 +45,8 @@ def test_the_whole_pipeline_packs_most_of_a_corpus(spark):
 def test_every_stage_passes_an_empty_table_on(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), dataset("sf0.001")).count() == 0
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    main(["secret_findings", "--data", dataset("sf0.001"), "--output", str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 200
