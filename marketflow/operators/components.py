@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.operators.rows import with_group_totals
 from marketflow.session import materialize
 
 
@@ -22,18 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(links.where(F.col("node") != F.col("parent")))
     while not _is_star_forest(links):
-        links = materialize(_link_smaller_neighbours(_link_larger_neighbours(links)))
+        links = materialize(_link_smaller_neighbours(materialize(_link_larger_neighbours(links))))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
 
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
-
-
 def _link_larger_neighbours(links: DataFrame) -> DataFrame:
-    """Move each node's children to its own least parent."""
-    above = _least_parents(links).withColumnRenamed("node", "parent")
+    """Move each node's children to its own least parent. Storing those lets Spark split a hub's join."""
+    above = materialize(links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least")))
     moved = links.join(above, "parent", "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
@@ -41,7 +38,7 @@ def _link_larger_neighbours(links: DataFrame) -> DataFrame:
 def _link_smaller_neighbours(links: DataFrame) -> DataFrame:
     """Keep each node's least parent, and move its other parents below that one."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_least_parents(links), "node")
+    joined = with_group_totals(links, ["node"], least=F.min("parent"))
     return joined.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 

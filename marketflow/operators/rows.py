@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions.columns import ColumnOrName
+from marketflow.session import materialize
 
 
 def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -37,6 +38,16 @@ def top_rows(
     return df.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
+def with_group_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group. ``df`` is read twice, and its keys must not be null.
+
+    A window would send a whole group to one task. So would a join straight from the aggregation,
+    because Spark splits a hot key only if it shuffles both sides for the join. Hence the totals are stored.
+    """
+    grouped = df.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return df.join(materialize(grouped), list(keys))
+
+
 def in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Bring each key's rows together in ``order``, marking the first with ``opens``.
 
