@@ -57,6 +57,9 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.sizes)
 
+    def followed_by(self, other: Ragged) -> Ragged:
+        return Ragged.of_sizes(np.append(self.values, other.values), np.append(self.sizes, other.sizes))
+
     def take(self, rows: np.ndarray) -> Ragged:
         places = Ragged.ranges(self.offsets[rows], self.sizes[rows])
         return Ragged(self.values[places.values], places.offsets)

@@ -22,6 +22,7 @@ from marketflow.llm.corpus import broadcast_if_small, or_empty, row_key, unused_
 from marketflow.llm.metric_join import TASK_LOAD, join_regions, oversized_regions
 from marketflow.llm.shingles import fingerprints, handles, shingle_sets
 from marketflow.operators.components import connected_components
+from marketflow.operators.rows import with_group_totals
 from marketflow.session import materialize
 
 
@@ -67,21 +68,19 @@ def similarity_groups(
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     regions = neighbourhoods.by_signatures(corpus, similarity.shingle_words, similarity.threshold, total)
     sets = _load_sets(corpus, nodes.join(regions, "handle"), similarity.shingle_words)
-    sets = _thin_crowded_regions(materialize(sets), similarity.threshold, task_load)
-    found = materialize(join_regions(sets, similarity.threshold, task_load))
+    found = _find_links(materialize(sets), similarity.threshold, task_load)
 
     components = connected_components(found.select("node", "leader"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = materialize(
-        nodes.join(links.join(components, "node"), "node", "left").select(
-            "node",
-            "first",
-            F.coalesce("component", "node").alias("component"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        ).where("n_links > 0")
+    joined = nodes.join(links.join(components, "node"), "node", "left").select(
+        "node",
+        "first",
+        F.coalesce("component", "node").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    firsts = linked.groupBy("component").agg(F.min("first")["key"].alias("first_key"))
-    groups = broadcast_if_small(linked.join(firsts, "component").select("node", "n_links", "first_key"))
+    linked = materialize(joined.where("n_links > 0"))
+    grouped = with_group_totals(linked, ["component"], first_key=F.min("first")["key"])
+    groups = broadcast_if_small(grouped.select("node", "n_links", "first_key"))
     first_key = F.coalesce("first_key", "key")
     return rows.join(groups, "node", "left").select(
         "key.doc_id",
@@ -128,15 +127,33 @@ def _load_sets(corpus: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             elements = shingle_sets(chunk["text"], width).to_lists()
             yield chunk.drop_columns("text").append_column("elements", elements)
 
-    columns = ["region", "node", "handle", "copies"]
+    columns = ["region", "node", "copies"]
     wanted = broadcast_if_small(nodes.select("first.key", *columns))
     chosen = corpus.join(wanted, "key").select(*columns, "text").dropDuplicates(["node"])
-    return chosen.mapInArrow(load, "region long, node binary, handle long, copies long, elements array<long>")
+    return chosen.mapInArrow(load, "region string, node binary, copies long, elements array<long>")
 
 
-def _thin_crowded_regions(sets: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
-    """Regroup the regions that exceed a task by their rare shingles, leaving out sets that cannot link."""
-    oversized = oversized_regions(sets, task_load)
-    crowded = sets.join(oversized, "region", "left_semi").drop("region")
-    regrouped = crowded.join(broadcast_if_small(neighbourhoods.by_rare_elements(crowded, threshold)), "handle")
-    return sets.join(oversized, "region", "left_anti").unionByName(regrouped)
+def _find_links(sets: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
+    """``join_regions``, after thinning the regions that exceed a task.
+
+    Those are regrouped by their rare shingles, and one set stands in for each class of twins, such as
+    the copies of a page that differ in a time stamp.
+    """
+    oversized = oversized_regions(sets.withColumn("left", F.lit(True)), task_load)
+    crowded = sets.join(oversized, "region", "left_semi")
+    profiles = neighbourhoods.by_rare_elements(crowded, threshold)
+    regrouped = materialize(profiles.join(crowded.select("node", "copies"), "node"))
+    twins = with_group_totals(regrouped, ["profile"], leader=F.min("node"), total=F.sum("copies"))
+
+    leaders = broadcast_if_small(twins.where("node = leader").selectExpr("node", "region", "total AS copies"))
+    standing_in = crowded.select("node", "elements").join(leaders, "node")
+    joinable = sets.join(oversized, "region", "left_anti").unionByName(standing_in)
+    found = materialize(join_regions(joinable, threshold, task_load))
+
+    size, shared = F.col("profile.size"), F.col("profile.shared")
+    twins_link = shared * threshold.denominator >= (2 * size - shared) * threshold.numerator
+    within = F.when(twins_link, F.col("total") - F.col("copies")).otherwise(0)
+    inherited = F.coalesce(F.when(F.col("node") != F.col("leader"), F.col("links")), F.lit(0))
+    of_leaders = found.groupBy(F.col("node").alias("leader")).agg(F.sum("links").alias("links"))
+    further = twins.join(materialize(of_leaders), "leader", "left").withColumn("links", within + inherited)
+    return found.union(further.where("links > 0").select(*found.columns))

@@ -1,9 +1,9 @@
 """An exact similarity join of sets by recursive Voronoi partitioning.
 
 Spark splits the regions that are too large for a task around pivots, level by level. A region that
-fits is split further inside its task by the same rule; ``voronoi`` has the geometry of both. Sets that
-lie too close together for any pivot to part them are compared in tiles. No task ever holds more than
-a bounded load, and none emits pairs: it reports one row per linked set.
+fits is split further inside its task by the same rule; ``voronoi`` has the geometry of both. Sets right
+next to a pivot are linked without being compared, and those that no pivot parts are compared in tiles.
+No task holds more than a bounded load, and none emits pairs: it reports one row per linked set.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.llm import voronoi
 from marketflow.llm.arrays import Ragged
 from marketflow.llm.corpus import broadcast_if_small
-from marketflow.llm.voronoi import MAX_WORK_LEFT, PIVOTS, assign_cells, leaders, links, overlaps
-from marketflow.operators.rows import top_rows, union_all
+from marketflow.operators.rows import top_rows, union_all, with_group_totals
 from marketflow.session import materialize
 
 # A set's load is its size plus this, so that a bound on the load also bounds the number of sets.
@@ -29,9 +29,17 @@ _SET = ["node", "copies", "elements"]
 
 
 def oversized_regions(members: DataFrame, task_load: int) -> DataFrame:
-    """Each ``region`` that is too much for one task, and the ``blocks`` of half a task that it fills."""
-    load = F.sum(F.size("elements") + SET_LOAD)
-    sized = members.groupBy("region").agg(F.least(F.ceil(2 * load / task_load), F.count("*")).alias("blocks"))
+    """Each ``region`` that is too much for one task, and the ``blocks`` of half a task that it fills.
+
+    The members of its ``left`` side take the first ``left_blocks`` of them.
+    """
+
+    def blocks(side: Column) -> Column:
+        load = F.sum(F.when(side, F.size("elements") + SET_LOAD).otherwise(0))
+        return F.least(F.ceil(2 * load / task_load), F.count_if(side))
+
+    left, others = blocks(F.col("left")), blocks(~F.col("left"))
+    sized = members.groupBy("region").agg(left.alias("left_blocks"), (left + others).alias("blocks"))
     return broadcast_if_small(sized.where("blocks > 2"))
 
 
@@ -39,31 +47,32 @@ def join_regions(sets: DataFrame, threshold: Fraction, task_load: int = TASK_LOA
     """Link the sets of each region whose Jaccard similarity is at least ``threshold``.
 
     ``sets`` has ``region``, a unique binary ``node``, its number of ``copies`` and its distinct
-    ``elements``. The result has a row per linked node and task: the ``node``, the ``links`` found there
-    (partners, each times its copies) and a ``leader`` to which they connect it. Every link is counted
-    in exactly one task, and following leaders reaches the same nodes as following links.
+    ``elements``. The result has a few rows per linked node: the ``node``, some of its ``links``
+    (partners, each times its copies) and a ``leader`` to which those connect it. Every link is counted
+    in exactly one of them, and following leaders reaches the same nodes as following links.
     """
-    both = (F.lit(True).alias(side) for side in ("left", "right"))
-    members = sets.select(F.col("region").cast("string"), *_SET, *both)
-    ready = []
+    members = sets.select("region", *_SET, *(F.lit(True).alias(side) for side in ("left", "right")))
+    ready, certain = [], []
     while not (oversized := oversized_regions(members, task_load)).isEmpty():
         ready.append(members.join(oversized, "region", "left_anti"))
         placed = materialize(_place(members.join(oversized, "region"), threshold))
         divisible = broadcast_if_small(_divisible_regions(placed))
         ready.append(_tiles(placed.join(divisible, "region", "left_anti")))
-        members = _subregions(placed.join(divisible, "region", "left_semi"), F.col("cells"))
+        divided = placed.join(divisible, "region")
+        certain.append(_core_links(divided))
+        members = _subregions(divided, F.filter("cells", lambda cell: F.bit_get("busy", cell["part"]) == 1))
 
     def join(region: pa.Table) -> pa.Table:
         region = region.sort_by("node")
-        found = links(Ragged.of_lists(region["elements"]), *_sides(region), threshold)
+        found = voronoi.links(Ragged.of_lists(region["elements"]), *_sides(region), threshold)
         pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
         partners = np.zeros(len(region), np.int64)
         np.add.at(partners, pairs.ravel(), region["copies"].to_numpy()[pairs[:, ::-1].ravel()])
-        leader = region["node"].take(leaders(len(region), pairs))
+        leader = region["node"].take(voronoi.leaders(len(region), pairs))
         return pa.table({"node": region["node"], "leader": leader, "links": partners}).filter(partners > 0)
 
     regions = union_all([*ready, members]).groupBy("region")
-    return regions.applyInArrow(join, "node binary, leader binary, links long")
+    return union_all([regions.applyInArrow(join, "node binary, leader binary, links long"), *certain])
 
 
 def _sides(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -71,13 +80,15 @@ def _sides(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _place(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add ``cells``: the Voronoi cell of each member and those in whose window it lies.
+    """Add the ``cells`` that each member belongs to or is copied into, and its ``core``, if any.
 
     A region is dealt into blocks, and each block gets a copy of the region's pivots.
     """
-    draw = F.xxhash64("region", "node")
-    blocks = members.withColumn("block", F.pmod(draw, "blocks"))
-    chosen = top_rows(members.where("left"), ["region"], [draw, "node"], PIVOTS)
+    draw, left_blocks = F.xxhash64("region", "node"), F.col("left_blocks")
+    later_block = left_blocks + F.pmod(draw, F.col("blocks") - left_blocks)
+    own_block = F.when(F.col("left"), F.pmod(draw, left_blocks)).otherwise(later_block)
+    dealt = members.withColumn("block", own_block)
+    chosen = top_rows(members.where("left"), ["region"], [draw, "node"], voronoi.PIVOTS)
     pivots = chosen.select(
         F.col("region").alias("of_region"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("for_block"),
@@ -85,43 +96,59 @@ def _place(members: DataFrame, threshold: Fraction) -> DataFrame:
         F.col("elements").alias("pivot_elements"),
     )
 
-    def place(block: pa.Table, pivots: pa.Table) -> pa.Table:
-        elements = [*block["elements"].chunks, *pivots.sort_by("pivot")["pivot_elements"].chunks]
-        sets = Ragged.of_lists(pa.chunked_array(elements))
-        shared, union = overlaps(sets, np.arange(len(block)), np.arange(len(block), len(sets)))
-        left, right = assign_cells(1 - shared / union, *_sides(block), threshold)
+    def place(block: pa.Table, drawn: pa.Table) -> pa.Table:
+        own_pivots = voronoi.with_centre(Ragged.of_lists(drawn.sort_by("pivot")["pivot_elements"]))
+        sets = Ragged.of_lists(block["elements"]).followed_by(own_pivots)
+        shared, union = voronoi.overlaps(sets, np.arange(len(block)), np.arange(len(block), len(sets)))
+        distances = 1 - shared / union
+        sides = voronoi.assign_cells(distances, *_sides(block), threshold)
+        left, right, cores = voronoi.split_off_cores(distances, *sides, threshold)
+
         inside = left | right
         entries = {"part": np.nonzero(inside)[1], "left": left[inside], "right": right[inside]}
         offsets = pa.array(np.insert(np.cumsum(inside.sum(axis=1)), 0, 0), pa.int32())
         cells = pa.ListArray.from_arrays(offsets, pa.record_batch(entries).to_struct_array())
-        return block.append_column("cells", cells)
+        core = pa.array(cores.argmax(axis=1), mask=~cores.any(axis=1))
+        return block.append_column("cells", cells).append_column("core", core)
 
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in blocks.dtypes)
-    schema = f"{columns}, cells array<struct<part: long, left: boolean, right: boolean>>"
-    paired = blocks.groupBy("region", "block").cogroup(pivots.groupBy("of_region", "for_block"))
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in dealt.dtypes)
+    schema = f"{columns}, cells array<struct<part: long, left: boolean, right: boolean>>, core long"
+    paired = dealt.groupBy("region", "block").cogroup(pivots.groupBy("of_region", "for_block"))
     return paired.applyInArrow(place, schema)
 
 
 def _divisible_regions(placed: DataFrame) -> DataFrame:
-    """The regions whose cells together need clearly fewer comparisons than the region itself."""
+    """The regions whose cells together need clearly fewer comparisons than the region itself.
+
+    ``busy`` has a bit for each cell that needs any.
+    """
     work = (F.count_if("left").cast("double") * F.count_if("right")).alias("work")
     cells = placed.select("region", F.inline("cells")).groupBy("region", "part").agg(work)
-    after = cells.groupBy("region").agg(F.sum("work").alias("work_left"))
+    busy = F.bit_or(F.expr("shiftleft(bigint(work > 0), int(part))")).alias("busy")
+    after = cells.groupBy("region").agg(F.sum("work").alias("work_left"), busy)
     compared = placed.groupBy("region").agg(work).join(after, "region")
-    return compared.where(F.col("work_left") <= MAX_WORK_LEFT * F.col("work")).select("region")
+    return compared.where(f"work_left <= {voronoi.MAX_WORK_LEFT} * work").select("region", "busy")
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    """Each member of a core is linked to all the others."""
+    members = placed.where("core IS NOT NULL")
+    sized = with_group_totals(members, ["region", "core"], leader=F.min("node"), size=F.sum("copies"))
+    return sized.selectExpr("node", "leader", "size - copies AS links")
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
     """Regions that each compare the left side of one block with the right side of one block."""
-    own, blocks, left, right = map(F.col, ("block", "blocks", "left", "right"))
+    own, left_blocks, blocks, left, right = map(F.col, ("block", "left_blocks", "blocks", "left", "right"))
 
     def tile(row: Column, column: Column, on_left: Column, on_right: Column) -> Column:
         return F.struct((row * blocks + column).alias("part"), on_left.alias("left"), on_right.alias("right"))
 
     def with_block(other: Column) -> Column:
+        has_partners = other >= F.when(right, own).otherwise(left_blocks)
         return F.array(
-            tile(own, other, left, right & (other == own)),
-            tile(other, own, F.lit(False), right & (other != own) & (~left | (other < own))),
+            tile(own, other, left & has_partners, left & right & (other == own)),
+            tile(other, own, F.lit(False), right & (other < F.least(own, left_blocks))),
         )
 
     tiles = F.flatten(F.transform(F.sequence(F.lit(0), blocks - 1), with_block))

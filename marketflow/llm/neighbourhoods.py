@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketflow.llm.arrays import Ragged, mix, text_chunks
 from marketflow.llm.shingles import handles, shingle_sets
 from marketflow.operators.components import connected_components
+from marketflow.operators.rows import with_group_totals
 from marketflow.session import materialize
 
 SIGNATURES_PER_SHARD = 250_000
@@ -60,7 +61,7 @@ def by_signatures(texts: DataFrame, width: int, threshold: Fraction, n_shingles:
 
     sent = texts.select("text").mapInArrow(send, "shard long, signatures array<long>, holders array<long>")
     ties = sent.groupBy("shard").applyInArrow(tie, "handle long, first long")
-    return connected_components(ties.distinct()).toDF("handle", "region")
+    return connected_components(ties.distinct()).selectExpr("node AS handle", "hex(component) AS region")
 
 
 def signatures(sets: Ragged, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -112,19 +113,25 @@ def _first_holders(values: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray,
 
 
 def by_rare_elements(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``region`` of each of ``sets`` (``handle``, ``elements``) that may be linked to another.
+    """The ``region`` of each of ``sets`` (``node``, ``elements``) that may be linked to another.
 
     Boilerplate ties many unrelated documents together by signatures. Counting every shingle costs
     more, but parts them again: a set that may lack ``d`` of its shingles in a partner shares one of its
     ``d + 1`` rarest with that partner's rarest.
+
+    Sets with the same ``profile`` are twins: they have the same ``size`` and differ only in elements that
+    no other set holds, so all others are equally similar to them. It also counts the ``shared`` ones.
     """
-    size = F.size("elements").cast("long")
-    overlap = F.ceil(size * threshold.numerator / threshold.denominator).alias("overlap")
-    members = sets.select("handle", overlap, F.explode("elements").alias("element"))
-    shared = members.join(members.groupBy("element").count().where("count > 1"), "element")
+    members = sets.selectExpr("node", "bigint(size(elements)) AS size", "explode(elements) AS element")
+    shared = materialize(with_group_totals(members, ["element"], count=F.count("*")).where("count > 1"))
+    checksums = F.bit_xor("element").alias("low"), F.bit_xor(F.xxhash64("element")).alias("high")
+    profile = F.struct(F.max("size").alias("size"), F.count("*").alias("shared"), *checksums)
+
     # The rarest are those left after the ``overlap - 1`` most common; unshared ones tie nothing.
-    commonness = F.row_number().over(Window.partitionBy("handle").orderBy(F.desc("count"), "element"))
-    rare = shared.withColumn("commonness", commonness).where("commonness >= overlap")
-    rare = materialize(rare.select("element", "handle"))
-    ties = rare.join(rare.groupBy("element").agg(F.min("handle").alias("first")), "element")
-    return connected_components(ties.select("handle", "first").distinct()).toDF("handle", "region")
+    overlap = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
+    commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "element"))
+    rare = shared.withColumn("commonness", commonness).where(F.col("commonness") >= overlap)
+    ties = with_group_totals(materialize(rare.select("element", "node")), ["element"], first=F.min("node"))
+    regions = connected_components(ties.select("node", "first").distinct())
+    profiles = shared.groupBy("node").agg(profile.alias("profile"))
+    return regions.join(profiles, "node").select("node", F.hex("component").alias("region"), "profile")

@@ -65,6 +65,28 @@ def assign_cells(
     return left[:, None] & (cells == own), right[:, None] & in_window & crosses
 
 
+def with_centre(pivots: Ragged) -> Ragged:
+    """``pivots`` after one more: the elements that most of them hold. Among near copies, the original."""
+    elements, holders = np.unique(pivots.values, return_counts=True)
+    centre = elements[2 * holders > len(pivots)]
+    return Ragged.of_sizes(centre, [len(centre)]).followed_by(pivots)
+
+
+def split_off_cores(
+    distances: np.ndarray, cell_left: np.ndarray, cell_right: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spare each cell the comparisons within its core, and say who is in which core.
+
+    Sets within half the linking distance of one pivot are all linked, by the triangle inequality. They
+    move to an extra cell, where they meet only the other members that are near enough.
+    """
+    half_reach, pivots = float(1 - threshold) / 2, distances.shape[1]
+    cores = (cell_left & cell_right)[:, :pivots] & (distances <= half_reach - _ROUNDING)
+    around = cell_right[:, :pivots] & ~cores & (distances <= 3 * half_reach + _ROUNDING)
+    stays = ~np.pad(cores, [(0, 0), (0, 1)])
+    return np.hstack([cell_left & stays, cores]), np.hstack([cell_right & stays, around]), cores
+
+
 def links(sets: Ragged, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> Iterator[np.ndarray]:
     """The linked pairs of one region, each once, as arrays of two row numbers."""
     lefts, rights = np.flatnonzero(left), np.flatnonzero(right)

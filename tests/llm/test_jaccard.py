@@ -103,6 +103,32 @@ def test_regions_beyond_a_task_are_split_and_tiled_without_losing_a_link(spark,
     assert len(levels) > 1
 
 
+def stamped(rng: random.Random, n_words: int, stamp_words: int, count: int) -> list[str]:
+    """Copies of one text that each end in words of their own."""
+    text = prose(rng, n_words)
+    return [f"{text}{f' stamp{number}' * stamp_words}" for number in range(count)]
+
+
+def lightly_edited(rng: random.Random, count: int) -> list[str]:
+    """Copies of one long text, each with a different word replaced."""
+    words = prose(rng, 4 * count).split()
+    return [" ".join([*words[:at], "edit", *words[at + 1 :]]) for at in range(0, len(words), 4)]
+
+
+def test_crowds_of_twins_and_of_close_copies_are_not_compared_among_themselves(spark, monkeypatch):
+    tiled = []
+    tiles = metric_join._tiles
+    monkeypatch.setattr(metric_join, "_tiles", lambda placed: tiled.append(placed) or tiles(placed))
+    rng = random.Random(3)
+    # These twins are too unlike each other, but all of them link to the text without a stamp.
+    via_original = stamped(rng, 24, 4, 60)
+    texts = [*stamped(rng, 40, 1, 150), *via_original, via_original[0].partition(" stamp")[0]]
+    rows = list(enumerate([*texts, *texts[::7], *lightly_edited(rng, 120)]))
+    found = similarity_groups(documents(spark, rows), Similarity(), task_load=30 * metric_join.SET_LOAD)
+    assert bag(found, *COLUMNS) == brute_force(rows, Similarity())
+    assert tiled and all(placed.where("left AND right").isEmpty() for placed in tiled)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(10)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:9])), (3, " ".join(words[2:]))]
