@@ -96,8 +96,7 @@ def format_conversations(
         parts = (template.render(*(value.as_py() for value in row)) for row in zip(messages, before, total))
         return pa.array([(part.text, part.spans) for part in parts], _RENDERED)
 
-    role, content = (F.make_valid_utf8(or_empty(name)) for name in ("role", "text"))
-    message = F.struct(role.alias("role"), content.alias("content"))
+    message = F.struct(or_empty("role").alias("role"), or_empty("text").alias("content"))
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),

@@ -19,8 +19,8 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def or_empty(name: str) -> Column:
-    """A column as text, with the empty string for null."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A column as text, with the empty string for null and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def texts(documents: DataFrame) -> DataFrame:

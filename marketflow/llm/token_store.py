@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from marketflow.llm.arrays import Ragged, stretches
 from marketflow.llm.corpus import texts
 from marketflow.llm.files import claim_folder, create_file, open_file
-from marketflow.llm.tokenizer import ID_TYPE, Vocabulary, encode_batches
+from marketflow.llm.tokenizer import ID_TYPE, SharedEncoder, Vocabulary
 from marketflow.operators.timeline import Running, Timeline
 
 _MAGIC = b"IDPLANE1"
@@ -155,10 +155,11 @@ def write_token_store(
     needs. An empty table gives a store without shards. Other columns are ignored.
     """
     claim_folder(documents.sparkSession, path)
+    encoder = SharedEncoder(documents.sparkSession, vocabulary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        encoded = encode_batches(batches, vocabulary)
+        encoded = encoder.encode(batches)
         for part, first in enumerate(encoded):
             name = f"shard-{task:06d}-{part:04d}.planes"
             with create_file(path, name) as stream:
@@ -186,7 +187,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
     placed = Timeline.of(manifest, [], ["task", "part"]).running(manifest, end=Running.sum("n_tokens"))
     shards = placed.select("file", (F.col("end") - F.col("n_tokens")).alias("start"))
-    spread = shards.repartition(max(manifest.count(), 1), "file")
+    spread = shards.repartition(max(manifest.count(), 1))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 

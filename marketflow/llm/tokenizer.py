@@ -1,33 +1,35 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library.
 
 Most of a corpus is the same words over and over. Texts are therefore cut where the tokenizer would
-cut them anyway, each distinct fragment is encoded once per task, and Arrow puts the ids together.
+cut them anyway, each distinct fragment is encoded once per worker, and Arrow puts the ids together.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from marketflow.llm.arrays import Ragged, split_bytes, text_chunks
+from marketflow.llm.arrays import Ragged, split_bytes, stretches, text_chunks
 from marketflow.llm.corpus import texts
 from marketflow.llm.words import byte_class, in_class
 
 ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 4 * 2**20
-_CACHE_BYTES = 32 * 2**20
-_FRAGMENTS_PER_CALL = 2_000
+_CACHE_BYTES = 64 * 2**20
+_BYTES_PER_CALL = 8_192
 _VISIBLE = byte_class(rb"[!-~]")
+# The bytes with which no white space begins in UTF-8, and no control character.
+_STARTS_VISIBLE = byte_class(rb"[!-~\xC3-\xE0\xE4-\xF4]")
 _LETTER = byte_class(rb"[A-Za-z]")
 _STOP = byte_class(rb"[.,!?;:]")
 # Texts with every kind of cut, next to the characters that tokenizers treat specially.
@@ -65,7 +67,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts inside one task, and remembers a bounded number of fragments."""
+    """Encodes valid UTF-8 texts, and remembers the ids of a bounded number of fragments."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
@@ -88,18 +90,31 @@ class Encoder:
     def _look_up(self, fragments: pa.Array) -> pa.Array:
         if self._fragments.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        places = pc.index_in(fragments, self._fragments).fill_null(-1).to_numpy().copy()
-        unseen = np.flatnonzero(places < 0)
-        places[unseen] = len(self._fragments) + np.arange(len(unseen))
-        new = fragments.take(unseen)
-        calls = (new.slice(start, _FRAGMENTS_PER_CALL) for start in range(0, len(new), _FRAGMENTS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
-        self._fragments = pa.concat_arrays([self._fragments, new])
-        return self._ids.take(places)
-
-    def _tokenize(self, fragments: pa.Array) -> pa.Array:
-        strings = [raw.decode(errors="replace") for raw in fragments.to_numpy(zero_copy_only=False)]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        # The spare last place takes the remembered fragments that are not asked for.
+        places = np.full(len(fragments) + 1, -1)
+        places[pc.index_in(self._fragments, fragments).fill_null(-1)] = np.arange(len(self._fragments))
+        unseen = np.flatnonzero(places[:-1] < 0)
+        joinable = _begin_words(fragments.take(unseen)) & self._vocabulary.cuts_at_words
+
+        new_fragments, new_ids = [], []
+        for chosen, tokenize in ((unseen[joinable], self._in_one_text), (unseen[~joinable], self._singly)):
+            new_fragments.append(new := fragments.take(chosen))
+            calls = stretches(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
+            new_ids.extend(tokenize(_decoded(new[rows])) for rows in calls)
+        places[np.append(unseen[joinable], unseen[~joinable])] = len(self._ids) + np.arange(len(unseen))
+        self._fragments = pa.concat_arrays([self._fragments, *new_fragments])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return self._ids.take(places[:-1])
+
+    def _in_one_text(self, words: list[str]) -> pa.Array:
+        """The library is much quicker on one text than on many, and reports where each token began."""
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        token_starts = [start for start, _ in encoding.offsets]
+        bounds = np.searchsorted(token_starts, np.cumsum([0, *map(len, words)]))
+        return Ragged(np.array(encoding.ids, np.uint32), bounds).to_lists()
+
+    def _singly(self, fragments: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], self._ids.type)
 
     def _forget(self) -> None:
@@ -107,6 +122,17 @@ class Encoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
 
+def _decoded(fragments: pa.Array) -> list[str]:
+    return fragments.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _begin_words(fragments: pa.Array) -> np.ndarray:
+    """Which fragments begin with a space and a visible character, and so can follow any other."""
+    data = Ragged.of_bytes(fragments)
+    first, second = (np.append(data.values, np.uint8(0))[data.offsets[:-1] + place] for place in (0, 1))
+    return (data.sizes > 1) & (first == ord(" ")) & in_class(second.tobytes(), _STARTS_VISIBLE)
+
+
 def _word_bounds(data: Ragged) -> np.ndarray:
     """Byte positions that no token spans, including the ends of the texts.
 
@@ -117,7 +143,7 @@ def _word_bounds(data: Ragged) -> np.ndarray:
     visible, space = in_class(raw, _VISIBLE), data.values == ord(" ")
     cut = np.zeros(len(raw) + 1, np.bool_)
     cut[data.offsets] = True
-    leads_word = space[:-1] & visible[1:] & ~cut[1:-1]
+    leads_word = space[:-1] & in_class(raw, _STARTS_VISIBLE)[1:] & ~cut[1:-1]
     lone_break = visible[:-2] & (data.values[1:-1] == ord("\n")) & visible[2:]
     cut[:-2] |= leads_word
     cut[1:-1] |= visible[:-1] & space[1:]
@@ -127,16 +153,21 @@ def _word_bounds(data: Ragged) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def encode_batches(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
-) -> Iterator[tuple[pa.Array, Ragged]]:
-    """The ``doc_id`` and the ids of a task's documents, chunk by chunk."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = None
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        encoder = encoder or Encoder(vocabulary)
-        yield chunk["doc_id"], encoder.encode(chunk["text"])
+class SharedEncoder:
+    """Gives each Python worker one ``Encoder``, whose memory then serves all the tasks that it runs."""
+
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary) -> None:
+        self._state = spark.sparkContext.broadcast({"vocabulary": astuple(vocabulary)})
+
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
+        """The ``doc_id`` and the ids of a task's documents, chunk by chunk."""
+        state = self._state.value
+        if "encoder" not in state:
+            # Spark already runs one task per core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            state["encoder"] = Encoder(Vocabulary(*state["vocabulary"]))
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            yield chunk["doc_id"], state["encoder"].encode(chunk["text"])
 
 
 def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -144,9 +175,10 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The end id follows every text, so a null or empty text has exactly that id.
     """
+    encoder = SharedEncoder(documents.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids in encode_batches(batches, vocabulary):
+        for doc_ids, ids in encoder.encode(batches):
             yield pa.record_batch({"doc_id": doc_ids, "ids": ids.to_binary()})
 
     return texts(documents).mapInArrow(encode, "doc_id long, ids binary")

@@ -129,10 +129,6 @@ def _feature_lists(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
     return Ragged.of_sizes(matrix.ravel(), np.full(len(texts), matrix.shape[1])).to_lists()
 
 
-def _valid_text() -> Column:
-    return F.make_valid_utf8(or_empty("text")).alias("text")
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A fitted scorer. Without examples of both classes it has no trees and gives everything ``prior``."""
@@ -164,7 +160,7 @@ class ToxicityModel:
         def features(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([_feature_lists(texts[rows], lexicon) for rows in text_stretches(texts)])
 
-        vectors = array_to_vector(features(_valid_text()))
+        vectors = array_to_vector(features(or_empty("text")))
         described = documents.select(carried.alias("carried"), vectors.alias("features"))
         return self.calibration.transform(_raw_scores(self.trees, described)).select("carried", "score")
 
@@ -181,9 +177,8 @@ def fit_toxicity(
     Null and contradictory labels, and labels without a document, are left out.
     """
     spark = documents.sparkSession
-    examples = training_examples(documents, labels, "toxic", max_examples).select(
-        _valid_text(), "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")
-    )
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
+    examples = training_examples(documents, labels, "toxic", max_examples).withColumn("fold", fold)
     for_trees = [F.count_if((F.col("fold") > 0) & (F.col("label") == label)) for label in (0, 1)]
     prior, rarer_class = examples.agg(F.avg("label"), F.least(*for_trees)).first()
     if not rarer_class:
