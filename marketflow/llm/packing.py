@@ -19,6 +19,7 @@ from marketflow.llm.tokenizer import ID_TYPE
 from marketflow.operators.timeline import Running, Timeline
 from marketflow.session import materialize
 
+_IDS_PER_PLAIN_ROW = 32
 _RUN = pa.struct(dict.fromkeys(["first_rank", "first_sequence", "first_offset", "per_sequence"], pa.int64()))
 
 
@@ -62,7 +63,8 @@ def pack(tokenized: DataFrame, capacity: int) -> DataFrame:
     slots = _slot_runs(tokenized.sparkSession, plan_packing(histogram))
 
     # Most pieces have the full length, so they are numbered in slices rather than in one window.
-    ranked = Timeline.of(pieces, ["length"], ["draw"]).running(pieces, rank=Running.count())
+    timeline = Timeline.of(pieces, ["length"], ["draw"], row_weight=1 + capacity // _IDS_PER_PLAIN_ROW)
+    ranked = timeline.running(pieces, rank=Running.count())
     run = F.element_at(F.filter("runs", lambda run: run["first_rank"] <= F.col("rank")), -1)
     seated = ranked.join(F.broadcast(slots), "length").withColumn("run", run)
     nth, per_sequence = F.col("rank") - F.col("run.first_rank"), F.col("run.per_sequence")
