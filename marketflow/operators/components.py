@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.operators.rows import with_group_totals
+from marketflow.operators.rows import group_totals, with_group_totals
 from marketflow.session import materialize
 
 
@@ -23,14 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(links.where(F.col("node") != F.col("parent")))
     while not _is_star_forest(links):
-        links = materialize(_link_smaller_neighbours(materialize(_link_larger_neighbours(links))))
+        links = materialize(_link_smaller_neighbours(_link_larger_neighbours(links)))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
 
 def _link_larger_neighbours(links: DataFrame) -> DataFrame:
-    """Move each node's children to its own least parent. Storing those lets Spark split a hub's join."""
-    above = materialize(links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least")))
+    """Move each node's children to its own least parent."""
+    above = group_totals(links, [F.col("node").alias("parent")], least=F.min("parent"))
     moved = links.join(above, "parent", "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions.columns import ColumnOrName
-from marketflow.session import materialize
 
 
 def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -38,14 +37,19 @@ def top_rows(
     return df.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
-def with_group_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Add aggregates of each row's group. ``df`` is read twice, and its keys must not be null.
+def group_totals(df: DataFrame, keys: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
+    """Aggregates per key, fit to be joined to rows among which a key may be hot.
 
-    A window would send a whole group to one task. So would a join straight from the aggregation,
-    because Spark splits a hot key only if it shuffles both sides for the join. Hence the totals are stored.
+    Spark splits a hot key only if it shuffles both sides for the join. The totals therefore pass a
+    generator, which hides that they are partitioned by their keys already.
     """
     grouped = df.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return df.join(materialize(grouped), list(keys))
+    return grouped.select(F.inline(F.array(F.struct("*"))))
+
+
+def with_group_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add ``group_totals`` to the rows without sending a group to one task. Keys must not be null."""
+    return df.join(group_totals(df, keys, **totals), list(keys))
 
 
 def in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
