@@ -141,16 +141,15 @@ def _find_links(sets: DataFrame, threshold: Fraction, task_load: int) -> DataFra
     """
     oversized = oversized_regions(sets.withColumn("left", F.lit(True)), task_load)
     crowded = sets.join(oversized, "region", "left_semi")
-    profiles = neighbourhoods.by_rare_elements(crowded, threshold)
-    regrouped = materialize(profiles.join(crowded.select("node", "copies"), "node"))
-    twins = with_group_totals(regrouped, ["profile"], leader=F.min("node"), total=F.sum("copies"))
+    regrouped = materialize(neighbourhoods.by_rare_elements(crowded, threshold))
+    twins = with_group_totals(regrouped, ["size", "profile"], leader=F.min("node"), total=F.sum("copies"))
 
     leaders = broadcast_if_small(twins.where("node = leader").selectExpr("node", "region", "total AS copies"))
     standing_in = crowded.select("node", "elements").join(leaders, "node")
     joinable = sets.join(oversized, "region", "left_anti").unionByName(standing_in)
     found = materialize(join_regions(joinable, threshold, task_load))
 
-    size, shared = F.col("profile.size"), F.col("profile.shared")
+    size, shared = F.col("size"), F.col("shared")
     twins_link = shared * threshold.denominator >= (2 * size - shared) * threshold.numerator
     within = F.when(twins_link, F.col("total") - F.col("copies")).otherwise(0)
     inherited = F.coalesce(F.when(F.col("node") != F.col("leader"), F.col("links")), F.lit(0))

@@ -12,16 +12,19 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketflow.llm.arrays import Ragged, mix, text_chunks
-from marketflow.llm.shingles import handles, shingle_sets
+from marketflow.llm.shingles import fingerprints, handles, shingle_sets
+from marketflow.llm.voronoi import leaders
 from marketflow.operators.components import connected_components
-from marketflow.operators.rows import with_group_totals
 from marketflow.session import materialize
 
-SIGNATURES_PER_SHARD = 250_000
+VALUES_PER_SHARD = 250_000
+
+_PARCELS = "shard long, values array<long>, holders array<long>"
 
 
 def by_signatures(texts: DataFrame, width: int, threshold: Fraction, n_shingles: int) -> DataFrame:
@@ -33,35 +36,15 @@ def by_signatures(texts: DataFrame, width: int, threshold: Fraction, n_shingles:
 
     ``n_shingles``, the total over ``texts``, sets into how many shards the signatures are dealt.
     """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    shards = max(4 * cores, int(n_shingles * (1 / threshold - 1)) // SIGNATURES_PER_SHARD)
+    shards = _shard_count(texts, n_shingles * (1 / threshold - 1))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sets = shingle_sets(chunk["text"], width)
             values, rows = signatures(sets, threshold)
-            values, holders, ties = _first_holders(values, handles(sets)[rows])
-            # A common signature is sent once per chunk. Its other holders are tied to the first by
-            # a signature that only those two have.
-            private = mix(mix(ties[:, 0].view(np.uint64)) + ties[:, 1].view(np.uint64))
-            values, holders = np.append(values, private.repeat(2)), np.append(holders, ties)
-            shard = (values % shards).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            used, sizes = np.unique(shard, return_counts=True)
-            lists = (Ragged.of_sizes(column[order], sizes).to_lists() for column in (values, holders))
-            yield pa.record_batch([used, *lists], ["shard", "signatures", "holders"])
-
-    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = holders = np.empty(0, np.int64)
-        for batch in batches:
-            values = np.append(values, batch["signatures"].flatten())
-            holders = np.append(holders, batch["holders"].flatten())
-            values, holders, ties = _first_holders(values, holders)
-            yield pa.record_batch({"handle": ties[:, 0], "first": ties[:, 1]})
+            yield _parcels(values, handles(sets)[rows], shards)
 
-    sent = texts.select("text").mapInArrow(send, "shard long, signatures array<long>, holders array<long>")
-    ties = sent.groupBy("shard").applyInArrow(tie, "handle long, first long")
-    return connected_components(ties.distinct()).selectExpr("node AS handle", "hex(component) AS region")
+    return _regions(texts.select("text").mapInArrow(send, _PARCELS))
 
 
 def signatures(sets: Ragged, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -101,37 +84,112 @@ def _fullest_buckets(sets: Ragged, buckets: np.ndarray, wanted: np.ndarray) -> R
     return Ragged.of_sizes(hashes[by_fill[slots.values < np.repeat(wanted, buckets)]], wanted)
 
 
-def _first_holders(values: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values, the least holder of each, and the pairs of another holder and that one."""
-    distinct, which = np.unique(values, return_inverse=True)
-    first = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(first, which, holders)
-    others = holders != first[which]
-    pairs = pa.table({"holder": holders[others], "first": first[which[others]]})
-    ties = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
-    return distinct, first, np.column_stack([ties["holder"].to_numpy(), ties["first"].to_numpy()])
-
-
 def by_rare_elements(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``region`` of each of ``sets`` (``node``, ``elements``) that may be linked to another.
+    """The ``region`` of each of ``sets`` (``node``, ``copies``, ``elements``) that may be linked to another.
 
     Boilerplate ties many unrelated documents together by signatures. Counting every shingle costs
     more, but parts them again: a set that may lack ``d`` of its shingles in a partner shares one of its
     ``d + 1`` rarest with that partner's rarest.
 
-    Sets with the same ``profile`` are twins: they have the same ``size`` and differ only in elements that
-    no other set holds, so all others are equally similar to them. It also counts the ``shared`` ones.
+    ``shared`` counts the elements that other sets hold too, and ``profile`` identifies them. Sets of one
+    ``size`` and profile are twins: every other set is equally similar to all of them.
     """
-    members = sets.selectExpr("node", "bigint(size(elements)) AS size", "explode(elements) AS element")
-    shared = materialize(with_group_totals(members, ["element"], count=F.count("*")).where("count > 1"))
-    checksums = F.bit_xor("element").alias("low"), F.bit_xor(F.xxhash64("element")).alias("high")
-    profile = F.struct(F.max("size").alias("size"), F.count("*").alias("shared"), *checksums)
-
-    # The rarest are those left after the ``overlap - 1`` most common; unshared ones tie nothing.
-    overlap = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
-    commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "element"))
-    rare = shared.withColumn("commonness", commonness).where(F.col("commonness") >= overlap)
-    ties = with_group_totals(materialize(rare.select("element", "node")), ["element"], first=F.min("node"))
-    regions = connected_components(ties.select("node", "first").distinct())
-    profiles = shared.groupBy("node").agg(profile.alias("profile"))
-    return regions.join(profiles, "node").select("node", F.hex("component").alias("region"), "profile")
+    shards = _shard_count(sets, sets.agg(F.sum(F.size("elements"))).first()[0] or 0)
+    dealt = sets.select("node", "copies", "elements", F.pmod(F.hash("node"), F.lit(shards)).alias("block"))
+
+    def describe(block: pa.Table, counted: pa.Table) -> pa.Table:
+        members = Ragged.of_lists(block["elements"])
+        known = pc.index_in(members.values, pc.list_flatten(counted["values"])).fill_null(-1)
+        counts = np.append(pc.list_flatten(counted["totals"]).to_numpy(), 1)[known]
+        shared, counts = members.where(counts > 1), counts[counts > 1]
+        # The rarest are those left after the ``overlap - 1`` most common; unshared ones tie nothing.
+        overlap = -(-members.sizes * threshold.numerator // threshold.denominator)
+        by_rarity = shared.values[np.lexsort([shared.values, counts, shared.owners()])]
+        rarest = Ragged.ranges(shared.offsets[:-1], np.maximum(shared.sizes - overlap + 1, 0))
+        rare = Ragged(by_rarity[rarest.values], rarest.offsets).to_lists()
+        columns = [block["node"], block["copies"], members.sizes, shared.sizes, fingerprints(shared), rare]
+        return pa.table(columns, ["node", "copies", "size", "shared", "profile", "rare"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = Ragged.of_lists(batch["rare"])
+            yield _parcels(rare.values.view(np.uint64), batch["handle"].to_numpy()[rare.owners()], shards)
+
+    schema = "node binary, copies long, size long, shared long, profile binary, rare array<long>"
+    paired = dealt.groupBy("block").cogroup(_shared_counts(dealt.groupBy("block"), shards))
+    described = materialize(paired.applyInArrow(describe, schema).withColumn("handle", F.xxhash64("node")))
+    regions = _regions(described.select("handle", "rare").mapInArrow(send, _PARCELS))
+    return described.join(regions, "handle").drop("handle", "rare")
+
+
+def _shared_counts(blocks: GroupedData, shards: int) -> GroupedData:
+    """By block, those of its elements that two sets or more hold anywhere, and how many do.
+
+    A block sends each of its distinct elements once, however many of its sets hold it.
+    """
+
+    def ask(block: pa.Table) -> pa.Table:
+        values, counts = np.unique(Ragged.of_lists(block["elements"]).values, return_counts=True)
+        parcels = _by_shard(values.view(np.uint64), counts, "counts", shards)
+        return pa.table(parcels).append_column("sender", pa.repeat(block["block"][0], len(parcels)))
+
+    def answer(parcels: pa.Table) -> pa.Table:
+        asked = Ragged.of_lists(parcels["values"])
+        _, which = np.unique(asked.values, return_inverse=True)
+        totals = np.bincount(which, Ragged.of_lists(parcels["counts"]).values).astype(np.int64)[which]
+        lists = (rows.where(totals > 1).to_lists() for rows in (asked, Ragged(totals, asked.offsets)))
+        return pa.table([parcels["sender"], *lists], ["sender", "values", "totals"])
+
+    sent = blocks.applyInArrow(ask, "shard long, values array<long>, counts array<long>, sender int")
+    answers = sent.groupBy("shard").applyInArrow(answer, "sender int, values array<long>, totals array<long>")
+    return answers.groupBy("sender")
+
+
+def _shard_count(df: DataFrame, n_values: int | Fraction) -> int:
+    return max(4 * df.sparkSession.sparkContext.defaultParallelism, n_values // VALUES_PER_SHARD)
+
+
+def _by_shard(values: np.ndarray, extras: np.ndarray, name: str, shards: int) -> pa.RecordBatch:
+    """A row per ``shard`` with its ``values`` and their ``extras``, far cheaper than one per value."""
+    shard = (values % shards).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    used, sizes = np.unique(shard, return_counts=True)
+    lists = (Ragged.of_sizes(column[order], sizes).to_lists() for column in (values, extras))
+    return pa.record_batch([used, *lists], ["shard", "values", name])
+
+
+def _parcels(values: np.ndarray, holders: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Values with their holders, for ``_regions``.
+
+    A common value is sent only for its first holder. The others are tied to that one by a value that
+    only those two have, so no shard is hot.
+    """
+    values, holders, ties = _first_holders(values, holders)
+    private = mix(mix(ties[:, 0].view(np.uint64)) + ties[:, 1].view(np.uint64))
+    return _by_shard(np.append(values, private.repeat(2)), np.append(holders, ties), "holders", shards)
+
+
+def _regions(parcels: DataFrame) -> DataFrame:
+    """The ``region`` of each ``handle`` that holds a value in common with another."""
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = holders = np.empty(0, np.int64)
+        for batch in batches:
+            values = np.append(values, batch["values"].flatten())
+            holders = np.append(holders, batch["holders"].flatten())
+            values, holders, ties = _first_holders(values, holders)
+            yield pa.record_batch({"handle": ties[:, 0], "first": ties[:, 1]})
+
+    ties = parcels.groupBy("shard").applyInArrow(tie, "handle long, first long")
+    return connected_components(ties.distinct()).selectExpr("node AS handle", "hex(component) AS region")
+
+
+def _first_holders(values: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values, the least holder of each, and one pair per holder that is tied to a lesser."""
+    distinct, which = np.unique(values, return_inverse=True)
+    first = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(first, which, holders)
+    others = holders != first[which]
+    tied, pairs = np.unique([holders[others], first[which[others]]], return_inverse=True)
+    leader = tied[leaders(len(tied), pairs.reshape(2, -1).T)]
+    return distinct, first, np.column_stack([tied, leader])[tied != leader]
