@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from marketflow.llm import neighbourhoods
 from marketflow.llm.arrays import text_chunks
 from marketflow.llm.corpus import broadcast_if_small, or_empty, row_key, unused_name, with_keys, without_keys
+from marketflow.llm.grouping import components
 from marketflow.llm.metric_join import TASK_LOAD, join_regions, oversized_regions
 from marketflow.llm.shingles import fingerprints, handles, shingle_sets
-from marketflow.operators.components import connected_components
-from marketflow.operators.rows import with_group_totals
+from marketflow.operators.rows import group_totals, with_group_totals
 from marketflow.session import materialize
 
 
@@ -50,7 +50,8 @@ def similarity_groups(
 
     ``component_id`` is the least id that links lead to, the row's own included, and ``n_links`` counts
     the other rows linked to it directly. Also returned are the row's ``key`` and the ``first_key`` of
-    its group. ``task_load`` bounds a task's memory and does not affect the result.
+    its group. ``task_load`` bounds a task's memory and does not affect the result. ``documents`` is
+    read three times and should be a stored table.
 
     A null, empty or blank text has no shingles and links to nothing. Every row is a document of its
     own: repeated rows link to each other, and rows that share only an id do not. Null ids sort last,
@@ -70,9 +71,9 @@ def similarity_groups(
     sets = _load_sets(corpus, nodes.join(regions, "handle"), similarity.shingle_words)
     found = _find_links(materialize(sets), similarity.threshold, task_load)
 
-    components = connected_components(found.select("node", "leader"))
+    connected = components(found.select("node", "leader"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    joined = nodes.join(links.join(components, "node"), "node", "left").select(
+    joined = nodes.join(links.join(connected, "node"), "node", "left").select(
         "node",
         "first",
         F.coalesce("component", "node").alias("component"),
@@ -137,7 +138,8 @@ def _find_links(sets: DataFrame, threshold: Fraction, task_load: int) -> DataFra
     """``join_regions``, after thinning the regions that exceed a task.
 
     Those are regrouped by their rare shingles, and one set stands in for each class of twins, such as
-    the copies of a page that differ in a time stamp.
+    the copies of a page that differ in a time stamp. The others inherit the links of that leader, and
+    the links among twins follow from their sizes.
     """
     oversized = oversized_regions(sets.withColumn("left", F.lit(True)), task_load)
     crowded = sets.join(oversized, "region", "left_semi")
@@ -153,6 +155,6 @@ def _find_links(sets: DataFrame, threshold: Fraction, task_load: int) -> DataFra
     twins_link = shared * threshold.denominator >= (2 * size - shared) * threshold.numerator
     within = F.when(twins_link, F.col("total") - F.col("copies")).otherwise(0)
     inherited = F.coalesce(F.when(F.col("node") != F.col("leader"), F.col("links")), F.lit(0))
-    of_leaders = found.groupBy(F.col("node").alias("leader")).agg(F.sum("links").alias("links"))
-    further = twins.join(materialize(of_leaders), "leader", "left").withColumn("links", within + inherited)
+    of_leaders = group_totals(found, [F.col("node").alias("leader")], links=F.sum("links"))
+    further = twins.join(of_leaders, "leader", "left").withColumn("links", within + inherited)
     return found.union(further.where("links > 0").select(*found.columns))

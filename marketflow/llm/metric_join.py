@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketflow.llm import voronoi
 from marketflow.llm.arrays import Ragged
 from marketflow.llm.corpus import broadcast_if_small
+from marketflow.llm.grouping import leaders
 from marketflow.operators.rows import top_rows, union_all, with_group_totals
 from marketflow.session import materialize
 
@@ -68,7 +69,7 @@ def join_regions(sets: DataFrame, threshold: Fraction, task_load: int = TASK_LOA
         pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
         partners = np.zeros(len(region), np.int64)
         np.add.at(partners, pairs.ravel(), region["copies"].to_numpy()[pairs[:, ::-1].ravel()])
-        leader = region["node"].take(voronoi.leaders(len(region), pairs))
+        leader = region["node"].take(leaders(len(region), pairs))
         return pa.table({"node": region["node"], "leader": leader, "links": partners}).filter(partners > 0)
 
     regions = union_all([*ready, members]).groupBy("region")

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketflow.llm.arrays import Ragged, mix, text_chunks
+from marketflow.llm.grouping import components, leaders
 from marketflow.llm.shingles import fingerprints, handles, shingle_sets
-from marketflow.llm.voronoi import leaders
-from marketflow.operators.components import connected_components
 from marketflow.session import materialize
 
 VALUES_PER_SHARD = 250_000
@@ -180,8 +179,9 @@ def _regions(parcels: DataFrame) -> DataFrame:
             values, holders, ties = _first_holders(values, holders)
             yield pa.record_batch({"handle": ties[:, 0], "first": ties[:, 1]})
 
+    # A retried task may tie the same sets by other pairs, so no shuffle may come before they are stored.
     ties = parcels.groupBy("shard").applyInArrow(tie, "handle long, first long")
-    return connected_components(ties.distinct()).selectExpr("node AS handle", "hex(component) AS region")
+    return components(ties).selectExpr("node AS handle", "hex(component) AS region")
 
 
 def _first_holders(values: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -108,14 +108,3 @@ def links(sets: Ragged, left: np.ndarray, right: np.ndarray, threshold: Fraction
         mirrored = right[lefts, None] & left[rights] & (lefts[:, None] >= rights)
         row, column = np.nonzero(similar & ~mirrored)
         yield np.column_stack([lefts[row], rights[column]])
-
-
-def leaders(count: int, pairs: np.ndarray) -> np.ndarray:
-    """For each of ``count`` rows, the least row that ``pairs`` connect it to."""
-    leader = np.arange(count)
-    while len(pairs := pairs[leader[pairs[:, 0]] != leader[pairs[:, 1]]]):
-        ends = leader[pairs]
-        np.minimum.at(leader, ends.max(axis=1), ends.min(axis=1))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
-    return leader

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from marketflow.llm import metric_join, voronoi
+from marketflow.llm.grouping import components
 from marketflow.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
 from marketflow.llm.neighbourhoods import signatures
 from marketflow.llm.queries import near_duplicate_groups
@@ -129,6 +130,14 @@ def test_crowds_of_twins_and_of_close_copies_are_not_compared_among_themselves(s
     assert tiled and all(placed.where("left AND right").isEmpty() for placed in tiled)
 
 
+@pytest.mark.parametrize("edges_per_task", [10, 1_000])
+def test_components_are_the_same_for_any_share_of_the_edges(spark, edges_per_task):
+    chain = random.Random(0).sample(range(80), 80)
+    edges = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 150))]
+    found = components(spark.createDataFrame(edges, "a long, b long"), edges_per_task)
+    assert dict(found.collect()) == dict.fromkeys(range(80), 0) | dict.fromkeys(range(100, 151), 100)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(10)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:9])), (3, " ".join(words[2:]))]
