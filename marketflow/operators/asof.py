@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.operators.rows import union_all
+from marketflow.operators.slicing import number_slices
 from marketflow.operators.timeline import SLICE, Running, Timeline
 
+_KEY_NO = "_key_no"
+
 
 def asof_join(
     left: DataFrame,
@@ -26,29 +29,46 @@ def asof_join(
     those whose ``on`` is at most the left row's and at most ``tolerance`` below it. All tables need
     these columns, without nulls. The struct leaves out the keys and the tiebreak.
 
-    The tables are interleaved and the latest lookup row is carried forward, so the cost is one
-    shuffle, no pairs are formed and repeated lookup rows never multiply a left row.
+    The tables are interleaved, key after key, and cut into slices in which the latest lookup row is
+    carried forward. The rows are shuffled once, no pairs are formed and repeated lookup rows never
+    multiply a left row.
     """
-    order = [on, "_is_left", tiebreak]
+    order = [_KEY_NO, on, "_is_left", tiebreak]
+
+    def marked(rows: DataFrame, is_left: int) -> DataFrame:
+        return rows.withColumns({_KEY_NO: F.xxhash64(F.concat_ws("", *keys)), "_is_left": F.lit(is_left)})
 
     def entries(name: str, lookup: DataFrame) -> DataFrame:
         values = F.struct(*lookup.drop(*keys, tiebreak).columns).alias(name)
-        return lookup.withColumn("_is_left", F.lit(0)).select(*keys, *order, values)
+        return marked(lookup, 0).select(*keys, *order, values)
 
-    asking = left.withColumn("_is_left", F.lit(1))
     known = union_all(entries(name, lookup) for name, lookup in lookups.items())
-    timeline = Timeline.of(union_all([asking, known]), keys, order)
-    asking, known = timeline.sliced(asking), timeline.sliced(known)
-    filled = timeline.running(
-        union_all([asking, known]),
-        outline=union_all([known, asking.select(*keys, SLICE).distinct()]),
-        **{name: Running.last(name) for name in lookups},
-    )
+    interleaved = union_all([marked(left, 1), known])
+    timeline = Timeline.of(interleaved, keys, order)
+    rows = union_all([timeline.sliced(interleaved), _openings(timeline, known, list(lookups))])
+
+    def prevailing(name: str) -> Column:
+        return F.last(name, True).over(timeline.window().rowsBetween(Window.unboundedPreceding, 0))
 
     def recent(name: str) -> Column:
         match = F.col(name)
         return match if tolerance is None else F.when(F.col(on) - match[on] <= tolerance, match)
 
-    return filled.where(F.col("_is_left") == 1).select(
-        *left.columns, *(recent(name).alias(name) for name in lookups)
+    filled = rows.withColumns({name: prevailing(name) for name in lookups}).where("_is_left = 1")
+    return filled.select(*left.columns, *(recent(name).alias(name) for name in lookups))
+
+
+def _openings(timeline: Timeline, known: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each slice that a key runs on into, what prevails at its start. Without a time, it sorts first."""
+    latest = (Running.last(name).summary(name, timeline.order) for name in names)
+    closings = timeline.sliced(known).groupBy(*timeline.keys, _KEY_NO, SLICE).agg(*latest)
+    closings = number_slices(closings, [_KEY_NO], [cut[:1] for cut in timeline.cuts], "_last_slice")
+    along = Window.partitionBy(*timeline.keys).orderBy(SLICE)
+    carried = closings.withColumns(
+        {
+            "_until": F.coalesce(F.lead(SLICE).over(along), "_last_slice"),
+            **{name: F.last(name, True).over(along) for name in names},
+        }
     )
+    following = F.explode(F.sequence(F.col(SLICE) + 1, "_until")).alias(SLICE)
+    return carried.where(F.col("_until") > F.col(SLICE)).select(*timeline.keys, _KEY_NO, following, *names)

@@ -55,18 +55,19 @@ def number_slices(df: DataFrame, order: Sequence[str], cuts: Sequence[Cut], name
     This is an unrolled binary search, so it stays in generated code. Each step passes through a
     one-row generator; as plain projections, the steps take the optimizer exponential time.
     """
+    types = [ArrayType(df.schema[key].dataType) for key in order]
     df = df.withColumn(name, F.explode(F.lit([0])))
     for power in reversed(range(len(cuts).bit_length())):
         midpoints = cuts[2**power - 1 :: 2 ** (power + 1)]
-        cut = [F.get(_literal_array(df, key, values), name) for key, values in zip(order, zip(*midpoints))]
+        cut = [F.get(_literal_array(values, kind), name) for values, kind in zip(zip(*midpoints), types)]
         half = 2 * F.col(name) + F.when(_at_or_after(order, cut), 1).otherwise(0)
         df = df.withColumn(name, F.explode(F.array(half)))
     return df
 
 
-def _literal_array(df: DataFrame, key: str, values: Sequence) -> Column:
-    """``values`` in the type of column ``key``. Sent as text, they fold into a single literal."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(ArrayType(df.schema[key].dataType))
+def _literal_array(values: Sequence, array_type: ArrayType) -> Column:
+    """Sent as text, the values fold into a single literal."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(array_type)
 
 
 def _at_or_after(order: Sequence[str], cut: Sequence[Column]) -> Column:
