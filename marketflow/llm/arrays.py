@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,3 +122,18 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
     for batch in batches:
         for rows in text_stretches(batch["text"], max_bytes):
             yield batch[rows]
+
+
+def gathered(
+    batches: Iterable[pa.RecordBatch], budget: int, size: Callable[[pa.RecordBatch], int]
+) -> Iterator[pa.Table]:
+    """Join batches into tables, each ending as soon as their sizes reach ``budget``."""
+    waiting, total = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        total += size(batch)
+        if total >= budget:
+            yield pa.Table.from_batches(waiting)
+            waiting, total = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from marketflow.llm.arrays import gathered
 from marketflow.operators.components import connected_components
 from marketflow.session import materialize
 
@@ -33,7 +34,7 @@ def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFr
     """
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in _shares(batches, edges_per_task):
+        for share in gathered(batches, edges_per_task, len):
             ends = pa.chunked_array([*share[0].chunks, *share[1].chunks])
             nodes = ends.unique().sort()
             pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1).T
@@ -42,15 +43,3 @@ def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFr
     stored = materialize(edges)
     dealt = stored.repartition(stored.count() // edges_per_task + 1)
     return connected_components(dealt.mapInArrow(to_stars, stored.schema))
-
-
-def _shares(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The batches, gathered into tables of about so many ``rows``."""
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= rows:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)

@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marketflow.llm.arrays import Ragged, mix, text_chunks
+from marketflow.llm.arrays import Ragged, gathered, mix, text_chunks
 from marketflow.llm.grouping import components, leaders
 from marketflow.llm.shingles import fingerprints, handles, shingle_sets
 from marketflow.session import materialize
 
-VALUES_PER_SHARD = 250_000
+VALUES_PER_SHARD = 1_000_000
 
 _PARCELS = "shard long, values array<long>, holders array<long>"
 
@@ -173,9 +173,9 @@ def _regions(parcels: DataFrame) -> DataFrame:
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = holders = np.empty(0, np.int64)
-        for batch in batches:
-            values = np.append(values, batch["values"].flatten())
-            holders = np.append(holders, batch["holders"].flatten())
+        for some in gathered(batches, VALUES_PER_SHARD, lambda batch: len(batch["values"].flatten())):
+            values = np.append(values, Ragged.of_lists(some["values"]).values)
+            holders = np.append(holders, Ragged.of_lists(some["holders"]).values)
             values, holders, ties = _first_holders(values, holders)
             yield pa.record_batch({"handle": ties[:, 0], "first": ties[:, 1]})
 
