@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketflow.llm.arrays import text_chunks
-from marketflow.llm.corpus import broadcast_if_small, or_empty
+from marketflow.llm.corpus import broadcast_if_small, or_empty, use_small_batches
 from marketflow.llm.template import Template, compile_template
 from marketflow.operators.timeline import Running, Timeline
 
@@ -90,6 +90,7 @@ def format_conversations(
     gives no row. Other columns are ignored.
     """
     template = chat_format.compile()
+    use_small_batches(turns.sparkSession)
 
     @F.arrow_udf("text string, loss_spans array<struct<start: long, end: long>>")
     def render(messages: pa.Array, before: pa.Array, total: pa.Array) -> pa.Array:

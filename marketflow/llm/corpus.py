@@ -12,6 +12,8 @@ from marketflow.sources.dataset import table_path
 MAX_BROADCAST_ROWS = 500_000
 FOLDS = 5
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
@@ -23,8 +25,19 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python 4 MB at a time, unless the session names a size of its own.
+
+    Spark's 10,000 rows are far too many for documents, and each batch is buffered several times
+    outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4000000")
+
+
 def texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
+    use_small_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
 
 
@@ -34,6 +47,11 @@ def row_key() -> Column:
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """``texts`` with the ``row_key`` as column ``key``, in place of the id."""
+    return texts(documents).select(row_key().alias("key"), "text")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Store a table of fixed-width rows and count it. Joins broadcast it if small, and else shuffle."""
     stored = materialize(df)

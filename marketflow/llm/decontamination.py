@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm.arrays import Ragged, text_chunks
-from marketflow.llm.corpus import or_empty, row_key, without_keys
+from marketflow.llm.corpus import keyed_texts, or_empty, without_keys
 from marketflow.llm.words import Words, byte_class
 from marketflow.session import materialize
 
@@ -84,7 +84,7 @@ def find_contamination(
     count once; an item with a null id causes hits but is not listed. No documents give no row, and no
     items leave all documents clean. Other columns are ignored.
     """
-    corpus = documents.select(row_key().alias("key"), or_empty("text").alias("text"))
+    corpus = keyed_texts(documents)
     windows = materialize(_item_windows(benchmark, matching))
     widths = [row["width"] for row in windows.select("width").distinct().collect()]
     prefixes = materialize(_prefixes(windows, corpus, widths, matching))

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from marketflow.llm import neighbourhoods
 from marketflow.llm.arrays import text_chunks
-from marketflow.llm.corpus import broadcast_if_small, or_empty, row_key, unused_name, with_keys, without_keys
+from marketflow.llm.corpus import (
+    broadcast_if_small,
+    keyed_texts,
+    row_key,
+    unused_name,
+    with_keys,
+    without_keys,
+)
 from marketflow.llm.grouping import components
 from marketflow.llm.metric_join import TASK_LOAD, join_regions, oversized_regions
 from marketflow.llm.shingles import fingerprints, handles, shingle_sets
@@ -58,7 +65,7 @@ def similarity_groups(
     so ``component_id`` is null only in a group without any id. Texts are compared whole. An empty
     table gives no row, and other columns are ignored.
     """
-    corpus = documents.select(row_key().alias("key"), or_empty("text").alias("text"))
+    corpus = keyed_texts(documents)
     rows = materialize(_describe(corpus, similarity.shingle_words))
     precedence = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
     nodes = materialize(

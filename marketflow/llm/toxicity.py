@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.arrays import Ragged, text_chunks, text_stretches
-from marketflow.llm.corpus import FOLDS, broadcast_if_small, or_empty, training_examples
+from marketflow.llm.corpus import FOLDS, broadcast_if_small, or_empty, training_examples, use_small_batches
 from marketflow.llm.words import Words, byte_class, in_class
 from marketflow.operators.rows import top_rows
 from marketflow.session import materialize
@@ -155,6 +155,7 @@ class ToxicityModel:
         if self.trees is None:
             return documents.select(carried.alias("carried"), F.lit(self.prior).alias("score"))
         lexicon = self.lexicon
+        use_small_batches(documents.sparkSession)
 
         @F.arrow_udf("array<double>")
         def features(texts: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketflow.llm.arrays import CHUNK_BYTES, text_stretches
-from marketflow.llm.corpus import broadcast_if_small, or_empty
+from marketflow.llm.corpus import broadcast_if_small, or_empty, use_small_batches
 from marketflow.llm.files import claim_folder, create_file, open_file
 from marketflow.session import materialize
 
@@ -67,6 +67,7 @@ def write_archives(
     repeated rows, one has the response. An empty table gives no file. Other columns are ignored.
     """
     claim_folder(pages.sparkSession, path)
+    use_small_batches(pages.sparkSession)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     crawl = uuid.uuid4()
 

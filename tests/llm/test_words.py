@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from marketflow.llm import corpus
 from marketflow.llm.arrays import Ragged, stretches
 from marketflow.llm.words import NOT_SPACE, Words
 
@@ -38,3 +39,12 @@ def test_shingle_hashes_are_equal_exactly_where_their_words_are(texts):
 def test_stretches_keep_to_the_budget_unless_one_row_exceeds_it():
     cut = stretches(np.array([4, 4, 20, 1, 9, 3]), 10)
     assert [(rows.start, rows.stop) for rows in cut] == [(0, 2), (2, 3), (3, 5), (5, 6)]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def measure(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    ids = spark.newSession().range(0, 300, 1, 1)
+    documents = corpus.texts(ids.selectExpr("id AS doc_id", "repeat('x', 100000) AS text"))
+    assert max(size for (size,) in documents.mapInArrow(measure, "bytes long").collect()) < 5_000_000
