@@ -106,18 +106,11 @@ class Timeline:
         """``df`` with each row's slice number."""
         return df if SLICE in df.columns else number_slices(df, self.order, self.cuts, SLICE)
 
-    def running(
-        self,
-        df: DataFrame,
-        *,
-        period: str | None = None,
-        outline: DataFrame | None = None,
-        **totals: Running,
-    ) -> DataFrame:
+    def running(self, df: DataFrame, *, period: str | None = None, **totals: Running) -> DataFrame:
         """Add each of ``totals`` as a column, exactly as a window over the whole key would.
 
         ``period`` names the column, rising along the order, at whose changes the ``per_period``
-        totals restart. ``outline`` is a cheaper table with the same totals per key and slice.
+        totals restart.
         """
         values = {name: total.value for name, total in totals.items()}
         periods = [period] if period else []
@@ -135,10 +128,8 @@ class Timeline:
         in_slice = rows.withColumns(
             {name: so_far(name, cell, self.order, total.last_row) for name, total in totals.items()}
         )
-        summaries = (
-            (rows if outline is None else self.sliced(outline).withColumns(values))
-            .groupBy(*cell, *periods)
-            .agg(*(total.summary(name, self.order) for name, total in totals.items()))
+        summaries = rows.groupBy(*cell, *periods).agg(
+            *(total.summary(name, self.order) for name, total in totals.items())
         )
         earlier = (
             so_far(name, self.keys, [SLICE], -1).cast(summaries.schema[name].dataType).alias(name)
