@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketflow.feeds import FEEDS, Feed, Numbers
 from marketflow.functions.columns import present
+from marketflow.functions.time import utc_date
 from marketflow.ingest.frames import CAPTURE_SECONDS, capture_window, check_frames, select_frames
 from marketflow.ingest.messages import REJECTS_TOPIC, encode
 from marketflow.operators.rows import union_all
@@ -24,7 +25,8 @@ from marketflow.sources.folders import Folder
 from marketflow.sources.tables import BatchTable
 
 _CAPTURE = "capture_date date, channel string, inventory bigint"
-_OUTBOX = f"{_CAPTURE}, frame_id bigint, received_at timestamp, topic string, key string, value string"
+_MESSAGE = "frame_id bigint, received_at timestamp, topic string, key string, value string"
+_OUTBOX = f"{_CAPTURE}, {_MESSAGE}, run_no int"
 _REPORT = f"{_CAPTURE}, frame_count bigint, published bigint, skipped bigint"
 
 
@@ -37,11 +39,13 @@ def run_daily_capture(
     feeds: Sequence[Feed] = FEEDS,
     start_second: int = 0,
     seconds: int = CAPTURE_SECONDS,
+    run_no: int | None = None,
 ) -> DataFrame:
     """Publish the captured frames that no run in ``folder`` has sent, and report on all runs so far.
 
-    Runs may cover any feeds, pairs and frames, at any time, one after another. Together they publish
-    what a single run over everything would. The report has one row per day and channel.
+    Runs may cover any feeds, pairs, frames and windows, at any time, one after another. A frame is handled
+    by the first run that covers it. The report has one row per channel and day on which a window opened.
+    ``run_no`` is stored with this run's frames, for ``frames_by_run``.
     """
     outbox, report = BatchTable(folder / "outbox", _OUTBOX), BatchTable(folder / "report", _REPORT)
 
@@ -60,7 +64,8 @@ def run_daily_capture(
         for feed in feeds
     ]
     if changed:
-        unsent = _unsent(captured, pairs, feeds, outbox, days)
+        unsent = capture_window(_unsent(captured, pairs, feeds, outbox, days), start_second, seconds)
+        unsent = unsent.withColumn("run_no", F.lit(run_no).cast("int"))
         examined = frames.sparkSession.createDataFrame(pa.Table.from_pylist(changed)).coalesce(1)
         # Named after what it examined, a run is recognised by a folder broker even without its outbox.
         name = f"capture-{hashlib.sha256(repr(changed).encode()).hexdigest()[:32]}"
@@ -71,6 +76,13 @@ def run_daily_capture(
     return report.read().where("frame_count > 0").groupBy("capture_date", "channel").agg(*totals)
 
 
+def frames_by_run(folder: Folder) -> DataFrame:
+    """How many frames each run in ``folder`` published and skipped, by channel and UTC day of receipt."""
+    handled = BatchTable(folder / "outbox", _OUTBOX).read().where(present("topic"))
+    day = utc_date(F.unix_millis("received_at")).alias("capture_date")
+    return handled.groupBy("run_no", day, "channel").agg(*_outcomes())
+
+
 def _census(captured: DataFrame, pairs: DataFrame, feeds: Sequence[Feed], report: BatchTable) -> list[Row]:
     """Each day in order, with an ``inventory`` of its frames and the pairs. No payload is read for it.
 
@@ -107,20 +119,24 @@ def _on_open_days(days: Sequence[Row]) -> Column:
 def _unsent(
     captured: DataFrame, pairs: DataFrame, feeds: Sequence[Feed], outbox: BatchTable, days: Sequence[Row]
 ) -> DataFrame:
-    """The open days' messages that are not in the outbox. A frame captured twice is sent twice."""
+    """The open days' messages that are not in the outbox. A frame captured twice is sent twice.
+
+    The capture date is not compared: a window across midnight gives the same frame another one.
+    """
     is_open = _on_open_days(days)
     checked = check_frames(select_frames(captured.where(is_open), pairs, feeds), feeds, Numbers.DOUBLE)
-    messages = encode(checked, feeds, "capture_date", "channel", "frame_id", "received_at")
+    messages = encode(checked, feeds, "channel", "frame_id", "received_at")
     if not outbox.batches():
         return messages
     return messages.exceptAll(outbox.read().where(is_open).select(*messages.columns))
 
 
-def _counts(run: DataFrame) -> DataFrame:
+def _outcomes() -> list[Column]:
     skipped = F.col("topic") == REJECTS_TOPIC
+    return [F.count_if(~skipped).alias("published"), F.count_if(skipped).alias("skipped")]
+
+
+def _counts(run: DataFrame) -> DataFrame:
     return run.groupBy("capture_date", "channel").agg(
-        F.max("inventory").alias("inventory"),
-        F.count("topic").alias("frame_count"),
-        F.count_if(~skipped).alias("published"),
-        F.count_if(skipped).alias("skipped"),
+        F.max("inventory").alias("inventory"), F.count("topic").alias("frame_count"), *_outcomes()
     )
