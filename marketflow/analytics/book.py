@@ -83,6 +83,20 @@ def _side_name() -> Column:
     return F.when(F.col("is_bid"), "bid").otherwise("ask").alias("side")
 
 
+def listed_levels(diffs: DataFrame) -> DataFrame:
+    """A row per update, side and level, numbered as listed. An update without levels has one of nulls."""
+    entries = _entries(diffs.withColumn("first_ask", F.coalesce(F.array_size("bids"), F.lit(0))))
+    level_no = F.col("entry_no") + 1 - F.when(F.col("is_bid"), 0).otherwise(F.col("first_ask"))
+    is_listed = F.col("entry_count") > 0
+    return entries.select(
+        *diffs.drop("bids", "asks").columns,
+        F.when(is_listed, _side_name()).alias("side"),
+        F.when(is_listed, level_no).alias("level_no"),
+        "price",
+        "qty",
+    )
+
+
 def latest_ladder(diffs: DataFrame) -> DataFrame:
     """Each symbol's current levels, best first, with cumulative quantity for a depth chart.
 

@@ -39,6 +39,8 @@ DEPTH_COLUMNS = (
     "best_ask_qty",
 )
 CANDLE_COLUMNS = ("event_time", *CANDLE_VALUES, "is_closed")
+TICKER_RANK = ("event_time", "num_trades", "record_id")
+DEPTH_RANK = ("last_update_id", "record_id")
 CANDLE_RANK = ("is_closed", "event_time", "num_trades", "record_id")
 FLOW_COLUMNS = ("trade_count", "quantity", "buy_qty", "sell_qty", "net_qty", "traded_value", "vwap")
 
@@ -57,15 +59,14 @@ def greatest_row(
 
 def summarize_tickers(grouped: GroupedData, *others: Column) -> DataFrame:
     """The newest snapshot with its spread. Snapshots overlap in time, so nothing is summed."""
-    rank = ("event_time", "num_trades", "record_id")
-    return greatest_row(grouped, rank, TICKER_COLUMNS, *others).withColumn("spread", spread())
+    return greatest_row(grouped, TICKER_RANK, TICKER_COLUMNS, *others).withColumn("spread", spread())
 
 
 def summarize_depth(grouped: GroupedData) -> DataFrame:
     """The number of updates, the mean first-level sizes and the last update's levels."""
     return greatest_row(
         grouped,
-        ("last_update_id", "record_id"),
+        DEPTH_RANK,
         DEPTH_COLUMNS,
         F.count("*").alias("update_count"),
         F.avg(double("best_bid_qty")).alias("mean_bid_qty"),

@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketflow.feeds import CANDLE, DEPTH, FEEDS, QUOTE, TICKER, TRADE, Feed, Numbers
 from marketflow.ingest.backfill import backfill_feeds
+from marketflow.ingest.book_updates import BookRecorder
 from marketflow.ingest.capture import run_daily_capture
 from marketflow.ingest.frames import CAPTURE_SECONDS
-from marketflow.ingest.history import book_diffs, history_records, record_history
+from marketflow.ingest.history import history_records, history_streams, start_recording
 from marketflow.plans import all_plans
 from marketflow.session import build_session, shared_folder
 from marketflow.sources.brokers import FolderBroker, KafkaBroker, MessageArchive, TopicSource
@@ -24,6 +25,7 @@ from marketflow.sources.sinks import ParquetSink, SearchIndexSink, Sink
 from marketflow.sources.tables import Snapshots
 from marketflow.streaming import monitors, views
 from marketflow.streaming.alerts import PriceAlertMonitor
+from marketflow.streaming.application import Application
 from marketflow.streaming.collector import start_collector
 from marketflow.streaming.control import run_together
 from marketflow.streaming.indexer import Indexer
@@ -138,16 +140,35 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append each topic's enriched messages to its table or search index."""
     source, sink = _source(spark, args), open_sink(spark, args.output)
-    numbers = Numbers(args.numbers)
-    Indexer(source, sink, _checkpoint(spark, args), numbers, args.every).run(_feeds(args))
+    in_files = not isinstance(source, KafkaBroker)
+    Indexer(
+        source,
+        sink,
+        _checkpoint(spark, args),
+        Numbers(args.numbers),
+        args.every,
+        from_latest=in_files and args.from_latest,
+        fail_on_lost_offsets=in_files and args.fail_on_loss,
+    ).run(_feeds(args))
 
 
 def _record(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the topics to a dataset's history tables, on which the plans run."""
-    dataset, diffs = Folder(spark, args.output), None
-    if args.data:
-        diffs = book_diffs(stream_table(spark, args.data, "raw_frames"), _pairs(spark, args))
-    record_history(_source(spark, args), dataset, _checkpoint(spark, args), args.every, diffs)
+    dataset, checkpoints = Folder(spark, args.output), _checkpoint(spark, args)
+
+    def queries() -> Iterator[StreamingQuery]:
+        yield from start_recording(history_streams(_source(spark, args)), dataset, checkpoints, args.every)
+        if args.data:
+            frames, pairs = stream_table(spark, args.data, "raw_frames"), _pairs(spark, args)
+            yield BookRecorder(dataset).start(frames, pairs, checkpoints / "book_diffs", args.every)
+
+    run_together(queries())
+
+
+def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Collect and record raw frames and keep all four dashboards current, in one folder."""
+    frames = stream_table(spark, args.data, "raw_frames")
+    Application(Folder(spark, args.output)).run(frames, _pairs(spark, args), args.every)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -224,16 +245,19 @@ def _parser() -> argparse.ArgumentParser:
 
     def source(options: argparse.ArgumentParser) -> None:
         options.add_argument("--source", required=True, help=open_source.__doc__)
-        options.add_argument("--from-latest", action="store_true", help="Kafka: skip the backlog at first")
-        options.add_argument("--fail-on-loss", action="store_true", help="Kafka: stop if offsets are lost")
+        options.add_argument("--from-latest", action="store_true", help="skip the backlog on the first run")
+        options.add_argument("--fail-on-loss", action="store_true", help="stop if offsets are lost")
 
     def output(options: argparse.ArgumentParser) -> None:
         places = "a folder; the indexer and the live views also take es://host[:port]"
         options.add_argument("--output", required=True, help=places)
 
+    def pace(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--every", help="such as '10 seconds'; default: catch up, then stop")
+
     def stream(options: argparse.ArgumentParser) -> None:
         options.add_argument("--name", required=True, help="runs of one name share a checkpoint")
-        options.add_argument("--every", help="such as '10 seconds'; default: catch up, then stop")
+        pace(options)
 
     numbers = [kind.value for kind in Numbers]
     collect = job(_collect, data, symbols, feeds, broker, stream)
@@ -252,6 +276,8 @@ def _parser() -> argparse.ArgumentParser:
     record = job(_record, source, symbols, output, stream)
     record.add_argument("--data", help="a dataset from whose raw frames to record book_diffs too")
 
+    job(_dashboards, data, symbols, output, pace)
+
     live = job(_live, source, output, stream)
     live.add_argument("view", choices=[_OVERVIEW, *_VIEWS, *_MONITORS])
     live.add_argument("--lateness-ms", type=int, help="how long after its event a record may arrive")
@@ -270,8 +296,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def _misused_options(args: argparse.Namespace) -> Iterator[str]:
     """Options that were given although they would have no effect."""
-    if "source" in args and not args.source.startswith(_KAFKA) and (args.from_latest or args.fail_on_loss):
-        yield "--from-latest and --fail-on-loss need a Kafka source"
+    if "source" in args and not args.source.startswith(_KAFKA):
+        if args.job != "index" and (args.from_latest or args.fail_on_loss):
+            yield f"--from-latest and --fail-on-loss need a Kafka source in {args.job}"
+        # Folder topics have holes by design, and an archive is checked only when a run starts.
+        elif args.fail_on_loss and (args.every or not args.source.startswith(_ARCHIVE)):
+            yield "--fail-on-loss needs a Kafka source, or an archive without --every"
     if args.job == "live":
         for option, jobs in _LIVE_OPTIONS.items():
             if getattr(args, option) is not None and args.view not in jobs:

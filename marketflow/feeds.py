@@ -178,3 +178,6 @@ FEEDS = (TICKER, TRADE, DEPTH, QUOTE, CANDLE)
 
 # The exchange's number for a trade within its symbol. The standard trade message leaves it out.
 TRADE_ID = Field("trade_id", "t", LONG)
+
+# The number that a frame was given at capture. It has no path, since it is no part of the payload.
+FRAME_ID = Field("frame_id", "", LONG)

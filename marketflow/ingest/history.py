@@ -1,13 +1,14 @@
-"""History records, the input of all analyses and live views, from messages and frames."""
+"""History records, the input of all analyses and live views, from topic messages."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from marketflow.feeds import AMOUNT, DEPTH, Feed, Numbers
-from marketflow.functions import json
-from marketflow.ingest.frames import field_value, select_frames
+from marketflow.feeds import FRAME_ID, Feed, Numbers
 from marketflow.ingest.messages import decode
 from marketflow.sources.brokers import TopicSource
 from marketflow.sources.dataset import HISTORY_TABLES
@@ -18,62 +19,42 @@ from marketflow.streaming.control import run_together, start_stream
 MAX_PARTITIONS = 2**16
 
 
-def history_records(messages: DataFrame, feed: Feed) -> DataFrame:
-    """One exact record per message, as a batch or a stream, numbered by its broker position."""
+def history_records(messages: DataFrame, feed: Feed, by_frame: bool = False) -> DataFrame:
+    """One exact record per message, as a batch or a stream, numbered by its broker position.
+
+    ``by_frame`` numbers it by the frame id instead, which a collector with that option sends along.
+    """
     too_many = F.raise_error(F.lit(f"record ids allow for {MAX_PARTITIONS} partitions of a topic"))
     partition = F.when(F.col("partition_no") >= MAX_PARTITIONS, too_many).otherwise(F.col("partition_no"))
     numbered = messages.withColumns(
         {
-            "record_id": F.col("offset_no") * MAX_PARTITIONS + partition,
+            "position": F.col("offset_no") * MAX_PARTITIONS + partition,
             "arrival_time": F.unix_millis("broker_time"),
         }
     )
-    records = decode(numbered, feed, Numbers.DECIMAL, "record_id", "arrival_time")
-    return records.select("record_id", *(field.name for field in feed.fields), "arrival_time")
+    sent, number = (feed.with_fields(FRAME_ID), FRAME_ID.name) if by_frame else (feed, "position")
+    records = decode(numbered, sent, Numbers.DECIMAL, "position", "arrival_time")
+    fields = (field.name for field in feed.fields)
+    return records.select(F.col(number).alias("record_id"), *fields, "arrival_time")
 
 
-def record_history(
-    source: TopicSource,
-    dataset: Folder,
-    checkpoints: Folder,
-    every: str | None = None,
-    diffs: DataFrame | None = None,
-) -> None:
-    """Append the five topics to the history tables of ``dataset``, each message exactly once.
-
-    No topic carries whole book updates. A stream of ``book_diffs`` is recorded if given as ``diffs``.
-    """
-    tables = {
-        table: history_records(source.stream(feed.topic), feed) for table, feed in HISTORY_TABLES.items()
+def history_streams(source: TopicSource, by_frame: bool = False) -> dict[str, DataFrame]:
+    """The five topics as streams of ``history_records``, by the name of their table."""
+    return {
+        table: history_records(source.stream(feed.topic), feed, by_frame)
+        for table, feed in HISTORY_TABLES.items()
     }
-    if diffs is not None:
-        tables["book_diffs"] = diffs
-    run_together(
-        start_stream(ParquetSink(dataset).writer(records, f"{table}.parquet"), checkpoints / table, every)
-        for table, records in tables.items()
-    )
-
 
-def book_diffs(frames: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each depth frame of ``pairs`` with all its levels, of which the topic carries only the first.
 
-    A side that is no list is null, and so is a price or quantity that is no number.
-    """
+def start_recording(
+    streams: Mapping[str, DataFrame], dataset: Folder, checkpoints: Folder, every: str | None = None
+) -> Iterator[StreamingQuery]:
+    """Append each of ``streams`` to the table of its name in ``dataset``, each record exactly once."""
+    for table, records in streams.items():
+        writer = ParquetSink(dataset).writer(records, f"{table}.parquet")
+        yield start_stream(writer, checkpoints / table, every)
 
-    def levels(key: str) -> Column:
-        listed = F.try_variant_get("envelope", json.at(f"data.{key}"), "array<variant>")
-        return F.transform(
-            listed,
-            lambda level: F.struct(
-                json.number(level, "$[0]", AMOUNT).alias("price"),
-                json.number(level, "$[1]", AMOUNT).alias("qty"),
-            ),
-        )
 
-    return select_frames(frames, pairs, [DEPTH]).select(
-        F.col("frame_id").alias("record_id"),
-        *(field_value(field).alias(field.name) for field in DEPTH.fields if not field.is_number),
-        levels("b").alias("bids"),
-        levels("a").alias("asks"),
-        F.unix_millis("received_at").alias("arrival_time"),
-    )
+def record_history(source: TopicSource, dataset: Folder, checkpoints: Folder) -> None:
+    """Bring the history tables of ``dataset`` up to date with the five topics."""
+    run_together(start_recording(history_streams(source), dataset, checkpoints))

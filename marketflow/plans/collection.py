@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.analytics.book import latest_ladder
+from marketflow.analytics.book import latest_ladder, listed_levels
 from marketflow.analytics.dashboards import trade_flow
 from marketflow.feeds import CANDLE, DEPTH, FEEDS, QUOTE, TICKER, TRADE, Feed, Numbers
 from marketflow.functions.time import HOUR_MS
 from marketflow.ingest.backfill import PairTrades, TradeLedger, backfill_feeds
-from marketflow.ingest.capture import run_daily_capture
-from marketflow.ingest.history import book_diffs
+from marketflow.ingest.book_updates import BookRecorder, book_diffs
+from marketflow.ingest.capture import frames_by_run, run_daily_capture
 from marketflow.ingest.messages import REJECTS_TOPIC, decode, payload_text
 from marketflow.ingest.quarantine import FrameQuarantine
 from marketflow.operators.rows import union_all
@@ -27,6 +27,15 @@ from marketflow.sources.sinks import ParquetSink
 from marketflow.streaming.collector import start_collector
 from marketflow.streaming.indexer import Indexer
 
+# Successive capture runs: their feeds, their start in seconds after midnight UTC, and their length.
+_CAPTURE_RUNS = (
+    ([TRADE], 0, 300),
+    ([TICKER, CANDLE], 0, 600),
+    (FEEDS, 0, 600),
+    ([DEPTH], 86_100, 600),
+    (FEEDS, 0, 600),
+)
+
 
 def _publish(folder: Folder, data_dir: str, feeds: Sequence[Feed], numbers: Numbers) -> FolderBroker:
     broker = FolderBroker(folder / "topics")
@@ -102,6 +111,18 @@ def daily_capture_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def capture_feed_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run partial, overlapping and repeated captures onto shared topics, and report what each handled."""
+    folder = run_folder(spark, "feed-schedules")
+    frames, pairs = read_table(spark, data_dir, "raw_frames"), subscribed_pairs(spark, data_dir)
+    broker, runs = FolderBroker(folder / "topics"), folder / "runs"
+    for run_no, (feeds, start, seconds) in enumerate(_CAPTURE_RUNS, start=1):
+        run_daily_capture(
+            frames, pairs, broker, runs, feeds=feeds, start_second=start, seconds=seconds, run_no=run_no
+        )
+    return frames_by_run(runs)
+
+
 def add_pairs_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the subscribed pairs' trades, backfill all other listed pairs, and summarise both."""
     frames = read_table(spark, data_dir, "raw_frames")
@@ -166,3 +187,12 @@ def frames_to_book_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscribed pair's latest order book, from all the levels of its raw depth frames."""
     diffs = book_diffs(read_table(spark, data_dir, "raw_frames"), subscribed_pairs(spark, data_dir))
     return latest_ladder(materialize(diffs))
+
+
+def record_book_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record whole depth frames as a table that the order book plans can read, and list its levels."""
+    folder = run_folder(spark, "book-diffs")
+    frames, pairs = stream_table(spark, data_dir, "raw_frames"), subscribed_pairs(spark, data_dir)
+    for _ in ("start", "resume"):
+        BookRecorder(folder / "dataset").start(frames, pairs, folder / "checkpoint").awaitTermination()
+    return listed_levels(read_table(spark, (folder / "dataset").path, "book_diffs"))

@@ -43,6 +43,19 @@ def _trade_topic_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return messages.where(is_early), messages.where(~is_early)
 
 
+def _backlog_and_rest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The feeds' messages up to each partition's last offset in its topic's first half, and the others."""
+    is_feed = F.col("topic").isin([feed.topic for feed in FEEDS])
+    messages = read_table(spark, data_dir, "topic_messages").where(is_feed)
+    micros, partition = F.unix_micros("broker_time"), ["topic", "partition_no"]
+    spans = materialize(messages.groupBy("topic").agg((F.min(micros) + F.max(micros)).alias("twice_middle")))
+    early = messages.join(spans, "topic").where(2 * micros <= F.col("twice_middle"))
+    ends = materialize(early.groupBy(*partition).agg(F.max("offset_no").alias("end")))
+    marked = messages.join(ends, partition, "left")
+    is_backlog = F.coalesce(F.col("offset_no") <= F.col("end"), F.lit(False))
+    return marked.where(is_backlog).drop("end"), marked.where(~is_backlog).drop("end")
+
+
 def _dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty messages, gathered from all input splits into few files."""
     return dead_letters(read_table(spark, data_dir, "topic_messages")).hint("rebalance")
@@ -114,6 +127,23 @@ def index_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("partition_no", "offset_no", "schema_version", "symbol", "trade_time", "trade_id")
 
 
+def index_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the indexer at the latest offsets, resume it, and count skipped, written and lost ones."""
+    folder = run_folder(spark, "index-from-latest")
+    inbox, tables = (folder / "inbox").path, ParquetSink(folder / "tables")
+    indexer = Indexer(MessageArchive(spark, inbox), tables, folder / "checkpoints", from_latest=True)
+    for offered in _backlog_and_rest(spark, data_dir):
+        offered.write.mode("append").parquet(inbox)
+        indexer.run()
+
+    def account(feed: Feed) -> DataFrame:
+        written = tables.read(feed.table, "partition_no bigint, offset_no bigint, symbol string")
+        partitions = indexer.backlog(feed).account(written, symbol_count=F.count_distinct("symbol"))
+        return partitions.select(F.lit(feed.topic).alias("topic"), "*")
+
+    return union_all(map(account, FEEDS))
+
+
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages that would decode to nulls with their bytes, and list what is wrong."""
     letters = _dead_letters(spark, data_dir)

@@ -1,22 +1,26 @@
-"""Plans that replay the history through a streaming job and return what the job has stored."""
+"""Plans that play history or raw frames through streaming jobs and return what those have stored."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.analytics.records import usable_quotes, usable_trades
 from marketflow.functions.columns import present
-from marketflow.operators.rows import top_rows
-from marketflow.session import run_folder
-from marketflow.sources.dataset import read_table, stream_table
-from marketflow.sources.replay import Replay
-from marketflow.sources.sinks import ParquetSink
+from marketflow.functions.time import MINUTE_MS
+from marketflow.operators.rows import top_rows, union_all
+from marketflow.session import materialize, run_folder
+from marketflow.sources.dataset import read_table, stream_table, subscribed_pairs
+from marketflow.sources.replay import END_OF_STREAM_MS, Replay
+from marketflow.sources.sinks import FolderIndex, ParquetSink
 from marketflow.sources.tables import Snapshots
 from marketflow.streaming import monitors, views
 from marketflow.streaming.alerts import PriceAlertMonitor
+from marketflow.streaming.application import DASHBOARDS, Application, start_deliveries
+from marketflow.streaming.rollups import OPEN_MINUTES, StoredRollup
 
 
 def _records(spark: SparkSession, data_dir: str, table: str, *unused: str) -> DataFrame:
@@ -82,6 +86,51 @@ def live_trade_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_view(views.trade_flow, _trades(spark, data_dir, "record_id"))
 
 
+def live_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's candle, flow and depth activity, read halfway through the last candle and at the end."""
+    candles = _candles(spark, data_dir)
+    depth = _records(spark, data_dir, "depth_updates").select("symbol", "event_time", "arrival_time")
+    tables = {"candles": candles, "trades": _trades(spark, data_dir, "record_id"), "depth": depth}
+    halfway = F.coalesce(F.max("start_time") + MINUTE_MS // 2, F.lit(-END_OF_STREAM_MS))
+    replay = Replay(tables, at_least=1, stop_at_ms=candles.agg(halfway).first()[0])
+    view = StoredRollup(OPEN_MINUTES, run_folder(spark, "live-open_minutes"), *map(replay.stream, tables))
+
+    def reading(number: int) -> DataFrame:
+        return view.read().select(F.lit(number).alias("reading_no"), "*")
+
+    replay.run_to_stop(lambda: [view.start()])
+    first = materialize(reading(1))
+    replay.run_to_end(lambda: [view.start()])
+    return first.union(reading(2))
+
+
+def dashboards_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the four live dashboards as documents with stable ids, some twice, and read them back."""
+    folder = run_folder(spark, "dashboard-indices")
+    tables = {
+        "ticker_snapshots": _records(spark, data_dir, "ticker_snapshots"),
+        "depth_updates": _records(spark, data_dir, "depth_updates", "first_update_id"),
+        "candle_updates": _candles(spark, data_dir),
+        "trades": _trades(spark, data_dir, "record_id"),
+    }
+    replay, indices = Replay(tables, at_least=3), FolderIndex(folder / "indices")
+    streams = {table: replay.stream(table) for table in tables}
+    start = partial(start_deliveries, streams, indices, folder / "checkpoints")
+    replay.run_to_stop(start)
+    replay.run_to_end(start)
+    for board in DASHBOARDS:
+        indices.deliver(indices.last_delivery(board.name), board.name)
+    return union_all(board.headlines(indices.documents(board.name), "doc_id") for board in DASHBOARDS)
+
+
+def frames_to_live_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect raw frames onto folder topics, record those as history, and keep the four dashboards live."""
+    application = Application(run_folder(spark, "application"))
+    for _ in ("start", "resume"):
+        application.run(stream_table(spark, data_dir, "raw_frames"), subscribed_pairs(spark, data_dir))
+    return union_all(board.headlines(view.read()) for board, view in application.views.items())
+
+
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's five-minute average price and price range, renewed every minute."""
     return _run_view(views.sliding_vwap, _trades(spark, data_dir, "record_id", "buyer_is_maker"))

@@ -1,10 +1,10 @@
-"""Plans that learn from the history."""
+"""Plans that learn from the history, or try trading rules on it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.analytics import anomalies, liquidity, models
+from marketflow.analytics import anomalies, backtest, liquidity, models
 from marketflow.sources.dataset import read_table
 
 
@@ -42,3 +42,8 @@ def market_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ("trades", "best_quotes", "book_diffs", "candle_updates")
     signals = anomalies.minute_signals(*(read_table(spark, data_dir, table) for table in tables))
     return anomalies.score_minutes(signals)
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine moving-average crossover strategies per symbol, with fees, against buying and holding."""
+    return backtest.crossover_backtest(read_table(spark, data_dir, "candle_updates"))

@@ -142,3 +142,8 @@ class MessageArchive:
     def stream(self, topic: str, bounded: bool = True) -> DataFrame:
         messages = stream_parquet(self.spark, self.path, SCHEMAS["topic_messages"], bounded)
         return messages.where(F.col("topic") == topic).drop("topic")
+
+    def read(self, topic: str) -> DataFrame:
+        """Everything that the archive holds of the topic."""
+        messages = self.spark.read.schema(SCHEMAS["topic_messages"]).parquet(self.path)
+        return messages.where(F.col("topic") == topic).drop("topic")

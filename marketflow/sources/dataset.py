@@ -17,6 +17,9 @@ def _history(feed: Feed) -> str:
 
 _LEVELS = f"array<struct<price: {AMOUNT}, qty: {AMOUNT}>>"
 
+# A table may hold its files in folders ``batch=<name>``. That name is no part of its rows.
+BATCH_COLUMN = "batch"
+
 HISTORY_TABLES = {
     "trades": TRADE,
     "best_quotes": QUOTE,
@@ -49,7 +52,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the dataset. Its declared schema spares Spark a look at the files."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table)).drop(BATCH_COLUMN)
 
 
 def read_histories(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -79,4 +82,4 @@ def stream_parquet(
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the dataset as a stream, in no particular order."""
-    return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table])
+    return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table]).drop(BATCH_COLUMN)

@@ -23,6 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
     def exists(self) -> bool:
         files, path = self._resolve()
         return files.exists(path)

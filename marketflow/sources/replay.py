@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from marketflow.operators.rows import union_all
 from marketflow.session import scratch_folder, session_settings
 from marketflow.sources.folders import Folder
+from marketflow.streaming.control import run_together
 
 # The arrival time of the marker that tells a job its input is over: near the last Spark timestamp.
 END_OF_STREAM_MS = 9 * 10**15
@@ -63,9 +64,12 @@ class Replay:
     The tables are copied once, sorted, so they should be given with only the rows and columns that the
     job needs. Each ends with a marker row whose only value is an ``arrival_time`` of
     ``END_OF_STREAM_MS``, which lets the job release what it still holds.
+
+    The job stops once and resumes from its checkpoint: halfway, or after exactly the rows that have
+    arrived by ``stop_at_ms``.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], at_least: int = 2):
+    def __init__(self, tables: Mapping[str, DataFrame], at_least: int = 2, stop_at_ms: int | None = None):
         self._tables = tables
         rows = union_all(table.withColumn("table", F.lit(name)) for name, table in tables.items())
         spark, count = rows.sparkSession, rows.count()
@@ -75,9 +79,17 @@ class Replay:
         names = F.explode(F.lit(list(tables))).alias("table")
         markers = spark.range(0, 1, 1, 1).select(names, F.lit(END_OF_STREAM_MS).alias("arrival_time"))
         folder = scratch_folder(spark, "replay")
-        files = write_in_order(union_all([rows, markers]), "arrival_time", folder / "waiting", batches * size)
-        middle = min(batches // 2 * size, len(files) - 1)
-        self._halves = files[:middle], files[middle:]
+
+        def staged(name: str, *parts: DataFrame) -> list[Folder]:
+            return write_in_order(union_all(parts), "arrival_time", folder / name, batches * size)
+
+        if stop_at_ms is None:
+            files = staged("waiting", rows, markers)
+            middle = min(batches // 2 * size, len(files) - 1)
+            self._halves = files[:middle], files[middle:]
+        else:
+            early = F.col("arrival_time") <= stop_at_ms
+            self._halves = staged("early", rows.where(early)), staged("late", rows.where(~early), markers)
         self._inbox = folder / "inbox"
         self._stream = stream_in_order(self._inbox, rows.schema, size)
 
@@ -86,25 +98,31 @@ class Replay:
         return self._stream.where(F.col("table") == name).select(*self._tables[name].columns)
 
     def run(self, start: Callable[[], StreamingQuery]) -> None:
-        """Play every batch through the job that ``start`` begins, which must stop when idle.
-
-        The job stops once, halfway, and resumes from its checkpoint.
-        """
-        for half in self._halves:
-            for file in half:
-                file.move_to(self._inbox / file.path.rpartition("/")[2])
-            with session_settings(self._inbox.spark, self._settings(is_last=half is self._halves[-1])):
-                query = start()
-            query.awaitTermination()
-
-    def _settings(self, is_last: bool) -> dict[str, str]:
-        """Size the state by the batches, since streams do not adapt their partitions by themselves.
-
-        Closed windows come out with the next batch anyway, so only the last needs an extra pass.
-        """
+        """Play every batch through the job that ``start`` begins, which must stop when idle."""
+        self.run_to_stop(lambda: [start()])
+        self.run_to_end(lambda: [start()], flush=True)
+
+    def run_to_stop(self, start: Callable[[], Iterable[StreamingQuery]]) -> None:
+        """Play the batches before the stop through all the queries that ``start`` begins."""
+        run_together(self._offer(self._halves[0], start, flush=False))
+
+    def run_to_end(self, start: Callable[[], Iterable[StreamingQuery]], flush: bool = False) -> None:
+        """Play the other batches. ``flush`` adds an empty one, in which the last windows come out."""
+        run_together(self._offer(self._halves[1], start, flush))
+
+    def _offer(
+        self, files: Iterable[Folder], start: Callable[[], Iterable[StreamingQuery]], flush: bool
+    ) -> Iterator[StreamingQuery]:
+        for file in files:
+            file.move_to(self._inbox / file.path.rpartition("/")[2])
+        with session_settings(self._inbox.spark, self._settings(flush)):
+            yield from start()
+
+    def _settings(self, flush: bool) -> dict[str, str]:
+        """Size the state by the batches, since streams do not adapt their partitions by themselves."""
         cores = self._inbox.spark.sparkContext.defaultParallelism
         partitions = min(cores, int(self._batch_rows // ROWS_PER_STATE_PARTITION) + 1)
         return {
             "spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower(),
         }

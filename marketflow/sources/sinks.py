@@ -1,4 +1,4 @@
-"""Where streams put their rows: Parquet tables or a search index."""
+"""Where streams put their rows: Parquet tables, a search index or a folder that stands in for one."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -20,16 +20,23 @@ from marketflow.sources.tables import BatchTable
 _SEARCH_FORMAT = "org.elasticsearch.spark.sql"
 
 
-class Sink(Protocol):
+def document_id(keys: Sequence[str]) -> Column:
+    """A text that depends on the keys alone and differs for different ones, empty symbols included."""
+    return F.to_json(F.struct(*keys))
+
+
+class KeyedSink(Protocol):
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str], revision: int) -> None:
+        """Let ``rows`` replace those with the same ``keys`` and a lower ``revision``."""
+
+
+class Sink(KeyedSink, Protocol):
     def writer(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> DataStreamWriter:
         """A writer that appends the stream to ``table``, creating it on first use.
 
         ``keys`` are the columns that identify a row, if there are any.
         """
 
-    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str], revision: int) -> None:
-        """Let ``rows`` replace those with the same ``keys`` and a lower ``revision``."""
-
 
 @dataclass(frozen=True)
 class ParquetSink:
@@ -47,7 +54,7 @@ class ParquetSink:
         writer = rows.withColumns(days).writeStream.partitionBy(*days)
         return writer.format("parquet").option("path", (self.root / table).path)
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
+    def read(self, table: str, schema: StructType | str) -> DataFrame:
         """The table's committed rows. Columns that older files lack read as null."""
         return self.root.spark.read.schema(schema).parquet((self.root / table).path)
 
@@ -102,7 +109,41 @@ class SearchIndexSink:
         decimals = [name for name, sql_type in rows.dtypes if sql_type.startswith("decimal")]
         rows = rows.withColumns({name: double(name) for name in decimals})
         if keys:
-            return rows.withColumn("document_id", F.to_json(F.struct(*keys)))
+            return rows.withColumn("document_id", document_id(keys))
         if "offset_no" not in rows.columns:
             return rows
         return rows.withColumn("document_id", F.concat_ws("-", "partition_no", "offset_no"))
+
+
+@dataclass(frozen=True)
+class FolderIndex:
+    """Folders that stand in for search indices: ``<root>/<index>/<delivery>/``, created on first use.
+
+    Documents have the ids that ``SearchIndexSink`` gives them. Like a search index, it takes every
+    delivery, repeated or not, and the last document of an id replaces the others.
+    """
+
+    root: Folder
+
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str], revision: int) -> None:
+        self.deliver(rows.withColumn("doc_id", document_id(keys)), table)
+
+    def deliver(self, documents: DataFrame, index: str) -> None:
+        """Store documents, each with a ``doc_id`` of its own."""
+        deliveries = BatchTable(self.root / index, documents.schema)
+        number = len(deliveries.batches())
+        deliveries.append(documents.withColumn("delivery_no", F.lit(number)), f"{number:012d}")
+
+    def last_delivery(self, index: str) -> DataFrame:
+        """The documents that an index received last."""
+        folder = self.root / index
+        return self._read(folder / folder.names()[-1]).drop("delivery_no")
+
+    def documents(self, index: str) -> DataFrame:
+        """The current document of each ``doc_id``."""
+        latest = top_rows(self._read(self.root / index), ["doc_id"], [F.desc("delivery_no")], 1)
+        return latest.drop("delivery_no", "rank_no")
+
+    @staticmethod
+    def _read(folder: Folder) -> DataFrame:
+        return folder.spark.read.option("recursiveFileLookup", "true").parquet(folder.path)

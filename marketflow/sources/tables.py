@@ -140,17 +140,26 @@ class DailyTable:
         # Rebalancing joins a small day into one file and splits a large one over several tasks.
         compact = rows.withColumn("day", self.day).hint("rebalance", "day")
         compact.write.partitionBy("day").parquet(staging.path)
-        version = self.root / f"{len(versions):08d}-{batch}"
+        number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
+        version = self.root / f"{number:08d}-{batch}"
         staging.move_to(version)
-        for day in version.names():
-            if day in self._written:
-                self._written[day].remove_at_exit()
-            self._written[day] = version / day
+        self._tidy_after(version)
 
     def superseded(self) -> list[str]:
         """The paths of day folders that are no longer read, for a retention policy to expire."""
         return [copy.path for copies in self._copies().values() for copy in copies[:-1]]
 
+    def _tidy_after(self, version: Folder) -> None:
+        for copy in self._replaced_by(version):
+            copy.remove_at_exit()
+
+    def _replaced_by(self, version: Folder) -> list[Folder]:
+        """Note the days of a new version, and return this object's earlier copies of them."""
+        days = {day: version / day for day in version.names()}
+        replaced = [self._written[day] for day in days if day in self._written]
+        self._written |= days
+        return replaced
+
     def _copies(self) -> dict[str, list[Folder]]:
         copies: dict[str, list[Folder]] = {}
         for version in self.root.names():
@@ -159,6 +168,25 @@ class DailyTable:
         return copies
 
 
+class StreamedDays(DailyTable):
+    """A ``DailyTable`` for a stream, which may run without end and only ever repeats its last batch.
+
+    A copy that this object wrote and replaced goes one batch later, which gives its readers time to
+    finish. So do the folders of its batches, once they are empty.
+    """
+
+    def __init__(self, root: Folder, schema: StructType | str, day: Column):
+        super().__init__(root, schema, day)
+        self._expiring: list[Folder] = []
+
+    def _tidy_after(self, version: Folder) -> None:
+        for copy in self._expiring:
+            copy.remove()
+            if not copy.parent.names():
+                copy.parent.remove()
+        self._expiring = self._replaced_by(version)
+
+
 class SummaryTable:
     """Aggregates by day to which each record contributes once, whichever batches bring it.
 

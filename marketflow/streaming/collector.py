@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketflow.feeds import FEEDS, Feed, Numbers
+from marketflow.feeds import FEEDS, FRAME_ID, Feed, Numbers
 from marketflow.ingest.frames import check_frames, select_frames
 from marketflow.ingest.messages import encode
+from marketflow.session import scratch_scope
 from marketflow.sources.brokers import Publisher
 from marketflow.sources.folders import Folder
-from marketflow.streaming.control import batch_name, start_stream
+from marketflow.sources.tables import BatchTable
+from marketflow.streaming.control import delivery_name, start_stream
 
 
 def start_collector(
@@ -24,17 +27,28 @@ def start_collector(
     feeds: Sequence[Feed] = FEEDS,
     numbers: Numbers = Numbers.DOUBLE,
     every: str | None = None,
+    by_frame: bool = False,
 ) -> StreamingQuery:
     """Publish one message for each frame of ``pairs`` and ``feeds`` in the stream ``frames``.
 
-    Unusable frames go to the rejects topic and never stop the stream.
+    Unusable frames go to the rejects topic and never stop the stream. With ``by_frame``, messages carry
+    their frame's id, and of the rows with one id only one is published, whichever batches bring them.
+    They then pass an outbox inside ``checkpoint``, which tells later batches what has been sent.
     """
+    checked = check_frames(select_frames(frames, pairs, feeds, keep_unreadable=True), feeds, numbers)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The query's id lives in its checkpoint, so a replayed batch gets the same delivery name.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        broker.publish(batch, f"{query_id}-{batch_name(batch_id)}")
-
-    selected = select_frames(frames, pairs, feeds, keep_unreadable=True)
-    messages = encode(check_frames(selected, feeds, numbers), feeds, "received_at")
+        delivery = delivery_name(batch, batch_id)
+        if by_frame:
+            outbox = BatchTable(checkpoint / "outbox", batch.schema)
+            with scratch_scope():
+                outbox.append_unseen(batch.distinct(), "frame_id", delivery)
+            batch = outbox.read([delivery])
+        broker.publish(batch, delivery)
+
+    if by_frame:
+        checked = checked.withColumns(
+            {feed.channel: F.col(feed.channel).withField(FRAME_ID.name, F.col("frame_id")) for feed in feeds}
+        )
+    messages = encode(checked, feeds, "frame_id", "received_at")
     return start_stream(messages.writeStream.foreachBatch(publish), checkpoint, every)

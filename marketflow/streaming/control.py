@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketflow.sources.folders import Folder
@@ -42,3 +43,12 @@ def run_together(starts: Iterable[StreamingQuery]) -> None:
 def batch_name(batch_id: int) -> str:
     """A micro-batch's name in a stored table; names sort as the batches do."""
     return f"{batch_id:012d}"
+
+
+def delivery_name(batch: DataFrame, batch_id: int) -> str:
+    """A micro-batch's name where several streams write, for use inside ``foreachBatch``.
+
+    The query's id lives in its checkpoint, so a replayed batch gets the same name.
+    """
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id}-{batch_name(batch_id)}"

@@ -16,6 +16,7 @@ from marketflow.sources.brokers import POSITION_COLUMNS, TopicSource
 from marketflow.sources.folders import Folder
 from marketflow.sources.sinks import Sink
 from marketflow.streaming.control import run_together, start_stream
+from marketflow.streaming.positions import Backlog
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,10 @@ class Indexer:
 
     Each feed has its own checkpoint under ``checkpoints``. The streams hold no state, so one may
     be restarted with a wider schema. ``labels`` are constant columns added to every row written.
+
+    Two options are for topics in files; a ``KafkaBroker`` has its own. With ``from_latest``, a feed's first
+    start skips what its topic holds by then. On any later start the checkpoint decides, whatever is asked.
+    With ``fail_on_lost_offsets``, a feed refuses to start while there is a hole after that backlog.
     """
 
     source: TopicSource
@@ -32,10 +37,16 @@ class Indexer:
     numbers: Numbers = Numbers.FLOAT
     every: str | None = None
     labels: Mapping[str, int | str] = field(default_factory=dict)
+    from_latest: bool = False
+    fail_on_lost_offsets: bool = False
+
+    def backlog(self, feed: Feed) -> Backlog:
+        """What the feed's first start skipped."""
+        return Backlog(self.checkpoints / feed.table)
 
     def rows(self, feed: Feed) -> DataFrame:
         """The stream of the feed's table rows, with their broker position if the source has one."""
-        messages = self.source.stream(feed.topic)
+        messages = self.backlog(feed).after(self.source.stream(feed.topic))
         position = [name for name in POSITION_COLUMNS if name in messages.columns]
         enriched = enrich(decode(messages, feed, self.numbers, *position), feed)
         labels = (F.lit(value).alias(name) for name, value in self.labels.items())
@@ -43,6 +54,10 @@ class Indexer:
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start indexing one feed, or resume where it stopped."""
+        if self.from_latest:
+            self.backlog(feed).skip(self.source.read(feed.topic))
+        if self.fail_on_lost_offsets:
+            self.backlog(feed).require_complete(self.source.read(feed.topic), feed.topic)
         writer = self.sink.writer(self.rows(feed), feed.table)
         return start_stream(writer, self.checkpoints / feed.table, self.every)
 

@@ -19,7 +19,7 @@ from marketflow.functions.columns import present
 from marketflow.functions.numbers import double, ratio
 from marketflow.functions.time import MINUTE_MS
 from marketflow.sources.folders import Folder
-from marketflow.sources.sinks import Sink
+from marketflow.sources.sinks import KeyedSink, Sink
 from marketflow.sources.tables import Snapshots
 from marketflow.streaming.control import batch_name, start_stream
 from marketflow.streaming.lateness import Lateness
@@ -38,7 +38,7 @@ def start_view(
 
 
 def start_updates(
-    view: DataFrame, sink: Sink, table: str, checkpoint: Folder, every: str | None = None
+    view: DataFrame, sink: KeyedSink, table: str, checkpoint: Folder, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the rows that each batch changes into ``table``. Not for ``sliding_vwap``, which sums twice."""
 
