@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketflow.analytics.records import closed_candles
@@ -15,6 +15,8 @@ from marketflow.operators.timeline import BORROWED, SLICE, Timeline
 from marketflow.session import materialize
 
 _STRATEGY = ("symbol", "fast_span", "slow_span")
+# The widest decimal that Spark multiplies by an integer without rounding.
+_SUM = "decimal(27,8)"
 
 
 def crossover_backtest(
@@ -55,33 +57,31 @@ def _steps(updates: DataFrame, grid: Sequence[tuple[int, int]], fee: float) -> D
         }
     )
 
-    def signalled(fast: int, slow: int, ago: int) -> Column:
-        def sum_of_last(span: int) -> Column:
-            return F.lag("total", ago).over(window) - F.lag("total", ago + span, 0).over(window)
-
-        is_above = sum_of_last(fast) * slow > sum_of_last(slow) * fast
-        return (F.col("known") - ago >= max(fast, slow)) & is_above
-
-    strategies = (
-        F.struct(
-            F.lit(fast).alias("fast_span"),
-            F.lit(slow).alias("slow_span"),
-            signalled(fast, slow, 1).alias("holds"),
-            signalled(fast, slow, 2).alias("held"),
-        )
-        for fast, slow in grid
-    )
-    own = summed.withColumn("strategies", F.array(*strategies)).where(~F.col(BORROWED))
-    positions = own.select("symbol", SLICE, "start_time", "close", "move", F.inline("strategies"))
+    def sum_of_last(span: int) -> Column:
+        return (F.col("total") - F.lag("total", span, 0).over(window)).cast(_SUM)
+
+    spans = sorted({span for pair in grid for span in pair})
+    sums = F.map_from_arrays(F.lit(spans), F.array(*map(sum_of_last, spans)))
+    strategies = F.inline(F.arrays_zip(*(F.lit(list(side)) for side in zip(*grid))))
+    candles = summed.withColumn("sums", sums).select("*", strategies.alias("fast_span", "slow_span"))
+
+    fast, slow, sum_of = F.col("fast_span"), F.col("slow_span"), F.col("sums")
+    signals = (F.col("known") >= F.greatest(fast, slow)) & (sum_of[fast] * slow > sum_of[slow] * fast)
+    judged = candles.withColumn("signals", signals).drop("sums")
+    holds, held = (F.lag("signals", ago, False).over(_in_slice()) for ago in (1, 2))
+    positions = judged.withColumns({"holds": holds, "held": held}).where(~F.col(BORROWED))
     orders = F.col("holds") != F.col("held")
     growth = F.when(F.col("held"), F.col("move")).otherwise(0.0) + orders.cast("int") * math.log1p(-fee)
     return positions.withColumns({"orders": orders, "growth": growth})
 
 
+def _in_slice() -> WindowSpec:
+    return Window.partitionBy(*_STRATEGY, SLICE).orderBy("start_time")
+
+
 def _summarize_slices(steps: DataFrame) -> DataFrame:
     """The course of log equity in each slice, counted from the slice's own start."""
-    so_far = Window.partitionBy(*_STRATEGY, SLICE).orderBy("start_time")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _in_slice().rowsBetween(Window.unboundedPreceding, 0)
     levels = steps.withColumn("level", F.sum("growth").over(so_far))
     falls = levels.withColumn("fall", F.col("level") - F.max("level").over(so_far))
     return falls.groupBy(*_STRATEGY, SLICE).agg(
