@@ -50,5 +50,5 @@ def start_collector(
         checked = checked.withColumns(
             {feed.channel: F.col(feed.channel).withField(FRAME_ID.name, F.col("frame_id")) for feed in feeds}
         )
-    messages = encode(checked, feeds, "frame_id", "received_at")
+    messages = encode(checked, feeds, "received_at", *(["frame_id"] if by_frame else []))
     return start_stream(messages.writeStream.foreachBatch(publish), checkpoint, every)

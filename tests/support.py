@@ -44,11 +44,11 @@ def make_table(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> Data
     return spark.createDataFrame(arrow_table(table, rows))
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run a statement in DuckDB, with the dataset's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
+        for table in tables:
             path = Path(table_path(data_dir, table))
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketflow.feeds import FEEDS, TRADE
 from marketflow.functions.time import DAY_MS
 from marketflow.ingest.backfill import QUARANTINE, PairTrades, TradeLedger, backfill_feeds
-from marketflow.ingest.capture import run_daily_capture
+from marketflow.ingest.capture import frames_by_run, run_daily_capture
 from marketflow.ingest.frames import select_frames
 from marketflow.ingest.messages import REJECTS_TOPIC
 from marketflow.ingest.upkeep import CandleTable, TradeArchive, TradeFlowTable
@@ -92,6 +92,24 @@ def test_a_partial_capture_and_a_full_one_publish_what_one_clean_run_does(frames
     assert topic_contents(broker) == topic_contents(clean)
 
 
+def test_a_window_across_midnight_sends_only_what_the_daily_one_left(spark, folder):
+    # Made-up frames: a sound one twice after midnight, and a sound and an incomplete one before it.
+    sound = '{"stream":"a@trade","data":{"s":"A","p":"1","q":"2","T":3,"m":true}}'
+    midnight = DAY_MS * 1_000
+    sent = [(1, midnight, sound)] * 2 + [(2, midnight - 1, sound), (3, midnight - 1, '{"stream":"a@trade"}')]
+    rows = [dict(zip(["frame_id", "received_at", "payload"], frame)) for frame in sent]
+    frames = make_table(spark, "raw_frames", rows)
+    pairs = make_table(spark, "trading_pairs", [{"symbol": "A"}])
+    broker, runs = FolderBroker(folder / "topics"), folder / "runs"
+    for run_no, start in ((1, 0), (2, 86_100)):
+        run_daily_capture(frames, pairs, broker, runs, feeds=[TRADE], start_second=start, run_no=run_no)
+    assert sorted(frames_by_run(runs).collect()) == [
+        (1, date(1970, 1, 2), "trade", 2, 0),
+        (2, date(1970, 1, 1), "trade", 1, 1),
+    ]
+    assert (broker.read(TRADE.topic).count(), broker.read(REJECTS_TOPIC).count()) == (3, 1)
+
+
 def test_a_later_capture_reads_only_changed_days(spark, frames, pairs, folder, monkeypatch, capsys):
     archive, broker = (folder / "frames").path, FolderBroker(folder / "topics")
     frames.write.parquet(archive)
