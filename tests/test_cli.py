@@ -13,6 +13,7 @@ from marketflow.plans import all_plans
 from marketflow.sources.brokers import POSITION_COLUMNS, FolderBroker, KafkaBroker
 from marketflow.sources.dataset import read_table, table_path
 from marketflow.sources.sinks import SearchIndexSink
+from marketflow.streaming.application import Application
 from tests.support import dataset
 
 
@@ -44,6 +45,21 @@ def test_collect_then_index_twice(spark, folder):
     assert indexed.count() == FolderBroker(folder / "topics").read(TRADE.topic).count() > 0
 
 
+def test_an_index_from_latest_takes_only_what_is_collected_afterwards(spark, folder):
+    topics, tables = FolderBroker(folder / "topics"), (folder / "tables").path
+    collect = ["collect", "--data", dataset("sf0.001"), "--broker", topics.root.path, "--feeds", "trade"]
+    index = ["index", "--source", topics.root.path, "--output", tables, "--name", uuid.uuid4().hex]
+    for _ in range(2):
+        main([*collect, "--name", uuid.uuid4().hex])
+        main([*index, "--feeds", "trade", "--from-latest"])
+    assert 2 * spark.read.parquet(f"{tables}/{TRADE.table}").count() == topics.read(TRADE.topic).count() > 0
+
+
+def test_the_dashboards_job_fills_all_four_views(spark, folder):
+    main(["dashboards", "--data", dataset("sf0.001"), "--output", folder.path])
+    assert [view.read().isEmpty() for view in Application(folder).views.values()] == [False] * 4
+
+
 def test_a_live_view_of_the_topics_agrees_with_the_recorded_history(spark, folder):
     source = f"archive:{table_path(dataset('sf0.01'), 'topic_messages')}"
     shared = ["--source", source, "--output", folder.path, "--name", uuid.uuid4().hex]

@@ -145,3 +145,21 @@ def test_the_application_takes_overlapping_frames_in_any_order(spark, folder):
     for board, view in application.views.items():
         expected = run_sql(plan_sql(board.name), application.dataset.path, [board.table])
         assert_same_rows(view.read().toArrow(), expected)
+
+
+def test_the_running_application_shows_frames_that_arrive_after_its_start(spark, folder):
+    data, application = dataset("sf0.001"), Application(folder / "application")
+    frames, pairs = offer(folder, "raw_frames", []), subscribed_pairs(spark, data)
+    queries = list(application.start(frames, pairs, every="1 second"))
+    try:
+        read_table(spark, data, "raw_frames").write.parquet(table_path(folder.path, "raw_frames"), "append")
+        # A trigger that listed its input just before the write also reports "idle", so wait twice.
+        for query in queries[: 1 + len(application.views)]:
+            query.processAllAvailable()
+            query.processAllAvailable()
+        shown = union_all(board.headlines(view.read()) for board, view in application.views.items())
+        assert_same_rows(shown.toArrow(), run_sql(plan_sql("frames_to_live_dashboards"), data))
+        assert all(query.isActive for query in queries)
+    finally:
+        for query in queries:
+            query.stop()
