@@ -72,11 +72,16 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class Scanner:
-    """What to look for. The allow-list suppresses only findings by entropy, never known forms."""
+    """What to look for. The allow-list suppresses only findings by entropy, never known forms.
+
+    A known form's span is its secret alone, which suits masking. With ``whole_matches`` it is the whole
+    match, such as ``token=`` and the value. Either way, ``min_length`` applies to the secret.
+    """
 
     forms: Sequence[KnownForm] = KNOWN_FORMS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: Column) -> Column:
         """An array of ``kind``, ``start`` and ``end`` in code points from 0, the end exclusive.
@@ -85,7 +90,7 @@ class Scanner:
         entropy adds no span that an earlier one already covers.
         """
         finders = [
-            *(_known_spans(text, form) for form in self.forms),
+            *(_known_spans(text, form, self.whole_matches) for form in self.forms),
             *(self._random_spans(text, characters) for characters in self.classes),
         ]
         kinds = F.lit([rule.kind for rule in (*self.forms, *self.classes)])
@@ -170,10 +175,10 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     return let(F.transform(F.split(candidate, ""), lambda letter: F.instr(alphabet, letter)), scan)
 
 
-def _known_spans(text: Column, form: KnownForm) -> Column:
+def _known_spans(text: Column, form: KnownForm, whole_matches: bool) -> Column:
     def secret_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, form.pattern, form.group) if form.group else match)
-        return F.when(length >= form.min_length, length)
+        return F.when(length >= form.min_length, F.length(match) if whole_matches else length)
 
     return _matches(text, form.pattern, secret_length)
 

@@ -22,11 +22,15 @@ RANDOM_KEY = "q7Zp2Lx9Wm4Tk8Rv1Yn6Hs3Jg5Uo0Xi"
 
 def known_spans(text: str) -> list[tuple]:
     found = [
-        *((match.span(2), 0, "assign", 12) for match in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)),
-        *((match.span(), 1, "access", 18) for match in re.finditer("AKIA[A-Z0-9]+", text)),
-        *((match.span(), 2, "hex", 16) for match in re.finditer("[0-9a-f]+", text)),
+        *((match, 2, 0, "assign", 12) for match in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)),
+        *((match, 0, 1, "access", 18) for match in re.finditer("AKIA[A-Z0-9]+", text)),
+        *((match, 0, 2, "hex", 16) for match in re.finditer("[0-9a-f]+", text)),
+    ]
+    kept = [
+        (match.start(), rank, match.end(), kind)
+        for match, group, rank, kind, least in found
+        if len(match[group]) >= least
     ]
-    kept = [(start, rank, end, kind) for (start, end), rank, kind, least in found if end - start >= least]
     return [(kind, start, end) for start, _, end, kind in sorted(kept)]
 
 
@@ -59,6 +63,23 @@ def test_known_forms_match_regular_expressions(spark, tmp_path):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(found))
 
 
+def test_an_assignment_is_reported_from_its_name_but_measured_and_masked_by_its_value(spark, tmp_path):
+    # Made up for the test.
+    expected = {
+        "token=zzzzzzzzzzzz": ("assign:0:18", "token=[SECRET]"),
+        "password = zzzzzzzzzzz": ("", "password = zzzzzzzzzzz"),
+        '😀 "API_Key" : "deadbeefdeadbeef"': ("assign:3:31,hex:15:31", '😀 "API_Key" : "[SECRET]"'),
+        "AKIAZZZZZZZZZTOKEN=zzzzzzzzzzzz": ("access:0:18,assign:13:31", "[SECRET]=[SECRET]"),
+        f"token={RANDOM_KEY}": ("assign:0:37", "token=[SECRET]"),
+    }
+    given = documents(spark, enumerate(expected))
+    given.write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    masked = redact_secrets(given).orderBy("doc_id").collect()
+    assert [(row.spans, clean.text) for row, clean in zip(found, masked)] == list(expected.values())
+    assert all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in found)
+
+
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.kind)
 def test_incremental_entropy_equals_that_of_every_window_counted_afresh(spark, characters):
     rng, window = random.Random(8), characters.window
