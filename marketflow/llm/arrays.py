@@ -137,3 +137,13 @@ def gathered(
             waiting, total = [], 0
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def release_freed_memory() -> None:
+    """Return the pages of freed arrays to the operating system.
+
+    Allocators keep them otherwise, and Spark reuses a Python worker, so they would count against its
+    executor in all later jobs. The system pool stands for ``malloc``, which NumPy uses too.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -5,7 +5,9 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -79,8 +81,15 @@ class Folder:
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends. Only for folders that this run wrote."""
         files, path = self._resolve()
-        files.deleteOnExit(path)
+        _own_file_system(self.spark.sparkContext, files.getUri().toString()).deleteOnExit(path)
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+@cache
+def _own_file_system(context: SparkContext, uri: str):
+    """A handle that stays open until exit. Hadoop deletes on close, and anyone may close the shared one."""
+    jvm, settings = context._jvm, context._jsc.hadoopConfiguration()
+    return jvm.org.apache.hadoop.fs.FileSystem.newInstance(jvm.java.net.URI(uri), settings)

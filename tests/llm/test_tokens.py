@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -20,7 +21,7 @@ from marketflow.llm.patterns import best_fit, fit_repeats, full_patterns, plan_p
 from marketflow.llm.queries import packed_pieces, stored_token_ids
 from marketflow.llm.token_store import Layout, Shard, read_token_store, write_token_store
 from marketflow.llm.tokenizer import Encoder, Vocabulary, tokenize
-from tests.llm.support import bag, documents, odd_documents, sample_rows
+from tests.llm.support import bag, documents, odd_documents, prose, sample_rows
 from tests.support import dataset
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -56,6 +57,14 @@ def test_encoding_by_fragments_equals_encoding_whole_texts(name):
     check()
 
 
+def test_ids_stay_right_while_the_cache_grows_in_blocks_and_overflows(monkeypatch):
+    monkeypatch.setattr("marketflow.llm.tokenizer._BLOCK_BYTES", 2_000)
+    monkeypatch.setattr("marketflow.llm.tokenizer._CACHE_BYTES", 15_000)
+    encoder, rng = Encoder(vocabulary(BYTE_BPE)), random.Random(5)
+    for text in (prose(rng, n_words) for n_words in range(100)):
+        assert encoder.encode(pa.array([text])).to_binary().to_pylist() == [ids_of(BYTE_BPE, text)]
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts(tmp_path):
     Tokenizer(models.BPE({"f": 0, " ": 1, "f ": 3}, [("f", " ")])).save(str(tmp_path / "joining.json"))
     joining = Vocabulary.load("joining.json", 2, str(tmp_path))

@@ -45,6 +45,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).path.removeprefix("file:") in file for file in files)
 
 
+def test_intermediate_tables_outlive_the_shared_file_system_handle(spark):
+    stored = materialize(spark.range(3))
+    path = spark._jvm.org.apache.hadoop.fs.Path(shared_folder(spark).path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).close()
+    assert stored.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
